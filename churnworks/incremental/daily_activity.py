@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from churnworks.functions.times import month_of, parse_time
 from churnworks.operators.joins import on_dates_of
 from churnworks.sources.folders import Folder
-from churnworks.sources.tables import AppendTable, KeyedTable
+from churnworks.sources.tables import KeyedTable, Table
 
 
 class DailyActivity:
@@ -17,7 +17,7 @@ class DailyActivity:
     """
 
     def __init__(self, folder: Folder):
-        self._visits = AppendTable(folder / "visits", partition_by=["month"])
+        self._visits = Table(folder / "visits", partition_by=["month"])
         self._days = KeyedTable(folder / "days", ["event_date"])
 
     def apply(self, events: DataFrame, batch: int) -> None:

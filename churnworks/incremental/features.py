@@ -11,7 +11,7 @@ from churnworks.operators.joins import lookup
 from churnworks.session import run_concurrently
 from churnworks.sources.folders import Folder
 from churnworks.sources.scratch import materialize
-from churnworks.sources.tables import AppendTable, KeyedTable
+from churnworks.sources.tables import KeyedTable, Table
 
 
 class IncrementalFeatures:
@@ -24,16 +24,15 @@ class IncrementalFeatures:
 
     def __init__(self, folder: Folder):
         self._spark = folder.spark
-        self._inputs = [AppendTable(folder / name) for name in ("users", "orders", "sessions")]
+        self._inputs = [Table(folder / name) for name in ("users", "orders", "sessions")]
         self._features = KeyedTable(folder / "features", ["user_id"])
 
     def apply(self, users: DataFrame, orders: DataFrame, events: DataFrame, batch: int) -> None:
         """Take in a batch of silver rows and replace the feature rows of their customers."""
-        by_session = totals.event_parts(events).groupBy("user_id", "session_id")
         arrived = [
             users,
             totals.order_totals(totals.order_parts(orders)),
-            by_session.agg(*totals.add_event_parts()),
+            totals.session_parts(totals.event_parts(events)),
         ]
         new_rows = dict(zip(self._inputs, arrived))
         run_concurrently(

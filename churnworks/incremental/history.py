@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnworks.operators.joins import lookup
+from churnworks.sources.commits import BatchName
 from churnworks.sources.folders import Folder
-from churnworks.sources.tables import AppendTable, BatchName, KeyedTable
+from churnworks.sources.tables import KeyedTable, Table
 
 TRACKED = ("address", "canal", "country", "churn")
 
@@ -18,7 +19,7 @@ class UserHistory:
     """
 
     def __init__(self, folder: Folder):
-        self._sightings = AppendTable(folder / "sightings")
+        self._sightings = Table(folder / "sightings")
         self._versions = KeyedTable(folder / "versions", ["user_id"])
 
     def apply(self, rows: DataFrame, batch: BatchName) -> None:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from churnworks.layers import silver
 from churnworks.schemas import ORDERS
+from churnworks.sources.commits import BatchName
 from churnworks.sources.folders import Folder
-from churnworks.sources.tables import AppendTable, BatchName, KeyedTable
+from churnworks.sources.tables import KeyedTable, Table
 
 
 class MergedRecords:
@@ -21,7 +22,7 @@ class MergedRecords:
         self._key = key
         self._merge = merge
         self._current = KeyedTable(folder / "current", [key])
-        self._keyless = AppendTable(folder / "without_key")
+        self._keyless = Table(folder / "without_key")
 
     def apply(self, rows: DataFrame, batch: BatchName) -> None:
         self._keyless.append(rows.where(F.col(self._key).isNull()), batch)

@@ -1,10 +1,15 @@
 """Bronze: an append-only copy of every record that arrived in a feed's landing folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnworks.functions.sql_text import sql_name
 from churnworks.schemas import Feed
-from churnworks.sources.tables import AppendTable, BatchName, CommitLog
+from churnworks.sources.commits import BatchName, CommitLog
+from churnworks.sources.folders import Folder
+from churnworks.sources.tables import Table
 from churnworks.sources.warehouse import Warehouse
 from churnworks.streaming.runner import drain
 
@@ -12,59 +17,71 @@ from churnworks.streaming.runner import drain
 class BronzeTable:
     """The table `bronze_<feed>`, with the lines that were turned away in `bronze_<feed>_rejected`.
 
-    The rows, the rejected lines and the list of files already taken form one generation. A full
-    refresh loads a new generation and switches to it when that is done, so the three are never out
-    of step and readers keep the old rows until then.
+    Both are stored together, so a batch is parsed once and lands in one commit. They and the list
+    of files already taken form one generation. A full refresh loads a new generation and switches
+    to it when that is done, so rows and progress are never out of step.
     """
 
     def __init__(self, warehouse: Warehouse, feed: Feed):
         self.warehouse = warehouse
         self.feed = feed
         self.name = f"bronze_{feed.name}"
-        self._generations = warehouse.root / self.name / "generations"
-        self._refreshes = CommitLog(warehouse.root / self.name / "_refreshes")
-        self._open(self._live_generation())
+        self.rejected_name = f"{self.name}_rejected"
+        self._generations = CommitLog(warehouse.root / self.name)
 
     def ingest(self, arrivals: DataFrame, full_refresh: bool = False) -> None:
         """Append what `read_arrivals` finds in files not taken before, then end.
 
         A full refresh forgets the table's rows and progress and takes the folder as it stands.
         """
-        generation = self._unused_generation() if full_refresh else self._live_generation()
-        self._open(generation)
-        try:
-            drain(arrivals, self._generations / generation, self.store_batch, cache=True)
-            if full_refresh:
-                self._refreshes.add(generation)
-        finally:
-            self._open(self._live_generation())
-        self.warehouse.define_view(self.name, self._rows.select_sql())
-        self.warehouse.define_view(f"{self.name}_rejected", self._rejected.select_sql())
+        if full_refresh:
+            with self._generations.commit(replaces=True) as generation:
+                self._load(arrivals, generation)
+        else:
+            self._load(arrivals, self._live_generation())
+        self.publish()
 
     def backfill(self, records: DataFrame, name: str) -> None:
         """Append records that didn't come as files, such as history; once for each `name`."""
-        self._rows.append(records.select(self.feed.columns), f"backfill {name}")
-        self.warehouse.define_view(self.name, self._rows.select_sql())
+        origin = {"file_name": F.lit(name), "rejected_line": F.lit(None).cast("string")}
+        arrivals = records.select(self.feed.columns).withColumns(origin)
+        self.store_batch(_lines_of(self._live_generation()), arrivals, f"backfill {name}")
+        self.publish()
 
-    def store_batch(self, arrivals: DataFrame, batch: BatchName) -> None:
+    def store_batch(self, lines: Table, arrivals: DataFrame, batch: BatchName) -> None:
         """Store one batch of arrivals. Storing it again changes nothing."""
-        accepted = F.col("record").isNotNull()
-        line = F.col("rejected_line").alias("line")
-        self._rows.append(arrivals.where(accepted).select("record.*"), batch)
-        self._rejected.append(arrivals.where(~accepted).select("file_name", line), batch)
+        lines.append(arrivals, batch)
+
+    def publish(self) -> None:
+        """Point both names in the catalog at what has been stored so far."""
+        source = _lines_of(self._live_generation()).sql_source()
+        columns = ", ".join(map(sql_name, self.feed.columns))
+        self.warehouse.define_view(
+            self.name, f"SELECT {columns} FROM {source} WHERE rejected_line IS NULL"
+        )
+        self.warehouse.define_view(
+            self.rejected_name,
+            f"SELECT file_name, rejected_line FROM {source} WHERE rejected_line IS NOT NULL",
+        )
 
     def read(self) -> DataFrame:
-        return self._rows.read()
+        return self._stored().where("rejected_line IS NULL").select(self.feed.columns)
 
     def rejected_lines(self) -> DataFrame:
-        return self._rejected.read()
+        return self._stored().select("file_name", "rejected_line").dropna(subset="rejected_line")
+
+    def _stored(self) -> DataFrame:
+        return _lines_of(self._live_generation()).read()
+
+    def _load(self, arrivals: DataFrame, generation: Folder) -> None:
+        drain(arrivals, generation, partial(self.store_batch, _lines_of(generation)))
 
-    def _live_generation(self) -> str:
-        return (self._refreshes.entries() or ["0"])[-1]
+    def _live_generation(self) -> Folder:
+        if not self._generations.live():
+            with self._generations.commit(replaces=True) as generation:
+                generation.create()
+        return self._generations.folder_of(self._generations.live()[-1])
 
-    def _unused_generation(self) -> str:
-        return str(max(map(int, self._generations.names()), default=0) + 1)
 
-    def _open(self, generation: str) -> None:
-        self._rows = AppendTable(self._generations / generation / "rows")
-        self._rejected = AppendTable(self._generations / generation / "rejected")
+def _lines_of(generation: Folder) -> Table:
+    return Table(generation / "lines")

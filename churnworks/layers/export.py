@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from churnworks.functions.times import format_time
 from churnworks.schemas import FEATURES, LABEL
 from churnworks.sources.folders import Folder
+from churnworks.sources.swaps import SwappedFolders
+
+EXPORT_FOLDER = "features"
 
 _EXPORTED_TIMES = ("creation_date", "last_transaction", "last_event")
 
@@ -22,8 +25,8 @@ def pseudonymize(features: DataFrame, salt: str) -> DataFrame:
     )
 
 
-def export_features(features: DataFrame, folder: Folder, salt: str) -> DataFrame:
-    """Replace the JSON export in `folder` and return it as read back. The salt isn't written."""
+def export_features(features: DataFrame, root: Folder, salt: str) -> DataFrame:
+    """Replace the JSON folder `<root>/features` and return it as read back, without the salt."""
     records = pseudonymize(features, salt)
-    records.write.mode("overwrite").json(folder.path)
-    return folder.spark.read.schema(records.schema).json(folder.path)
+    SwappedFolders(root).replace({EXPORT_FOLDER: records.write.format("json")})
+    return root.spark.read.schema(records.schema).json((root / EXPORT_FOLDER).path)

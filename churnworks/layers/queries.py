@@ -67,8 +67,8 @@ def pseudonymous_feature_export(
     spark: SparkSession, data_dir: str, salt: str = "export-1:"
 ) -> DataFrame:
     """The features as exported to JSON for outsiders. Pass a secret salt for a real export."""
-    folder = scratch_folder(spark, "export") / "features"
-    return export.export_features(Layers(spark, data_dir).features, folder, salt)
+    root = scratch_folder(spark, "export")
+    return export.export_features(Layers(spark, data_dir).features, root, salt)
 
 
 def churn_rule_probability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from churnworks.schemas import FEATURES
 from churnworks.session import run_concurrently
 from churnworks.sources.folders import Folder
 from churnworks.sources.scratch import materialize
-from churnworks.sources.tables import ReplacedTable
+from churnworks.sources.tables import Table
 
 OUTCOME_DAYS = 30
 
@@ -61,12 +61,12 @@ class SnapshotTable:
 
         def replace_day(day: date) -> None:
             rows = computed.where(F.col("snapshot_date") == day)
-            ReplacedTable(self._folder / day.isoformat()).replace(rows)
+            Table(self._folder / day.isoformat()).replace(rows)
 
         run_concurrently(self._folder.spark, replace_day, set(days))
 
     def read(self) -> DataFrame:
-        tables = [ReplacedTable(self._folder / day) for day in self._folder.names()]
+        tables = [Table(self._folder / day) for day in self._folder.names()]
         return union_all(table.read() for table in tables if table.exists())
 
 

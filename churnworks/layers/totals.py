@@ -74,8 +74,14 @@ def order_totals(parts: DataFrame) -> DataFrame:
     return parts.groupBy("user_id").agg(*add_order_parts())
 
 
+def session_parts(parts: DataFrame) -> DataFrame:
+    """One event part for each session of each user."""
+    # This aggregate sorts. Sessions tell rows apart sooner than users do, so they come first.
+    return parts.groupBy("session_id", "user_id").agg(*add_event_parts())
+
+
 def event_totals(parts: DataFrame) -> DataFrame:
     """`EVENT_TOTALS` for each user_id. A busy account is spread by session before it is added."""
-    session_count = F.count_distinct("session_id").alias("session_count")
-    added = parts.groupBy("user_id").agg(*add_event_parts(), session_count)
+    session_count = F.count("session_id").alias("session_count")
+    added = session_parts(parts).groupBy("user_id").agg(*add_event_parts(), session_count)
     return with_platform(added).select("user_id", *EVENT_TOTALS)

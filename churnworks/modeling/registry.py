@@ -13,7 +13,7 @@ from churnworks.modeling.scorecard import Scorecard, Term
 from churnworks.operators.frames import local_rows, union_all
 from churnworks.sources.dataset import Dataset
 from churnworks.sources.folders import Folder
-from churnworks.sources.tables import AppendTable
+from churnworks.sources.tables import Table
 
 CHAMPION = "Champion"
 CHALLENGER = "Challenger"
@@ -101,7 +101,7 @@ class StoredRegistry:
 
     def __init__(self, folder: Folder):
         self._spark = folder.spark
-        self._entries = AppendTable(folder)
+        self._entries = Table(folder)
 
     def read(self) -> Registry:
         if not self._entries.exists():

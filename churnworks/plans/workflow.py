@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,9 +16,9 @@ from churnworks.plans.build import build_tables
 from churnworks.quality.checks import CORE_CHECKS
 from churnworks.quality.suite import SuiteResult, run_checks
 from churnworks.schemas import Feed
+from churnworks.sources.commits import CommitLog
 from churnworks.sources.folders import Folder
 from churnworks.sources.landing import LandingZone
-from churnworks.sources.tables import CommitLog
 from churnworks.sources.warehouse import Materialization, Warehouse
 
 log = logging.getLogger(__name__)
@@ -68,14 +69,14 @@ class Workflow:
 
         Replaced folders hold the old records under new file names, which would count twice.
         """
-        landing_no = self.landing.landing_count
-        own_files = landing_no > 0
-        replaced = own_files and landing_no not in self._ingested_landings
-        build_tables(
-            self.landing.root, self.warehouse, as_of, full_refresh or replaced, own_files, silver_as
-        ).raise_if_failed()
-        if replaced:
-            self._ingested_landings.add(landing_no)
+        landing_no = self.landing.landing_no
+        own_files = landing_no is not None
+        replaced = own_files and self._ingested_landings.number_of(landing_no) is None
+        refresh = full_refresh or replaced
+        with self._ingested_landings.commit(landing_no) if replaced else nullcontext():
+            build_tables(
+                self.landing.root, self.warehouse, as_of, refresh, own_files, silver_as
+            ).raise_if_failed()
 
     def score(self) -> tuple[DataFrame, bool]:
         """Publish the Champion's predictions; also tell whether it had to be trained first."""

@@ -33,7 +33,7 @@ def parse_record(line: Column, feed: Feed, non_finite: bool = False) -> Column:
 def read_arrivals(
     folder: Folder, feed: Feed, own_files: bool = False, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """A stream of (file_name, record, rejected_line), in which one of the last two is null.
+    """A stream of the feed's columns, `file_name` and `rejected_line`, which is null for a record.
 
     Delivered files hold one record on each line. `own_files` is for those that a `LandingZone`
     wrote, in which a CSV cell may span lines and a JSON number may be NaN or infinite.
@@ -50,7 +50,7 @@ def read_arrivals(
         record = parse_record(F.col("line"), feed, non_finite=own_files)
     parsed = lines.select(file_name, record.alias("record"), "line")
     rejected_line = F.when(F.col("record").isNull(), F.col("line"))
-    return parsed.select("file_name", "record", rejected_line.alias("rejected_line"))
+    return parsed.select("record.*", "file_name", rejected_line.alias("rejected_line"))
 
 
 def _non_blank_lines(reader: DataStreamReader, folder: Folder, feed: Feed) -> DataFrame:

@@ -22,15 +22,21 @@ class Folder:
     def name(self) -> str:
         return self._hadoop_path.getName()
 
+    @property
+    def scheme(self) -> str:
+        """The kind of file system, such as `hdfs`, `s3a` or `file`."""
+        return self._file_system.getUri().getScheme()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside; none if it is missing."""
-        if not self.exists():
-            return []
-        entries = self._file_system.listStatus(self._hadoop_path)
-        return sorted(entry.getPath().getName() for entry in entries)
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def subfolders(self) -> list[Folder]:
+        names = (entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
+        return [self / name for name in sorted(names)]
 
     def create(self) -> Folder:
         """Make the folder and its parents if they are absent."""
@@ -58,6 +64,9 @@ class Folder:
         if not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def _entries(self):
+        return self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from churnworks.schemas import Feed
-from churnworks.session import run_concurrently
 from churnworks.sources.folders import Folder
-from churnworks.sources.tables import CommitLog
+from churnworks.sources.swaps import SwappedFolders
 
 # The options under which every value survives a write and a read, line breaks included.
 FILE_OPTIONS = {
@@ -24,26 +23,19 @@ FILE_OPTIONS = {
 
 
 class LandingZone:
-    """The folders `<root>/users`, `<root>/orders` and `<root>/events`.
-
-    New files are written in full beside the live folders and then swapped in, so a job may
-    replace a folder that it reads. A swap that was cut short is finished the next time the zone is
-    opened. Replaced files are kept under `<root>/_landings/<n>/replaced`.
-    """
+    """The folders `<root>/users`, `<root>/orders` and `<root>/events`."""
 
     def __init__(self, root: Folder):
         self.root = root
-        self._landings = root / "_landings"
-        self._written = CommitLog(root / "_written")
-        self._finish_swap()
+        self._folders = SwappedFolders(root)
 
     def folder(self, feed: Feed) -> Folder:
         return self.root / feed.name
 
     @property
-    def landing_count(self) -> int:
-        """How often folders have been replaced. Ingest progress holds for one such count only."""
-        return len(self._written)
+    def landing_no(self) -> int | None:
+        """Grows whenever folders are replaced; None if only others have delivered files here."""
+        return self._folders.swap_no
 
     def read(self, feed: Feed) -> DataFrame:
         reader = self.root.spark.read.format(feed.file_format).schema(feed.schema)
@@ -62,29 +54,14 @@ class LandingZone:
         return True
 
     def replace(self, records: Mapping[Feed, DataFrame], files: int | None = None) -> None:
-        """Replace the folders of the given feeds, with `files` files each or one per partition."""
-        landing = self._landings / f"{len(self._landings.names()):06d}"
-
-        def write(feed: Feed) -> None:
-            rows = records[feed].select(feed.columns)
-            writer = (rows.repartition(files) if files else rows).write.format(feed.file_format)
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-            writer.options(**FILE_OPTIONS[feed.file_format])
-            writer.save((landing / "incoming" / feed.name).path)
-
-        run_concurrently(self.root.spark, write, records)
-        self._written.add(landing.name)
-        self._finish_swap()
-
-    def _finish_swap(self) -> None:
-        written = self._written.entries()
-        if not written:
-            return
-        landing = self._landings / written[-1]
-        incoming = (landing / "incoming").names()
-        # All old folders leave before a new one arrives, so the feeds never show two landings.
-        for name in incoming:
-            if (self.root / name).exists():
-                (self.root / name).move_to(landing / "replaced" / name)
-        for name in incoming:
-            (landing / "incoming" / name).move_to(self.root / name)
+        """Replace the folders of the given feeds, with `files` files each or one per partition.
+
+        The records may be read from those same folders. A stop leaves the old ones or the new.
+        """
+        self._folders.replace({feed.name: _writer(feed, records[feed], files) for feed in records})
+
+
+def _writer(feed: Feed, records: DataFrame, files: int | None) -> DataFrameWriter:
+    rows = records.select(feed.columns)
+    writer = (rows.repartition(files) if files else rows).write
+    return writer.format(feed.file_format).options(**FILE_OPTIONS[feed.file_format])

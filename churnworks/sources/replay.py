@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnworks.functions.times import epoch_seconds, from_epoch_seconds, midnight
+from churnworks.functions.numbers import whole_quotient
+from churnworks.functions.times import epoch_seconds, midnight
 from churnworks.operators.frames import union_all
 from churnworks.session import run_concurrently
 from churnworks.sources.scratch import scratch_folder
@@ -14,41 +15,42 @@ from churnworks.sources.scratch import scratch_folder
 
 def landing_periods(*cuts: date) -> list[Column]:
     """Conditions that split rows by `landed_at` at the start of each of the ascending days."""
-    return _periods([midnight(cut) for cut in cuts])
-
-
-def even_landing_periods(*tables: DataFrame, count: int = 3) -> list[Column]:
-    """Conditions that split rows by `landed_at` into `count` periods of equal length."""
-    landings = union_all(table.select("landed_at") for table in tables)
-    ends = [F.zeroifnull(epoch_seconds(end("landed_at"))) for end in (F.min, F.max)]
-    first, last = landings.agg(*ends).first()
-    cuts = [first + (last - first) * step // count for step in range(1, count)]
-    return _periods([from_epoch_seconds(F.lit(cut)) for cut in cuts])
+    starts = [F.lit(True), *(F.col("landed_at") >= midnight(cut) for cut in cuts)]
+    ends = [*(F.col("landed_at") < midnight(cut) for cut in cuts), F.lit(True)]
+    return [start & end for start, end in zip(starts, ends)]
 
 
-def replay_as_streams[R](job: Callable[..., R], *tables: DataFrame, deliveries: int = 3) -> R:
+def replay_as_streams[R](job: Callable[..., R], *tables: DataFrame, deliveries: int = 2) -> R:
     """Run a streaming job over archived tables, in a scratch folder, and return its last result.
 
-    The tables are delivered period by period as files. After each delivery the job is started
-    with one stream for each table and its folder, and resumes from what it stored before.
+    The archived time is cut into periods of equal length, which are delivered as files one after
+    the other. After each delivery the job is started with one stream for each table and its
+    folder, and resumes from what it stored before.
     """
     spark = tables[0].sparkSession
     folder = scratch_folder(spark, "replay")
-    inboxes = {(folder / f"inbox-{n}").create().path: table for n, table in enumerate(tables)}
-    streams = [spark.readStream.schema(rows.schema).parquet(path) for path, rows in inboxes.items()]
-
-    def deliver(period: Column) -> None:
-        run_concurrently(
-            spark, lambda path: inboxes[path].where(period).write.parquet(path, "append"), inboxes
-        )
-
-    for period in even_landing_periods(*tables, count=deliveries):
-        deliver(period)
+    staged = [folder / f"staged-{n}" for n in range(len(tables))]
+    inboxes = [(folder / f"inbox-{n}").create() for n in range(len(tables))]
+    delivery = _delivery_no(tables, deliveries)
+
+    def stage(n: int) -> None:
+        tables[n].withColumn("no", delivery).write.partitionBy("no").parquet(staged[n].path)
+
+    run_concurrently(spark, stage, range(len(tables)))
+    streams = [
+        spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
+        for rows, inbox in zip(tables, inboxes)
+    ]
+    for number in range(deliveries):
+        for source, inbox in zip(staged, inboxes):
+            if (source / f"no={number}").exists():
+                (source / f"no={number}").move_to(inbox / str(number))
         result = job(*streams, folder / "job")
     return result
 
 
-def _periods(cuts: Sequence[Column]) -> list[Column]:
-    starts = [F.lit(True), *(F.col("landed_at") >= cut for cut in cuts)]
-    ends = [*(F.col("landed_at") < cut for cut in cuts), F.lit(True)]
-    return [start & end for start, end in zip(starts, ends)]
+def _delivery_no(tables: Sequence[DataFrame], count: int) -> Column:
+    second = epoch_seconds(F.col("landed_at"))
+    landings = union_all(table.select("landed_at") for table in tables)
+    first, last = landings.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
+    return whole_quotient((second - first) * count, F.lit(last - first + 1))

@@ -1,178 +1,107 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
-A write goes to a folder that no reader looks at, and counts only once an empty marker file names
-it. A job that stops half-way therefore leaves the table as it was, and the next write takes the
-place of the unfinished one. A write may carry a batch name; a name that the table has seen is
-skipped, which makes replays harmless. Each table has one writer at a time.
+A write may carry a batch name. A name that the table has seen is skipped, so a job that was
+stopped can simply be run again.
 """
 
 from collections.abc import Sequence
-from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnworks.functions.sql_text import sql_name
 from churnworks.operators.joins import lookup
+from churnworks.sources.commits import BatchName, CommitLog
 from churnworks.sources.folders import Folder
 
-type BatchName = int | str
 
+class Table:
+    """Rows in a folder, which can be added to or replaced in full."""
 
-class CommitLog:
-    """The names of finished writes in their order, as one marker file each."""
-
-    def __init__(self, folder: Folder):
-        self._folder = folder
-
-    def entries(self) -> list[str]:
-        return [unquote(marker.partition("-")[2]) for marker in self._folder.names()]
-
-    def add(self, name: BatchName = "") -> None:
-        self._folder.create_marker(f"{len(self):010d}-{quote(str(name), safe='')}")
-
-    def __len__(self) -> int:
-        return len(self._folder.names())
-
-    def __contains__(self, name: BatchName) -> bool:
-        return str(name) in self.entries()
-
-
-class _CommittedTable:
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
         self.folder = folder
-        self.commits = CommitLog(folder / "_commits")
+        self.commits = CommitLog(folder)
+        self._partition_by = list(partition_by)
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
-        return len(self.commits) > 0
+        return bool(self.commits.live())
 
     def has(self, batch: BatchName) -> bool:
-        return batch in self.commits
-
-    def _commit_count(self) -> int:
-        count = len(self.commits)
-        if count == 0:
-            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
-        return count
-
-    def _reader(self) -> DataFrameReader:
-        reader = self.folder.spark.read
-        return reader.schema(self._schema) if self._schema else reader
-
-
-class ReplacedTable(_CommittedTable):
-    """A table that is rebuilt in full.
-
-    Builds take turns in two folders. So a build may read the table that it replaces, running
-    readers keep their files for one more build, and at most two copies take up space.
-    """
-
-    def replace(self, rows: DataFrame, batch: BatchName | None = None) -> None:
-        if batch is not None and self.has(batch):
-            return
-        rows.write.mode("overwrite").parquet(self._copy(len(self.commits)).path)
-        self.commits.add("" if batch is None else batch)
-        self._schema = rows.schema
-
-    def read(self) -> DataFrame:
-        return self._reader().parquet(self._current_path())
-
-    def select_sql(self) -> str:
-        """A statement that reads the rows committed so far."""
-        return f"SELECT * FROM parquet.{sql_name(self._current_path())}"
-
-    def _current_path(self) -> str:
-        return self._copy(self._commit_count() - 1).path
-
-    def _copy(self, commit_no: int) -> Folder:
-        return self.folder / f"copy-{commit_no % 2}"
-
-
-class AppendTable(_CommittedTable):
-    """A table that only grows, by one folder for each batch."""
-
-    def __init__(self, folder: Folder, partition_by: Sequence[str] = ()):
-        super().__init__(folder)
-        self._partition_by = list(partition_by)
+        return self.commits.number_of(batch) is not None
 
     def append(self, rows: DataFrame, batch: BatchName) -> None:
-        self._schema = rows.schema
-        if self.has(batch):
-            return
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self._partition_by).parquet(self._part(len(self.commits)))
-        self.commits.add(batch)
+        self._write(rows, batch, replaces=False)
+
+    def replace(self, rows: DataFrame, batch: BatchName = "") -> None:
+        """Make `rows` the whole table. They may be computed from the table itself."""
+        self._write(rows, batch, replaces=True)
 
     def read(self) -> DataFrame:
-        return self.read_commits(range(self._commit_count())).drop("commit_no")
+        return self.read_commits(self.live_commits()).drop("commit_no")
 
     def read_batch(self, batch: BatchName) -> DataFrame:
-        return self.read_commits([self.commits.entries().index(str(batch))]).drop("commit_no")
-
-    def read_commits(self, commit_nos: Sequence[int]) -> DataFrame:
-        """The rows of some commits, counted from 0, each with its `commit_no`."""
-        reader = self._reader().option("basePath", self.folder.path)
-        rows = reader.parquet(*map(self._part, commit_nos))
-        return rows if "commit_no" in rows.columns else rows.withColumn("commit_no", F.lit(0))
+        return self.read_commits([self.commits.number_of(batch)]).drop("commit_no")
+
+    def read_commits(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows of some commits, each with its `commit_no`."""
+        reader = self.folder.spark.read.option("basePath", self.folder.path)
+        if self._schema is not None:
+            reader = reader.schema(StructType(list(self._schema)).add("commit_no", "integer"))
+        return reader.parquet(*(self.commits.folder_of(number).path for number in numbers))
+
+    def live_commits(self) -> list[int]:
+        numbers = self.commits.live()
+        if not numbers:
+            raise FileNotFoundError(f"no table has been written to {self.folder.path}")
+        return numbers
 
-    def select_sql(self) -> str:
-        """A statement that reads the rows committed so far."""
-        return (
-            f"SELECT * EXCEPT (commit_no) FROM parquet.{sql_name(self.folder.path)} "
-            f"WHERE commit_no < {self._commit_count()}"
-        )
+    def sql_source(self) -> str:
+        """What to put after FROM to read the rows committed so far."""
+        any_live = "{" + ",".join(map(str, self.live_commits())) + "}"
+        return f"parquet.{sql_name(self.commits.folder_of(any_live).path)}"
 
-    def _part(self, commit_no: int) -> str:
-        return (self.folder / f"commit_no={commit_no}").path
+    def _write(self, rows: DataFrame, batch: BatchName, replaces: bool) -> None:
+        if batch == "" or not self.has(batch):
+            with self.commits.commit(batch, replaces) as target:
+                rows.write.partitionBy(*self._partition_by).parquet(target.path)
+        self._schema = rows.schema
 
 
 class KeyedTable:
     """A table in which a batch replaces all earlier rows of the keys that it holds.
 
     An upsert writes only its own rows, so it costs as much as the batch and not as much as the
-    table. Reading sorts out which rows are current. After `compact_every` upserts the changes are
-    folded into one copy, which keeps reading cheap. Null is a key like any other.
+    table. Reading sorts out which rows are current. After `compact_every` upserts the table is
+    rewritten, which keeps reading cheap. Null is a key like any other.
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str], compact_every: int = 16):
         self.keys = list(keys)
         self._compact_every = compact_every
-        self._changes = AppendTable(folder / "changes")
-        self._compacted = ReplacedTable(folder / "compacted")
+        self._stored = Table(folder)
 
     def exists(self) -> bool:
-        return self._changes.exists()
+        return self._stored.exists()
 
     def has(self, batch: BatchName) -> bool:
-        return self._changes.has(batch)
+        return self._stored.has(batch)
 
     def upsert(self, rows: DataFrame, batch: BatchName) -> None:
-        self._changes.append(rows, batch)
-        pending = self._pending_commits()
-        if len(pending) >= self._compact_every:
-            self._compacted.replace(self.read(), batch=pending.stop)
+        self._stored.append(rows, batch)
+        if len(self._stored.live_commits()) > self._compact_every:
+            self._stored.replace(self.read())
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with `only`, a frame of distinct keys, those of these keys."""
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else lookup(rows, only.select(self.keys), self.keys, "semi")
-
-        pending = self._pending_commits()
-        if not pending:
-            return wanted(self._compacted.read())
-        changes = wanted(self._changes.read_commits(pending))
-        last_change = changes.groupBy(self.keys).agg(F.max("commit_no").alias("commit_no"))
-        if len(pending) > 1:
-            changes = lookup(changes, last_change, [*self.keys, "commit_no"], "semi")
-        current = changes.drop("commit_no")
-        if pending.start == 0:
-            return current
-        unchanged = lookup(wanted(self._compacted.read()), last_change, self.keys, "anti")
-        return current.unionByName(unchanged)
-
-    def _pending_commits(self) -> range:
-        compactions = self._compacted.commits.entries()
-        return range(int(compactions[-1]) if compactions else 0, len(self._changes.commits))
+        oldest, *later = self._stored.live_commits()
+        rows = self._stored.read_commits([oldest, *later])
+        if only is not None:
+            rows = lookup(rows, only.select(self.keys), self.keys, "semi")
+        if later:
+            changes = self._stored.read_commits(later).groupBy(self.keys)
+            last_change = changes.agg(F.max("commit_no").alias("changed_in"))
+            rows = lookup(rows, last_change, self.keys, "left")
+            rows = rows.where("changed_in IS NULL OR changed_in = commit_no")
+        return rows.drop("commit_no", "changed_in")

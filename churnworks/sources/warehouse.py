@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnworks.functions.sql_text import sql_name, sql_string
 from churnworks.sources.folders import Folder
 from churnworks.sources.scratch import scratch_folder
-from churnworks.sources.tables import ReplacedTable
+from churnworks.sources.tables import Table
 
 type Materialization = Literal["table", "view"]
 
@@ -41,17 +41,14 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """Read by name. A stored table that this session's catalog lacks is entered first."""
         if not self.spark.catalog.tableExists(self.qualified(name)):
-            self.define_view(name, ReplacedTable(self.root / name).select_sql())
+            self._enter(name, Table(self.root / name))
         return self.spark.table(self.qualified(name))
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store `rows` as the whole table and return it. A failure leaves the old rows in place."""
-        stored = ReplacedTable(self.root / name)
-        if stored.exists():
-            # A stop right after a commit leaves the name on the copy that is written next.
-            self.define_view(name, stored.select_sql())
+        stored = Table(self.root / name)
         stored.replace(rows)
-        self.define_view(name, stored.select_sql())
+        self._enter(name, stored)
         return stored.read()
 
     def define_view(self, name: str, select: str) -> None:
@@ -65,3 +62,6 @@ class Warehouse:
             self.define_view(name, select)
         else:
             raise ValueError(f"materialized must be 'table' or 'view', not {materialized!r}")
+
+    def _enter(self, name: str, stored: Table) -> None:
+        self.define_view(name, f"SELECT * FROM {stored.sql_source()}")

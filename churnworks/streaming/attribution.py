@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from churnworks.functions.times import epoch_seconds, from_epoch_seconds, month_of, parse_time
 from churnworks.operators.frames import union_all
 from churnworks.operators.joins import lookup, on_dates_of
+from churnworks.sources.commits import BatchName
 from churnworks.sources.folders import Folder
-from churnworks.sources.tables import AppendTable, BatchName, KeyedTable
+from churnworks.sources.tables import KeyedTable, Table
 from churnworks.streaming.runner import drain
 
 CREDIT_SECONDS = 1_800
@@ -23,7 +24,7 @@ _CELL = ["user_id", "slot"]
 
 def credit_orders_to_clicks(orders: DataFrame, events: DataFrame, folder: Folder) -> DataFrame:
     """One row for each raw order, with the last click in the half hour up to it, if any."""
-    timeline = AppendTable(folder / "timeline", partition_by=["month"])
+    timeline = Table(folder / "timeline", partition_by=["month"])
     matches = KeyedTable(folder / "matches", _CELL)
 
     def store(rows: DataFrame, batch: BatchName) -> None:

@@ -9,8 +9,9 @@ from churnworks.functions.json_lines import json_fields
 from churnworks.layers import silver
 from churnworks.operators.frames import union_all
 from churnworks.schemas import ORDERS, Feed
+from churnworks.sources.commits import BatchName
 from churnworks.sources.folders import Folder
-from churnworks.sources.tables import AppendTable, BatchName
+from churnworks.sources.tables import Table
 from churnworks.streaming.runner import drain, drain_into
 
 # What an order can't do without, and the problem that its absence is reported as.
@@ -27,7 +28,7 @@ def clean_orders(orders: DataFrame, folder: Folder) -> tuple[DataFrame, DataFram
 
     A quarantined row has its first `problem` and its `raw` values beside the silver columns.
     """
-    accepted, quarantined = AppendTable(folder / "silver"), AppendTable(folder / "quarantine")
+    accepted, quarantined = Table(folder / "silver"), Table(folder / "quarantine")
     typed = silver.clean(ORDERS, orders.withColumn("raw", F.struct(*orders.columns)), keep=["raw"])
     problems = [F.when(F.col(name).isNull(), problem) for name, problem in ORDER_PROBLEMS.items()]
 
@@ -54,6 +55,6 @@ def undeclared_fields(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def keep_new_fields(lines: Mapping[Feed, DataFrame], folder: Folder) -> DataFrame:
     """Append the fields that streams of JSON lines add to their feeds' declared schemas."""
-    table = AppendTable(folder / "new_fields")
+    table = Table(folder / "new_fields")
     drain_into(union_all(undeclared_fields(lines[feed], feed) for feed in lines), folder, table)
     return table.read()

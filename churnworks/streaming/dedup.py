@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from churnworks.schemas import EVENTS
 from churnworks.sources.folders import Folder
-from churnworks.sources.tables import AppendTable
+from churnworks.sources.tables import Table
 from churnworks.streaming.runner import drain_into
 
 
@@ -18,7 +18,7 @@ def store_distinct_events(events: DataFrame, folder: Folder) -> DataFrame:
     digest = F.unhex(F.sha2(F.to_json(F.struct(*EVENTS.columns)), 256))
     thinned = thin_out_copies(events.select(EVENTS.columns))
     new_events = thinned.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")
-    table = AppendTable(folder / "events")
+    table = Table(folder / "events")
     drain_into(new_events, folder, table)
     return table.read()
 

@@ -7,7 +7,7 @@ from churnworks.functions.times import HOUR, epoch_seconds, from_epoch_seconds
 from churnworks.operators.frames import union_all
 from churnworks.session import run_concurrently
 from churnworks.sources.folders import Folder
-from churnworks.sources.tables import AppendTable, KeyedTable
+from churnworks.sources.tables import KeyedTable, Table
 from churnworks.streaming import admission
 from churnworks.streaming.dedup import thin_out_copies
 from churnworks.streaming.runner import drain_into
@@ -20,7 +20,7 @@ def track_hourly_activity(events: DataFrame, folder: Folder) -> tuple[DataFrame,
     reach it any more, so the state covers about a week.
     """
     hours = KeyedTable(folder / "hours", ["hour_start", "platform"])
-    refused = AppendTable(folder / "refused_events")
+    refused = Table(folder / "refused_events")
     streams = [
         (_hourly_counts(admission.admitted(events)), folder / "counting", hours),
         (admission.refused(events), folder / "refusing", refused),

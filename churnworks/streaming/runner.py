@@ -7,8 +7,9 @@ from contextlib import contextmanager, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 
 from churnworks.operators.frames import cached, local_rows
+from churnworks.sources.commits import BatchName
 from churnworks.sources.folders import Folder
-from churnworks.sources.tables import AppendTable, BatchName, KeyedTable
+from churnworks.sources.tables import KeyedTable, Table
 
 # Used for a stream unless the session sets them itself.
 STREAM_SETTINGS = {
@@ -65,7 +66,7 @@ def drain(
         store(local_rows(folder.spark, [], stream.schema), "empty")
 
 
-def drain_into(stream: DataFrame, folder: Folder, table: AppendTable | KeyedTable) -> None:
+def drain_into(stream: DataFrame, folder: Folder, table: Table | KeyedTable) -> None:
     """Append a stream's new rows to a table, or upsert its changed rows if the table is keyed."""
     keyed = isinstance(table, KeyedTable)
     write = table.upsert if keyed else table.append

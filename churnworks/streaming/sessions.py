@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnworks.functions.times import DAY, epoch_seconds, from_epoch_seconds, midnight, parse_time
 from churnworks.sources.folders import Folder
-from churnworks.sources.tables import AppendTable, ReplacedTable
+from churnworks.sources.tables import Table
 from churnworks.streaming import admission
 from churnworks.streaming.runner import drain_into, has_progress, progress_folder
 
@@ -34,7 +34,7 @@ def track_sessions(
         .groupBy("user_id", F.session_window("instant", f"{max_pause} seconds"))
         .count()
     )
-    closed, still_open = AppendTable(folder / "closed"), ReplacedTable(folder / "open")
+    closed, still_open = Table(folder / "closed"), Table(folder / "open")
     drain_into(_as_sessions(windows, max_pause), folder, closed)
     if not has_progress(folder):
         return closed.read()
@@ -65,7 +65,7 @@ def track_inactivity(
         (F.col("ended_at") + F.make_dt_interval(secs=F.lit(silence))).alias("alert_at"),
         returned_at.alias("returned_at"),
     )
-    alerts = ReplacedTable(folder / "alerts")
+    alerts = Table(folder / "alerts")
     alerts.replace(silences.where(F.col("alert_at") <= end))
     return alerts.read()
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from churnworks.functions.ordering import nulls_last
 from churnworks.operators.frames import cached, union_all
 from churnworks.operators.joins import lookup
+from churnworks.sources.commits import BatchName
 from churnworks.sources.folders import Folder
-from churnworks.sources.tables import AppendTable, BatchName, ReplacedTable
+from churnworks.sources.tables import Table
 from churnworks.streaming.runner import drain
 
 _ORDER = ["order_id", "user_id", "order_landed_at"]
@@ -20,8 +21,8 @@ def release_orders(users: DataFrame, orders: DataFrame, folder: Folder) -> DataF
     until then it is held, without a time limit. The newest user delivery may go on in the next
     batch and change a country, so its orders show as released but stay held until a later one.
     """
-    sightings = AppendTable(folder / "user_sightings")
-    released, held = AppendTable(folder / "released"), ReplacedTable(folder / "held")
+    sightings = Table(folder / "user_sightings")
+    released, held = Table(folder / "released"), Table(folder / "held")
 
     def store(rows: DataFrame, batch: BatchName) -> None:
         if held.has(batch):
