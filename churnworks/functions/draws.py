@@ -11,6 +11,8 @@ from itertools import accumulate
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from churnworks.functions.sql_text import sql_string
+
 
 def uniform(seed: int | str, *key: Column | str) -> Column:
     """A draw from [0, 1); other seeds give independent draws for the same key."""
@@ -25,13 +27,14 @@ def normal(mean: float, deviation: float, seed: int | str, *key: Column | str) -
 
 def choice(values: Sequence[str], draw: Column) -> Column:
     """One of `values`, each with the same chance, for a uniform `draw`."""
-    return F.get(F.lit(list(values)), (draw * len(values)).cast("int"))
+    listed = F.expr(f"array({', '.join(map(sql_string, values))})")
+    return F.get(listed, (draw * len(values)).cast("int"))
 
 
 def weighted_choice(weights: Mapping[str | None, float], draw: Column) -> Column:
     """One key of `weights`, with a chance in proportion to its weight, for a uniform `draw`."""
     *inner_edges, total = accumulate(weights.values())
-    edges_passed = sum(((draw * total >= edge).cast("int") for edge in inner_edges), F.lit(0))
+    edges_passed = sum(((draw >= edge / total).cast("int") for edge in inner_edges), F.lit(0))
     return F.get(F.lit(list(weights)), edges_passed)
 
 

@@ -25,7 +25,10 @@ _ESTIMATORS = {
     "boosted_trees": GBTClassifier,
 }
 _CATEGORY_SLOTS = 64
+
+# A scorecard has terms for the commonest categories with enough rows; the others score 0.
 _CATEGORIES_PER_FEATURE = 20
+_ROWS_PER_CATEGORY = 10
 
 
 @dataclass(frozen=True)
@@ -95,9 +98,8 @@ class BinnedLogistic:
         terms = [*_bin_terms(labelled, self.bins), *_category_terms(labelled)]
         matches = ", ".join(f"if({term.match_sql()}, 1D, 0D)" for term in terms)
         flags = array_to_vector(F.expr(f"array({matches})"))
-        fitted = LogisticRegression(
-            labelCol=LABEL, regParam=self.penalty, standardization=False, maxIter=30, tol=1e-4
-        ).fit(labelled.select(LABEL, flags.alias("features")))
+        regression = LogisticRegression(labelCol=LABEL, regParam=self.penalty, maxIter=12)
+        fitted = regression.fit(labelled.select(LABEL, flags.alias("features")))
         weighed = zip(terms, fitted.coefficients.toArray())
         terms = tuple(replace(term, points=_points(weight)) for term, weight in weighed)
         return Scorecard(_points(fitted.intercept), terms)
@@ -137,7 +139,8 @@ def _bin_terms(labelled: DataFrame, bins: int) -> list[Term]:
 def _category_terms(labelled: DataFrame) -> list[Term]:
     cells = labelled.unpivot([], list(TEXT_FEATURES), "feature", "category").dropna()
     place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "category"))
-    ranked = cells.groupBy("feature", "category").count().withColumn("place", place)
+    counts = cells.groupBy("feature", "category").count()
+    ranked = counts.where(F.col("count") >= _ROWS_PER_CATEGORY).withColumn("place", place)
     frequent = ranked.where(F.col("place") <= _CATEGORIES_PER_FEATURE).select("feature", "category")
     return [Term(feature, category=category) for feature, category in sorted(frequent.collect())]
 

@@ -12,8 +12,8 @@ from churnworks.modeling.search import BUDGET_SECONDS, Folds, search_classifiers
 from churnworks.schemas import LABEL
 
 SCORECARD_CANDIDATES = (
-    BinnedLogistic(bins=5, penalty=0.01),
-    BinnedLogistic(bins=10, penalty=0.001),
+    BinnedLogistic(bins=5, penalty=0.1),
+    BinnedLogistic(bins=10, penalty=0.01),
 )
 
 
@@ -23,7 +23,7 @@ def train_scorecard(features: DataFrame, budget_seconds: float = BUDGET_SECONDS)
     labels = folds.label_counts()
     if len(labels) < 2:
         return prior_scorecard(churned=labels[1], stayed=labels[0])
-    search = search_classifiers(folds, SCORECARD_CANDIDATES, budget_seconds, validated_folds=1)
+    search = search_classifiers(folds, SCORECARD_CANDIDATES, budget_seconds)
     return search.best.candidate.fit_scorecard(folds.rows)
 
 

@@ -1,13 +1,17 @@
 """The model jobs, ready to run on a dataset folder."""
 
+from datetime import datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnworks.layers.derived import SNAPSHOT_DAYS, Layers
 from churnworks.layers.gold import build_feature_table
-from churnworks.modeling import drift, evaluation, explanation, lapse, scoring, segments
-from churnworks.modeling.registry import CHAMPION, Registry
-from churnworks.modeling.search import Folds, search_classifiers
+from churnworks.modeling import drift, evaluation, lapse, lifecycle, scoring, segments
+from churnworks.modeling.importance import permutation_importance
+from churnworks.modeling.odds import odds_ratios
+from churnworks.modeling.registry import CHAMPION, Registry, StoredRegistry
+from churnworks.modeling.search import VALIDATION_FOLD, Folds, search_classifiers
 from churnworks.operators.sampling import sample_rows
 from churnworks.schemas import FEATURES, LABEL
 from churnworks.session import run_concurrently
@@ -43,6 +47,16 @@ def evaluate_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_versions(data.features, Registry.of(data).load_all())
 
 
+def promote_challenger(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """The alias log of a copy of the registry after the promotion job; reruns add nothing."""
+    data, registry = Layers(spark, data_dir), StoredRegistry(scratch_folder(spark, "registry"))
+    registry.import_from(Registry.of(data))
+    features, at = data.features, datetime.combine(REPORTING_DATE, time.min)
+    for _ in range(runs):
+        lifecycle.promote_challenger(registry, features, at)
+    return registry.read().alias_log()
+
+
 def next_month_churn_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, whether those whom the Champion of the time flagged stopped ordering."""
     data = Layers(spark, data_dir)
@@ -69,8 +83,9 @@ def training_sample(
 def train_churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search for the best classifier, store it, and return its predictions for held-out users."""
     search = search_classifiers(Folds(Layers(spark, data_dir).features))
-    search.fit_winner().save(scratch_folder(spark, "models") / "winner")
-    return search.held_out_predictions(search.best)
+    winner, predictions = search.cross_fit_winner()
+    winner.save(scratch_folder(spark, "models") / "winner")
+    return predictions
 
 
 def classifier_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +96,13 @@ def classifier_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def trained_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how much the best new classifier needs them on held-out users."""
     folds = Folds(Layers(spark, data_dir).features)
-    winner = search_classifiers(folds, validated_folds=1).best
-    return explanation.permutation_importance(winner.models[0], folds.held_out(0))
+    winner = search_classifiers(folds).best.model
+    return permutation_importance(winner, folds.held_out(VALIDATION_FOLD))
 
 
 def logistic_churn_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The odds ratio of each input in a penalised logistic model of churn."""
-    return explanation.odds_ratios(Layers(spark, data_dir).features)
+    return odds_ratios(Layers(spark, data_dir).features)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,15 +6,21 @@ tables by naming them in a line such as `-- uses: first, second as other_name`.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+@cache
+def statement_files() -> dict[str, Path]:
+    """The file of each statement, by name."""
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
 def plain_sql(name: str) -> str:
     """The statement in `<name>.sql`, made self-contained."""
-    (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
-    return with_used_statements(path.read_text(encoding="utf-8"))
+    return with_used_statements(statement_files()[name].read_text(encoding="utf-8"))
 
 
 def with_used_statements(statement: str) -> str:

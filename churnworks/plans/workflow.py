@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from churnworks.layers.gold import FEATURE_TABLE
-from churnworks.modeling.lifecycle import load_or_train_champion
-from churnworks.modeling.registry import StoredRegistry
+from churnworks.modeling import lifecycle
+from churnworks.modeling.registry import CHALLENGER, StoredRegistry
 from churnworks.modeling.scoring import publish_predictions
 from churnworks.plans.build import build_tables
 from churnworks.quality.checks import CORE_CHECKS
@@ -81,5 +81,11 @@ class Workflow:
     def score(self) -> tuple[DataFrame, bool]:
         """Publish the Champion's predictions; also tell whether it had to be trained first."""
         features = self.warehouse.table(FEATURE_TABLE)
-        champion, trained = load_or_train_champion(self.registry, features)
+        champion, trained = lifecycle.load_or_train_champion(self.registry, features)
         return publish_predictions(self.warehouse, champion), trained
+
+    def retrain(self) -> tuple[int, bool]:
+        """Register a newly trained Challenger; return its version and whether it was promoted."""
+        features = self.warehouse.table(FEATURE_TABLE)
+        version = self.registry.register(lifecycle.train_scorecard(features), CHALLENGER)
+        return version, lifecycle.promote_challenger(self.registry, features)

@@ -22,10 +22,9 @@ class Folder:
     def name(self) -> str:
         return self._hadoop_path.getName()
 
-    @property
-    def scheme(self) -> str:
-        """The kind of file system, such as `hdfs`, `s3a` or `file`."""
-        return self._file_system.getUri().getScheme()
+    def absolute(self) -> Folder:
+        """The same folder under a path that names its file system and needs no working folder."""
+        return Folder(self.spark, self._file_system.makeQualified(self._hadoop_path).toString())
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)

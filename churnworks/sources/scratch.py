@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnworks.session import is_local
 from churnworks.sources.folders import Folder
 
 
@@ -29,6 +30,6 @@ def _shared_folder(spark: SparkSession) -> Folder:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return Folder(spark, configured)
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return Folder(spark, tempfile.gettempdir())
