@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from churnworks.functions.ordering import nulls_last
 from churnworks.functions.times import HOUR, WEEK, epoch_seconds, from_epoch_seconds, parse_time
+from churnworks.layers.silver import dated_events
 from churnworks.operators.frames import union_all
 from churnworks.operators.joins import lookup
 from churnworks.operators.running import totals_before, with_range_slices
@@ -37,19 +38,19 @@ def summarize_sessions(events: DataFrame) -> DataFrame:
 def customer_timeline(users: DataFrame, orders: DataFrame, events: DataFrame) -> DataFrame:
     """Sign-ups, events and orders as one numbered history for each customer."""
 
-    def entries(rows: DataFrame, kind: str, record_id: str, time: Column) -> DataFrame:
-        return rows.select(
+    def entries(rows: DataFrame, kind: str, record_id: str, time: str) -> DataFrame:
+        return rows.where(f"user_id IS NOT NULL AND {time} IS NOT NULL").select(
             "user_id",
-            epoch_seconds(time).alias("second"),
+            epoch_seconds(F.col(time)).alias("second"),
             F.lit(TIMELINE_KINDS.index(kind)).alias("kind_no"),
             F.col(record_id).alias("record_id"),
-        ).dropna(subset=["user_id", "second"])
+        )
 
     history = union_all(
         [
-            entries(users, "signup", "user_id", F.col("creation_date")),
-            entries(events, "event", "event_id", parse_time("date")),
-            entries(orders, "order", "order_id", F.col("creation_date")),
+            entries(users, "signup", "user_id", "creation_date"),
+            entries(dated_events(events), "event", "event_id", "time"),
+            entries(orders, "order", "order_id", "creation_date"),
         ]
     )
     order = ["second", "kind_no", F.asc_nulls_last("record_id")]
@@ -138,9 +139,8 @@ def _running_event_counts(order_seconds: DataFrame, events: DataFrame) -> DataFr
         "second", F.col("order_second") - F.col("span")
     )
     per_second = (
-        events.select("user_id", epoch_seconds(parse_time("date")).alias("second"))
-        .dropna()
-        .groupBy("user_id", "second")
+        dated_events(events)
+        .groupBy("user_id", epoch_seconds(F.col("time")).alias("second"))
         .agg(F.count("*").alias("events"))
     )
     # With at most four rows for each second, a week of one user fits a task.

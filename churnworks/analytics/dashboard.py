@@ -31,8 +31,8 @@ def churn_by_segment(scored: DataFrame, dimensions: Sequence[str] = DIMENSIONS)
 
 def lift_by_decile(scored: DataFrame) -> DataFrame:
     """For each tenth of the labelled customers by falling score: churners, calibration and lift."""
-    labelled = scored.dropna(subset="churn").select("user_id", "score", "churn_probability", "churn")
-    ranked = with_global_rank(labelled, [F.desc("score"), "user_id"])
+    scores = scored.select("user_id", "score", "churn_probability", "churn")
+    ranked = with_global_rank(scores.dropna(subset="churn"), [F.desc("score"), "user_id"])
     decile = whole_quotient(10 * (F.col("rank") - 1), F.col("rank_count")) + 1
     deciles = ranked.groupBy(decile.cast("int").alias("decile")).agg(
         F.count("*").alias("user_count"),

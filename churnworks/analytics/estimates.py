@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnworks.functions.times import month_of, parse_time
+from churnworks.functions.times import month_of
+from churnworks.layers.silver import dated_events
 from churnworks.schemas import LABEL, NUMERIC_FEATURES
 
 # A sketch has 2^14 cells at most, for a standard error of 0.8 %. Small sets take far less room.
@@ -28,9 +29,9 @@ def estimate_sessions(events: DataFrame) -> DataFrame:
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
     """One summary of bounded size for each day: its event count and a sketch of its customers."""
-    dated = events.select("user_id", parse_time("date").cast("date").alias("activity_date"))
+    days = dated_events(events).groupBy(F.col("time").cast("date").alias("activity_date"))
     users = F.hll_sketch_agg(_hashed("user_id"), SKETCH_BITS).alias("users")
-    return dated.dropna().groupBy("activity_date").agg(F.count("*").alias("event_count"), users)
+    return days.agg(F.count("*").alias("event_count"), users)
 
 
 def active_users(daily: DataFrame, spans: Sequence[int] = ACTIVE_SPANS) -> DataFrame:

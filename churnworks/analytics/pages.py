@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnworks.functions.times import epoch_seconds, parse_time
+from churnworks.functions.times import epoch_seconds
 from churnworks.functions.urls import page_of
+from churnworks.layers.silver import dated_events
 from churnworks.operators.absorption import expected_outcomes
 from churnworks.operators.frames import union_all
 from churnworks.operators.joins import lookup
@@ -37,11 +38,9 @@ def page_order_probability(orders: DataFrame, events: DataFrame) -> DataFrame:
 def page_moves(orders: DataFrame, events: DataFrame) -> DataFrame:
     """How often visits go from page to page, and end with an order (outcome 1) or without (0)."""
     visit, order = ["user_id", "session_id"], ["second", "page"]
-    steps = events.select(
-        *visit,
-        epoch_seconds(parse_time("date")).alias("second"),
-        page_of(F.col("url")).alias("page"),
-    ).dropna()
+    steps = dated_events(events.where("session_id IS NOT NULL AND url IS NOT NULL")).select(
+        *visit, epoch_seconds(F.col("time")).alias("second"), page_of(F.col("url")).alias("page")
+    )
     steps = with_range_slices(steps, [*visit, *order])
     step = F.struct(*order)
 

@@ -1,6 +1,6 @@
 """Strict parsing of one JSON object per line."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
@@ -31,30 +31,21 @@ def parse_json_object(line: Column, shape: DataType, non_finite: bool = False) -
     return F.transform(F.array(parsed), only_item)[0]
 
 
-def json_fields(line: Column) -> Column:
-    """The top-level fields of the object on a line, as an array of (name, kind, text).
+def with_json_fields(rows: DataFrame, line: str) -> DataFrame:
+    """One row with `name`, `kind` and `text` for each top-level field of the object in `line`.
 
     `kind` is string, number, boolean, object or array, and null for a JSON null. `text` is the
     decoded text of a string and JSON text otherwise. Of a name used twice the last value counts.
-    The result is null if the line isn't one JSON object.
+    A line that isn't one JSON object gives no row.
     """
     # Read as text, "1" and 1 look alike. With an `s` put at the start of every string, the first
     # character of a value tells its kind.
     marked = F.regexp_replace(line, f'"{_STRING_BODY}("?)', '"s$1$2')
     entries = F.map_entries(parse_json_object(marked, MapType(StringType(), StringType())))
-    return F.transform(F.transform(F.array(entries), _last_of_each_name)[0], _unmarked_field)
+    objects = rows.withColumn("entries", entries)
+    fields = objects.select(*rows.columns, F.inline(_last_of_each_name(F.col("entries"))))
 
-
-def _last_of_each_name(entries: Column) -> Column:
-    names_backward = F.reverse(entries["key"])
-    return F.filter(
-        entries,
-        lambda entry, at: F.array_position(names_backward, entry["key"]) == F.size(entries) - at,
-    )
-
-
-def _unmarked_field(entry: Column) -> Column:
-    value = entry["value"]
+    value = F.col("value")
     lead = value.substr(1, 1)
     kind = (
         F.when(lead == "s", "string")
@@ -63,8 +54,18 @@ def _unmarked_field(entry: Column) -> Column:
         .when(lead.isin("t", "f"), "boolean")
         .when(lead.isNotNull(), "number")
     )
-    text = F.when(lead == "s", F.substr(value, F.lit(2))).otherwise(
-        F.regexp_replace(value, f'"s{_STRING_BODY}"', '"$1"')
+    text = (
+        F.when(lead == "s", F.substr(value, F.lit(2)))
+        .when(lead.isin("{", "["), F.regexp_replace(value, f'"s{_STRING_BODY}"', '"$1"'))
+        .otherwise(value)
+    )
+    name = F.substr("key", F.lit(2))
+    return fields.select(*rows.columns, name.alias("name"), kind.alias("kind"), text.alias("text"))
+
+
+def _last_of_each_name(entries: Column) -> Column:
+    names, count = entries["key"], F.size(entries)
+    last_ones = F.filter(
+        entries, lambda entry, at: F.array_position(F.reverse(names), entry["key"]) == count - at
     )
-    name = F.substr(entry["key"], F.lit(2))
-    return F.struct(name.alias("name"), kind.alias("kind"), text.alias("text"))
+    return F.when(F.size(F.array_distinct(names)) == count, entries).otherwise(last_ones)

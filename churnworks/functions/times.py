@@ -7,7 +7,7 @@ every session.
 
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.functions.sql_text import sql_name
@@ -33,6 +33,15 @@ def parse_time(column: str) -> Column:
     return F.expr(parse_time_sql(column))
 
 
+def with_time(rows: DataFrame, column: str) -> DataFrame:
+    """Add `time`, the `parse_time` of a column, for rows that are going to be filtered by it.
+
+    Spark copies a computed column's expression into every filter that mentions it. What comes out
+    of a generator can't be copied, so the text is parsed only once.
+    """
+    return rows.withColumn("time", F.expr(f"explode(array({parse_time_sql(column)}))"))
+
+
 def format_time(time: Column) -> Column:
     """A time as the text that `parse_time` reads."""
     iso = time.cast("string")

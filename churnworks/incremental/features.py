@@ -1,16 +1,16 @@
 """The feature table, refreshed for only those customers who have new rows."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.layers import gold, totals
 from churnworks.operators.frames import union_all
-from churnworks.operators.joins import lookup
+from churnworks.operators.joins import with_keys_of
 from churnworks.session import run_concurrently
 from churnworks.sources.folders import Folder
-from churnworks.sources.scratch import materialize
 from churnworks.sources.tables import KeyedTable, Table
 
 
@@ -41,8 +41,8 @@ class IncrementalFeatures:
             self._inputs,
         )
         in_batch = union_all(table.read_batch(batch).select("user_id") for table in self._inputs)
-        touched = materialize(in_batch.distinct())
-        history = [lookup(table.read(), touched, ["user_id"], "semi") for table in self._inputs]
+        touched = partial(with_keys_of, other=in_batch, keys=["user_id"])
+        history = [table.read_with_earlier(batch, touched) for table in self._inputs]
         refreshed = gold.join_totals(*history).withColumn("refreshed_in", F.lit(batch))
         self._features.upsert(refreshed, batch)
 

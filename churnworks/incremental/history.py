@@ -1,9 +1,11 @@
 """Each customer's history of address, channel, country and churn label."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnworks.operators.joins import lookup
+from churnworks.operators.joins import with_keys_of
 from churnworks.sources.commits import BatchName
 from churnworks.sources.folders import Folder
 from churnworks.sources.tables import KeyedTable, Table
@@ -28,8 +30,8 @@ class UserHistory:
             F.col("id").alias("user_id"), "landed_at", F.struct(*TRACKED).alias("state")
         )
         self._sightings.append(_one_per_delivery(sightings), batch)
-        touched = self._sightings.read_batch(batch).select("user_id").distinct()
-        known = lookup(self._sightings.read(), touched, ["user_id"], "semi")
+        touched = partial(with_keys_of, other=self._sightings.read_batch(batch), keys=["user_id"])
+        known = self._sightings.read_with_earlier(batch, touched)
         self._versions.upsert(_versions(_one_per_delivery(known)), batch)
 
     def read(self) -> DataFrame:

@@ -28,7 +28,7 @@ class MergedRecords:
         self._keyless.append(rows.where(F.col(self._key).isNull()), batch)
         keyed = rows.where(F.col(self._key).isNotNull())
         if self._current.exists():
-            keyed = keyed.unionByName(self._current.read(only=keyed.select(self._key).distinct()))
+            keyed = keyed.unionByName(self._current.read(only=keyed))
         self._current.upsert(self._merge(keyed), batch)
 
     def read(self) -> DataFrame:

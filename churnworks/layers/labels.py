@@ -34,7 +34,7 @@ BASE_PERCENT = 25
 def with_churn_percent(
     users: DataFrame, orders: DataFrame, events: DataFrame, as_of: date | None = None
 ) -> DataFrame:
-    """The raw users who have orders and events, with their activity and the rule's `churn_proba`."""
+    """The raw users who have orders and events, with their activity and `churn_proba`."""
     buying = orders.groupBy("user_id").agg(
         F.count("*").alias("order_count"), F.sum("item_count").alias("item_total")
     )

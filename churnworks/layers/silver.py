@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from churnworks.functions.numbers import truncate_sql
 from churnworks.functions.sql_text import sql_name
-from churnworks.functions.times import parse_time_sql
+from churnworks.functions.times import parse_time_sql, with_time
 from churnworks.schemas import EVENTS, ORDERS, USERS, Feed
 
 _CLEANING = {
@@ -61,6 +61,11 @@ def clean_sql(feed: Feed, table: str) -> str:
     return f"SELECT {', '.join(_select_list(feed))} FROM {table}"
 
 
+def dated_events(events: DataFrame) -> DataFrame:
+    """The events that have a user and a valid date, with that date parsed as `time`."""
+    return with_time(events.where("user_id IS NOT NULL"), "date").where("time IS NOT NULL")
+
+
 def latest_user_records(records: DataFrame) -> DataFrame:
     """For each non-null id, the raw user record that landed last, whole.
 

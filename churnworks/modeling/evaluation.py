@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from churnworks.functions.numbers import logistic
 from churnworks.modeling.scorecard import POINTS_PER_LOG_ODDS, Scorecard
-from churnworks.operators.frames import local_rows
+from churnworks.modeling.scoring import with_scores
+from churnworks.operators.frames import local_rows, union_all
 from churnworks.operators.running import totals_before
-from churnworks.schemas import LABEL
+from churnworks.schemas import FEATURES, LABEL
 from churnworks.sources.scratch import materialize
 
 CONFUSION_COUNTS = ["true_positives", "false_positives", "true_negatives", "false_negatives"]
@@ -63,12 +64,10 @@ def as_score(probability: Column) -> Column:
 
 
 def compare_versions(features: DataFrame, models: Sequence[Scorecard]) -> DataFrame:
-    """The metrics of each stored model on the labelled feature rows, from one pass over them."""
-    scores = ", ".join(f"{model.version}L, {model.score_sql()}" for model in models)
-    by_version = F.expr(f"map({scores})").cast("map<bigint, bigint>")
-    labelled = features.where(F.col(LABEL).isNotNull())
-    scored = labelled.select(LABEL, F.explode(by_version).alias("model_version", "score"))
-
+    """The metrics of each stored model on the labelled feature rows."""
+    labelled = materialize(features.where(F.col(LABEL).isNotNull()).select(*FEATURES, LABEL))
+    # In one projection, the code for all models would be too large for the JVM to compile.
+    scored = union_all(with_scores(labelled, model) for model in models or [None])
     versions = [(model.version,) for model in models]
     return (
         local_rows(features.sparkSession, versions, "model_version bigint")

@@ -1,8 +1,12 @@
 """The stored form of a model: points for feature values, in thousandths of the log-odds of churn.
 
-A scorecard becomes one SQL expression, so scoring needs no join, no shuffle and no Python.
+A scorecard becomes one SQL expression, so scoring needs no join, no shuffle and no Python. All
+terms of a feature are folded into a single CASE, which keeps the generated code small enough for
+the JVM to compile.
 """
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,15 +30,15 @@ class Term:
     upper_bound: float | None = None
     term_id: int | None = None
 
-    def match_sql(self, prefix: str = "") -> str:
-        """The condition on `<prefix><feature>`. A null value or unknown feature never matches."""
-        value = prefix + self.feature
-        if self.category is not None and self.feature in TEXT_FEATURES:
-            return f"{value} = {sql_string(self.category)}"
-        if self.category is None and self.feature in NUMERIC_FEATURES:
+    def match_sql(self) -> str:
+        """The condition on the feature's column. A null value or unknown feature never matches."""
+        name = self.feature
+        if self.category is not None and name in TEXT_FEATURES:
+            return f"{name} = {sql_string(self.category)}"
+        if self.category is None and name in NUMERIC_FEATURES:
             bounds = {">=": self.lower_bound, "<": self.upper_bound}
-            tests = [f"{value} {op} double('{at}')" for op, at in bounds.items() if at is not None]
-            return " AND ".join(tests) or f"{value} IS NOT NULL"
+            tests = [f"{name} {op} double('{at}')" for op, at in bounds.items() if at is not None]
+            return " AND ".join(tests) or f"{name} IS NOT NULL"
         return "false"
 
 
@@ -47,17 +51,45 @@ class Scorecard:
     version: int | None = None
 
     def score_sql(self, prefix: str = "") -> str:
-        """The base points plus those of every matching term, as a bigint."""
-        gains = [f"if({term.match_sql(prefix)}, {term.points}L, 0L)" for term in self.terms]
-        return _balanced_sum([f"{self.base_points}L", *gains])
+        """The base points plus those of every term that matches `<prefix><feature>`; a bigint."""
+        addends = [f"{self.base_points}L"]
+        for name in (*TEXT_FEATURES, *NUMERIC_FEATURES):
+            cases_of = _text_cases if name in TEXT_FEATURES else _number_cases
+            cases = cases_of([term for term in self.terms if term.feature == name])
+            whens = [f"WHEN {prefix}{name} {test} THEN {points}L" for test, points in cases]
+            if whens:
+                addends.append(f"CASE {' '.join(whens)} ELSE 0L END")
+        return f"({' + '.join(addends)})"
 
     def probability_sql(self) -> str:
-        return f"1 / (1 + exp(-({self.score_sql()}) / {POINTS_PER_LOG_ODDS}D))"
-
-
-def _balanced_sum(addends: Sequence[str]) -> str:
-    """A sum nested by halves; a long chain of additions would overflow the analyzer's stack."""
-    if len(addends) == 1:
-        return addends[0]
-    half = len(addends) // 2
-    return f"({_balanced_sum(addends[:half])} + {_balanced_sum(addends[half:])})"
+        return f"1 / (1 + exp(-{self.score_sql()} / {POINTS_PER_LOG_ODDS}D))"
+
+
+def _text_cases(terms: Sequence[Term]) -> list[tuple[str, int]]:
+    points = Counter()
+    for term in terms:
+        if term.category is not None:
+            points[f"= {sql_string(term.category)}"] += term.points
+    return list(points.items())
+
+
+def _number_cases(terms: Sequence[Term]) -> list[tuple[str, int]]:
+    """For each bound, from the highest down, the points of the values from it up to the next."""
+    jumps = Counter()
+    for term in terms:
+        start, end = _place(term.lower_bound, -math.inf), _place(term.upper_bound, math.inf)
+        if term.category is None and start < end:
+            jumps[start] += term.points
+            jumps[end] -= term.points
+    cases, points = [], 0
+    for bound in sorted(jumps.keys() - {math.inf}):
+        points += jumps[bound]
+        cases.append(("IS NOT NULL" if bound == -math.inf else f">= {bound!r}D", points))
+    return cases[::-1]
+
+
+def _place(bound: float | None, if_open: float) -> float:
+    """Where a bound lies among the numbers. As everywhere in Spark, NaN lies above them all."""
+    if bound is None:
+        return if_open
+    return math.inf if math.isnan(bound) else bound

@@ -1,67 +1,64 @@
 """The expected outcome of a walk through observed moves (an absorbing Markov chain).
 
-The values are found by repeated steps, in which each state takes the mean value of where it leads.
-Plain steps settle only as fast as walks end, so after each cycle of steps they are blended into the
-combination that changes least (reduced rank extrapolation). Within a cycle only the changes are
-passed on, not the values, so that small changes keep their digits.
+The values are found by repeated steps, each a join and a sum, in which every state takes the mean
+value of where it leads. Plain steps settle only as fast as walks end, so after each cycle of steps
+they are blended into the combination that changes least (reduced rank extrapolation). Within a
+cycle only the changes are passed on, not the values, so that small changes keep their digits.
 """
 
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnworks.operators.frames import local_rows
 from churnworks.operators.joins import lookup
 from churnworks.sources.scratch import materialize
 
-TOLERANCE = 1e-13
 STEPS_PER_CYCLE = 10
-MAX_CYCLES = 1_000
-
-# Up to this many distinct moves, starting the jobs of one step takes longer than all the steps.
-SMALL_CHAIN_MOVES = 500_000
 
 _CHANGES = [f"change_{step}" for step in range(STEPS_PER_CYCLE)]
-_UNSETTLED = f"the values still change after {MAX_CYCLES} cycles"
 
 
-def expected_outcomes(moves: DataFrame, small_chain: int = SMALL_CHAIN_MOVES) -> DataFrame:
+def expected_outcomes(
+    moves: DataFrame, tolerance: float = 1e-10, max_cycles: int = 1_000
+) -> DataFrame:
     """(state, move_count, value): a state's value is the mean value of where its moves lead.
 
     `moves` has (state, next_state, outcome, move_count). A move without a next state ends the walk
     and is worth `outcome`; from every state some walk has to end.
-
-    A chain of more than `small_chain` distinct moves stays distributed, and a step is a join and a
-    sum. A smaller one is solved as arrays, of numbers only, because states may be long texts.
     """
-    moves = materialize(moves)
-    if moves.count() <= small_chain:
-        return _settle_as_arrays(moves)
-    return _settle_by_joins(materialize(_equations(moves, _states(moves))))
+    equations = materialize(_equations(materialize(moves)))
+    values = equations.where("is_own").selectExpr("state", "gain AS value")
+    for _ in range(max_cycles):
+        for step in range(STEPS_PER_CYCLE):
+            values = _with_next_change(equations, values, step)
+        changes = materialize(values)
+        shares = _best_shares(changes)
+        # A step's share applies to its own change and to those of all steps before it.
+        factors = shares[::-1].cumsum()[::-1]
+        values = changes.selectExpr("state", "move_count", f"value + {_blend(factors)} AS value")
+
+        # What still changes would add up over the length of a walk, as the factors do.
+        change_left = changes.selectExpr(f"max(abs({_blend(shares)}))").first()[0] or 0.0
+        if change_left * max(abs(factors.sum()), STEPS_PER_CYCLE) <= tolerance:
+            return values
+    raise ArithmeticError(f"values still change by {change_left} after {max_cycles} cycles")
 
 
-def _states(moves: DataFrame) -> DataFrame:
-    """Each state's moves, those of them that leave it, and what it gains from ending moves.
+def _equations(moves: DataFrame) -> DataFrame:
+    """The terms of `value(state) = sum(gain + share * value(source))`.
 
-    Moves that stay in a state only delay the walk, so they don't count among the departures.
+    Moves that stay in a state only delay the walk, so they are left out. Each state has one term
+    of its own, which holds its gain from ending moves and carries its earlier changes along.
     """
     departures = F.expr("sum(if(state <=> next_state, 0, move_count))")
     won = F.expr("sum(if(next_state IS NULL, move_count * outcome, 0))")
-    return moves.groupBy("state").agg(
+    states = moves.groupBy("state").agg(
         F.sum("move_count").alias("move_count"),
         departures.alias("departures"),
         (won / departures).alias("gain"),
     )
-
-
-def _equations(moves: DataFrame, states: DataFrame) -> DataFrame:
-    """The terms of `value(state) = sum(gain + share * value(source))`.
-
-    Each state has one term of its own, which holds its gain and carries its earlier changes along.
-    """
     own = states.selectExpr("*", "state AS source", "true AS is_own", "0D AS share")
     leaving = moves.where("state != next_state")
     onward = lookup(leaving, states.select("state", "departures"), ["state"]).selectExpr(
@@ -74,75 +71,33 @@ def _equations(moves: DataFrame, states: DataFrame) -> DataFrame:
     return own.unionByName(onward, allowMissingColumns=True)
 
 
-def _settle_by_joins(equations: DataFrame) -> DataFrame:
-    values = equations.where("is_own").selectExpr("state", "gain AS value")
-    for _ in range(MAX_CYCLES):
-        for step in range(STEPS_PER_CYCLE):
-            values = _with_next_change(equations, values, step)
-        values = materialize(values)
-        last_change, products = _measure_changes(values)
-        blend = (F.col(name) * share for name, share in zip(_CHANGES, _blend(products).tolist()))
-        values = values.select("state", "move_count", (sum(blend) + F.col("value")).alias("value"))
-        if last_change <= TOLERANCE:
-            return values
-    raise ArithmeticError(_UNSETTLED)
-
-
 def _with_next_change(equations: DataFrame, values: DataFrame, step: int) -> DataFrame:
     known = ["value", *_CHANGES[:step]]
     change = f"share * {known[-1]}" if step else "gain + if(is_own, -1, share) * value"
     terms = lookup(equations, values.selectExpr("state AS source", *known), ["source"])
     return terms.groupBy("state").agg(
-        F.max("move_count").alias("move_count"),
-        F.max("departures").alias("departures"),
+        *(F.expr(f"max({name}) AS {name}") for name in ("move_count", "departures")),
         *(F.expr(f"max(if(is_own, {name}, NULL)) AS {name}") for name in known),
         F.expr(f"sum({change}) AS {_CHANGES[step]}"),
     )
 
 
-def _measure_changes(values: DataFrame) -> tuple[float, np.ndarray]:
-    """The largest change in the last step, and the products that `_blend` takes."""
+def _best_shares(changes: DataFrame) -> np.ndarray:
+    """The shares of the steps, summing to 1, under which their changes cancel best.
+
+    States are weighted by their departures. By that measure no step can make the change grow, so a
+    blend never loses ground.
+    """
     pairs = combinations_with_replacement(_CHANGES, 2)
-    sums = [f"sum(departures * {one} * {other})" for one, other in pairs]
-    last_change, *upper_half = values.selectExpr(f"max(abs({_CHANGES[-1]}))", *sums).first()
+    sums = [f"coalesce(sum(departures * {one} * {other}), 0)" for one, other in pairs]
     products = np.zeros((STEPS_PER_CYCLE, STEPS_PER_CYCLE))
-    products[np.triu_indices_from(products)] = upper_half
-    return last_change, products + np.triu(products, 1).T
+    products[np.triu_indices_from(products)] = changes.selectExpr(*sums).first()
+    products += np.triu(products, 1).T
+    lengths = np.sqrt(products.diagonal()).clip(min=1e-100)
+    damped = products / np.outer(lengths, lengths) + 1e-14 * np.eye(STEPS_PER_CYCLE)
+    shares = np.linalg.solve(damped, 1 / lengths) / lengths
+    return shares / shares.sum()
 
 
-def _settle_as_arrays(moves: DataFrame) -> DataFrame:
-    states = materialize(_states(moves).withColumn("id", F.xxhash64("state")))
-    own = states.select("id", "departures", "gain").toArrow().to_pandas()
-    leaving = moves.where("state != next_state").select(
-        F.xxhash64("state"), F.xxhash64("next_state"), "move_count"
-    )
-    origins, sources, counts = (column.to_numpy() for column in leaving.toArrow().columns)
-    origins, sources = map(pd.Index(own["id"]).get_indexer, (origins, sources))
-    gains, departures = own["gain"].to_numpy(), own["departures"].to_numpy()
-
-    def step(of: np.ndarray) -> np.ndarray:
-        return np.bincount(origins, counts * of[sources], minlength=len(own)) / departures
-
-    values = gains
-    for _ in range(MAX_CYCLES):
-        changes = np.empty((STEPS_PER_CYCLE, len(own)))
-        for at in range(STEPS_PER_CYCLE):
-            changes[at] = step(changes[at - 1]) if at else gains + step(values) - values
-        values = values + _blend(changes * departures @ changes.T) @ changes
-        if np.abs(changes[-1]).max(initial=0) <= TOLERANCE:
-            rows = zip(own["id"].tolist(), values.tolist())
-            settled = local_rows(moves.sparkSession, rows, "id bigint, value double")
-            return states.join(settled, "id").select("state", "move_count", "value")
-    raise ArithmeticError(_UNSETTLED)
-
-
-def _blend(products: np.ndarray) -> np.ndarray:
-    """How much of each of a cycle's changes to apply, from the products of each pair of them.
-
-    The products are summed over the states, weighted by departures. By that measure no step can
-    make the change grow, so a blend never loses ground.
-    """
-    lengths = np.sqrt(products.diagonal()).clip(min=1e-100)
-    damped = products / np.outer(lengths, lengths) + 1e-14 * np.eye(len(products))
-    step_shares = np.linalg.solve(damped, 1 / lengths) / lengths
-    return step_shares[::-1].cumsum()[::-1] / step_shares.sum()
+def _blend(factors: np.ndarray) -> str:
+    return " + ".join(f"{factor!r}D * {name}" for factor, name in zip(factors.tolist(), _CHANGES))

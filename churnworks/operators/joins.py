@@ -28,6 +28,11 @@ def lookup(
     return rows.join(table.withColumnsRenamed(table_keys), same_key, how).drop(*table_keys.values())
 
 
+def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `other` too. Null is a key like any other."""
+    return lookup(rows, other.select(*keys).distinct(), keys, "semi")
+
+
 def on_dates_of(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows whose date `columns` each hold a value, or a null, that occurs in `other` too.
 

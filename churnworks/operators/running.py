@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnworks.functions.sql_text import sql_name
 from churnworks.sources.scratch import materialize
 
 
@@ -29,7 +30,9 @@ def totals_before(
     earlier_blocks = before.partitionBy(*keys).orderBy("_block")
     earlier_in_block = before.partitionBy(*keys, "_block").orderBy(*order)
 
-    blocked = rows.withColumn("_block", block)
+    # The join below implies this filter for one side. On both, they can share a shuffle of `rows`.
+    placed = " AND ".join(f"{sql_name(name)} IS NOT NULL" for name in [*keys, "_block"])
+    blocked = rows.withColumn("_block", block).where(placed)
     per_block = blocked.groupBy(*keys, "_block").agg(
         *(total(value).alias(name) for name, (total, value) in measures.items())
     )

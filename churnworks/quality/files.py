@@ -1,26 +1,30 @@
 """Audits of delivered files, from their table of lines (see `sources.line_archive`)."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnworks.functions.json_lines import json_fields
+from churnworks.functions.json_lines import with_json_fields
+from churnworks.operators.frames import union_all
 from churnworks.operators.joins import lookup
 from churnworks.operators.running import totals_before
 from churnworks.schemas import Feed
 from churnworks.sources.arrivals import is_blank, parse_record
+from churnworks.sources.scratch import materialize
 
 _LINES_PER_BLOCK = 100_000
+_FILE = ["feed", "file_name"]
 
 
-def audit_files(lines: DataFrame, feed: Feed) -> DataFrame:
+def audit_files(lines: Mapping[Feed, DataFrame]) -> DataFrame:
     """For each file, what the ingest makes of its lines, and the earlier file that it repeats."""
-    files = _fingerprints(lines)
+    files = materialize(_summarize_files(union_all(_judge(lines[feed], feed) for feed in lines)))
+    content = ["feed", "fingerprint"]
     first_delivery = F.min(F.struct("landed_at", "file_name"))["file_name"]
-    originals = files.groupBy("fingerprint").agg(first_delivery.alias("original"))
-    with_original = lookup(files, originals, ["fingerprint"])
-    return with_original.join(_line_counts(lines, feed), "file_name").select(
-        F.lit(feed.name).alias("feed"),
-        "file_name",
+    originals = files.groupBy(content).agg(first_delivery.alias("original"))
+    return lookup(files, originals, content).select(
+        *_FILE,
         "landed_at",
         "line_count",
         "skipped_lines",
@@ -32,7 +36,7 @@ def audit_files(lines: DataFrame, feed: Feed) -> DataFrame:
 
 def infer_json_schema(lines: DataFrame, feed: Feed) -> DataFrame:
     """For each top-level field of the valid lines: its type, its counts and its first arrival."""
-    fields = lines.select("landed_at", F.inline(json_fields(F.col("line"))))
+    fields = with_json_fields(lines, "line")
     as_bigint = F.when(F.col("text").rlike("^-?[0-9]+$"), F.col("text").try_cast("bigint"))
     number_type = F.when(as_bigint.isNotNull(), "bigint").otherwise("double")
     value_type = F.when(F.col("kind") == "number", number_type).otherwise(F.col("kind"))
@@ -52,30 +56,34 @@ def infer_json_schema(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _line_counts(lines: DataFrame, feed: Feed) -> DataFrame:
-    judged = lines.withColumns(
-        {"blank": is_blank(F.col("line")), "good": parse_record(F.col("line"), feed).isNotNull()}
-    )
-    skipped, good = F.count_if("blank"), F.count_if("good")
-    if feed.file_format == "csv":
-        header_looks_good = F.min_by("good", F.when(~F.col("blank"), F.col("line_no")))
-        skipped += header_looks_good.isNotNull().cast("int")
-        good -= F.zeroifnull(header_looks_good.cast("int"))
-    return judged.groupBy("file_name").agg(
-        F.count("*").alias("line_count"), skipped.alias("skipped_lines"), good.alias("good_lines")
-    )
+def _judge(lines: DataFrame, feed: Feed) -> DataFrame:
+    """What there is to know about each line, so that its text needn't be shuffled."""
+    line = F.col("line")
+    verdict = {
+        "feed": F.lit(feed.name),
+        "has_header": F.lit(feed.file_format == "csv"),
+        "blank": is_blank(line),
+        "parses": parse_record(line, feed).isNotNull(),
+        "digest": F.unhex(F.md5(line)),
+    }
+    return lines.withColumns(verdict).drop("line")
 
 
-def _fingerprints(lines: DataFrame) -> DataFrame:
-    """For each file its arrival and 128 bits that stand for its sequence of lines.
+def _summarize_files(judged: DataFrame) -> DataFrame:
+    """Each file's arrival and line counts, and 128 bits that stand for its sequence of lines.
 
     Each line is hashed with its position, and the hashes are combined in any order, so no task
     needs a whole file. Positions are counted anew because line numbers may have gaps.
     """
-    digests = lines.select("file_name", "line_no", "landed_at", F.md5("line").alias("digest"))
     block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
-    placed = totals_before(digests, ["file_name"], block, ["line_no"], sums={"position": F.lit(1)})
+    sums = {"position": F.lit(1), "blanks_before": F.col("blank").cast("int")}
+    placed = totals_before(judged, _FILE, block, ["line_no"], sums)
+    skipped = F.expr("blank OR has_header AND blanks_before = position")
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "position", "digest")) for half in range(2)]
-    return placed.groupBy("file_name").agg(
-        F.min("landed_at").alias("landed_at"), F.struct(*halves).alias("fingerprint")
+    return placed.groupBy(_FILE).agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count("*").alias("line_count"),
+        F.count_if(skipped).alias("skipped_lines"),
+        F.count_if(F.col("parses") & ~skipped).alias("good_lines"),
+        F.struct(*halves).alias("fingerprint"),
     )

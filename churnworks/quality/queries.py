@@ -80,7 +80,7 @@ def silver_cast_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered file with its good, rejected and skipped lines, and the file it repeats."""
     data = Dataset(spark, data_dir)
-    return union_all(files.audit_files(data.lines(feed), feed) for feed in FEEDS)
+    return files.audit_files({feed: data.lines(feed) for feed in FEEDS})
 
 
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.operators.joins import lookup
+from churnworks.sources.scratch import materialize
 
 type TableByName = Callable[[str], DataFrame]
 
@@ -53,7 +54,10 @@ class ExistsIn:
 
     def failures(self, rows: DataFrame, column: str, tables: TableByName) -> DataFrame:
         known = tables(self.table).select(F.col(self.column).alias(column)).distinct()
-        return lookup(rows.where(F.col(column).isNotNull()), known, [column], "anti")
+        used = rows.select(column).where(F.col(column).isNotNull()).distinct()
+        # Few values are missing as a rule. Once Spark knows their size, it needn't shuffle `rows`.
+        missing = materialize(used.join(known, column, "anti"))
+        return lookup(rows, missing, [column], "semi")
 
 
 @dataclass(frozen=True)

@@ -2,21 +2,21 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnworks.functions.numbers import whole_quotient
-from churnworks.functions.times import epoch_seconds, midnight
 from churnworks.operators.frames import union_all
 from churnworks.session import run_concurrently
 from churnworks.sources.scratch import scratch_folder
 
 
 def landing_periods(*cuts: date) -> list[Column]:
-    """Conditions that split rows by `landed_at` at the start of each of the ascending days."""
-    starts = [F.lit(True), *(F.col("landed_at") >= midnight(cut) for cut in cuts)]
-    ends = [*(F.col("landed_at") < midnight(cut) for cut in cuts), F.lit(True)]
+    """Conditions that split rows by `landed_at` at each of the ascending times or midnights."""
+    times = [F.lit(cut.isoformat()).cast("timestamp_ntz") for cut in cuts]
+    starts = [F.lit(True), *(F.col("landed_at") >= time for time in times)]
+    ends = [*(F.col("landed_at") < time for time in times), F.lit(True)]
     return [start & end for start, end in zip(starts, ends)]
 
 
@@ -29,28 +29,24 @@ def replay_as_streams[R](job: Callable[..., R], *tables: DataFrame, deliveries:
     """
     spark = tables[0].sparkSession
     folder = scratch_folder(spark, "replay")
-    staged = [folder / f"staged-{n}" for n in range(len(tables))]
-    inboxes = [(folder / f"inbox-{n}").create() for n in range(len(tables))]
-    delivery = _delivery_no(tables, deliveries)
-
-    def stage(n: int) -> None:
-        tables[n].withColumn("no", delivery).write.partitionBy("no").parquet(staged[n].path)
-
-    run_concurrently(spark, stage, range(len(tables)))
+    inboxes = [(folder / f"inbox-{number}").create() for number in range(len(tables))]
     streams = [
-        spark.readStream.schema(rows.schema).parquet(inbox.path, recursiveFileLookup=True)
+        spark.readStream.schema(rows.schema).parquet(inbox.path)
         for rows, inbox in zip(tables, inboxes)
     ]
-    for number in range(deliveries):
-        for source, inbox in zip(staged, inboxes):
-            if (source / f"no={number}").exists():
-                (source / f"no={number}").move_to(inbox / str(number))
+
+    def deliver(period: Column, number: int) -> None:
+        tables[number].where(period).write.parquet(inboxes[number].path, mode="append")
+
+    for period in landing_periods(*_even_cuts(tables, deliveries)):
+        run_concurrently(spark, partial(deliver, period), range(len(tables)))
         result = job(*streams, folder / "job")
     return result
 
 
-def _delivery_no(tables: Sequence[DataFrame], count: int) -> Column:
-    second = epoch_seconds(F.col("landed_at"))
+def _even_cuts(tables: Sequence[DataFrame], periods: int) -> list[date]:
     landings = union_all(table.select("landed_at") for table in tables)
-    first, last = landings.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
-    return whole_quotient((second - first) * count, F.lit(last - first + 1))
+    first, last = landings.selectExpr("min(landed_at)", "max(landed_at)").first()
+    if first is None:
+        return []
+    return [first + (last - first) * number / periods for number in range(1, periods)]

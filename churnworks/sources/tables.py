@@ -4,14 +4,14 @@ A write may carry a batch name. A name that the table has seen is skipped, so a
 stopped can simply be run again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnworks.functions.sql_text import sql_name
-from churnworks.operators.joins import lookup
+from churnworks.operators.joins import lookup, with_keys_of
 from churnworks.sources.commits import BatchName, CommitLog
 from churnworks.sources.folders import Folder
 
@@ -44,6 +44,17 @@ class Table:
     def read_batch(self, batch: BatchName) -> DataFrame:
         return self.read_commits([self.commits.number_of(batch)]).drop("commit_no")
 
+    def read_with_earlier(
+        self, batch: BatchName, related: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The rows of a batch, and those that `related` picks from the rows stored before it."""
+        number = self.commits.number_of(batch)
+        earlier = [other for other in self.live_commits() if other < number]
+        rows = self.read_commits([number])
+        if earlier:
+            rows = rows.unionByName(related(self.read_commits(earlier)))
+        return rows.drop("commit_no")
+
     def read_commits(self, numbers: Sequence[int]) -> DataFrame:
         """The rows of some commits, each with its `commit_no`."""
         reader = self.folder.spark.read.option("basePath", self.folder.path)
@@ -94,11 +105,11 @@ class KeyedTable:
             self._stored.replace(self.read())
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `only`, a frame of distinct keys, those of these keys."""
+        """The current rows; with `only`, those whose key occurs in that frame."""
         oldest, *later = self._stored.live_commits()
         rows = self._stored.read_commits([oldest, *later])
         if only is not None:
-            rows = lookup(rows, only.select(self.keys), self.keys, "semi")
+            rows = with_keys_of(rows, only, self.keys)
         if later:
             changes = self._stored.read_commits(later).groupBy(self.keys)
             last_change = changes.agg(F.max("commit_no").alias("changed_in"))

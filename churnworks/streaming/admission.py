@@ -8,7 +8,7 @@ a watermark of a week drops none. A device clock that runs ahead never moves the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnworks.functions.times import WEEK, parse_time
+from churnworks.functions.times import WEEK, with_time
 
 MAX_DELAY_SECONDS = WEEK
 
@@ -21,7 +21,7 @@ def with_admission(events: DataFrame) -> DataFrame:
         .when(time > landed_at, "ahead_of_landing")
         .when(time < landed_at - F.make_dt_interval(secs=F.lit(MAX_DELAY_SECONDS)), "too_late")
     )
-    return events.withColumn("time", parse_time("date")).withColumn("refusal", refusal)
+    return with_time(events, "date").withColumn("refusal", refusal)
 
 
 def admitted(events: DataFrame) -> DataFrame:

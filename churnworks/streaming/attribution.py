@@ -6,12 +6,13 @@ Instead, time is cut into slots as long as the credit window, orders and clicks
 and a batch redoes the slots of a customer that its rows can affect.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnworks.functions.times import epoch_seconds, from_epoch_seconds, month_of, parse_time
+from churnworks.functions.times import epoch_seconds, from_epoch_seconds, month_of, with_time
+from churnworks.layers.silver import dated_events
 from churnworks.operators.frames import union_all
-from churnworks.operators.joins import lookup, on_dates_of
+from churnworks.operators.joins import lookup, on_dates_of, with_keys_of
 from churnworks.sources.commits import BatchName
 from churnworks.sources.folders import Folder
 from churnworks.sources.tables import KeyedTable, Table
@@ -27,44 +28,41 @@ def credit_orders_to_clicks(orders: DataFrame, events: DataFrame, folder: Folder
     timeline = Table(folder / "timeline", partition_by=["month"])
     matches = KeyedTable(folder / "matches", _CELL)
 
-    def store(rows: DataFrame, batch: BatchName) -> None:
-        timeline.append(rows, batch)
+    def store(entries: DataFrame, batch: BatchName) -> None:
+        timeline.append(_in_slots(entries), batch)
         arrived = timeline.read_batch(batch)
-        nearby = on_dates_of(timeline.read(), arrived, ["month"])
-        affected = lookup(nearby, arrived.select(_CELL).distinct(), _CELL, "semi")
-        matches.upsert(_match(affected), batch)
 
-    entries = union_all([_order_entries(orders), _click_entries(events)])
-    month = month_of(from_epoch_seconds(F.col("slot") * CREDIT_SECONDS))
-    drain(entries.withColumn("month", month), folder, store)
-    return matches.read().drop("slot")
-
-
-def _slot() -> Column:
-    return F.floor(F.col("second") / CREDIT_SECONDS)
+        def affected(earlier: DataFrame) -> DataFrame:
+            return with_keys_of(on_dates_of(earlier, arrived, ["month"]), arrived, _CELL)
 
+        matches.upsert(_match(timeline.read_with_earlier(batch, affected)), batch)
 
-def _order_entries(orders: DataFrame) -> DataFrame:
-    second = epoch_seconds(parse_time("transaction_date")).alias("second")
-    entries = orders.select("user_id", "id", second, F.lit(True).alias("is_order"))
-    return entries.withColumn("slot", _slot())
+    clicks = dated_events(events.where(F.col("action") == "click"))
+    entries = [
+        with_time(orders, "transaction_date").withColumn("is_order", F.lit(True)),
+        clicks.withColumns({"id": F.col("event_id"), "is_order": F.lit(False)}),
+    ]
+    second = epoch_seconds(F.col("time")).alias("second")
+    drain(union_all(entries).select("user_id", "id", second, "is_order"), folder, store, cache=True)
+    return matches.read().drop("slot")
 
 
-def _click_entries(events: DataFrame) -> DataFrame:
-    """Each click in its own slot and in the next, the two that can hold its orders."""
-    clicks = events.where((F.col("action") == "click") & F.col("user_id").isNotNull()).select(
-        "user_id",
-        F.col("event_id").alias("id"),
-        epoch_seconds(parse_time("date")).alias("second"),
-        F.lit(False).alias("is_order"),
-    )
-    slots = F.explode(F.array(_slot(), _slot() + 1))
-    return clicks.dropna(subset="second").withColumn("slot", slots)
+def _in_slots(entries: DataFrame) -> DataFrame:
+    """Each order in its slot, and each second's winning click in the two that it can serve."""
+    slot = F.floor(F.col("second") / CREDIT_SECONDS)
+    clicks = entries.where("NOT is_order").groupBy("second", "user_id", "is_order")
+    winners = clicks.agg(F.max("id").alias("id"))
+    slotted = [
+        entries.where("is_order").withColumn("slot", slot),
+        winners.withColumn("slot", F.explode(F.array(slot, slot + 1))),
+    ]
+    month = month_of(from_epoch_seconds(F.col("slot") * CREDIT_SECONDS))
+    return union_all(slotted).withColumn("month", month)
 
 
 def _match(entries: DataFrame) -> DataFrame:
     click = F.when(~F.col("is_order"), F.struct("second", "id"))
-    seconds = entries.groupBy(*_CELL, "second").agg(F.max(click).alias("click"))
+    seconds = entries.groupBy("second", *_CELL).agg(F.max(click).alias("click"))
     # With one row for each second, a slot holds at most twice the credit window.
     last_click = F.max("click").over(Window.partitionBy(_CELL).orderBy("second"))
     credited = seconds.withColumn("click", last_click).where(

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnworks.functions.json_lines import json_fields
+from churnworks.functions.json_lines import with_json_fields
 from churnworks.layers import silver
 from churnworks.operators.frames import union_all
 from churnworks.schemas import ORDERS, Feed
@@ -42,7 +42,7 @@ def clean_orders(orders: DataFrame, folder: Folder) -> tuple[DataFrame, DataFram
 
 def undeclared_fields(lines: DataFrame, feed: Feed) -> DataFrame:
     """The non-null top-level fields of a JSON feed's numbered lines that its schema lacks."""
-    fields = lines.select("file_name", "line_no", F.inline(json_fields(F.col("line"))))
+    fields = with_json_fields(lines, "line")
     return fields.where(F.col("kind").isNotNull() & ~F.col("name").isin(feed.columns)).select(
         F.lit(feed.name).alias("feed"),
         "file_name",

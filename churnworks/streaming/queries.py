@@ -1,4 +1,7 @@
-"""The streaming jobs, run over a dataset folder that is replayed in landing order."""
+"""The streaming jobs, run over a dataset folder that is replayed in landing order.
+
+A replay copies its tables, so each job is given only the columns that it reads.
+"""
 
 from functools import partial
 
@@ -13,6 +16,8 @@ from churnworks.sources.replay import replay_as_streams
 from churnworks.streaming import attribution, cleaning, customers, dedup, hourly, sessions
 from churnworks.streaming.waiting_orders import release_orders
 
+_WHO_AND_WHEN = ["user_id", "date", "landed_at"]
+
 
 def bronze_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that JSON lines carry beyond their feed's declared schema."""
@@ -42,7 +47,8 @@ def stream_user_order_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_user_event_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's first platform, events, sessions and last event, kept current."""
-    return replay_as_streams(customers.track_event_totals, Dataset(spark, data_dir).events)
+    events = Dataset(spark, data_dir).events.drop("action", "url")
+    return replay_as_streams(customers.track_event_totals, events)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,25 +59,28 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's visits, parted by pauses of more than half an hour."""
-    return replay_as_streams(sessions.track_sessions, Dataset(spark, data_dir).events)
+    events = Dataset(spark, data_dir).events.select(_WHO_AND_WHEN)
+    return replay_as_streams(sessions.track_sessions, events)
 
 
 def stream_inactivity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time that a customer fell silent for 30 days, with their return."""
     job = partial(sessions.track_inactivity, until=REPORTING_DATE)
-    return replay_as_streams(job, Dataset(spark, data_dir).events)
+    return replay_as_streams(job, Dataset(spark, data_dir).events.select(_WHO_AND_WHEN))
 
 
 def stream_click_to_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its customer's last click in the half hour before."""
     data = Dataset(spark, data_dir)
-    return replay_as_streams(attribution.credit_orders_to_clicks, data.orders, data.events)
+    events = data.events.select(*_WHO_AND_WHEN, "event_id", "action")
+    return replay_as_streams(attribution.credit_orders_to_clicks, data.orders, events)
 
 
 def stream_orders_awaiting_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order as released with its customer's country, or still waiting for their record."""
     data = Dataset(spark, data_dir)
-    return replay_as_streams(release_orders, data.users, data.orders)
+    users = data.users.select("id", "country", "landed_at")
+    return replay_as_streams(release_orders, users, data.orders)
 
 
 def stream_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,4 +88,4 @@ def stream_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     champion = Registry.of(data).load(CHAMPION)
     job = partial(customers.track_churn_scores, model=champion, as_of=REPORTING_DATE)
-    return replay_as_streams(job, data.users, data.orders, data.events)
+    return replay_as_streams(job, data.users, data.orders, data.events.drop("action", "url"))

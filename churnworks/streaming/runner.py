@@ -19,6 +19,8 @@ STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the entries would cost a lookup for each write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A busy account's events are merged into sessions before they are shuffled to its task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # No result waits for the watermark, so old state can be dropped with the next rows.

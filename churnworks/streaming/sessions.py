@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnworks.functions.times import DAY, epoch_seconds, from_epoch_seconds, midnight, parse_time
+from churnworks.functions.times import DAY, epoch_seconds, from_epoch_seconds, midnight
 from churnworks.sources.folders import Folder
 from churnworks.sources.tables import Table
 from churnworks.streaming import admission
@@ -19,15 +19,21 @@ SILENCE_SECONDS = 30 * DAY
 
 
 def track_sessions(
-    events: DataFrame, folder: Folder, max_pause: int = VISIT_PAUSE_SECONDS
+    events: DataFrame,
+    folder: Folder,
+    max_pause: int = VISIT_PAUSE_SECONDS,
+    until: date | None = None,
 ) -> DataFrame:
     """Each customer's runs of admitted events with pauses of at most `max_pause` seconds.
 
     A session is appended to the closed ones when no admitted event can reach it any more. Until
     then it lives in the stream's state, where a late event may extend it or unite it with another.
-    Every run ends by storing these open sessions too.
+    Every run ends by storing these open sessions too. Events after the start of the day `until`
+    are ignored.
     """
     known = admission.admitted(events).where(F.col("user_id").isNotNull())
+    if until is not None:
+        known = known.where(F.col("time") <= midnight(until))
     windows = (
         known.select("user_id", F.timestamp_seconds(epoch_seconds(F.col("time"))).alias("instant"))
         .withWatermark("instant", f"{admission.MAX_DELAY_SECONDS + 1} seconds")
@@ -53,9 +59,7 @@ def track_inactivity(
     a late event that shortens one withdraws its alert.
     """
     end = F.localtimestamp() if until is None else midnight(until)
-    if until is not None:
-        events = events.where(parse_time("date") <= end)
-    spells = track_sessions(events, folder, max_pause=silence - 1)
+    spells = track_sessions(events, folder, silence - 1, until)
 
     # A customer's spells lie a whole silence apart, so each customer has only a few.
     returned_at = F.lead("started_at").over(Window.partitionBy("user_id").orderBy("started_at"))

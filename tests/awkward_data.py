@@ -89,8 +89,8 @@ _URLS = [
     "https://a.example\n/broken\r\nline",
     "https://a.example/back\\slash",
 ]
-_BROKEN_JSON = ["", "  ", "try again", "null", "[]", '[{"id":"a"}]', '{"id":"a"} x', "{}{}", "{},{}"]
-_BROKEN_JSON += ["{'id':'a'}", '{"id":"a', '"text"', '{"id":"a"}}', "{}"]
+_BROKEN_JSON = ["", "  ", "try again", "null", "[]", '[{"id":"a"}]', '{"id":"a"} x']
+_BROKEN_JSON += ["{}{}", "{},{}", "{'id':'a'}", '{"id":"a', '"text"', '{"id":"a"}}', "{}"]
 _NEW_VALUES = {
     "level": [1, -7, 2**63 - 1, None],
     "huge": [1, 2**63],
@@ -220,7 +220,8 @@ def _csv_line(draw: random.Random, record: tuple) -> str:
     cells = [cell and cell.replace("\n", "").replace("\r", "") for cell in (*record, "extra")]
     text = io.StringIO()
     quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-    csv.writer(text, quoting=quoting, lineterminator="").writerow(cells[: draw.choice([6, 7, 7, 8])])
+    writer = csv.writer(text, quoting=quoting, lineterminator="")
+    writer.writerow(cells[: draw.choice([6, 7, 7, 8])])
     return text.getvalue()
 
 

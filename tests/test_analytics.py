@@ -30,7 +30,7 @@ def users_by(data_dir, statement, period):
 def test_session_estimates(spark, data_dir):
     counts = "SELECT user_id, count(*), count(DISTINCT session_id) FROM raw_events GROUP BY 1"
     exact = duck(data_dir).sql(counts).filter("user_id IS NOT NULL").fetchall()
-    expected = [(user, rows, pytest.approx(count, rel=0.05, abs=0.5)) for user, rows, count in exact]
+    expected = [(user, rows, pytest.approx(n, rel=0.05, abs=0.5)) for user, rows, n in exact]
     assert sorted(queries.approx_session_counts(spark, data_dir).collect()) == sorted(expected)
 
 
@@ -99,9 +99,10 @@ def test_a_campaign_s_effect_has_the_published_interval(spark):
 
 
 def test_each_campaign_holds_out_its_own_share(spark):
-    targets = spark.range(5_000).selectExpr("string(id) AS user_id")
-    email, phone = (
-        {row.user_id for row in campaigns.assign_holdout(targets, name, 0.2).collect() if not row[2]}
-        for name in ("email", "phone")
-    )
+    def held_out(campaign):
+        targets = spark.range(5_000).selectExpr("string(id) AS user_id")
+        assigned = campaigns.assign_holdout(targets, campaign, 0.2).collect()
+        return {row.user_id for row in assigned if not row.contacted}
+
+    email, phone = held_out("email"), held_out("phone")
     assert (len(email), len(phone), len(email & phone)) == pytest.approx((1000, 1000, 200), abs=90)

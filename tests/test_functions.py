@@ -10,11 +10,12 @@ from pyspark.sql.types import StructType
 
 from churnworks.functions import draws, times
 from churnworks.functions.csv_lines import parse_csv_record
-from churnworks.functions.json_lines import json_fields, parse_json_object
+from churnworks.functions.json_lines import parse_json_object, with_json_fields
 from churnworks.functions.numbers import truncate
 from churnworks.functions.sql_text import sql_name, sql_string
 from churnworks.functions.urls import page_of, rehost
 from churnworks.operators.frames import local_rows
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -57,22 +58,24 @@ def test_a_json_line_is_one_well_typed_object(check):
         ' {"id": {"a": 1}} ': ('{"a": 1}', None),
         '{"ID": "x"}': (None, None),
     }
-    rejected = ['{"n": "2"}', '{"n": NaN}', '{"id": "x"', "{} x", "{},{}", "[{}]", "null", "{'n':1}"]
+    rejected = ['{"n": "2"}', '{"n": NaN}', '{"id": "x"', "{} x", "{},{}"]
+    rejected += ["[{}]", "null", "{'n':1}"]
     shape = StructType.fromDDL("id string, n double")
     parsed = parse_json_object(F.col("value"), shape)
     compact = parsed.withField("id", F.replace(parsed["id"], F.lit('":1'), F.lit('": 1')))
     check(compact, accepted | dict.fromkeys(rejected))
 
 
-def test_json_fields_tell_kinds_apart_and_keep_the_last_of_a_name(check):
+def test_json_fields_tell_kinds_apart_and_keep_the_last_of_a_name(spark):
     cases = {
         '{"a":"1","b":1}': [("a", "string", "1"), ("b", "number", "1")],
         '{"a":1,"b":null,"a":true}': [("b", None, None), ("a", "boolean", "true")],
         '{"s":{"s":["\\"s"]}}': [("s", "object", '{"s":["\\"s"]}')],
         "{}": [],
-        "[]": None,
+        "[]": [],
     }
-    check(json_fields(F.col("value")), cases)
+    fields = with_json_fields(local_rows(spark, zip(cases), "line string"), "line")
+    assert_same_rows(fields, [(line, *field) for line in cases for field in cases[line]])
 
 
 def test_a_csv_line_has_exactly_one_cell_for_each_field(check):
@@ -94,8 +97,8 @@ def test_rehosting_rewrites_every_host_that_ends_in_a_slash(check):
 
 
 def test_a_page_is_the_path_of_its_url(check):
-    cases = {"HTTPS://a.example/p?q=/x": "/p", "http://a.example?/x": "/", "cart#a": "cart", "": "/"}
-    check(page_of(F.col("value")), cases | {None: None})
+    cases = {"HTTPS://a.example/p?q=/x": "/p", "http://a.example?/x": "/", "cart#a": "cart"}
+    check(page_of(F.col("value")), cases | {"": "/", None: None})
 
 
 def test_quoted_text_reaches_sql_unchanged(spark):

@@ -44,7 +44,7 @@ def test_a_user_is_cleaned_column_by_column(spark):
 def test_features_of_a_customer_worked_out_by_hand(spark):
     records = {
         USERS: [
-            {"id": "u", "creation_date": text("06-30 23:59:59"), "last_activity_date": text("07-03")},
+            {"id": "u", "creation_date": text("06-30 23:59"), "last_activity_date": text("07-03")},
             {"id": "only ordered"},
             {"id": None},
         ],
@@ -92,7 +92,8 @@ def test_relabelling_changes_only_the_label_of_active_users(spark, awkward_dir):
 
 
 def test_a_snapshot_sees_only_what_had_happened_and_landed(spark):
-    times = [("01-31", "02-01"), ("01-31", "02-01 00:00:01"), ("02-01", "02-01"), ("03-31", "04-01")]
+    times = [("01-31", "02-01"), ("01-31", "02-01 00:00:01")]
+    times += [("02-01", "02-01"), ("03-31", "04-01")]
 
     def rows(feed):
         (column,) = feed.time_columns

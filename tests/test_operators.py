@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnworks.operators.absorption import SMALL_CHAIN_MOVES, expected_outcomes
+from churnworks.operators.absorption import expected_outcomes
 from churnworks.operators.components import connected_components
 from churnworks.operators.fanout import fan_out
 from churnworks.operators.frames import local_rows
@@ -69,7 +69,7 @@ def test_global_ranks_run_through_all_slices(spark):
 def test_exact_percentiles_from_counts(spark):
     draw = random.Random(2)
     counts = {value: draw.randint(1, 9) for value in draw.sample(range(-(10**7), 10**7), 60)}
-    rows = local_rows(spark, [("k", *one) for one in counts.items()], "k string, value int, rows int")
+    rows = local_rows(spark, counts.items(), "value int, rows int").withColumn("k", F.lit("k"))
     ordered, percents = sorted(Counter(counts).elements()), [1, 50, 95, 100]
     expected = [ordered[-(-len(ordered) * percent // 100) - 1] for percent in percents]
     assert_same_rows(exact_percentiles(rows, ["k"], percents), [("k", expected)])
@@ -85,8 +85,7 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert sorted(map(sorted, found.values())) == [list(group) for group in groups]
 
 
-@pytest.mark.parametrize("small_chain", [SMALL_CHAIN_MOVES, 0], ids=["as_arrays", "by_joins"])
-def test_expected_outcomes_solve_the_linear_system(spark, small_chain):
+def test_expected_outcomes_solve_the_linear_system(spark):
     draw, size = np.random.default_rng(3), 12
     onward, ends = draw.integers(0, 4, (size, size)), draw.integers(1, 9, (size, 2))
     moves = [(str(a), str(b), None, int(n)) for (a, b), n in np.ndenumerate(onward) if n]
@@ -94,7 +93,7 @@ def test_expected_outcomes_solve_the_linear_system(spark, small_chain):
     totals = onward.sum(axis=1) + ends.sum(axis=1)
     values = np.linalg.solve(np.diag(totals) - onward, ends[:, 1])
     expected = zip(map(str, range(size)), totals.tolist(), values.tolist())
-    assert_same_rows(expected_outcomes(local_rows(spark, moves, MOVES), small_chain), expected)
+    assert_same_rows(expected_outcomes(local_rows(spark, moves, MOVES)), expected)
 
 
 def test_walks_that_hardly_ever_end_still_settle(spark):

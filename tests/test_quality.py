@@ -45,7 +45,10 @@ def test_an_untypable_value_is_kept_with_its_whole_record(spark, warehouse):
     found = quarantine_cast_failures(warehouse, {ORDERS: raw(spark, ORDERS, record, {"id": "p"})})
     assert_same_rows(
         found.select("record_id", "column_name", "reason", "raw_text", "raw_number"),
-        [("o", "transaction_date", "bad_time", "", None), ("o", "amount", "bad_number", None, 1e12)],
+        [
+            ("o", "transaction_date", "bad_time", "", None),
+            ("o", "amount", "bad_number", None, 1e12),
+        ],
     )
     assert json.loads(found.first().raw_record).items() >= record.items()
 

@@ -46,7 +46,8 @@ def test_a_better_challenger_is_promoted_once_and_can_be_rolled_back(spark, fold
     assert not lifecycle.promote_challenger(registry, rows)
 
     registry.register(IDLE_CHURN, CHALLENGER, at("03-01"))
-    assert [lifecycle.promote_challenger(registry, rows, at("04-01")) for _ in "12"] == [True, False]
+    assert lifecycle.promote_challenger(registry, rows, at("04-01"))
+    assert not lifecycle.promote_challenger(registry, rows, at("04-02"))
     champion = StoredRegistry(folder).read().load(CHAMPION)
     assert tuple(replace(term, term_id=None) for term in champion.terms) == IDLE_CHURN.terms
     assert registry.read().load(CHAMPION, at("03-31")).version == 1

@@ -18,7 +18,8 @@ class Inbox:
     def __init__(self, folder, feed):
         self._spark, self._feed = folder.spark, feed
         self._path = (folder / f"{feed.name}_inbox").create().path
-        self.stream = self._spark.readStream.schema(raw(self._spark, feed).schema).parquet(self._path)
+        schema = raw(self._spark, feed).schema
+        self.stream = self._spark.readStream.schema(schema).parquet(self._path)
 
     def send(self, *records):
         raw(self._spark, self._feed, *records).coalesce(1).write.parquet(self._path, "append")

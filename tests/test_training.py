@@ -152,7 +152,8 @@ def test_segments_are_tight_and_new_customers_can_be_assigned(features, warehous
 @pytest.mark.parametrize("distinct_points", [1, 5])
 def test_rare_points_get_a_segment_while_there_are_some_left(spark, warehouse, distinct_points):
     counts = [0] * 200 + list(range(distinct_points))
-    rows = feature_rows(spark, *({"user_id": str(n), "order_count": c} for n, c in enumerate(counts)))
+    records = ({"user_id": str(n), "order_count": count} for n, count in enumerate(counts))
+    rows = feature_rows(spark, *records)
     fitted = segments.fit_segments(rows, warehouse).select("segment", "distance").distinct()
     assert_same_rows(fitted, [(segment, 0.0) for segment in range(distinct_points)])
 

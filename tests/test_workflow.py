@@ -50,7 +50,7 @@ def test_a_failed_feed_holds_up_only_what_depends_on_it(folder, warehouse):
     deliver(folder / "users", "file", '{"id": "u"}')
     deliver(folder / "orders", "file", '{"user_id": "u"}')
     report = build_tables(folder, warehouse, silver_as="view")
-    assert sorted(report.built) == ["bronze_orders", "bronze_users", "silver_orders", "silver_users"]
+    assert set(report.built) == {"bronze_orders", "bronze_users", "silver_orders", "silver_users"}
     assert list(report.failed) == ["bronze_events"]
     assert report.skipped == ["silver_events", FEATURE_TABLE]
     with pytest.raises(BuildFailed, match="bronze_events"):
