@@ -8,7 +8,7 @@ from churnworks.functions.times import HOUR, WEEK, epoch_seconds, from_epoch_sec
 from churnworks.layers.silver import dated_events
 from churnworks.operators.frames import union_all
 from churnworks.operators.joins import lookup
-from churnworks.operators.running import totals_before, with_range_slices
+from churnworks.operators.running import totals_before, totals_before_in_slices
 
 # The kinds of timeline entries, in the order in which simultaneous ones are listed.
 TIMELINE_KINDS = ["signup", "event", "order"]
@@ -53,12 +53,10 @@ def customer_timeline(users: DataFrame, orders: DataFrame, events: DataFrame) ->
             entries(orders, "order", "order_id", "creation_date"),
         ]
     )
-    order = ["second", "kind_no", F.asc_nulls_last("record_id")]
-    counted = totals_before(
-        with_range_slices(history, ["user_id", *order]),
+    counted = totals_before_in_slices(
+        history,
         keys=["user_id"],
-        block=F.col("slice"),
-        order=order,
+        order=["second", "kind_no", F.asc_nulls_last("record_id")],
         sums={"entries_before": F.lit(1)},
         maxima={"previous_second": F.col("second")},
     )

@@ -9,7 +9,8 @@ from churnworks.layers.silver import dated_events
 from churnworks.operators.absorption import expected_outcomes
 from churnworks.operators.frames import union_all
 from churnworks.operators.joins import lookup
-from churnworks.operators.running import totals_before, with_range_slices
+from churnworks.operators.running import totals_before_in_slices
+from churnworks.sources.scratch import materialize
 
 ORDER_WITHIN_SECONDS = 600
 
@@ -37,15 +38,17 @@ def page_order_probability(orders: DataFrame, events: DataFrame) -> DataFrame:
 
 def page_moves(orders: DataFrame, events: DataFrame) -> DataFrame:
     """How often visits go from page to page, and end with an order (outcome 1) or without (0)."""
-    visit, order = ["user_id", "session_id"], ["second", "page"]
-    steps = dated_events(events.where("session_id IS NOT NULL AND url IS NOT NULL")).select(
-        *visit, epoch_seconds(F.col("time")).alias("second"), page_of(F.col("url")).alias("page")
+    visit, order = ["session_id", "user_id"], ["second", "page"]
+    steps = materialize(
+        dated_events(events.where("session_id IS NOT NULL AND url IS NOT NULL")).select(
+            *visit,
+            epoch_seconds(F.col("time")).alias("second"),
+            page_of(F.col("url")).alias("page"),
+        )
     )
-    steps = with_range_slices(steps, [*visit, *order])
     step = F.struct(*order)
-
     onward = (
-        totals_before(steps, visit, F.col("slice"), order, maxima={"previous": step})
+        totals_before_in_slices(steps, visit, order, maxima={"previous": step})
         .select(F.col("previous.page").alias("state"), F.col("page").alias("next_state"))
         .dropna()
     )

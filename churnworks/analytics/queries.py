@@ -17,7 +17,7 @@ from churnworks.functions.urls import rehost
 from churnworks.layers.derived import Layers
 from churnworks.modeling.registry import CHAMPION, Registry
 from churnworks.modeling.scoring import with_scores
-from churnworks.sources.warehouse import Warehouse
+from churnworks.sources.warehouse import ScratchWarehouse
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def approx_session_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly active customers for each day, from stored daily sketches."""
     daily = estimates.daily_user_sketches(Layers(spark, data_dir).silver_events)
-    stored = Warehouse.scratch(spark).replace_table("daily_user_sketches", daily)
+    stored = ScratchWarehouse(spark).replace_table("daily_user_sketches", daily)
     return estimates.active_users(stored)
 
 

@@ -27,7 +27,7 @@ class BronzeTable:
         self.feed = feed
         self.name = f"bronze_{feed.name}"
         self.rejected_name = f"{self.name}_rejected"
-        self._generations = CommitLog(warehouse.root / self.name)
+        self._generations = CommitLog(warehouse.root / self.name / "generations")
 
     def ingest(self, arrivals: DataFrame, full_refresh: bool = False) -> None:
         """Append what `read_arrivals` finds in files not taken before, then end.

@@ -12,7 +12,7 @@ from churnworks.sources.dataset import REPORTING_DATE, Dataset
 from churnworks.sources.landing import LandingZone
 from churnworks.sources.line_archive import restore_files
 from churnworks.sources.scratch import scratch_folder
-from churnworks.sources.warehouse import Warehouse
+from churnworks.sources.warehouse import ScratchWarehouse
 
 
 def bronze_users_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table: active customers with order totals, event totals and recency."""
     tables = Layers(spark, data_dir).silver_tables
-    return gold.build_feature_table(Warehouse.scratch(spark), *tables, as_of=REPORTING_DATE)
+    return gold.build_feature_table(ScratchWarehouse(spark), *tables, as_of=REPORTING_DATE)
 
 
 def features_for_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +91,11 @@ def relabel_landed_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest_archived_files(data: Dataset, feed: Feed) -> DataFrame:
     folder = scratch_folder(data.spark, "landing")
     restore_files(data.lines(feed), feed, folder)
-    bronze = BronzeTable(Warehouse.scratch(data.spark), feed)
+    bronze = BronzeTable(ScratchWarehouse(data.spark), feed)
     bronze.ingest(read_arrivals(folder, feed))
     return bronze.read()
 
 
 def _store_silver(data: Dataset, feed: Feed) -> DataFrame:
     cleaned = silver.clean(feed, data.raw(feed))
-    return Warehouse.scratch(data.spark).replace_table(silver.table_name(feed), cleaned)
+    return ScratchWarehouse(data.spark).replace_table(silver.table_name(feed), cleaned)

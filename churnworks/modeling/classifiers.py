@@ -105,6 +105,12 @@ class BinnedLogistic:
         return Scorecard(_points(fitted.intercept), terms)
 
 
+def recency_rule(even_odds_days: int = 60) -> Classifier:
+    """The rule of thumb that a trained model has to beat: the longer silent, the likelier gone."""
+    overdue = f"(coalesce(days_since_last_activity, 0) / {even_odds_days} - 1)"
+    return Classifier.from_sql(f"0.5D + atan(2 * {overdue}) / pi()")
+
+
 def prior_scorecard(churned: int, stayed: int) -> Scorecard:
     """A scorecard without terms that gives everyone the smoothed overall odds."""
     return Scorecard(_points(math.log((churned + 1) / (stayed + 1))))

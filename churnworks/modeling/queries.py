@@ -17,12 +17,12 @@ from churnworks.schemas import FEATURES, LABEL
 from churnworks.session import run_concurrently
 from churnworks.sources.dataset import REPORTING_DATE
 from churnworks.sources.scratch import scratch_folder
-from churnworks.sources.warehouse import Warehouse
+from churnworks.sources.warehouse import ScratchWarehouse
 
 
 def gold_churn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored predictions: every feature row scored by the Champion through its SQL function."""
-    data, warehouse = Layers(spark, data_dir), Warehouse.scratch(spark)
+    data, warehouse = Layers(spark, data_dir), ScratchWarehouse(spark)
     build_feature_table(warehouse, *data.silver_tables, as_of=REPORTING_DATE)
     return scoring.publish_predictions(warehouse, Registry.of(data).load(CHAMPION))
 
@@ -107,7 +107,7 @@ def logistic_churn_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's behaviour segment, one of five, and their distance from its centre."""
-    return segments.fit_segments(Layers(spark, data_dir).features, Warehouse.scratch(spark))
+    return segments.fit_segments(Layers(spark, data_dir).features, ScratchWarehouse(spark))
 
 
 def next_month_lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:

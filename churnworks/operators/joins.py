@@ -6,6 +6,8 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnworks.functions.sql_text import sql_name
+
 
 def lookup(
     rows: DataFrame,
@@ -39,9 +41,11 @@ def on_dates_of(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> Da
     The calendar bounds the number of dates, so they go into the plan as a filter. Unlike a join,
     that lets the scan skip the partitions and row groups of all other dates.
     """
-    found = other.select(*columns).distinct().collect()
+    # As day numbers, because Python's dates end sooner than Spark's.
+    found = other.select(*(F.unix_date(name).alias(name) for name in columns)).distinct().collect()
     for name in columns:
-        dates = {row[name] for row in found}
-        listed = F.col(name).isin(sorted(dates - {None}))
-        rows = rows.where(listed | F.col(name).isNull() if None in dates else listed)
+        days = {row[name] for row in found}
+        dates = [f"date_from_unix_date({day})" for day in sorted(days - {None})]
+        listed = F.expr(f"{sql_name(name)} IN ({', '.join(dates)})" if dates else "false")
+        rows = rows.where(listed | F.col(name).isNull() if None in days else listed)
     return rows

@@ -1,21 +1,28 @@
-"""Running totals and ranks that never sort a whole key, or a whole table, in one task."""
+"""Running totals and ranks that never sort a large key, or a whole table, in one task."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from churnworks.functions.sql_text import sql_name
+from churnworks.operators.joins import lookup
 from churnworks.sources.scratch import materialize
 
+type Order = Sequence[Column | str]
+type Measures = Mapping[str, Column] | None
+
+# A key with more rows than this is spread over several tasks.
+LARGE_KEY_ROWS = 100_000
+
 
 def totals_before(
     rows: DataFrame,
     keys: Sequence[str],
     block: Column,
-    order: Sequence[Column | str],
-    sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
+    order: Order,
+    sums: Measures = None,
+    maxima: Measures = None,
 ) -> DataFrame:
     """Add to each row the `sums` and `maxima` over the rows of its key that come before it.
 
@@ -24,48 +31,79 @@ def totals_before(
     row for each block. Keys and blocks must not be null. A sum over no rows is 0.
     """
     sums, maxima = sums or {}, maxima or {}
-    measures = {name: (F.sum, value) for name, value in sums.items()}
-    measures |= {name: (F.max, value) for name, value in maxima.items()}
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_blocks = before.partitionBy(*keys).orderBy("_block")
-    earlier_in_block = before.partitionBy(*keys, "_block").orderBy(*order)
-
+    cell = [*keys, "_block"]
     # The join below implies this filter for one side. On both, they can share a shuffle of `rows`.
-    placed = " AND ".join(f"{sql_name(name)} IS NOT NULL" for name in [*keys, "_block"])
+    placed = " AND ".join(f"{sql_name(name)} IS NOT NULL" for name in cell)
     blocked = rows.withColumn("_block", block).where(placed)
-    per_block = blocked.groupBy(*keys, "_block").agg(
-        *(total(value).alias(name) for name, (total, value) in measures.items())
+
+    per_block = blocked.groupBy(cell).agg(
+        *(F.sum(value).alias(name) for name, value in sums.items()),
+        *(F.max(value).alias(name) for name, value in maxima.items()),
     )
-    carry = [total(name).over(earlier_blocks).alias(name) for name, (total, _) in measures.items()]
-    follows_a_block = F.count("*").over(earlier_blocks) > 0
+    earlier_blocks = _rows_before(keys, ["_block"])
+    carry = _measured(earlier_blocks, *({n: F.col(n) for n in names} for names in (sums, maxima)))
+    as_struct = F.struct(*(value.alias(name) for name, value in carry.items()))
     carried = per_block.select(
-        *keys, "_block", F.when(follows_a_block, F.struct(*carry)).alias("_carried")
-    ).where(F.col("_carried").isNotNull())
+        *cell, F.when(F.count("*").over(earlier_blocks) > 0, as_struct).alias("_carried")
+    ).where("_carried IS NOT NULL")
 
-    results = {}
-    for name, (total, value) in measures.items():
-        parts = F.col("_carried")[name], total(value).over(earlier_in_block)
-        results[name] = sum(map(F.zeroifnull, parts)) if name in sums else F.greatest(*parts)
-    joined = blocked.join(carried, [*keys, "_block"], "left")
-    return joined.withColumns(results).drop("_block", "_carried")
+    totals = _measured(_rows_before(cell, order), sums, maxima)
+    totals |= {name: totals[name] + F.zeroifnull(f"_carried.{name}") for name in sums}
+    totals |= {name: F.greatest(totals[name], f"_carried.{name}") for name in maxima}
+    return blocked.join(carried, cell, "left").withColumns(totals).drop("_block", "_carried")
 
 
-def with_range_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def totals_before_in_slices(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    sums: Measures = None,
+    maxima: Measures = None,
+) -> DataFrame:
+    """`totals_before` where no column bounds the size of a block.
+
+    An ordinary key takes a plain window. Only the rows of large keys are cut into range slices,
+    which costs a second shuffle.
+    """
+    sizes = rows.groupBy(*keys).count()
+    large = materialize(sizes.where(F.col("count") > LARGE_KEY_ROWS).select(*keys))
+    in_one_window = _measured(_rows_before(keys, order), sums or {}, maxima or {})
+    if large.isEmpty():
+        return rows.withColumns(in_one_window)
+    ordinary = lookup(rows, large, keys, "anti").withColumns(in_one_window)
+    sliced = with_range_slices(lookup(rows, large, keys, "semi"), [*keys, *order])
+    spread = totals_before(sliced, keys, F.col("slice"), order, sums, maxima)
+    return ordinary.unionByName(spread.drop("slice"))
+
+
+def with_range_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Add `slice`, which cuts the rows along `order` into stretches of about equal size.
 
-    It serves as the block of `totals_before` where no column bounds the size of a stretch. The
-    cuts come from a sample, so the rows are written once to keep every reader on the same cuts.
-    Rows that tie are parted by their place in the input, which has to be read from files so that
-    a retried task finds them in the same places.
+    Rows that tie are parted by their place in a written copy, where a retried task finds them in
+    the same places. The cuts come from a sample, so the result is written too, which keeps every
+    reader on the same cuts.
     """
-    placed = rows.withColumn("_place", F.monotonically_increasing_id())
+    placed = materialize(rows).withColumn("_place", F.monotonically_increasing_id())
     sliced = placed.repartitionByRange(*order, "_place").withColumn("slice", F.spark_partition_id())
     return materialize(sliced.drop("_place"))
 
 
-def with_global_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def with_global_rank(rows: DataFrame, order: Order) -> DataFrame:
     """Add `rank`, from 1 along an `order` without ties, and `rank_count`, the number of rows."""
-    sliced = with_range_slices(materialize(rows), order)
+    sliced = with_range_slices(rows, order)
     counted = totals_before(sliced, [], F.col("slice"), order, sums={"rank": F.lit(1)})
     rank_count = F.lit(sliced.count()).cast("bigint")
     return counted.withColumns({"rank": F.col("rank") + 1, "rank_count": rank_count}).drop("slice")
+
+
+def _rows_before(keys: Sequence[str], order: Order) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _measured(
+    window: WindowSpec, sums: Mapping[str, Column], maxima: Mapping[str, Column]
+) -> dict[str, Column]:
+    return {
+        **{name: F.coalesce(F.sum(value).over(window), F.lit(0)) for name, value in sums.items()},
+        **{name: F.max(value).over(window) for name, value in maxima.items()},
+    }

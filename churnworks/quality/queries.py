@@ -9,25 +9,25 @@ from churnworks.quality import casts, checks, files, monitors
 from churnworks.quality.suite import run_checks
 from churnworks.schemas import FEEDS, ORDERS, USERS
 from churnworks.sources.dataset import Dataset
-from churnworks.sources.warehouse import Warehouse
+from churnworks.sources.warehouse import ScratchWarehouse
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the six core data tests on the cleaned users and orders."""
     tables = Layers(spark, data_dir).by_name
-    return run_checks(checks.CORE_CHECKS, Warehouse.scratch(spark), tables).report(spark)
+    return run_checks(checks.CORE_CHECKS, ScratchWarehouse(spark), tables).report(spark)
 
 
 def quality_suite_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every data test, with those on events, coded columns and the features."""
     tables = Layers(spark, data_dir).by_name
-    return run_checks(checks.ALL_CHECKS, Warehouse.scratch(spark), tables).report(spark)
+    return run_checks(checks.ALL_CHECKS, ScratchWarehouse(spark), tables).report(spark)
 
 
 def negative_total_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quarantine of customers whose orders sum to less than zero."""
     tables = Layers(spark, data_dir).by_name
-    return checks.TOTAL_NOT_NEGATIVE.quarantine(tables, Warehouse.scratch(spark))
+    return checks.TOTAL_NOT_NEGATIVE.quarantine(tables, ScratchWarehouse(spark))
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_cast_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw times and numbers that cleaning turns into null, from their stored quarantine."""
     feeds = Dataset(spark, data_dir).feeds
-    return casts.quarantine_cast_failures(Warehouse.scratch(spark), feeds).drop("raw_record")
+    return casts.quarantine_cast_failures(ScratchWarehouse(spark), feeds).drop("raw_record")
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

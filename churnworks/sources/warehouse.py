@@ -1,7 +1,5 @@
 """A namespace of named tables and views."""
 
-from __future__ import annotations
-
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,12 +27,6 @@ class Warehouse:
             f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {sql_string(root.path)}"
         )
 
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse that lasts as long as the application."""
-        root = scratch_folder(spark, "warehouse")
-        return cls(root, root.name)
-
     def qualified(self, name: str) -> str:
         return f"{self.namespace}.{sql_name(name)}"
 
@@ -65,3 +57,21 @@ class Warehouse:
 
     def _enter(self, name: str, stored: Table) -> None:
         self.define_view(name, f"SELECT * FROM {stored.sql_source()}")
+
+
+class ScratchWarehouse(Warehouse):
+    """A new, empty warehouse in scratch space, whose names last only as long as the session."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = scratch_folder(spark, "warehouse")
+        self.namespace = self.root.name
+
+    def qualified(self, name: str) -> str:
+        return sql_name(f"{self.namespace}_{name}")
+
+    def define_view(self, name: str, select: str) -> None:
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {self.qualified(name)} AS {select}")
+
+    def _enter(self, name: str, stored: Table) -> None:
+        stored.read().createOrReplaceTempView(self.qualified(name))

@@ -65,6 +65,7 @@ _BAD_TIMES = [
     "03-01-0000 10:00:00",
 ]
 _RARE_TIMES = ["01-01-1970 00:00:00", "12-31-1969 23:59:59", "02-29-2024 12:00:00"]
+_RARE_TIMES += ["01-01-0001 00:00:00", "10-10-1582 12:00:00", "12-31-9999 23:59:59"]
 # Midnights that jobs cut at, and times that daylight saving skips or repeats in some zone.
 _ANCHORS = [datetime(2025, month, 1) for month in range(1, 8)] + [
     datetime(2025, 3, 9, 2, 30),

@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from churnworks.analytics.pages import page_moves
 from churnworks.catalog import ready_made_queries
 from churnworks.layers.derived import Layers
+from churnworks.operators import running
 from churnworks.operators.joins import lookup
-from churnworks.operators.running import with_range_slices
 from churnworks.plain_sql import plain_sql
 from tests.comparison import assert_matches_sql
 from tests.records import settings
@@ -24,7 +25,8 @@ NOTHING_IS_SMALL = {
 
 
 @pytest.fixture(autouse=True)
-def nothing_is_small(spark):
+def nothing_is_small(spark, monkeypatch):
+    monkeypatch.setattr(running, "LARGE_KEY_ROWS", 50)
     with settings(spark, NOTHING_IS_SMALL):
         yield
 
@@ -55,6 +57,16 @@ def test_reports_stay_right_and_distributed(spark, awkward_dir, plan_of, name):
     assert not re.search("Cartesian|Broadcast|EvalPython|SinglePartition", plan_of(result))
 
 
+def test_moves_are_counted_across_the_slices_of_a_stuck_session(spark, awkward_dir):
+    counted = f"""
+        SELECT page AS state, next_page AS next_state,
+               if(next_page IS NULL, order_follows::INTEGER, NULL) AS outcome,
+               count(*) AS move_count
+        FROM ({plain_sql("page_moves")}) GROUP BY ALL"""
+    data = Layers(spark, awkward_dir)
+    assert_matches_sql(page_moves(data.silver_orders, data.silver_events), counted, awkward_dir)
+
+
 def test_the_features_read_only_the_event_columns_that_they_need(spark, small_dir, plan_of):
     plan = plan_of(Layers(spark, small_dir).features)
     assert plan.count("raw_events.parquet") == 1
@@ -71,5 +83,5 @@ def test_a_lookup_splits_the_partition_of_a_hot_key(spark, plan_of):
 
 def test_range_slices_part_equal_rows(spark):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key")
-    sizes = with_range_slices(rows, ["key"]).groupBy("slice").count()
+    sizes = running.with_range_slices(rows, ["key"]).groupBy("slice").count()
     assert sizes.agg(F.max("count")).first()[0] < 30_000 / 5

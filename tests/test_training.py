@@ -81,7 +81,7 @@ def test_the_winner_predicts_unseen_users_and_reloads(spark, search, labelled, f
     predicted, rows = predictions.toPandas(), labelled.toPandas()
     assert sorted(zip(predicted.user_id, predicted.churn)) == sorted(zip(rows.user_id, rows.churn))
     by_recency = roc_auc(rows.churn, rows.days_since_last_activity.fillna(0))
-    assert roc_auc(predicted.churn, predicted.churn_probability) > by_recency - 0.03
+    assert roc_auc(predicted.churn, predicted.churn_probability) > by_recency + 0.01
 
     winner.save(folder / "model")
     strangers = feature_rows(spark, {}, {"country": "Atlantis", "total_amount": -(2**40)})
@@ -104,6 +104,13 @@ def test_the_budget_ends_slow_trials_and_a_failure_ends_only_its_own(search):
     assert time.monotonic() - started < 60
 
 
+def test_a_winner_that_is_worse_than_the_recency_rule_gives_way(search, labelled):
+    _, predictions = search_classifiers(search.folds, [Stub("1")]).cross_fit_winner()
+    predicted, rows = predictions.toPandas(), labelled.toPandas()
+    by_recency = roc_auc(rows.churn, rows.days_since_last_activity.fillna(0))
+    assert roc_auc(predicted.churn, predicted.churn_probability) == pytest.approx(by_recency)
+
+
 def test_a_single_label_is_the_probability(labelled):
     _, predictions = search_classifiers(Folds(labelled.where("churn = 1"))).cross_fit_winner()
     assert_same_rows(predictions.drop("user_id").distinct(), [(1, 1.0, 1.0)])
