@@ -1,17 +1,31 @@
-"""Strict parsing of one CSV record per line."""
+"""Strict parsing of one CSV record per line.
+
+Spark's `from_csv` pads short lines, cuts long ones, changes some quoted cells and fails the whole
+job on a line with many thousands of cells. Cutting the line at its commas does none of that.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 _CELL = '(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 
 
-def parse_csv_record(line: Column, schema: StructType) -> Column:
-    """The cells of a line as a struct; null unless there is exactly one for each field.
+def csv_cells(line: Column, count: int) -> Column:
+    """The cells of a line, still quoted. It has `count` of them only if the line is well-formed."""
+    well_formed = line.rlike(rf"^{_CELL}(?:,{_CELL}){{{count - 1}}}\z")
+    around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
+    at_commas = F.split(line, ",", count + 1)
+    return F.when(~line.contains('"'), at_commas).when(well_formed, around_quotes)
+
+
+def csv_record(cells: str, names: Sequence[str]) -> Column:
+    """A column of `csv_cells` as a struct; null unless each name has one. An empty cell is null."""
+    values = [F.expr(_unquoted(f"{cells}[{at}]")).alias(name) for at, name in enumerate(names)]
+    return F.when(F.size(cells) == len(names), F.struct(*values))
+
 
-    An empty cell is null. The shape is checked first because Spark's parser pads short lines,
-    cuts long ones, and fails the whole job on a line with many thousands of cells.
-    """
-    well_formed = line.rlike(rf"^{_CELL}(?:,{_CELL}){{{len(schema) - 1}}}\z")
-    return F.when(well_formed, F.from_csv(line, schema.simpleString(), {"escape": '"'}))
+def _unquoted(cell: str) -> str:
+    inside = f"""replace(substr({cell}, 2, length({cell}) - 2), '""', '"')"""
+    return f"""if({cell} IN ('', '""'), NULL, if(startswith({cell}, '"'), {inside}, {cell}))"""

@@ -11,10 +11,10 @@ def parse_json_object(line: Column, shape: DataType, non_finite: bool = False) -
     """The object on a line as a struct or map; null if the line is anything else or mistyped.
 
     Spark stops reading after the first value of a line and so overlooks whatever follows it. Put
-    inside an enclosing document, the line has to be valid from end to end. With `non_finite`,
-    `"NaN"` and `"Infinity"` count as numbers, which is how Spark writes them.
+    inside an enclosing document, and followed there by a null, the line has to be valid from end
+    to end. With `non_finite`, `"NaN"` and `"Infinity"` count as numbers, as Spark writes them.
     """
-    enclosed = F.concat(F.lit('{"items":['), line, F.lit('],"closed":true}'))
+    enclosed = F.concat(F.lit('{"items":['), line, F.lit(',null],"closed":true}'))
     schema = StructType().add("items", ArrayType(shape)).add("closed", "boolean")
     options = {
         "allowSingleQuotes": "false",
@@ -22,13 +22,13 @@ def parse_json_object(line: Column, shape: DataType, non_finite: bool = False) -
         "columnNameOfCorruptRecord": "fault",
     }
 
-    def only_item(document: Column) -> Column:
-        valid = document["fault"].isNull() & document["closed"] & (F.size(document["items"]) == 1)
+    def first_item(document: Column) -> Column:
+        valid = document["fault"].isNull() & document["closed"] & (F.size(document["items"]) == 2)
         return F.when(valid, F.get(document["items"], 0))
 
     # Passing the document to a lambda parses it once, however often the lambda refers to it.
     parsed = F.from_json(enclosed, schema.add("fault", "string"), options)
-    return F.transform(F.array(parsed), only_item)[0]
+    return F.transform(F.array(parsed), first_item)[0]
 
 
 def with_json_fields(rows: DataFrame, line: str) -> DataFrame:

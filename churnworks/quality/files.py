@@ -10,7 +10,7 @@ from churnworks.operators.frames import union_all
 from churnworks.operators.joins import lookup
 from churnworks.operators.running import totals_before
 from churnworks.schemas import Feed
-from churnworks.sources.arrivals import is_blank, parse_record
+from churnworks.sources.arrivals import is_blank, with_record
 from churnworks.sources.scratch import materialize
 
 _LINES_PER_BLOCK = 100_000
@@ -63,10 +63,10 @@ def _judge(lines: DataFrame, feed: Feed) -> DataFrame:
         "feed": F.lit(feed.name),
         "has_header": F.lit(feed.file_format == "csv"),
         "blank": is_blank(line),
-        "parses": parse_record(line, feed).isNotNull(),
+        "parses": F.col("record").isNotNull(),
         "digest": F.unhex(F.md5(line)),
     }
-    return lines.withColumns(verdict).drop("line")
+    return with_record(lines, feed).withColumns(verdict).drop("line", "record")
 
 
 def _summarize_files(judged: DataFrame) -> DataFrame:

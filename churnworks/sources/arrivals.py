@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from churnworks.functions.csv_lines import parse_csv_record
+from churnworks.functions.csv_lines import csv_cells, csv_record
 from churnworks.functions.json_lines import parse_json_object
 from churnworks.schemas import Feed
 from churnworks.sources.folders import Folder
@@ -15,19 +15,21 @@ from churnworks.sources.landing import FILE_OPTIONS
 BYTES_PER_BATCH = 256 * 2**30
 
 # Only the CSV source can skip the first line of each file while it splits large files among tasks.
-# Without quoting, and with a separator that no text holds, it hands over each line whole.
-_WHOLE_LINES = {"header": "true", "quote": "", "sep": "\x1f￿\x1f"}
+# No line holds a line end, so with that as every special character it hands over each line whole.
+_WHOLE_LINES = {"header": "true", "sep": "\r", "quote": "\r", "escape": "\r"}
 
 
 def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def parse_record(line: Column, feed: Feed, non_finite: bool = False) -> Column:
-    """The record on one line of a feed's file, or null if the line is to be rejected."""
-    if feed.file_format == "csv":
-        return parse_csv_record(line, feed.schema)
-    return parse_json_object(line, feed.schema, non_finite)
+def with_record(lines: DataFrame, feed: Feed, non_finite: bool = False) -> DataFrame:
+    """Add the `record` on each `line` of a feed's files; null if the line is to be rejected."""
+    line = F.col("line")
+    if feed.file_format == "json":
+        return lines.withColumn("record", parse_json_object(line, feed.schema, non_finite))
+    cut = lines.withColumn("cells", csv_cells(line, len(feed.columns)))
+    return cut.withColumn("record", csv_record("cells", feed.columns)).drop("cells")
 
 
 def read_arrivals(
@@ -43,12 +45,11 @@ def read_arrivals(
     )
     file_name = F.col("_metadata.file_path").alias("file_name")
     if own_files and feed.file_format == "csv":
-        lines = _csv_records(reader, folder, feed)
-        record = F.when(F.col("line").isNull(), F.struct(*feed.columns))
+        record = F.when(F.col("line").isNull(), F.struct(*feed.columns)).alias("record")
+        parsed = _csv_records(reader, folder, feed).select(file_name, "line", record)
     else:
-        lines = _non_blank_lines(reader, folder, feed)
-        record = parse_record(F.col("line"), feed, non_finite=own_files)
-    parsed = lines.select(file_name, record.alias("record"), "line")
+        lines = _non_blank_lines(reader, folder, feed).select(file_name, "line")
+        parsed = with_record(lines, feed, non_finite=own_files)
     rejected_line = F.when(F.col("record").isNull(), F.col("line"))
     return parsed.select("record.*", "file_name", rejected_line.alias("rejected_line"))
 

@@ -14,6 +14,7 @@ FILE_OPTIONS = {
     "csv": {
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "lineSep": "\n",
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",

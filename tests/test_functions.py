@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnworks.functions import draws, times
-from churnworks.functions.csv_lines import parse_csv_record
+from churnworks.functions.csv_lines import csv_cells, csv_record
 from churnworks.functions.json_lines import parse_json_object, with_json_fields
 from churnworks.functions.numbers import truncate
 from churnworks.functions.sql_text import sql_name, sql_string
@@ -55,15 +55,14 @@ def test_numbers_are_cut_toward_zero(check):
 def test_a_json_line_is_one_well_typed_object(check):
     accepted = {
         '{"n": 2, "id": "\\u00e9", "other": []}': ("é", 2.0),
-        ' {"id": {"a": 1}} ': ('{"a": 1}', None),
+        ' {"id": {"a":1}} ': ('{"a":1}', None),
+        '{"id": 75}': ("75", None),
         '{"ID": "x"}': (None, None),
     }
     rejected = ['{"n": "2"}', '{"n": NaN}', '{"id": "x"', "{} x", "{},{}"]
     rejected += ["[{}]", "null", "{'n':1}"]
     shape = StructType.fromDDL("id string, n double")
-    parsed = parse_json_object(F.col("value"), shape)
-    compact = parsed.withField("id", F.replace(parsed["id"], F.lit('":1'), F.lit('": 1')))
-    check(compact, accepted | dict.fromkeys(rejected))
+    check(parse_json_object(F.col("value"), shape), accepted | dict.fromkeys(rejected))
 
 
 def test_json_fields_tell_kinds_apart_and_keep_the_last_of_a_name(spark):
@@ -78,7 +77,7 @@ def test_json_fields_tell_kinds_apart_and_keep_the_last_of_a_name(spark):
     assert_same_rows(fields, [(line, *field) for line in cases for field in cases[line]])
 
 
-def test_a_csv_line_has_exactly_one_cell_for_each_field(check):
+def test_a_csv_line_has_exactly_one_cell_for_each_field(spark):
     cases = {
         ' a ,"b,""c"""': (" a ", 'b,"c"'),
         '"",': (None, None),
@@ -87,7 +86,9 @@ def test_a_csv_line_has_exactly_one_cell_for_each_field(check):
         "a,b,": None,
         "," * 30_000: None,
     }
-    check(parse_csv_record(F.col("value"), StructType.fromDDL("a string, b string")), cases)
+    lines = local_rows(spark, zip(cases), "line string")
+    cut = lines.withColumn("cells", csv_cells(F.col("line"), 2))
+    assert dict(cut.select("line", csv_record("cells", ["a", "b"])).collect()) == cases
 
 
 def test_rehosting_rewrites_every_host_that_ends_in_a_slash(check):
