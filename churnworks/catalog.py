@@ -1,9 +1,9 @@
 """The ready-made queries by name: every public function of a package's `queries` module."""
 
 import inspect
+import pkgutil
 from collections.abc import Callable
 from importlib import import_module
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,8 +12,9 @@ type Query = Callable[[SparkSession, str], DataFrame]
 
 def ready_made_queries() -> dict[str, Query]:
     """Each takes a session and a dataset folder (see `sources.dataset`)."""
-    packages = sorted(path.parent.name for path in Path(__file__).parent.glob("*/queries.py"))
-    modules = [import_module(f"{__package__}.{package}.queries") for package in packages]
+    package = import_module(__package__)
+    found = pkgutil.walk_packages(package.__path__, f"{__package__}.")
+    modules = [import_module(module.name) for module in found if module.name.endswith(".queries")]
     return {
         name: function
         for module in modules

@@ -11,23 +11,23 @@ from churnworks.sources.arrivals import read_arrivals
 from churnworks.sources.dataset import REPORTING_DATE, Dataset
 from churnworks.sources.landing import LandingZone
 from churnworks.sources.line_archive import restore_files
-from churnworks.sources.scratch import scratch_folder
+from churnworks.sources.scratch import brief_folder, scratch_folder
 from churnworks.sources.warehouse import ScratchWarehouse
 
 
 def bronze_users_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze users: one row for each well-formed line of the delivered JSON files."""
-    return _ingest_archived_files(Dataset(spark, data_dir), USERS)
+    return _ingest_archived_files(Dataset(spark, data_dir), USERS).read()
 
 
 def bronze_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze orders: one row for each well-formed line of the delivered JSON files."""
-    return _ingest_archived_files(Dataset(spark, data_dir), ORDERS)
+    return _ingest_archived_files(Dataset(spark, data_dir), ORDERS).read()
 
 
 def bronze_events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze events: one row for each line of the delivered CSV files that has seven cells."""
-    return _ingest_archived_files(Dataset(spark, data_dir), EVENTS)
+    return _ingest_archived_files(Dataset(spark, data_dir), EVENTS).read()
 
 
 def silver_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,12 +88,12 @@ def relabel_landed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone.read(USERS)
 
 
-def _ingest_archived_files(data: Dataset, feed: Feed) -> DataFrame:
-    folder = scratch_folder(data.spark, "landing")
-    restore_files(data.lines(feed), feed, folder)
+def _ingest_archived_files(data: Dataset, feed: Feed) -> BronzeTable:
     bronze = BronzeTable(ScratchWarehouse(data.spark), feed)
-    bronze.ingest(read_arrivals(folder, feed))
-    return bronze.read()
+    with brief_folder(data.spark, "landing") as folder:
+        restore_files(data.lines(feed), feed, folder)
+        bronze.ingest(read_arrivals(folder, feed))
+    return bronze
 
 
 def _store_silver(data: Dataset, feed: Feed) -> DataFrame:

@@ -7,7 +7,7 @@ model trained on it learns nothing from the future.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnworks.functions.times import midnight
@@ -21,6 +21,9 @@ from churnworks.sources.tables import Table
 
 OUTCOME_DAYS = 30
 
+_OUTCOME = "ordered_next_30_days"
+_LANDED = ["landed_at"]
+
 
 def feature_snapshots(
     users: DataFrame, orders: DataFrame, events: DataFrame, days: Sequence[date]
@@ -32,21 +35,26 @@ def feature_snapshots(
     later snapshots, so the events are read and shuffled once however many days are asked for.
     """
     days = sorted(set(days))
-    keys = ["user_id", "snapshot_date"]
+    order_parts = _with_first_day(totals.order_parts(orders, _LANDED), "last_transaction", days)
+    parts = union_all([order_parts, _session_parts(events, days), _orders_after(orders, days)])
+    sessions = F.sum("session_count").alias("session_count")
+    added = [*totals.add_order_parts(), *totals.add_event_parts(), sessions]
+    news = parts.groupBy("user_id", "first_day").agg(*added, F.max(_OUTCOME).alias(_OUTCOME))
+
+    # A user now has one row for each day at most, so all the rest needs only one shuffle by user.
+    seen = _for_each_day(news.repartition("user_id"), days).where("snapshot_date >= first_day")
+    outcome = F.count_if(F.expr(f"{_OUTCOME} AND first_day = snapshot_date")) > 0
     known = (
-        _order_totals_by_day(orders, days)
-        .join(_event_totals_by_day(events, days), keys)
-        .join(_buyers_after(orders, days), keys, "left")
+        seen.groupBy("user_id", "snapshot_date")
+        .agg(*added, outcome.alias(_OUTCOME))
+        .where("order_count > 0 AND event_count > 0")
+        .transform(totals.with_platform)
         .join(users, "user_id")
     )
     # The user record's own last activity may lie after the snapshot.
     dated = known.withColumn("last_activity_date", F.greatest("last_transaction", "last_event"))
-    return gold.with_recency(dated, F.col("snapshot_date")).select(
-        "snapshot_date",
-        "user_id",
-        *FEATURES,
-        F.col("ordered_after").isNotNull().alias("ordered_next_30_days"),
-    )
+    features = gold.with_recency(dated, F.col("snapshot_date"))
+    return features.select("snapshot_date", "user_id", *FEATURES, _OUTCOME)
 
 
 class SnapshotTable:
@@ -70,21 +78,20 @@ class SnapshotTable:
         return union_all(table.read() for table in tables if table.exists())
 
 
-def _order_totals_by_day(orders: DataFrame, days: list[date]) -> DataFrame:
-    parts = _with_first_day(totals.order_parts(orders, ["landed_at"]), "last_transaction", days)
-    added = parts.groupBy("user_id", "first_day").agg(*totals.add_order_parts())
-    return _add_up_by_day(added, days, totals.add_order_parts())
-
-
-def _event_totals_by_day(events: DataFrame, days: list[date]) -> DataFrame:
-    parts = _with_first_day(totals.event_parts(events, ["landed_at"]), "last_event", days)
-    sessions = parts.groupBy("user_id", "session_id", "first_day").agg(*totals.add_event_parts())
+def _session_parts(events: DataFrame, days: list[date]) -> DataFrame:
+    parts = _with_first_day(totals.event_parts(events, _LANDED), "last_event", days)
+    sessions = parts.groupBy("session_id", "user_id", "first_day").agg(*totals.add_event_parts())
     # A session counts from the first snapshot that sees any of it. It has one row per day at most.
-    session_start = F.min("first_day").over(Window.partitionBy("user_id", "session_id"))
+    session_start = F.min("first_day").over(Window.partitionBy("session_id", "user_id"))
     is_new = F.col("session_id").isNotNull() & (F.col("first_day") == session_start)
-    aggregates = [*totals.add_event_parts(), F.count_if("is_new").alias("session_count")]
-    added = _add_up_by_day(sessions.withColumn("is_new", is_new), days, aggregates)
-    return totals.with_platform(added)
+    return sessions.withColumn("session_count", is_new.cast("int")).drop("session_id")
+
+
+def _orders_after(orders: DataFrame, days: list[date]) -> DataFrame:
+    """A part that marks the outcome of a day, for each order in the 30 days from it."""
+    days_after = F.date_diff(F.col("creation_date").cast("date"), "snapshot_date")
+    outcomes = _for_each_day(orders, days).where(days_after.between(0, OUTCOME_DAYS - 1))
+    return outcomes.selectExpr("user_id", "snapshot_date AS first_day", f"true AS {_OUTCOME}")
 
 
 def _with_first_day(parts: DataFrame, time: str, days: list[date]) -> DataFrame:
@@ -97,16 +104,5 @@ def _with_first_day(parts: DataFrame, time: str, days: list[date]) -> DataFrame:
     return in_time.withColumn("first_day", F.coalesce(*seen_on))
 
 
-def _add_up_by_day(parts: DataFrame, days: list[date], aggregates: list[Column]) -> DataFrame:
-    seen_on = F.explode(F.filter(F.lit(days), lambda day: day >= F.col("first_day")))
-    copies = parts.withColumn("snapshot_date", seen_on)
-    return copies.groupBy("user_id", "snapshot_date").agg(*aggregates)
-
-
-def _buyers_after(orders: DataFrame, days: list[date]) -> DataFrame:
-    order_day = F.col("creation_date").cast("date")
-    follows = F.filter(
-        F.lit(days), lambda day: F.date_diff(order_day, day).between(0, OUTCOME_DAYS - 1)
-    )
-    buyers = orders.select("user_id", F.explode(follows).alias("snapshot_date")).distinct()
-    return buyers.withColumn("ordered_after", F.lit(True))
+def _for_each_day(rows: DataFrame, days: list[date]) -> DataFrame:
+    return rows.withColumn("snapshot_date", F.explode(F.lit(days)))

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnworks.functions.draws import uniform
 from churnworks.modeling.classifiers import BinnedLogistic, prior_scorecard
 from churnworks.modeling.registry import CHALLENGER, CHAMPION, StoredRegistry
 from churnworks.modeling.scorecard import Scorecard
@@ -15,6 +16,7 @@ SCORECARD_CANDIDATES = (
     BinnedLogistic(bins=5, penalty=0.1),
     BinnedLogistic(bins=10, penalty=0.01),
 )
+CONTEST_SHARE = 0.2
 
 
 def train_scorecard(features: DataFrame, budget_seconds: float = BUDGET_SECONDS) -> Scorecard:
@@ -53,3 +55,15 @@ def promote_challenger(
         return False
     registry.set_alias(CHAMPION, challenger.version, at)
     return True
+
+
+def challenge_champion(
+    registry: StoredRegistry, features: DataFrame, at: datetime | None = None
+) -> tuple[int, bool]:
+    """Train and register a Challenger; return its version and whether it became the Champion.
+
+    The contest is decided on customers whom the Challenger wasn't trained on.
+    """
+    in_contest = uniform("contest", "user_id") < CONTEST_SHARE
+    version = registry.register(train_scorecard(features.where(~in_contest)), CHALLENGER, at)
+    return version, promote_challenger(registry, features.where(in_contest), at)

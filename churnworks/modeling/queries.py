@@ -16,7 +16,7 @@ from churnworks.operators.sampling import sample_rows
 from churnworks.schemas import FEATURES, LABEL
 from churnworks.session import run_concurrently
 from churnworks.sources.dataset import REPORTING_DATE
-from churnworks.sources.scratch import scratch_folder
+from churnworks.sources.scratch import materialize, scratch_folder
 from churnworks.sources.warehouse import ScratchWarehouse
 
 
@@ -57,6 +57,15 @@ def promote_challenger(spark: SparkSession, data_dir: str, runs: int = 2) -> Dat
     return registry.read().alias_log()
 
 
+def retrain_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alias log of a copy of the registry after a newly trained model has had its contest."""
+    data, registry = Layers(spark, data_dir), StoredRegistry(scratch_folder(spark, "registry"))
+    registry.import_from(Registry.of(data))
+    features = materialize(data.features.select("user_id", *FEATURES, LABEL))
+    lifecycle.challenge_champion(registry, features, datetime.combine(REPORTING_DATE, time.min))
+    return registry.read().alias_log()
+
+
 def next_month_churn_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, whether those whom the Champion of the time flagged stopped ordering."""
     data = Layers(spark, data_dir)

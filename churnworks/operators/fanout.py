@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_CHUNK = 10_000
+ROWS_PER_CHUNK = 1_000
 
 
 def fan_out(rows: DataFrame, count: str, number: str, chunk: int = ROWS_PER_CHUNK) -> DataFrame:

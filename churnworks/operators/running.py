@@ -15,6 +15,8 @@ type Measures = Mapping[str, Column] | None
 # A key with more rows than this is spread over several tasks.
 LARGE_KEY_ROWS = 100_000
 
+_MAX_SLICES = 50_000
+
 
 def totals_before(
     rows: DataFrame,
@@ -83,9 +85,12 @@ def with_range_slices(rows: DataFrame, order: Order) -> DataFrame:
     the same places. The cuts come from a sample, so the result is written too, which keeps every
     reader on the same cuts.
     """
-    placed = materialize(rows).withColumn("_place", F.monotonically_increasing_id())
-    sliced = placed.repartitionByRange(*order, "_place").withColumn("slice", F.spark_partition_id())
-    return materialize(sliced.drop("_place"))
+    stored = materialize(rows)
+    # Left to adaptive execution, which goes by compressed bytes, slices of copies would merge.
+    slices = min(stored.count() // LARGE_KEY_ROWS + 1, _MAX_SLICES)
+    placed = stored.withColumn("_place", F.monotonically_increasing_id())
+    spread = placed.repartitionByRange(slices, *order, "_place").drop("_place")
+    return materialize(spread.withColumn("slice", F.spark_partition_id()))
 
 
 def with_global_rank(rows: DataFrame, order: Order) -> DataFrame:

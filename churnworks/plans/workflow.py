@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from churnworks.layers.gold import FEATURE_TABLE
 from churnworks.modeling import lifecycle
-from churnworks.modeling.registry import CHALLENGER, StoredRegistry
+from churnworks.modeling.registry import StoredRegistry
 from churnworks.modeling.scoring import publish_predictions
 from churnworks.plans.build import build_tables
 from churnworks.quality.checks import CORE_CHECKS
@@ -86,6 +86,4 @@ class Workflow:
 
     def retrain(self) -> tuple[int, bool]:
         """Register a newly trained Challenger; return its version and whether it was promoted."""
-        features = self.warehouse.table(FEATURE_TABLE)
-        version = self.registry.register(lifecycle.train_scorecard(features), CHALLENGER)
-        return version, lifecycle.promote_challenger(self.registry, features)
+        return lifecycle.challenge_champion(self.registry, self.warehouse.table(FEATURE_TABLE))

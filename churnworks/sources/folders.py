@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -50,6 +52,15 @@ class Folder:
         self._file_system.deleteOnExit(self._hadoop_path)
         return self
 
+    @contextmanager
+    def created_for_block(self) -> Iterator[Folder]:
+        """Make a folder that doesn't exist yet and that goes away when the block ends."""
+        self.create_temporary()
+        try:
+            yield self
+        finally:
+            self._file_system.delete(self._hadoop_path, True)
+
     def create_marker(self, name: str) -> None:
         """Make an empty file inside, which appears at once on every file system."""
         if not self._file_system.createNewFile((self / name)._hadoop_path):

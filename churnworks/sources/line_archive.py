@@ -4,7 +4,7 @@ The table (file_name, line_no, line, landed_at) is what the file audits read. It
 to restore the files, so that an ingest can be run again from the archive.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnworks.operators.running import totals_before
@@ -13,7 +13,7 @@ from churnworks.sources.arrivals import is_blank
 from churnworks.sources.folders import Folder
 from churnworks.sources.scratch import materialize
 
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 250_000
 
 
 def archive_lines(folder: Folder) -> DataFrame:
@@ -45,7 +45,7 @@ def restore_files(
     of a CSV file starts with a header.
     """
     piece = F.floor(F.col("line_no") / lines_per_piece)
-    pieces = lines.select("file_name", piece.alias("piece"), "line_no", "line")
+    pieces = lines.select(_as_folder_name("file_name"), piece.alias("piece"), "line_no", "line")
     if feed.file_format == "csv":
         pieces = pieces.unionByName(_headers_of_later_pieces(pieces, feed))
     ordered = pieces.repartition("file_name", "piece").sortWithinPartitions(
@@ -54,6 +54,13 @@ def restore_files(
     ordered.drop("line_no").write.mode("append").partitionBy("file_name", "piece").text(folder.path)
 
 
+def _as_folder_name(column: str) -> Column:
+    """A plain name as it is; any other in a short form that every file system takes."""
+    plain = F.left(F.regexp_replace(column, r"[^\w.-]", "_"), F.lit(100))
+    distinct = F.concat_ws("-", plain, F.sha1(column))
+    return F.when(plain == F.col(column), plain).otherwise(distinct).alias(column)
+
+
 def _headers_of_later_pieces(pieces: DataFrame, feed: Feed) -> DataFrame:
     filled = pieces.where(~is_blank(F.col("line"))).select("file_name", "piece").distinct()
     is_later = F.col("piece") > F.min("piece").over(Window.partitionBy("file_name"))

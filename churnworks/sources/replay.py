@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from churnworks.operators.frames import union_all
 from churnworks.session import run_concurrently
-from churnworks.sources.scratch import scratch_folder
+from churnworks.sources.folders import Folder
+from churnworks.sources.scratch import brief_folder, scratch_folder
 
 
 def landing_periods(*cuts: date) -> list[Column]:
@@ -28,19 +29,20 @@ def replay_as_streams[R](job: Callable[..., R], *tables: DataFrame, deliveries:
     folder, and resumes from what it stored before.
     """
     spark = tables[0].sparkSession
-    folder = scratch_folder(spark, "replay")
-    inboxes = [(folder / f"inbox-{number}").create() for number in range(len(tables))]
-    streams = [
-        spark.readStream.schema(rows.schema).parquet(inbox.path)
-        for rows, inbox in zip(tables, inboxes)
-    ]
-
-    def deliver(period: Column, number: int) -> None:
-        tables[number].where(period).write.parquet(inboxes[number].path, mode="append")
-
-    for period in landing_periods(*_even_cuts(tables, deliveries)):
-        run_concurrently(spark, partial(deliver, period), range(len(tables)))
-        result = job(*streams, folder / "job")
+    folder = scratch_folder(spark, "stream")
+    with brief_folder(spark, "deliveries") as root:
+        inboxes = {(root / str(number)).create(): rows for number, rows in enumerate(tables)}
+        streams = [
+            spark.readStream.schema(rows.schema).parquet(inbox.path)
+            for inbox, rows in inboxes.items()
+        ]
+
+        def deliver(period: Column, inbox: Folder) -> None:
+            inboxes[inbox].where(period).write.parquet(inbox.path, mode="append")
+
+        for period in landing_periods(*_even_cuts(tables, deliveries)):
+            run_concurrently(spark, partial(deliver, period), inboxes)
+            result = job(*streams, folder)
     return result
 
 

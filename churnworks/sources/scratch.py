@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,12 @@ from churnworks.sources.folders import Folder
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new folder that every executor can reach. It lasts as long as the application."""
-    return (_shared_folder(spark) / f"{purpose}_{uuid.uuid4().hex}").create_temporary()
+    return _unused_folder(spark, purpose).create_temporary()
+
+
+def brief_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[Folder]:
+    """A `scratch_folder` for bulky files that nothing reads once the `with` block has ended."""
+    return _unused_folder(spark, purpose).created_for_block()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -25,6 +31,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _unused_folder(spark: SparkSession, purpose: str) -> Folder:
+    return _shared_folder(spark) / f"{purpose}_{uuid.uuid4().hex}"
+
+
 def _shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

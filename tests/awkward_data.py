@@ -235,6 +235,8 @@ def _file_lines(draw: random.Random, feed: Feed, records: list[tuple]) -> list[t
     files = {f"week-{n}": head + lines[n::4] for n, head in enumerate(heads)}
     files |= {
         "sent again: 100%": files["week-0"],
+        "é" * 200: files["week-1"][:9],
+        "ü" * 200: files["week-1"][:9],
         "_reversed": files["week-0"][::-1],
         "blank": [""],
         "blank too": [""],

@@ -4,12 +4,14 @@ from dataclasses import replace
 
 import pytest
 
-from churnworks.modeling import lifecycle
+from churnworks.layers.derived import Layers
+from churnworks.modeling import lifecycle, queries
 from churnworks.modeling.registry import CHALLENGER, CHAMPION, StoredRegistry
 from churnworks.modeling.scorecard import Scorecard, Term
 from churnworks.modeling.scoring import register_sql_function, with_scores
 from churnworks.schemas import FEATURES
 from churnworks.sources.folders import Folder
+from churnworks.sources.scratch import materialize
 from tests.records import Stop, at, feature_rows
 
 IDLE_CHURN = Scorecard(
@@ -58,6 +60,20 @@ def test_a_better_challenger_is_promoted_once_and_can_be_rolled_back(spark, fold
         registry.set_alias(CHAMPION, 9)
 
 
+def test_retraining_replaces_a_champion_that_is_worse(spark, folder, medium_dir):
+    registry = StoredRegistry(folder)
+    registry.register(Scorecard(base_points=1), CHAMPION)
+    features = materialize(Layers(spark, medium_dir).features)
+    assert lifecycle.challenge_champion(registry, features) == (2, True)
+    assert registry.read().load(CHAMPION).terms
+
+
+def test_retraining_adds_to_the_given_log(spark, awkward_dir):
+    log = queries.retrain_challenger(spark, awkward_dir).orderBy("change_id").collect()
+    assert [row.change_id for row in log[:7]] == [1, 2, 3, 4, 7, 9, 10]
+    assert log[6][1:] == (CHALLENGER, 6, at("07-01"), True)
+
+
 def test_a_stop_while_registering_doubles_no_version(spark, folder, monkeypatch):
     def stop(*_):
         raise Stop

@@ -152,6 +152,15 @@ def test_scratch_space_is_in_the_shared_checkpoint_folder(spark):
     assert Path(scratch.scratch_folder(spark, "test").path).parent == shared
 
 
+def test_only_a_newly_made_folder_is_ever_removed(spark, folder):
+    with scratch.brief_folder(spark, "test") as brief:
+        deliver(brief, "file", "line")
+    assert not brief.exists()
+    with pytest.raises(FileExistsError), folder.created_for_block():
+        pass
+    assert folder.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
