@@ -63,6 +63,12 @@ def month_of(time: Column) -> Column:
     return F.trunc(time.cast("date"), "month")
 
 
+def month_number(time: Column) -> Column:
+    """The month that holds `time`, as a number such as 202506."""
+    day = time.cast("date")
+    return F.year(day) * 100 + F.month(day)
+
+
 def epoch_seconds(time: Column) -> Column:
     """Whole seconds since the start of 1970."""
     return (time - F.expr(_EPOCH)).cast("bigint")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnworks.functions.times import month_of, parse_time
-from churnworks.operators.joins import on_dates_of
+from churnworks.functions.times import month_number, parse_time
+from churnworks.operators.joins import in_periods_of
 from churnworks.sources.folders import Folder
 from churnworks.sources.tables import KeyedTable, Table
 
@@ -22,17 +22,13 @@ class DailyActivity:
 
     def apply(self, events: DataFrame, batch: int) -> None:
         event_date = parse_time("date").cast("date").alias("event_date")
-        visits = (
-            events.groupBy(event_date, "user_id", "session_id")
-            .agg(F.count("*").alias("events"))
-            .withColumn("month", month_of(F.col("event_date")))
-        )
-        self._visits.append(visits.sortWithinPartitions("month", "event_date"), batch)
+        counted = events.groupBy(event_date, "user_id", "session_id").count()
+        periods = {"month": month_number(F.col("event_date")), "day": F.unix_date("event_date")}
+        self._visits.append(counted.withColumns(periods).sortWithinPartitions(*periods), batch)
 
-        arrived = self._visits.read_batch(batch)
-        touched = on_dates_of(self._visits.read(), arrived, ["month", "event_date"])
+        touched = in_periods_of(self._visits.read(), self._visits.read_batch(batch), list(periods))
         days = touched.groupBy("event_date").agg(
-            F.sum("events").alias("event_count"),
+            F.sum("count").alias("event_count"),
             F.count_distinct("user_id").alias("user_count"),
             F.count_distinct("session_id").alias("session_count"),
             F.lit(batch).alias("refreshed_in"),

@@ -6,8 +6,6 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnworks.functions.sql_text import sql_name
-
 
 def lookup(
     rows: DataFrame,
@@ -35,17 +33,15 @@ def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
     return lookup(rows, other.select(*keys).distinct(), keys, "semi")
 
 
-def on_dates_of(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows whose date `columns` each hold a value, or a null, that occurs in `other` too.
+def in_periods_of(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The rows whose day or month numbers each hold a value, or a null, that is in `other` too.
 
-    The calendar bounds the number of dates, so they go into the plan as a filter. Unlike a join,
-    that lets the scan skip the partitions and row groups of all other dates.
+    The calendar bounds these numbers, so they go into the plan as a filter. Unlike a join, that
+    lets the scan skip the partitions and row groups of all other periods.
     """
-    # As day numbers, because Python's dates end sooner than Spark's.
-    found = other.select(*(F.unix_date(name).alias(name) for name in columns)).distinct().collect()
+    found = other.select(*columns).distinct().collect()
     for name in columns:
-        days = {row[name] for row in found}
-        dates = [f"date_from_unix_date({day})" for day in sorted(days - {None})]
-        listed = F.expr(f"{sql_name(name)} IN ({', '.join(dates)})" if dates else "false")
-        rows = rows.where(listed | F.col(name).isNull() if None in days else listed)
+        numbers = {row[name] for row in found}
+        listed = F.col(name).isin(sorted(numbers - {None}))
+        rows = rows.where(listed | F.col(name).isNull() if None in numbers else listed)
     return rows

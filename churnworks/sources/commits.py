@@ -54,7 +54,7 @@ class CommitLog:
         """The number under which a batch was committed, if it was."""
         return next((one.number for one in self._commits() if one.batch == str(batch)), None)
 
-    def folder_of(self, number: int | str) -> Folder:
+    def folder_of(self, number: int) -> Folder:
         return self.folder / f"{_FOLDER_PREFIX}{number}"
 
     def obsolete(self) -> list[Folder]:

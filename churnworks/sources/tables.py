@@ -70,8 +70,13 @@ class Table:
 
     def sql_source(self) -> str:
         """What to put after FROM to read the rows committed so far."""
-        any_live = "{" + ",".join(map(str, self.live_commits())) + "}"
-        return f"parquet.{sql_name(self.commits.folder_of(any_live).path)}"
+        numbers = self.live_commits()
+        if len(numbers) == 1:
+            return f"parquet.{sql_name(self.commits.folder_of(*numbers).path)}"
+        return (
+            f"(SELECT * EXCEPT (commit_no) FROM parquet.{sql_name(self.folder.path)} "
+            f"WHERE commit_no IN ({', '.join(map(str, numbers))}))"
+        )
 
     def _write(self, rows: DataFrame, batch: BatchName, replaces: bool) -> None:
         if batch == "" or not self.has(batch):

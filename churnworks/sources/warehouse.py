@@ -1,5 +1,6 @@
 """A namespace of named tables and views."""
 
+import threading
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from churnworks.sources.tables import Table
 
 type Materialization = Literal["table", "view"]
 
+_entering = threading.Lock()
+
 
 class Warehouse:
     """Tables stored under `root` and known to SQL as `<namespace>.<name>`.
@@ -32,8 +35,9 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """Read by name. A stored table that this session's catalog lacks is entered first."""
-        if not self.spark.catalog.tableExists(self.qualified(name)):
-            self._enter(name, Table(self.root / name))
+        with _entering:
+            if not self._knows(name):
+                self._enter(name, Table(self.root / name))
         return self.spark.table(self.qualified(name))
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
@@ -44,7 +48,9 @@ class Warehouse:
         return stored.read()
 
     def define_view(self, name: str, select: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {select}")
+        # CREATE OR REPLACE would drop the old view first and leave a moment without any.
+        verb = "ALTER" if self._knows(name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.qualified(name)} AS {select}")
 
     def publish(self, name: str, select: str, materialized: Materialization = "table") -> None:
         """Publish a statement as a table of its present rows, or as a view that stores none."""
@@ -55,6 +61,9 @@ class Warehouse:
         else:
             raise ValueError(f"materialized must be 'table' or 'view', not {materialized!r}")
 
+    def _knows(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(name))
+
     def _enter(self, name: str, stored: Table) -> None:
         self.define_view(name, f"SELECT * FROM {stored.sql_source()}")
 

@@ -9,10 +9,10 @@ and a batch redoes the slots of a customer that its rows can affect.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnworks.functions.times import epoch_seconds, from_epoch_seconds, month_of, with_time
+from churnworks.functions.times import epoch_seconds, from_epoch_seconds, month_number, with_time
 from churnworks.layers.silver import dated_events
 from churnworks.operators.frames import union_all
-from churnworks.operators.joins import lookup, on_dates_of, with_keys_of
+from churnworks.operators.joins import in_periods_of, lookup, with_keys_of
 from churnworks.sources.commits import BatchName
 from churnworks.sources.folders import Folder
 from churnworks.sources.tables import KeyedTable, Table
@@ -33,7 +33,7 @@ def credit_orders_to_clicks(orders: DataFrame, events: DataFrame, folder: Folder
         arrived = timeline.read_batch(batch)
 
         def affected(earlier: DataFrame) -> DataFrame:
-            return with_keys_of(on_dates_of(earlier, arrived, ["month"]), arrived, _CELL)
+            return with_keys_of(in_periods_of(earlier, arrived, ["month"]), arrived, _CELL)
 
         matches.upsert(_match(timeline.read_with_earlier(batch, affected)), batch)
 
@@ -56,7 +56,7 @@ def _in_slots(entries: DataFrame) -> DataFrame:
         entries.where("is_order").withColumn("slot", slot),
         winners.withColumn("slot", F.explode(F.array(slot, slot + 1))),
     ]
-    month = month_of(from_epoch_seconds(F.col("slot") * CREDIT_SECONDS))
+    month = month_number(from_epoch_seconds(F.col("slot") * CREDIT_SECONDS))
     return union_all(slotted).withColumn("month", month)
 
 

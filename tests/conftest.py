@@ -26,8 +26,6 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(root / "catalog"),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
     )

@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from datetime import date
 
 import numpy as np
 import pytest
@@ -12,7 +11,7 @@ from churnworks.operators.absorption import expected_outcomes
 from churnworks.operators.components import connected_components
 from churnworks.operators.fanout import fan_out
 from churnworks.operators.frames import local_rows
-from churnworks.operators.joins import lookup, on_dates_of
+from churnworks.operators.joins import in_periods_of, lookup
 from churnworks.operators.percentiles import exact_percentiles
 from churnworks.operators.running import totals_before, with_global_rank
 from churnworks.operators.sampling import sample_rows
@@ -30,10 +29,10 @@ def test_lookup_matches_null_with_null(spark):
     assert_same_rows(lookup(rows, table, ["key"], "anti"), [("b",)])
 
 
-def test_rows_are_picked_by_the_dates_of_another_table(spark):
-    days = [(date(2025, 1, 1),), (None,), (date(2025, 1, 2),)]
-    rows, other = local_rows(spark, days, "day date"), local_rows(spark, days[:2], "day date")
-    assert_same_rows(on_dates_of(rows, other, ["day"]), days[:2])
+def test_rows_are_picked_by_the_periods_of_another_table(spark):
+    days = [(1,), (None,), (2,)]
+    rows, other = local_rows(spark, days, "day int"), local_rows(spark, days[:2], "day int")
+    assert_same_rows(in_periods_of(rows, other, ["day"]), days[:2])
 
 
 def test_fan_out_numbers_rows_also_across_chunks(spark):

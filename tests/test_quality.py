@@ -9,6 +9,7 @@ from churnworks.quality.monitors import heavy_keys
 from churnworks.quality.rules import AcceptedValues, ExistsIn, NotNull, Unique
 from churnworks.quality.suite import Check, run_checks
 from churnworks.schemas import ORDERS
+from churnworks.sources.warehouse import Warehouse
 from tests.comparison import assert_same_rows
 from tests.records import raw
 
@@ -29,6 +30,12 @@ def test_every_check_runs_and_only_not_null_minds_nulls(spark, warehouse):
     assert not result.passed
 
 
+def test_checks_can_share_a_table_that_the_catalog_has_yet_to_learn(spark, warehouse, namespace):
+    warehouse.replace_table("numbers", spark.range(3))
+    checks = [Check(f"check_{number}", "numbers", "id", NotNull()) for number in range(8)]
+    assert run_checks(checks, Warehouse(warehouse.root, f"{namespace}_new")).passed
+
+
 def test_a_clean_run_empties_the_quarantine(spark, warehouse):
     def run(*orders):
         rows = local_rows(spark, orders, "user_id string, amount int")

@@ -43,6 +43,16 @@ def test_a_batch_is_appended_once_and_a_table_can_replace_itself(spark, folder):
     assert_same_rows(before, [(0,), (1,)])
 
 
+def test_sql_reads_only_finished_commits(spark, folder):
+    table = Table(folder)
+    table.append(spark.range(0, 1), "first")
+    with pytest.raises(Stop), table.commits.commit("second") as unfinished:
+        spark.range(1, 2).write.parquet(unfinished.path)
+        raise Stop
+    table.append(spark.range(2, 3), "third")
+    assert_same_rows(spark.sql(f"SELECT * FROM {table.sql_source()}"), [(0,), (2,)])
+
+
 def test_an_upsert_replaces_all_rows_of_its_keys_also_after_compaction(spark, folder):
     def rows(*values):
         return local_rows(spark, values, "key string, value int")
