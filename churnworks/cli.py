@@ -15,14 +15,14 @@ from churnworks.quality.suite import run_checks
 from churnworks.schemas import Feed
 from churnworks.session import build_session
 from churnworks.sources.commits import obsolete_folders
-from churnworks.sources.dataset import Dataset
+from churnworks.sources.dataset import AS_OF_SETTING, Dataset
 from churnworks.sources.folders import Folder
 from churnworks.synthetic.shop import Shop, growing_cohorts
 
 _OPTIONS = {
     "--root": {"required": True, "help": "storage root of the landing folders, tables and models"},
     "--namespace": {"default": "churn", "help": "SQL namespace of the tables (default: churn)"},
-    "--as-of": {"type": date.fromisoformat, "help": "day to count recency to (default: today)"},
+    "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "(default: today)"},
     "--data": {"help": "dataset folder whose records are landed (default: a made-up shop)"},
     "--scale": {"type": float, "default": 1.0, "help": "made-up shop: 1 is 101,333 customers"},
     "--seed": {"type": int, "default": 0, "help": "made-up shop: the same seed, the same rows"},
@@ -32,7 +32,7 @@ _OPTIONS = {
     "--silver-as": {"choices": ["table", "view"], "default": "table", "help": "(default: table)"},
     "--all": {"action": "store_true", "help": "also test events, coded columns and features"},
     "name": {"help": "the query; see the command `queries`"},
-    "dataset": {"help": "dataset folder to run it on"},
+    "dataset": {"help": "the dataset folder"},
     "--output": {"help": "new folder to write the result to as Parquet (default: show some rows)"},
 }
 
@@ -74,6 +74,11 @@ def retrain(args: Namespace) -> None:
     print(f"version: {version}; promoted: {promoted}")
 
 
+def archive(args: Namespace) -> None:
+    """Write what was delivered, and the models, as a dataset folder for the ready-made queries."""
+    _workflow(args).archive(Dataset(_session(), args.dataset))
+
+
 def obsolete(args: Namespace) -> None:
     """List the folders of replaced and unfinished writes, for a retention job to remove."""
     for folder in obsolete_folders(Folder(_session(), args.root)):
@@ -91,6 +96,7 @@ def query(args: Namespace) -> None:
     function = ready_made_queries().get(args.name)
     if function is None:
         raise SystemExit(f"there is no query {args.name!r}; the command `queries` lists them")
+    _session().conf.set(AS_OF_SETTING, args.as_of.isoformat())
     result = function(_session(), args.dataset)
     if args.output:
         result.write.parquet(args.output)
@@ -107,9 +113,10 @@ _COMMANDS = {
     test: [*_WORKFLOW, "--all"],
     score: _WORKFLOW,
     retrain: _WORKFLOW,
+    archive: [*_WORKFLOW, "dataset"],
     obsolete: ["--root"],
     queries: [],
-    query: ["name", "dataset", "--output"],
+    query: ["name", "dataset", "--as-of", "--output"],
 }
 
 
@@ -139,5 +146,4 @@ def _workflow(args: Namespace) -> Workflow:
 def _records(args: Namespace) -> dict[Feed, DataFrame]:
     if args.data:
         return Dataset(_session(), args.data).feeds
-    as_of = args.as_of or date.today()
-    return Shop(as_of, args.seed).feeds(growing_cohorts(_session(), as_of, args.scale))
+    return Shop(args.as_of, args.seed).feeds(growing_cohorts(_session(), args.as_of, args.scale))

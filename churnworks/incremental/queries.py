@@ -1,7 +1,7 @@
 """The incremental tables, backfilled from a dataset folder in three batches."""
 
 from collections.abc import Iterator
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -10,49 +10,49 @@ from churnworks.incremental.features import IncrementalFeatures
 from churnworks.incremental.history import UserHistory
 from churnworks.incremental.upserts import CurrentOrders, CurrentUsers
 from churnworks.layers import silver
-from churnworks.schemas import FEEDS
-from churnworks.sources.dataset import REPORTING_DATE, Dataset
+from churnworks.schemas import EVENTS, FEEDS, ORDERS, USERS, Feed
+from churnworks.sources.dataset import Dataset
 from churnworks.sources.replay import landing_periods
 from churnworks.sources.scratch import scratch_folder
 
 
 def users_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current record of each customer, merged from successive deliveries."""
-    return _backfill(CurrentUsers, Dataset(spark, data_dir).users)
+    return _backfill(CurrentUsers, Dataset(spark, data_dir), USERS)
 
 
 def orders_upsert_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order once, cleaned, with corrections in place of the original."""
-    return _backfill(CurrentOrders, Dataset(spark, data_dir).orders)
+    return _backfill(CurrentOrders, Dataset(spark, data_dir), ORDERS)
 
 
 def user_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's versions of address, channel, country and label, with their periods."""
-    return _backfill(UserHistory, Dataset(spark, data_dir).users)
+    return _backfill(UserHistory, Dataset(spark, data_dir), USERS)
 
 
 def late_events_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, customers and sessions of each day, with the batch that last touched the day."""
-    return _backfill(DailyActivity, Dataset(spark, data_dir).events)
+    return _backfill(DailyActivity, Dataset(spark, data_dir), EVENTS)
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table built batch by batch, with the batch that last touched each customer."""
     data = Dataset(spark, data_dir)
     table = IncrementalFeatures(scratch_folder(spark, "incremental"))
-    for batch, landed in _batches():
+    for batch, landed in _batches(data.as_of):
         table.apply(*(silver.clean(feed, data.raw(feed).where(landed)) for feed in FEEDS), batch)
-    return table.read(REPORTING_DATE)
+    return table.read(data.as_of)
 
 
-def _batches() -> Iterator[tuple[int, Column]]:
+def _batches(as_of: date) -> Iterator[tuple[int, Column]]:
     """Batch 1 is the history, batch 2 the latest month but for its last day, batch 3 the rest."""
-    last_day = REPORTING_DATE - timedelta(days=1)
+    last_day = as_of - timedelta(days=1)
     return enumerate(landing_periods(last_day.replace(day=1), last_day), 1)
 
 
-def _backfill(table_type: type, rows: DataFrame) -> DataFrame:
-    table = table_type(scratch_folder(rows.sparkSession, "incremental"))
-    for batch, landed in _batches():
-        table.apply(rows.where(landed), batch)
+def _backfill(table_type: type, data: Dataset, feed: Feed) -> DataFrame:
+    table = table_type(scratch_folder(data.spark, "incremental"))
+    for batch, landed in _batches(data.as_of):
+        table.apply(data.raw(feed).where(landed), batch)
     return table.read()

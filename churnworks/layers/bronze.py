@@ -42,9 +42,9 @@ class BronzeTable:
         self.publish()
 
     def backfill(self, records: DataFrame, name: str) -> None:
-        """Append records that didn't come as files, such as history; once for each `name`."""
+        """Append raw records with their `landed_at`, such as history; once for each `name`."""
         origin = {"file_name": F.lit(name), "rejected_line": F.lit(None).cast("string")}
-        arrivals = records.select(self.feed.columns).withColumns(origin)
+        arrivals = records.select(*self.feed.columns, "landed_at").withColumns(origin)
         self.store_batch(_lines_of(self._live_generation()), arrivals, f"backfill {name}")
         self.publish()
 
@@ -65,7 +65,11 @@ class BronzeTable:
         )
 
     def read(self) -> DataFrame:
-        return self._stored().where("rejected_line IS NULL").select(self.feed.columns)
+        return self.raw().drop("landed_at")
+
+    def raw(self) -> DataFrame:
+        """The records with their `landed_at`, as snapshots and incremental tables take them."""
+        return self._stored().where("rejected_line IS NULL").select(*self.feed.columns, "landed_at")
 
     def rejected_lines(self) -> DataFrame:
         return self._stored().select("file_name", "rejected_line").dropna(subset="rejected_line")

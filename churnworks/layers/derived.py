@@ -1,15 +1,14 @@
 """The silver and gold layers of a dataset, as plans that are computed when they are used."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from churnworks.layers import gold, silver, snapshots
 from churnworks.schemas import EVENTS, FEEDS, ORDERS, USERS
-from churnworks.sources.dataset import REPORTING_DATE, Dataset
+from churnworks.sources.dataset import Dataset
 
-# The first of each month that has a month of archived activity before it and after it.
-SNAPSHOT_DAYS = tuple(date(2025, month, 1) for month in range(2, 7))
+SNAPSHOT_COUNT = 5
 
 
 class Layers(Dataset):
@@ -38,15 +37,23 @@ class Layers(Dataset):
     @property
     def features(self) -> DataFrame:
         """The feature table: a row for every record of an active customer."""
-        return gold.churn_features(*self.silver_tables, REPORTING_DATE)
+        return gold.churn_features(*self.silver_tables, self.as_of)
 
     @property
     def current_features(self) -> DataFrame:
         """One feature row for each active customer, from the latest record."""
-        return gold.churn_features(
-            self.current_users, self.silver_orders, self.silver_events, REPORTING_DATE
+        return gold.current_features(
+            self.current_users, self.silver_orders, self.silver_events, self.as_of
         )
 
+    @property
+    def snapshot_days(self) -> list[date]:
+        """The latest firsts of a month whose outcome is complete, oldest first."""
+        days = [(self.as_of - timedelta(days=snapshots.OUTCOME_DAYS)).replace(day=1)]
+        while len(days) < SNAPSHOT_COUNT:
+            days.insert(0, (days[0] - timedelta(days=1)).replace(day=1))
+        return days
+
     def snapshots(self, *days: date) -> DataFrame:
         orders = silver.clean(ORDERS, self.orders, keep=["landed_at"])
         return snapshots.feature_snapshots(self.current_users, orders, self.events, days)

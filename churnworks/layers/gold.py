@@ -31,6 +31,17 @@ def churn_features(
     return with_recency(joined, as_of)
 
 
+def current_features(
+    users: DataFrame, orders: DataFrame, events: DataFrame, as_of: date | None = None
+) -> DataFrame:
+    """`churn_features` where `users` has one row for each user, as `silver.current_users` gives.
+
+    No key can be hot then, so all three sides are joined where their aggregates left them.
+    """
+    active = _totals_of_active_users(totals.order_parts(orders), totals.event_parts(events))
+    return with_recency(users.join(active, "user_id"), as_of)
+
+
 def build_feature_table(
     warehouse: Warehouse,
     users: DataFrame,
@@ -44,7 +55,7 @@ def build_feature_table(
 
 def join_totals(users: DataFrame, order_parts: DataFrame, event_parts: DataFrame) -> DataFrame:
     """The user rows that have both kinds of parts, each with the user's totals."""
-    active = totals.order_totals(order_parts).join(totals.event_totals(event_parts), "user_id")
+    active = _totals_of_active_users(order_parts, event_parts)
     return lookup(users.where(F.col("user_id").isNotNull()), active, ["user_id"])
 
 
@@ -73,3 +84,7 @@ def totals_for_all_users(users: DataFrame, orders: DataFrame, events: DataFrame)
     return joined.select(
         "user_id", coverage.alias("coverage"), *totals.ORDER_TOTALS, *totals.EVENT_TOTALS
     ).fillna(0, ["order_count", "event_count", "session_count"])
+
+
+def _totals_of_active_users(order_parts: DataFrame, event_parts: DataFrame) -> DataFrame:
+    return totals.order_totals(order_parts).join(totals.event_totals(event_parts), "user_id")

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnworks.layers import export, gold, labels, silver
 from churnworks.layers.bronze import BronzeTable
-from churnworks.layers.derived import SNAPSHOT_DAYS, Layers
+from churnworks.layers.derived import Layers
 from churnworks.layers.snapshots import SnapshotTable
 from churnworks.schemas import EVENTS, ORDERS, USERS, Feed
 from churnworks.sources.arrivals import read_arrivals
-from churnworks.sources.dataset import REPORTING_DATE, Dataset
+from churnworks.sources.dataset import Dataset
 from churnworks.sources.landing import LandingZone
 from churnworks.sources.line_archive import restore_files
 from churnworks.sources.scratch import brief_folder, scratch_folder
@@ -47,8 +47,8 @@ def silver_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feature table: active customers with order totals, event totals and recency."""
-    tables = Layers(spark, data_dir).silver_tables
-    return gold.build_feature_table(ScratchWarehouse(spark), *tables, as_of=REPORTING_DATE)
+    data = Layers(spark, data_dir)
+    return gold.build_feature_table(ScratchWarehouse(spark), *data.silver_tables, data.as_of)
 
 
 def features_for_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +58,8 @@ def features_for_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly snapshots of the features, each with the next 30 days' outcome."""
-    table = SnapshotTable(scratch_folder(spark, "snapshots"))
-    table.replace(Layers(spark, data_dir).snapshots(*SNAPSHOT_DAYS), SNAPSHOT_DAYS)
+    data, table = Layers(spark, data_dir), SnapshotTable(scratch_folder(spark, "snapshots"))
+    table.replace(data.snapshots(*data.snapshot_days), data.snapshot_days)
     return table.read()
 
 
@@ -74,7 +74,7 @@ def pseudonymous_feature_export(
 def churn_rule_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn percentage that the labelling rule gives each customer with orders and events."""
     data = Dataset(spark, data_dir)
-    rated = labels.with_churn_percent(data.users, data.orders, data.events, REPORTING_DATE)
+    rated = labels.with_churn_percent(data.users, data.orders, data.events, data.as_of)
     return rated.selectExpr(
         "id AS user_id", "order_count", "item_total", "action_count", "platform", "churn_proba"
     )
@@ -84,7 +84,7 @@ def relabel_landed_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed users folder after its churn labels have been drawn anew by the rule."""
     data, zone = Dataset(spark, data_dir), LandingZone(scratch_folder(spark, "landing"))
     zone.land({USERS: data.users})
-    labels.relabel_landed_users(zone, data.orders, data.events, REPORTING_DATE)
+    labels.relabel_landed_users(zone, data.orders, data.events, data.as_of)
     return zone.read(USERS)
 
 

@@ -58,7 +58,7 @@ def score_metrics(scored: DataFrame, key: str) -> DataFrame:
 
 
 def as_score(probability: Column) -> Column:
-    """A probability in scorecard points, so that `score_metrics` can judge any classifier."""
+    """A probability in scorecard points, so that `score_metrics` can rate any classifier."""
     inside = F.least(F.greatest(probability, F.lit(1e-9)), F.lit(1 - 1e-9))
     return F.floor(F.log(inside / (1 - inside)) * POINTS_PER_LOG_ODDS)
 

@@ -5,7 +5,7 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnworks.layers.derived import SNAPSHOT_DAYS, Layers
+from churnworks.layers.derived import Layers
 from churnworks.layers.gold import build_feature_table
 from churnworks.modeling import drift, evaluation, lapse, lifecycle, scoring, segments
 from churnworks.modeling.importance import permutation_importance
@@ -15,7 +15,6 @@ from churnworks.modeling.search import VALIDATION_FOLD, Folds, search_classifier
 from churnworks.operators.sampling import sample_rows
 from churnworks.schemas import FEATURES, LABEL
 from churnworks.session import run_concurrently
-from churnworks.sources.dataset import REPORTING_DATE
 from churnworks.sources.scratch import materialize, scratch_folder
 from churnworks.sources.warehouse import ScratchWarehouse
 
@@ -23,7 +22,7 @@ from churnworks.sources.warehouse import ScratchWarehouse
 def gold_churn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored predictions: every feature row scored by the Champion through its SQL function."""
     data, warehouse = Layers(spark, data_dir), ScratchWarehouse(spark)
-    build_feature_table(warehouse, *data.silver_tables, as_of=REPORTING_DATE)
+    build_feature_table(warehouse, *data.silver_tables, data.as_of)
     return scoring.publish_predictions(warehouse, Registry.of(data).load(CHAMPION))
 
 
@@ -51,7 +50,7 @@ def promote_challenger(spark: SparkSession, data_dir: str, runs: int = 2) -> Dat
     """The alias log of a copy of the registry after the promotion job; reruns add nothing."""
     data, registry = Layers(spark, data_dir), StoredRegistry(scratch_folder(spark, "registry"))
     registry.import_from(Registry.of(data))
-    features, at = data.features, datetime.combine(REPORTING_DATE, time.min)
+    features, at = data.features, datetime.combine(data.as_of, time.min)
     for _ in range(runs):
         lifecycle.promote_challenger(registry, features, at)
     return registry.read().alias_log()
@@ -62,23 +61,23 @@ def retrain_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     data, registry = Layers(spark, data_dir), StoredRegistry(scratch_folder(spark, "registry"))
     registry.import_from(Registry.of(data))
     features = materialize(data.features.select("user_id", *FEATURES, LABEL))
-    lifecycle.challenge_champion(registry, features, datetime.combine(REPORTING_DATE, time.min))
+    lifecycle.challenge_champion(registry, features, datetime.combine(data.as_of, time.min))
     return registry.read().alias_log()
 
 
 def next_month_churn_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, whether those whom the Champion of the time flagged stopped ordering."""
     data = Layers(spark, data_dir)
-    registry = Registry.of(data)
-    models = run_concurrently(spark, lambda day: registry.load(CHAMPION, day), SNAPSHOT_DAYS)
-    return evaluation.track_lapses(data.snapshots(*SNAPSHOT_DAYS), dict(zip(SNAPSHOT_DAYS, models)))
+    registry, days = Registry.of(data), data.snapshot_days
+    models = run_concurrently(spark, lambda day: registry.load(CHAMPION, day), days)
+    return evaluation.track_lapses(data.snapshots(*days), dict(zip(days, models)))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature moved in the three months up to the latest snapshot."""
-    base, current = SNAPSHOT_DAYS[-4], SNAPSHOT_DAYS[-1]
-    snapshots = Layers(spark, data_dir).snapshots(base, current)
-    return drift.population_stability(snapshots, base, current)
+    data = Layers(spark, data_dir)
+    base, current = data.snapshot_days[-4], data.snapshot_days[-1]
+    return drift.population_stability(data.snapshots(base, current), base, current)
 
 
 def training_sample(
@@ -121,5 +120,5 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_month_lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the latest snapshot, each customer's chance of not ordering in the next 30 days."""
-    snapshots = Layers(spark, data_dir).snapshots(*SNAPSHOT_DAYS)
-    return lapse.predict_lapses(snapshots, SNAPSHOT_DAYS[-1])
+    data = Layers(spark, data_dir)
+    return lapse.predict_lapses(data.snapshots(*data.snapshot_days), data.snapshot_days[-1])

@@ -57,6 +57,10 @@ class Registry:
     def of(cls, data: Dataset) -> Registry:
         return cls(*(data.table(f"model_{table}", schema) for table, schema in _SCHEMAS.items()))
 
+    def add_to(self, data: Dataset) -> None:
+        for table, rows in vars(self).items():
+            data.add_table(f"model_{table}", rows)
+
     def load(self, alias: str = CHAMPION, at: date | datetime | None = None) -> Scorecard | None:
         """The model that an alias points at, or did at a time or midnight; None if there's none."""
         changes = self.aliases.where(F.col("alias_name") == alias)

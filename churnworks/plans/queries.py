@@ -9,7 +9,7 @@ from churnworks.plans.workflow import Workflow
 from churnworks.quality.monitors import profile_columns
 from churnworks.schemas import FEEDS, Feed
 from churnworks.session import run_concurrently
-from churnworks.sources.dataset import REPORTING_DATE, Dataset
+from churnworks.sources.dataset import Dataset
 from churnworks.sources.line_archive import restore_files
 from churnworks.sources.scratch import scratch_folder
 
@@ -39,7 +39,8 @@ def rebuild_with_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_workflow_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions table after landing, building, testing and training from nothing."""
-    return _new_workflow(spark).run(Dataset(spark, data_dir).feeds, REPORTING_DATE).predictions
+    data = Dataset(spark, data_dir)
+    return _new_workflow(spark).run(data.feeds, data.as_of).predictions
 
 
 def _new_workflow(spark: SparkSession) -> Workflow:
@@ -52,5 +53,5 @@ def _deliver_and_build(data: Dataset, workflow: Workflow) -> DataFrame:
         restore_files(data.lines(feed), feed, workflow.landing.folder(feed))
 
     run_concurrently(data.spark, deliver, FEEDS)
-    workflow.build(REPORTING_DATE)
+    workflow.build(data.as_of)
     return workflow.warehouse.table(FEATURE_TABLE)

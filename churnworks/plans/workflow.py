@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from churnworks.layers.bronze import BronzeTable
 from churnworks.layers.gold import FEATURE_TABLE
 from churnworks.modeling import lifecycle
 from churnworks.modeling.registry import StoredRegistry
@@ -15,10 +16,13 @@ from churnworks.modeling.scoring import publish_predictions
 from churnworks.plans.build import build_tables
 from churnworks.quality.checks import CORE_CHECKS
 from churnworks.quality.suite import SuiteResult, run_checks
-from churnworks.schemas import Feed
+from churnworks.schemas import FEEDS, Feed
+from churnworks.session import run_concurrently
 from churnworks.sources.commits import CommitLog
+from churnworks.sources.dataset import Dataset, lines_table, raw_table
 from churnworks.sources.folders import Folder
 from churnworks.sources.landing import LandingZone
+from churnworks.sources.line_archive import archive_lines
 from churnworks.sources.warehouse import Materialization, Warehouse
 
 log = logging.getLogger(__name__)
@@ -87,3 +91,13 @@ class Workflow:
     def retrain(self) -> tuple[int, bool]:
         """Register a newly trained Challenger; return its version and whether it was promoted."""
         return lifecycle.challenge_champion(self.registry, self.warehouse.table(FEATURE_TABLE))
+
+    def archive(self, data: Dataset) -> None:
+        """Write the bronze records, the landed lines and the registry to a new dataset folder."""
+
+        def archive_feed(feed: Feed) -> None:
+            data.add_table(raw_table(feed), BronzeTable(self.warehouse, feed).raw())
+            data.add_table(lines_table(feed), archive_lines(self.landing.folder(feed)))
+
+        run_concurrently(data.spark, archive_feed, FEEDS)
+        self.registry.read().add_to(data)

@@ -19,7 +19,7 @@ _FILE = ["feed", "file_name"]
 
 def audit_files(lines: Mapping[Feed, DataFrame]) -> DataFrame:
     """For each file, what the ingest makes of its lines, and the earlier file that it repeats."""
-    files = materialize(_summarize_files(union_all(_judge(lines[feed], feed) for feed in lines)))
+    files = materialize(_summarize_files(union_all(_examine(lines[feed], feed) for feed in lines)))
     content = ["feed", "fingerprint"]
     first_delivery = F.min(F.struct("landed_at", "file_name"))["file_name"]
     originals = files.groupBy(content).agg(first_delivery.alias("original"))
@@ -56,7 +56,7 @@ def infer_json_schema(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _judge(lines: DataFrame, feed: Feed) -> DataFrame:
+def _examine(lines: DataFrame, feed: Feed) -> DataFrame:
     """What there is to know about each line, so that its text needn't be shuffled."""
     line = F.col("line")
     verdict = {
@@ -69,7 +69,7 @@ def _judge(lines: DataFrame, feed: Feed) -> DataFrame:
     return with_record(lines, feed).withColumns(verdict).drop("line", "record")
 
 
-def _summarize_files(judged: DataFrame) -> DataFrame:
+def _summarize_files(examined: DataFrame) -> DataFrame:
     """Each file's arrival and line counts, and 128 bits that stand for its sequence of lines.
 
     Each line is hashed with its position, and the hashes are combined in any order, so no task
@@ -77,7 +77,7 @@ def _summarize_files(judged: DataFrame) -> DataFrame:
     """
     block = F.floor(F.col("line_no") / _LINES_PER_BLOCK)
     sums = {"position": F.lit(1), "blanks_before": F.col("blank").cast("int")}
-    placed = totals_before(judged, _FILE, block, ["line_no"], sums)
+    placed = totals_before(examined, _FILE, block, ["line_no"], sums)
     skipped = F.expr("blank OR has_header AND blanks_before = position")
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "position", "digest")) for half in range(2)]
     return placed.groupBy(_FILE).agg(

@@ -11,7 +11,7 @@ mistyped AS (
               IN ('users.gender', 'users.age_group', 'orders.item_count', 'orders.amount')
           AND type NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
        OR feed = 'users' AND field_name = 'churn' AND type NOT IN ('NULL', 'BOOLEAN')),
-judged AS (
+examined AS (
     SELECT *,
            blank OR feed = 'events'
                AND line_no = min(line_no) FILTER (NOT blank) OVER (PARTITION BY feed, file_name)
@@ -27,7 +27,7 @@ files AS (
            count(*) FILTER (NOT skipped AND parses) AS good_lines,
            count(*) FILTER (NOT skipped AND NOT parses) AS rejected_lines,
            list(line ORDER BY line_no) AS content
-    FROM judged
+    FROM examined
     GROUP BY feed, file_name)
 SELECT * EXCLUDE (content),
        nullif(first(file_name) OVER (PARTITION BY feed, content ORDER BY landed_at, file_name),

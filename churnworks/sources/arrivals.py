@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from churnworks.functions.csv_lines import csv_cells, csv_record
 from churnworks.functions.json_lines import parse_json_object
+from churnworks.functions.times import from_epoch_seconds
 from churnworks.schemas import Feed
 from churnworks.sources.folders import Folder
 from churnworks.sources.landing import FILE_OPTIONS
@@ -23,6 +24,11 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
+def landing_time() -> Column:
+    """`landed_at` for rows that are read from files: when their file was written, in UTC."""
+    return from_epoch_seconds(F.unix_seconds("_metadata.file_modification_time")).alias("landed_at")
+
+
 def with_record(lines: DataFrame, feed: Feed, non_finite: bool = False) -> DataFrame:
     """Add the `record` on each `line` of a feed's files; null if the line is to be rejected."""
     line = F.col("line")
@@ -35,23 +41,30 @@ def with_record(lines: DataFrame, feed: Feed, non_finite: bool = False) -> DataF
 def read_arrivals(
     folder: Folder, feed: Feed, own_files: bool = False, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
-    """A stream of the feed's columns, `file_name` and `rejected_line`, which is null for a record.
+    """A stream of the feed's columns, `landed_at`, `file_name` and `rejected_line`.
 
-    Delivered files hold one record on each line. `own_files` is for those that a `LandingZone`
-    wrote, in which a CSV cell may span lines and a JSON number may be NaN or infinite.
+    `rejected_line` is null for a record. Delivered files hold one record on each line. `own_files`
+    is for those that a `LandingZone` wrote, in which a CSV cell may span lines and a JSON number
+    may be NaN or infinite.
     """
     reader = folder.spark.readStream.options(
         recursiveFileLookup="true", maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d"
     )
-    file_name = F.col("_metadata.file_path").alias("file_name")
+    origin = landing_time(), F.col("_metadata.file_path").alias("file_name")
     if own_files and feed.file_format == "csv":
         record = F.when(F.col("line").isNull(), F.struct(*feed.columns)).alias("record")
-        parsed = _csv_records(reader, folder, feed).select(file_name, "line", record)
+        parsed = _csv_records(reader, folder, feed).select(*origin, "line", record)
     else:
-        lines = _non_blank_lines(reader, folder, feed).select(file_name, "line")
+        lines = _non_blank_lines(reader, folder, feed).select(*origin, "line")
         parsed = with_record(lines, feed, non_finite=own_files)
-    rejected_line = F.when(F.col("record").isNull(), F.col("line"))
-    return parsed.select("record.*", "file_name", rejected_line.alias("rejected_line"))
+    rejected_line = F.when(F.col("record").isNull(), F.col("line")).alias("rejected_line")
+    return parsed.select("record.*", "landed_at", "file_name", rejected_line)
+
+
+def read_records(folder: Folder, feed: Feed, own_files: bool = False) -> DataFrame:
+    """The accepted records with `landed_at`, in landing order, as the streaming jobs take them."""
+    accepted = read_arrivals(folder, feed, own_files).where("rejected_line IS NULL")
+    return accepted.select(*feed.columns, "landed_at")
 
 
 def _non_blank_lines(reader: DataStreamReader, folder: Folder, feed: Feed) -> DataFrame:

@@ -8,12 +8,21 @@ from pyspark.sql.types import StructType
 
 from churnworks.schemas import EVENTS, FEEDS, ORDERS, USERS, Feed
 
-# The day after the archived activity ends. The ready-made queries report as of this date.
-REPORTING_DATE = date(2025, 7, 1)
+# The session setting with the day that queries report as of, and its value for the sample data.
+AS_OF_SETTING = "spark.churnworks.asOf"
+DEFAULT_AS_OF = "2025-07-01"
 
 LINES_SCHEMA = "file_name string, line_no int, line string, landed_at timestamp_ntz"
 
 
+def raw_table(feed: Feed) -> str:
+    return f"raw_{feed.name}"
+
+
+def lines_table(feed: Feed) -> str:
+    return f"{feed.name.removesuffix('s')}_file_lines"
+
+
 @dataclass(frozen=True)
 class Dataset:
     """The archive under `path`.
@@ -26,15 +35,24 @@ class Dataset:
     spark: SparkSession
     path: str
 
+    @property
+    def as_of(self) -> date:
+        """The day after the archived activity ends."""
+        return date.fromisoformat(self.spark.conf.get(AS_OF_SETTING, DEFAULT_AS_OF))
+
     def table(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")
 
+    def add_table(self, name: str, rows: DataFrame) -> None:
+        """Write a table that the archive doesn't hold yet."""
+        rows.write.parquet(f"{self.path}/{name}.parquet")
+
     def raw(self, feed: Feed) -> DataFrame:
         schema = StructType(list(feed.schema)).add("landed_at", "timestamp_ntz")
-        return self.table(f"raw_{feed.name}", schema)
+        return self.table(raw_table(feed), schema)
 
     def lines(self, feed: Feed) -> DataFrame:
-        return self.table(f"{feed.name.removesuffix('s')}_file_lines", LINES_SCHEMA)
+        return self.table(lines_table(feed), LINES_SCHEMA)
 
     @property
     def feeds(self) -> dict[Feed, DataFrame]:

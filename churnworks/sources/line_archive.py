@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnworks.operators.running import totals_before
 from churnworks.schemas import Feed
-from churnworks.sources.arrivals import is_blank
+from churnworks.sources.arrivals import is_blank, landing_time
 from churnworks.sources.folders import Folder
 from churnworks.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ def archive_lines(folder: Folder) -> DataFrame:
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        landing_time(),
     )
     counted = totals_before(
         materialize(read),

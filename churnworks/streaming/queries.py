@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from churnworks.modeling.registry import CHAMPION, Registry
 from churnworks.operators.frames import union_all
 from churnworks.schemas import ORDERS, USERS
-from churnworks.sources.dataset import REPORTING_DATE, Dataset
+from churnworks.sources.dataset import Dataset
 from churnworks.sources.folders import Folder
 from churnworks.sources.replay import replay_as_streams
 from churnworks.streaming import attribution, cleaning, customers, dedup, hourly, sessions
@@ -65,8 +65,9 @@ def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_inactivity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time that a customer fell silent for 30 days, with their return."""
-    job = partial(sessions.track_inactivity, until=REPORTING_DATE)
-    return replay_as_streams(job, Dataset(spark, data_dir).events.select(_WHO_AND_WHEN))
+    data = Dataset(spark, data_dir)
+    job = partial(sessions.track_inactivity, until=data.as_of)
+    return replay_as_streams(job, data.events.select(_WHO_AND_WHEN))
 
 
 def stream_click_to_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,5 +88,5 @@ def stream_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Champion's live score for each customer, from the three streams."""
     data = Dataset(spark, data_dir)
     champion = Registry.of(data).load(CHAMPION)
-    job = partial(customers.track_churn_scores, model=champion, as_of=REPORTING_DATE)
+    job = partial(customers.track_churn_scores, model=champion, as_of=data.as_of)
     return replay_as_streams(job, data.users, data.orders, data.events.drop("action", "url"))

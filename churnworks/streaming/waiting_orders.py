@@ -32,10 +32,10 @@ def release_orders(users: DataFrame, orders: DataFrame, folder: Folder) -> DataF
         pending = rows.where(is_order).select(_ORDER)
         if held.exists():
             pending = held.read().select(_ORDER).unionByName(pending)
-        with cached(_with_release(pending, sightings.read())) as judged:
+        with cached(_with_release(pending, sightings.read())) as decided:
             # The held orders are the input of this step, so they are replaced last.
-            released.append(judged.where("is_final").drop("is_final"), batch)
-            held.replace(judged.where("NOT is_final").drop("is_final"), batch)
+            released.append(decided.where("is_final").drop("is_final"), batch)
+            held.replace(decided.where("NOT is_final").drop("is_final"), batch)
 
     sighting = nulls_last(landed_at=F.col("landed_at"), country=F.col("country"))
     arrivals = [

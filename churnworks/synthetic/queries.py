@@ -3,22 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from churnworks.schemas import USERS
-from churnworks.sources.dataset import REPORTING_DATE, Dataset
+from churnworks.sources.dataset import Dataset
 from churnworks.sources.scratch import materialize
 from churnworks.synthetic.shop import Shop, existing_customers, observed_cohorts
 
 
 def synthetic_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled stand-in customers, drawn from sign-up cohorts as large as the real ones."""
-    cohorts = materialize(observed_cohorts(Dataset(spark, data_dir).users))
-    return Shop(REPORTING_DATE).feeds(cohorts)[USERS]
+    data = Dataset(spark, data_dir)
+    cohorts = materialize(observed_cohorts(data.users))
+    return Shop(data.as_of).feeds(cohorts)[USERS]
 
 
 def synthetic_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """A month of generated orders for the whole customer base, as raw records."""
-    return Shop(REPORTING_DATE).orders(existing_customers(Dataset(spark, data_dir).users))
+    data = Dataset(spark, data_dir)
+    return Shop(data.as_of).orders(existing_customers(data.users))
 
 
 def synthetic_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site events that go with `synthetic_orders`, four for each order, as raw records."""
-    return Shop(REPORTING_DATE).events(existing_customers(Dataset(spark, data_dir).users))
+    data = Dataset(spark, data_dir)
+    return Shop(data.as_of).events(existing_customers(data.users))

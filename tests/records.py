@@ -59,14 +59,17 @@ def deliver(folder: Folder, name: str, *lines: str) -> None:
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Change settings of the shared session for the length of a block."""
-    before = {key: spark.conf.get(key) for key in changes}
+    before = {key: spark.conf.get(key, None) for key in changes}
     try:
         for key, value in changes.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _frame(spark: SparkSession, schema: StructType, records) -> DataFrame:

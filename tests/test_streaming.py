@@ -1,15 +1,19 @@
 """Streaming jobs under late rows, restarts and stops."""
 
+import os
+from datetime import UTC
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from churnworks.schemas import EVENTS, ORDERS, USERS
+from churnworks.sources.arrivals import read_records
 from churnworks.sources.tables import Table
 from churnworks.streaming import attribution, cleaning, customers, dedup, hourly, sessions
 from churnworks.streaming.runner import RowsOutOfOrder
 from churnworks.streaming.waiting_orders import release_orders
 from tests.comparison import assert_same_rows
-from tests.records import Stop, at, raw, settings, text
+from tests.records import Stop, at, deliver, raw, settings, text
 
 
 class Inbox:
@@ -63,6 +67,15 @@ def event(time, landed=None, user="u", **more):
     return {"user_id": user, "date": text(time), "landed_at": at(landed or time), **more}
 
 
+def test_landed_files_feed_a_job_with_their_arrival_time(folder):
+    inbox = folder / "events"
+    deliver(inbox, "file", ",".join(EVENTS.columns), f"u,,,{text('03-01 10:00')},,,", "too,few")
+    landed = at("03-01 10:00").replace(tzinfo=UTC).timestamp()
+    os.utime((inbox / "file").path, (landed, landed))
+    visits = sessions.track_sessions(read_records(inbox, EVENTS), folder / "job")
+    assert_same_rows(visits, [("u", at("03-01 10:00"), at("03-01 10:00"), 1)])
+
+
 def test_both_order_tables_are_whole_after_a_stop_between_them(folder, orders, stop_then_run):
     usable = {"user_id": "u", "transaction_date": text("03-01"), "amount": -5.0, "item_count": 1.0}
     orders.send(usable, usable | {"transaction_date": "n/a", "amount": None})

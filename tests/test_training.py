@@ -1,4 +1,4 @@
-"""Trained models, judged on held-out users or against a brute-force fit."""
+"""Trained models, measured on held-out users or against a brute-force fit."""
 
 import time
 from dataclasses import dataclass, field

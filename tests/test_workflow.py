@@ -3,15 +3,17 @@
 import pytest
 
 from churnworks.cli import main
+from churnworks.layers.derived import Layers
 from churnworks.layers.gold import FEATURE_TABLE
+from churnworks.modeling.registry import CHALLENGER, Registry
 from churnworks.plain_sql import plain_sql
 from churnworks.plans import workflow as workflow_module
 from churnworks.plans.build import BuildFailed, build_tables
 from churnworks.plans.workflow import Workflow
-from churnworks.schemas import FEEDS
-from churnworks.sources.dataset import REPORTING_DATE, Dataset
+from churnworks.schemas import FEEDS, ORDERS
+from churnworks.sources.dataset import AS_OF_SETTING, DEFAULT_AS_OF, Dataset
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.records import Stop, deliver, raw
+from tests.records import Stop, deliver, raw, settings
 
 
 def test_a_workflow_that_was_stopped_lands_and_trains_only_once(
@@ -20,11 +22,11 @@ def test_a_workflow_that_was_stopped_lands_and_trains_only_once(
     def stop(*_):
         raise Stop
 
-    records = Dataset(spark, medium_dir).feeds
+    data = Dataset(spark, medium_dir)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(workflow_module, "publish_predictions", stop)
-        Workflow(folder, namespace).run(records, REPORTING_DATE)
-    result = Workflow(folder, namespace).run(records, REPORTING_DATE)
+        Workflow(folder, namespace).run(data.feeds, data.as_of)
+    result = Workflow(folder, namespace).run(data.feeds, data.as_of)
 
     assert not result.landed and not result.trained and not result.checks.passed
     features = result.predictions.drop("churn_prediction")
@@ -57,23 +59,33 @@ def test_a_failed_feed_holds_up_only_what_depends_on_it(folder, warehouse):
         report.raise_if_failed()
 
 
-def test_the_tasks_run_from_the_command_line_on_a_made_up_shop(folder, namespace, capsys):
+def test_the_tasks_run_from_the_command_line_on_a_made_up_shop(spark, folder, namespace, capsys):
     def output(*arguments):
         assert main([*arguments, "--root", folder.path, "--namespace", namespace]) == 0
         return capsys.readouterr().out
 
-    assert output("land", "--scale", "0.005", "--files", "2") == "landed: True\n"
-    output("build")
+    as_of = "--as-of", "2026-03-15"
+    assert output("land", "--scale", "0.005", "--files", "2", *as_of) == "landed: True\n"
+    output("build", *as_of)
     assert output("test").count(": 0 failures") == 6
     assert output("score").startswith("trained: True")
     assert output("retrain") == "version: 2; promoted: False\n"
 
+    archive = Layers(spark, (folder / "archive").path)
+    output("archive", archive.path)
+    with settings(spark, {AS_OF_SETTING: "2026-03-15"}):
+        assert_same_rows(archive.features, spark.table(f"{namespace}.{FEATURE_TABLE}").collect())
+    assert archive.lines(ORDERS).count() == archive.orders.count()
+    assert Registry.of(archive).load(CHALLENGER).version == 2
+
 
 def test_queries_run_from_the_command_line(spark, folder, small_dir, capsys):
     main(["queries"])
     assert "\nurl_rehost: Every event's URL" in capsys.readouterr().out
-    main(["query", "url_rehost", small_dir, "--output", (folder / "urls").path])
-    events = Dataset(spark, small_dir).events
-    assert spark.read.parquet((folder / "urls").path).count() == events.count()
+    output = (folder / "orders").path
+    with settings(spark, {AS_OF_SETTING: DEFAULT_AS_OF}):
+        main(["query", "synthetic_orders", small_dir, "--as-of", "2031-01-01", "--output", output])
+    months = spark.read.parquet(output).selectExpr("regexp_like(transaction_date, '^12-..-2030')")
+    assert_same_rows(months.distinct(), [(True,)])
     with pytest.raises(SystemExit, match="no query"):
         main(["query", "missing", small_dir])
