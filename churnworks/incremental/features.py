@@ -17,14 +17,14 @@ from churnworks.sources.tables import KeyedTable, Table
 class IncrementalFeatures:
     """The same rows as a full rebuild over all batches, plus the batch that last refreshed each.
 
-    A batch's orders are stored added up by customer and its events by session, so a refresh never
-    goes back to single orders or events. Recency changes daily for every customer, so it is worked
-    out on reading and forces no rewrite.
+    A batch's orders and events are stored added up by customer, with the distinct sessions, so a
+    refresh never goes back to single rows. Recency changes daily for every customer, so it is
+    worked out on reading and forces no rewrite.
     """
 
     def __init__(self, folder: Folder):
         self._spark = folder.spark
-        self._inputs = [Table(folder / name) for name in ("users", "orders", "sessions")]
+        self._inputs = [Table(folder / name) for name in ("users", "orders", "events", "sessions")]
         self._features = KeyedTable(folder / "features", ["user_id"])
 
     def apply(self, users: DataFrame, orders: DataFrame, events: DataFrame, batch: int) -> None:
@@ -32,7 +32,8 @@ class IncrementalFeatures:
         arrived = [
             users,
             totals.order_totals(totals.order_parts(orders)),
-            totals.session_parts(totals.event_parts(events)),
+            totals.event_parts_by_user(totals.event_parts(events)),
+            events.select("user_id", "session_id").distinct(),
         ]
         new_rows = dict(zip(self._inputs, arrived))
         run_concurrently(
@@ -42,10 +43,16 @@ class IncrementalFeatures:
         )
         in_batch = union_all(table.read_batch(batch).select("user_id") for table in self._inputs)
         touched = partial(with_keys_of, other=in_batch, keys=["user_id"])
-        history = [table.read_with_earlier(batch, touched) for table in self._inputs]
-        refreshed = gold.join_totals(*history).withColumn("refreshed_in", F.lit(batch))
-        self._features.upsert(refreshed, batch)
+        history = [table.read_with_related(batch, touched) for table in self._inputs]
+        self._features.upsert(_add_up(*history).withColumn("refreshed_in", F.lit(batch)), batch)
 
     def read(self, as_of: date | None = None) -> DataFrame:
         rows = gold.with_recency(self._features.read(), as_of)
         return rows.select(*rows.drop("refreshed_in").columns, "refreshed_in")
+
+
+def _add_up(
+    users: DataFrame, order_parts: DataFrame, event_parts: DataFrame, sessions: DataFrame
+) -> DataFrame:
+    event_totals = totals.event_totals(event_parts, sessions)
+    return gold.join_totals(users, totals.order_totals(order_parts), event_totals)

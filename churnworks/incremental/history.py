@@ -31,7 +31,7 @@ class UserHistory:
         )
         self._sightings.append(_one_per_delivery(sightings), batch)
         touched = partial(with_keys_of, other=self._sightings.read_batch(batch), keys=["user_id"])
-        known = self._sightings.read_with_earlier(batch, touched)
+        known = self._sightings.read_with_related(batch, touched)
         self._versions.upsert(_versions(_one_per_delivery(known)), batch)
 
     def read(self) -> DataFrame:

@@ -27,8 +27,7 @@ def churn_features(
 
     Recency is counted up to `as_of`, today by default.
     """
-    joined = join_totals(users, totals.order_parts(orders), totals.event_parts(events))
-    return with_recency(joined, as_of)
+    return with_recency(join_totals(users, *_totals(orders, events)), as_of)
 
 
 def current_features(
@@ -38,8 +37,8 @@ def current_features(
 
     No key can be hot then, so all three sides are joined where their aggregates left them.
     """
-    active = _totals_of_active_users(totals.order_parts(orders), totals.event_parts(events))
-    return with_recency(users.join(active, "user_id"), as_of)
+    order_totals, event_totals = _totals(orders, events)
+    return with_recency(users.join(order_totals, "user_id").join(event_totals, "user_id"), as_of)
 
 
 def build_feature_table(
@@ -53,9 +52,9 @@ def build_feature_table(
     return warehouse.replace_table(FEATURE_TABLE, churn_features(users, orders, events, as_of))
 
 
-def join_totals(users: DataFrame, order_parts: DataFrame, event_parts: DataFrame) -> DataFrame:
-    """The user rows that have both kinds of parts, each with the user's totals."""
-    active = _totals_of_active_users(order_parts, event_parts)
+def join_totals(users: DataFrame, order_totals: DataFrame, event_totals: DataFrame) -> DataFrame:
+    """The user rows that have both kinds of totals, with them. A user may have very many rows."""
+    active = order_totals.join(event_totals, "user_id")
     return lookup(users.where(F.col("user_id").isNotNull()), active, ["user_id"])
 
 
@@ -67,13 +66,9 @@ def with_recency(rows: DataFrame, as_of: date | Column | None) -> DataFrame:
 
 def totals_for_all_users(users: DataFrame, orders: DataFrame, events: DataFrame) -> DataFrame:
     """One row of totals for each user id, also for those whom the feature table leaves out."""
-    joined = (
-        users.select("user_id")
-        .dropna()
-        .distinct()
-        .join(totals.order_totals(totals.order_parts(orders)), "user_id", "left")
-        .join(totals.event_totals(totals.event_parts(events)), "user_id", "left")
-    )
+    order_totals, event_totals = _totals(orders, events)
+    ids = users.select("user_id").dropna().distinct()
+    joined = ids.join(order_totals, "user_id", "left").join(event_totals, "user_id", "left")
     has_orders, has_events = F.col("order_count").isNotNull(), F.col("event_count").isNotNull()
     coverage = (
         F.when(has_orders & has_events, "both")
@@ -86,5 +81,6 @@ def totals_for_all_users(users: DataFrame, orders: DataFrame, events: DataFrame)
     ).fillna(0, ["order_count", "event_count", "session_count"])
 
 
-def _totals_of_active_users(order_parts: DataFrame, event_parts: DataFrame) -> DataFrame:
-    return totals.order_totals(order_parts).join(totals.event_totals(event_parts), "user_id")
+def _totals(orders: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    order_totals = totals.order_totals(totals.order_parts(orders))
+    return order_totals, totals.event_totals(totals.event_parts(events), sessions=events)

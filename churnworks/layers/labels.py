@@ -38,7 +38,7 @@ def with_churn_percent(
     buying = orders.groupBy("user_id").agg(
         F.count("*").alias("order_count"), F.sum("item_count").alias("item_total")
     )
-    browsing = totals.event_parts(events).groupBy("user_id").agg(*totals.add_event_parts())
+    browsing = totals.event_parts_by_user(totals.event_parts(events))
     browsing = totals.with_platform(browsing).select(
         "user_id", F.col("event_count").alias("action_count"), "platform"
     )

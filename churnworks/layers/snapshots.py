@@ -7,7 +7,7 @@ model trained on it learns nothing from the future.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.functions.times import midnight
@@ -22,7 +22,6 @@ from churnworks.sources.tables import Table
 OUTCOME_DAYS = 30
 
 _OUTCOME = "ordered_next_30_days"
-_LANDED = ["landed_at"]
 
 
 def feature_snapshots(
@@ -32,11 +31,15 @@ def feature_snapshots(
 
     `users` has one silver row for each user; silver `orders` and `events` carry `landed_at`. Rows
     are first added up by the snapshot that sees them first, and only those sums are copied to the
-    later snapshots, so the events are read and shuffled once however many days are asked for.
+    later snapshots, so more days add no pass over the events.
     """
     days = sorted(set(days))
-    order_parts = _with_first_day(totals.order_parts(orders, _LANDED), "last_transaction", days)
-    parts = union_all([order_parts, _session_parts(events, days), _orders_after(orders, days)])
+    order_parts = totals.order_parts(orders, keep=["landed_at"])
+    order_parts = _with_first_day(order_parts, "last_transaction", days)
+    event_parts = totals.event_parts(events, keep=["landed_at", "session_id"])
+    event_parts = _with_first_day(event_parts, "last_event", days)
+    outcomes = _orders_after(orders, days)
+    parts = union_all([order_parts, event_parts, _new_sessions(event_parts), outcomes])
     sessions = F.sum("session_count").alias("session_count")
     added = [*totals.add_order_parts(), *totals.add_event_parts(), sessions]
     news = parts.groupBy("user_id", "first_day").agg(*added, F.max(_OUTCOME).alias(_OUTCOME))
@@ -78,13 +81,10 @@ class SnapshotTable:
         return union_all(table.read() for table in tables if table.exists())
 
 
-def _session_parts(events: DataFrame, days: list[date]) -> DataFrame:
-    parts = _with_first_day(totals.event_parts(events, _LANDED), "last_event", days)
-    sessions = parts.groupBy("session_id", "user_id", "first_day").agg(*totals.add_event_parts())
-    # A session counts from the first snapshot that sees any of it. It has one row per day at most.
-    session_start = F.min("first_day").over(Window.partitionBy("session_id", "user_id"))
-    is_new = F.col("session_id").isNotNull() & (F.col("first_day") == session_start)
-    return sessions.withColumn("session_count", is_new.cast("int")).drop("session_id")
+def _new_sessions(event_parts: DataFrame) -> DataFrame:
+    """A part that counts each session, from the first snapshot that sees any of it."""
+    sessions = event_parts.where("session_id IS NOT NULL").groupBy("user_id", "session_id")
+    return sessions.agg(F.min("first_day").alias("first_day"), F.lit(1).alias("session_count"))
 
 
 def _orders_after(orders: DataFrame, days: list[date]) -> DataFrame:

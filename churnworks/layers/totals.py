@@ -30,14 +30,13 @@ def order_parts(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def event_parts(events: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each event as the totals of that one event, with its session."""
+    """Each event as the totals of that one event."""
     timed = events.withColumn("last_event", parse_time("date"))
     first_event = nulls_last(
         time=F.col("last_event"), event_id=F.col("event_id"), platform=F.col("platform")
     )
     return timed.select(
         "user_id",
-        "session_id",
         first_event.alias("first_event"),
         F.lit(1).alias("event_count"),
         "last_event",
@@ -74,14 +73,18 @@ def order_totals(parts: DataFrame) -> DataFrame:
     return parts.groupBy("user_id").agg(*add_order_parts())
 
 
-def session_parts(parts: DataFrame) -> DataFrame:
-    """One event part for each session of each user."""
-    # This aggregate sorts. Sessions tell rows apart sooner than users do, so they come first.
-    return parts.groupBy("session_id", "user_id").agg(*add_event_parts())
+def event_parts_by_user(parts: DataFrame) -> DataFrame:
+    """One event part for each user_id."""
+    return parts.groupBy("user_id").agg(*add_event_parts())
 
 
-def event_totals(parts: DataFrame) -> DataFrame:
-    """`EVENT_TOTALS` for each user_id. A busy account is spread by session before it is added."""
-    session_count = F.count("session_id").alias("session_count")
-    added = session_parts(parts).groupBy("user_id").agg(*add_event_parts(), session_count)
-    return with_platform(added).select("user_id", *EVENT_TOTALS)
+def event_totals(parts: DataFrame, sessions: DataFrame) -> DataFrame:
+    """`EVENT_TOTALS` for each non-null user_id; `sessions` holds their (user_id, session_id).
+
+    Finding the first event takes an aggregate that sorts. The sessions are counted apart from it,
+    by hashing, which spreads a busy account by session and shuffles nothing but the two ids.
+    """
+    counts = sessions.groupBy("user_id").agg(F.count_distinct("session_id").alias("session_count"))
+    added = with_platform(event_parts_by_user(parts.where("user_id IS NOT NULL")))
+    # Every user has a count. As an outer join, it is left out of a query that doesn't use it.
+    return added.join(counts, "user_id", "left").select("user_id", *EVENT_TOTALS)

@@ -26,11 +26,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("churnworks").config(map=merged).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether everything runs in one process, as on a laptop or in tests."""
-    return spark.sparkContext.master.split("[")[0] == "local"
-
-
 def run_concurrently[T, R](
     spark: SparkSession, job: Callable[[T], R], items: Iterable[T], at_once: int = 8
 ) -> list[R]:

@@ -6,7 +6,6 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnworks.session import is_local
 from churnworks.sources.folders import Folder
 
 
@@ -40,6 +39,9 @@ def _shared_folder(spark: SparkSession) -> Folder:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return Folder(spark, configured)
-    if not is_local(spark):
+    if context.master.startswith("local"):
+        return Folder(spark, tempfile.gettempdir())
+    tables = Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).absolute()
+    if tables.path.startswith("file:"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return Folder(spark, tempfile.gettempdir())
+    return tables / "scratch"

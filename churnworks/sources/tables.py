@@ -44,15 +44,15 @@ class Table:
     def read_batch(self, batch: BatchName) -> DataFrame:
         return self.read_commits([self.commits.number_of(batch)]).drop("commit_no")
 
-    def read_with_earlier(
+    def read_with_related(
         self, batch: BatchName, related: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """The rows of a batch, and those that `related` picks from the rows stored before it."""
+        """The rows of a batch, and those that `related` picks from the rows of all others."""
         number = self.commits.number_of(batch)
-        earlier = [other for other in self.live_commits() if other < number]
+        others = [other for other in self.live_commits() if other != number]
         rows = self.read_commits([number])
-        if earlier:
-            rows = rows.unionByName(related(self.read_commits(earlier)))
+        if others:
+            rows = rows.unionByName(related(self.read_commits(others)))
         return rows.drop("commit_no")
 
     def read_commits(self, numbers: Sequence[int]) -> DataFrame:

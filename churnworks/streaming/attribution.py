@@ -35,7 +35,7 @@ def credit_orders_to_clicks(orders: DataFrame, events: DataFrame, folder: Folder
         def affected(earlier: DataFrame) -> DataFrame:
             return with_keys_of(in_periods_of(earlier, arrived, ["month"]), arrived, _CELL)
 
-        matches.upsert(_match(timeline.read_with_earlier(batch, affected)), batch)
+        matches.upsert(_match(timeline.read_with_related(batch, affected)), batch)
 
     clicks = dated_events(events.where(F.col("action") == "click"))
     entries = [

@@ -7,7 +7,6 @@ from contextlib import contextmanager, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 
 from churnworks.operators.frames import cached, local_rows
-from churnworks.session import is_local
 from churnworks.sources.commits import BatchName
 from churnworks.sources.folders import Folder
 from churnworks.sources.tables import KeyedTable, Table
@@ -98,7 +97,7 @@ def progress_folder(folder: Folder) -> Folder:
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they are needed only until then."""
     settings = dict(STREAM_SETTINGS)
-    if is_local(spark):
+    if spark.sparkContext.master.startswith("local"):
         # Each partition has a state store of its own, and 200 of them overwhelm one machine.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in settings if spark.conf.get(key, None) is None]

@@ -15,7 +15,7 @@ from churnworks.schemas import EVENTS, FEEDS, ORDERS, USERS
 from churnworks.sources.dataset import Dataset
 from churnworks.sources.tables import KeyedTable, Table
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.records import Stop, raw, text
+from tests.records import Stop, at, raw, text
 
 
 def stop(*_):
@@ -44,6 +44,19 @@ def test_batches_may_be_out_of_order_and_repeated(
     assert_matches_sql(table_type(folder).read(), plain_sql(statement), awkward_dir)
 
 
+def test_a_stopped_batch_may_be_finished_after_a_later_one(spark, folder, monkeypatch):
+    def record(country, landed):
+        return raw(spark, USERS, {"id": "u", "country": country, "landed_at": at(landed)})
+
+    history = UserHistory(folder)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(KeyedTable, "upsert", stop)
+        history.apply(record("FR", "01-01"), 1)
+    history.apply(record("USA", "02-01"), 2)
+    history.apply(record("FR", "01-01"), 1)
+    assert_same_rows(history.read().select("version_no", "country"), [(1, "FR"), (2, "USA")])
+
+
 def test_records_without_an_id_are_kept_aside_once(spark, folder):
     users = CurrentUsers(folder)
     for _ in range(2):

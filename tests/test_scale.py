@@ -69,9 +69,12 @@ def test_moves_are_counted_across_the_slices_of_a_stuck_session(spark, awkward_d
 
 def test_the_features_read_only_the_event_columns_that_they_need(spark, small_dir, plan_of):
     plan = plan_of(Layers(spark, small_dir).features)
-    assert plan.count("raw_events.parquet") == 1
-    assert "url" not in plan and "landed_at" not in plan
-    assert plan.count("PushedFilters: [IsNotNull(user_id)]") == 2
+    scans = re.findall(r"raw_events.*\nPushedFilters: (.*)\nReadSchema: struct<(.*)>", plan)
+    assert [(pushed, columns.replace(":string", "")) for pushed, columns in scans] == [
+        ("[IsNotNull(user_id)]", "user_id,event_id,platform,date"),
+        ("[IsNotNull(user_id)]", "user_id,session_id"),
+    ]
+    assert "landed_at" not in plan
 
 
 def test_a_lookup_splits_the_partition_of_a_hot_key(spark, plan_of):
