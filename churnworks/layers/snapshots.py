@@ -40,7 +40,7 @@ def feature_snapshots(
     event_parts = _with_first_day(event_parts, "last_event", days)
     outcomes = _orders_after(orders, days)
     parts = union_all([order_parts, event_parts, _new_sessions(event_parts), outcomes])
-    sessions = F.sum("session_count").alias("session_count")
+    sessions = F.sum(F.zeroifnull("session_count")).alias("session_count")
     added = [*totals.add_order_parts(), *totals.add_event_parts(), sessions]
     news = parts.groupBy("user_id", "first_day").agg(*added, F.max(_OUTCOME).alias(_OUTCOME))
 

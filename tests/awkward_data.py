@@ -121,12 +121,19 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     tables = _registry(draw)
     for (feed, make), size in zip(makers.items(), [160, 700, 2_500]):
         rows = [make(draw) for _ in range(size)]
+        rows += [_only_row_of(draw, f"rare{number}", make(draw)) for number in range(40)]
         tables[f"raw_{feed.name}"] = rows + draw.choices(rows, k=size // 10)
         records = [make(draw)[:-1] for _ in range(size // 3)]
         tables[f"{feed.name[:-1]}_file_lines"] = _file_lines(draw, feed, records)
     return tables
 
 
+def _only_row_of(draw: random.Random, user_id: str, row: tuple) -> tuple:
+    """The row with many nulls, for a user who has no other, so that whole totals are null."""
+    _, *values, landed_at = row
+    return user_id, *(None if draw.random() < 0.25 else value for value in values), landed_at
+
+
 def _user_id(draw: random.Random, absent: str) -> str | None:
     user_id = "busy" if draw.random() < 1 / 3 else draw.choice(_USER_IDS)
     return "busy" if user_id and user_id.endswith(absent) else user_id

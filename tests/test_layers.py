@@ -106,6 +106,7 @@ def test_a_snapshot_sees_only_what_had_happened_and_landed(spark):
         snapshots.select("snapshot_date", "order_count", "event_count", "ordered_next_30_days"),
         [(date(2025, 2, 1), 1, 1, True), (date(2025, 3, 1), 3, 3, False)],
     )
+    assert_same_rows(snapshots.select("session_count", "total_amount"), [(0, None)] * 2)
 
 
 def test_redoing_a_snapshot_leaves_the_others(spark, folder):

@@ -15,9 +15,12 @@ def test_on_awkward_rows(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), plain_sql(name), awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["gold_churn_predictions", "landing_file_audit", "quality_suite"])
-def test_on_shop_data(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), plain_sql(name), small_dir)
+@pytest.mark.parametrize(
+    "name",
+    ["gold_churn_predictions", "landing_file_audit", "point_in_time_features", "quality_suite"],
+)
+def test_on_shop_data(spark, medium_dir, name):
+    assert_matches_sql(QUERIES[name](spark, medium_dir), plain_sql(name), medium_dir)
 
 
 @pytest.mark.parametrize(
