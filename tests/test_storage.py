@@ -172,7 +172,8 @@ def test_only_a_newly_made_folder_is_ever_removed(spark, folder):
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+    without_folder = spark.conf.getAll | {"spark.checkpoint.dir": None}
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, *key: without_folder.get(*key))
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
