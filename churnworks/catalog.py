@@ -1,23 +1,29 @@
-"""The ready-made queries by name: every public function of a package's `queries` module."""
+"""The ready-made churn queries by name: every public function of a package's `queries` module."""
 
 import inspect
-import pkgutil
 from collections.abc import Callable
-from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnworks.analytics import queries as analytics
+from churnworks.incremental import queries as incremental
+from churnworks.layers import queries as layers
+from churnworks.modeling import queries as modeling
+from churnworks.plans import queries as plans
+from churnworks.quality import queries as quality
+from churnworks.streaming import queries as streaming
+from churnworks.synthetic import queries as synthetic
+
 type Query = Callable[[SparkSession, str], DataFrame]
 
+_MODULES = (analytics, incremental, layers, modeling, plans, quality, streaming, synthetic)
+
 
 def ready_made_queries() -> dict[str, Query]:
     """Each takes a session and a dataset folder (see `sources.dataset`)."""
-    package = import_module(__package__)
-    found = pkgutil.walk_packages(package.__path__, f"{__package__}.")
-    modules = [import_module(module.name) for module in found if module.name.endswith(".queries")]
     return {
         name: function
-        for module in modules
+        for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -66,6 +66,14 @@ class Folder:
         if not self._file_system.createNewFile((self / name)._hadoop_path):
             raise FileExistsError((self / name).path)
 
+    def write_file(self, name: str, content: bytes) -> None:
+        """Make a small file inside, under a name that is still free."""
+        stream = self._file_system.create((self / name)._hadoop_path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder to a path that is still free."""
         if target.exists():

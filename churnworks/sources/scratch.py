@@ -1,6 +1,5 @@
-"""Working space in the cluster's shared checkpoint folder."""
+"""Working space in the shared checkpoint folder or, where none is set, in the warehouse."""
 
-import tempfile
 import uuid
 from contextlib import AbstractContextManager
 
@@ -39,9 +38,4 @@ def _shared_folder(spark: SparkSession) -> Folder:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return Folder(spark, configured)
-    if context.master.startswith("local"):
-        return Folder(spark, tempfile.gettempdir())
-    tables = Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).absolute()
-    if tables.path.startswith("file:"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return tables / "scratch"
+    return Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).absolute() / "scratch"
