@@ -38,4 +38,7 @@ def _shared_folder(spark: SparkSession) -> Folder:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return Folder(spark, configured)
-    return Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).absolute() / "scratch"
+    tables = Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).absolute()
+    if tables.path.startswith("file:") and not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return tables / "scratch"
