@@ -24,10 +24,13 @@ _CHARS_PER_EXAMPLE = 1024
 _NO_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _ONLY_LETTERS = bytes.maketrans(_NO_LETTERS, b" " * len(_NO_LETTERS))
 
-# A text is compressed quickly first, and thoroughly if that leaves less than a clear margin.
-_QUICK = {"strategy": zstandard.STRATEGY_FAST, "min_match": 4}
-_THOROUGH = {"strategy": zstandard.STRATEGY_BTOPT, "min_match": 3, "search_log": 4, "chain_log": 19}
-_CLEAR_MARGIN = 0.05
+# A long text would soon be its own best dictionary, so it is compressed in frames of this size.
+_FRAME_BYTES = 2048
+# The quick setting leaves literals uncoded, so only matches count. Where its margin isn't clear,
+# the sizes from the thorough one, which also finds the shortest matches, are added.
+_QUICK = {"level": -1, "min_match": 5, "hash_log": 17}
+_THOROUGH = {"level": 13, "min_match": 3}
+_CLEAR_MARGIN = 0.15
 # zstandard stores as it is what it can't shrink enough, which would make all short texts tie.
 _PADDING = b"\0" * 32
 
@@ -49,19 +52,22 @@ class LanguageModel:
             return UNDETERMINED, 0.0
         if len(self.dictionaries) == 1:
             return next(iter(self.dictionaries)), 1.0
-        content = _distinct_words(text) + _PADDING
+        words = _distinct_words(text)
+        starts = range(0, len(words), _FRAME_BYTES)
+        frames = [words[start : start + _FRAME_BYTES] + _PADDING for start in starts]
+        sizes = dict.fromkeys(sorted(self.dictionaries), 0)
         for compressors in self._compressors:
-            sizes = ((len(one.compress(content)), lang) for lang, one in compressors.items())
-            (smallest, language), (runner_up, _), *_ = sorted(sizes)
-            margin = 1 - smallest / runner_up
-            if margin >= _CLEAR_MARGIN and runner_up - smallest >= len(_PADDING):
+            for language, compressor in compressors.items():
+                sizes[language] += sum(len(compressor.compress(frame)) for frame in frames)
+            best, runner_up, *_ = sorted(sizes, key=sizes.get)
+            if (margin := 1 - sizes[best] / sizes[runner_up]) >= _CLEAR_MARGIN:
                 break
-        return language, margin
+        return best, margin
 
     @cached_property
     def _compressors(self) -> list[dict[str, zstandard.ZstdCompressor]]:
         return [
-            {lang: _compressor(content, effort) for lang, content in self.dictionaries.items()}
+            {lang: _compressor(content, **effort) for lang, content in self.dictionaries.items()}
             for effort in (_QUICK, _THOROUGH)
         ]
 
@@ -124,8 +130,10 @@ def _distinct_words(text: str) -> bytes:
     return b" " + b" ".join(dict.fromkeys(words)) + b" "
 
 
-def _compressor(content: bytes, effort: dict) -> zstandard.ZstdCompressor:
-    settings = zstandard.ZstdCompressionParameters(window_log=22, hash_log=17, **effort)
+def _compressor(content: bytes, level: int, **tuning: int) -> zstandard.ZstdCompressor:
+    settings = zstandard.ZstdCompressionParameters.from_level(
+        level, source_size=_FRAME_BYTES, dict_size=len(content), **tuning
+    )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
