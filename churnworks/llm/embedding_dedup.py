@@ -5,7 +5,7 @@ codes, tile by tile, and recompute in double precision only the pairs that the c
 cannot rule out. They return a count and one link for each vector, never the pairs.
 
 So that the work doesn't grow with the square of a large label, its vectors are first dealt into
-buckets by the sides of random hyperplanes, in several bands; see `_banding`.
+buckets by the sides of random hyperplanes, in several bands; see `CosineSearch.banding`.
 """
 
 import hashlib
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.llm.arrays import merge_labels
@@ -52,6 +52,20 @@ class CosineSearch:
         if not 0 < self.threshold < 1 or not 0 < self.miss_probability < 1:
             raise ValueError("the threshold and the miss probability must lie between 0 and 1")
 
+    def banding(self, vectors: int) -> tuple[int, int]:
+        """The bands, and hyperplanes in each, that keep the miss probability with the fewest tiles.
+
+        More hyperplanes make smaller buckets and need more bands. Up to a few blocks of vectors,
+        one band without any is cheapest.
+        """
+        same_side = 1 - math.acos(self.threshold) / math.pi
+        allowed = math.log(self.miss_probability / 2)
+        choices = [(1, 0)] + [
+            (math.ceil(allowed / math.log1p(-(same_side**planes))), planes)
+            for planes in range(1, _MAX_PLANES_PER_BAND + 1)
+        ]
+        return min(choices, key=lambda c: c[0] * math.ceil(vectors / 2 ** c[1] / self.block_rows))
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame,
@@ -130,21 +144,6 @@ def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
     return copied.withColumns(ends).drop("size", "other")
 
 
-def _banding(peers: int, search: CosineSearch) -> tuple[int, int]:
-    """The bands, and hyperplanes in each, that keep the miss probability with the fewest tiles.
-
-    More hyperplanes make smaller buckets and need more bands. Up to a few blocks of vectors, one
-    band without any is cheapest.
-    """
-    same_side = 1 - math.acos(search.threshold) / math.pi
-    allowed = math.log(search.miss_probability / 2)
-    choices = [(1, 0)] + [
-        (math.ceil(allowed / math.log1p(-(same_side**planes))), planes)
-        for planes in range(1, _MAX_PLANES_PER_BAND + 1)
-    ]
-    return min(choices, key=lambda c: c[0] * math.ceil(peers / 2 ** c[1] / search.block_rows))
-
-
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Equally long vectors as doubles, scaled by powers of two so that no square overflows."""
     values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -166,7 +165,7 @@ def _encode(vectors: pa.Array, peers: np.ndarray, search: CosineSearch) -> pa.Ar
     distinct, shape_of = np.unique(shapes, axis=0, return_inverse=True)
     coded = [None] * len(vectors)
     for number, (dimensions, count) in enumerate(distinct.tolist()):
-        bands, planes = _banding(count, search)
+        bands, planes = search.banding(count)
         random = np.random.default_rng([search.seed, 1])
         normals = random.standard_normal((bands, dimensions, planes))
         rows = np.flatnonzero(shape_of == number)

@@ -107,7 +107,8 @@ def _scan_unseen(blobs: DataFrame, ledger: Table, rules: Sequence[SecretRule]) -
     # If few blobs are due, Spark moves the semi-join before the shuffle of the texts.
     texts = blobs.dropDuplicates(["blob"]).join(due.select("blob"), "blob", "semi")
     found = once(whole_text("text"), lambda text: F.concat(*(_scan(text, r) for r in rules)))
-    ledger.append(texts.join(due, "blob").select("blob", "rules", found.alias("findings")), batch="")
+    scanned = texts.join(due, "blob").select("blob", "rules", found.alias("findings"))
+    ledger.append(scanned, batch="")
 
 
 def _scan(text: Column, rule: SecretRule) -> Column:
