@@ -41,7 +41,7 @@ def link_within_groups(
     `members` has the whole numbers `group`, `id` and `weight`, and `payloads` has `id` and
     `payload`. The weights in a block add up to about `block_weight`.
     """
-    totals = {"size": F.count("*"), "total": F.sum("weight"), "first": F.min("id")}
+    totals = {"size": F.count("*"), "total": F.sum("weight"), "last": F.max("id")}
     crowded = with_group_totals(members, ["group"], totals, ["id"], having="size > 1")
     blocks = _into_blocks(crowded.join(payloads, "id"), block_weight)
     by_block = materialize(_link_tiles(blocks, make_test, block_weight))
@@ -61,7 +61,8 @@ def _draw(purpose: str, below: Column | str) -> Column:
 def _into_blocks(rows: DataFrame, block_weight: int) -> DataFrame:
     blocks = F.least(F.ceil(F.col("total") / block_weight), "size")
     home = _draw("block", blocks)
-    is_anchor = (F.col("id") == F.col("first")) | (_draw("anchor", "size") < _ANCHORS)
+    # With the smallest id as the sure anchor, the links of all blocks would meet in one hot key.
+    is_anchor = (F.col("id") == F.col("last")) | (_draw("anchor", "size") < _ANCHORS)
     places = F.when(is_anchor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(home))
     return rows.withColumn("low", F.explode_outer(places)).withColumns(
         {
