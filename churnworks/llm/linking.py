@@ -166,6 +166,7 @@ def _outcome(tiles: pa.RecordBatch, labels: np.ndarray) -> pa.RecordBatch:
     named_by = np.arange(len(tiles))
     named_by[anchored] = anchors[first]
     roots, unsettled = tiles["id"].take(labels), tiles["unsettled"]
+    settled = ~unsettled.to_numpy(zero_copy_only=False)
     outcome = pa.record_batch(
         {
             "group": tiles["group"],
@@ -173,7 +174,7 @@ def _outcome(tiles: pa.RecordBatch, labels: np.ndarray) -> pa.RecordBatch:
             "part": tiles["id"].take(named_by[labels]),
             "weight": tiles["weight"],
             "unsettled": unsettled,
-            "payload": pc.if_else(unsettled, tiles["payload"], None),
+            "payload": tiles["payload"].take(pa.array(np.arange(len(tiles)), mask=settled)),
             "root": roots,
         }
     )
