@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.operators.components import connected_components
-from churnworks.operators.joins import lookup
+from churnworks.operators.joins import spread_lookup
 from churnworks.sources.scratch import materialize
 
 PLACEHOLDER_EMAIL_ENDING = ".invalid"
@@ -20,7 +20,7 @@ def link_accounts(records: DataFrame) -> DataFrame:
     groups = components.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    linked = lookup(components, groups, ["component"]).withColumnRenamed("node", "id")
+    linked = spread_lookup(components, groups, ["component"]).withColumnRenamed("node", "id")
     return (
         known.select("id")
         .distinct()
@@ -44,4 +44,4 @@ def _links(records: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("a"), F.max("id").alias("largest"))
         .where(F.col("a") != F.col("largest"))
     )
-    return lookup(usable, shared, ["detail", "kind"]).select("a", F.col("id").alias("b"))
+    return spread_lookup(usable, shared, ["detail", "kind"]).select("a", F.col("id").alias("b"))

@@ -7,7 +7,7 @@ from churnworks.functions.ordering import nulls_last
 from churnworks.functions.times import HOUR, WEEK, epoch_seconds, from_epoch_seconds, parse_time
 from churnworks.layers.silver import dated_events
 from churnworks.operators.frames import union_all
-from churnworks.operators.joins import lookup
+from churnworks.operators.joins import spread_lookup
 from churnworks.operators.running import totals_before, totals_before_in_slices
 
 # The kinds of timeline entries, in the order in which simultaneous ones are listed.
@@ -90,7 +90,7 @@ def activity_before_orders(orders: DataFrame, events: DataFrame) -> DataFrame:
         ),
         from_epoch_seconds(reading(-1, "last_second")).alias("last_event_at"),
     )
-    return lookup(placed, activity, keys, "left").select(
+    return spread_lookup(placed, activity, keys, "left").select(
         "order_id",
         "user_id",
         F.col("creation_date").alias("ordered_at"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnworks.functions.times import days_before
 from churnworks.layers import totals
-from churnworks.operators.joins import lookup
+from churnworks.operators.joins import spread_lookup
 from churnworks.sources.warehouse import Warehouse
 
 FEATURE_TABLE = "gold_churn_features"
@@ -55,7 +55,7 @@ def build_feature_table(
 def join_totals(users: DataFrame, order_totals: DataFrame, event_totals: DataFrame) -> DataFrame:
     """The user rows that have both kinds of totals, with them. A user may have very many rows."""
     active = order_totals.join(event_totals, "user_id")
-    return lookup(users.where(F.col("user_id").isNotNull()), active, ["user_id"])
+    return spread_lookup(users.where(F.col("user_id").isNotNull()), active, ["user_id"])
 
 
 def with_recency(rows: DataFrame, as_of: date | Column | None) -> DataFrame:

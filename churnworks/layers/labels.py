@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from churnworks.functions.draws import uniform
 from churnworks.functions.times import days_before, parse_time
 from churnworks.layers import totals
-from churnworks.operators.joins import lookup
+from churnworks.operators.joins import spread_lookup
 from churnworks.schemas import USERS
 from churnworks.sources.landing import LandingZone
 
@@ -45,8 +45,9 @@ def with_churn_percent(
     activity = buying.join(browsing, "user_id").withColumnRenamed("user_id", "id")
 
     account_age = days_before(F.lit(as_of or date.today()), parse_time("creation_date"))
-    known = lookup(users, activity, ["id"]).withColumn("account_age_days", account_age)
-    return known.withColumn("churn_proba", _churn_percent())
+    known = spread_lookup(users.where(F.col("id").isNotNull()), activity, ["id"])
+    aged = known.withColumn("account_age_days", account_age)
+    return aged.withColumn("churn_proba", _churn_percent())
 
 
 def label_users(

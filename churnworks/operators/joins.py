@@ -1,17 +1,27 @@
 """Matching the rows of a large table against another table."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+type JoinKind = Literal["inner", "left", "semi", "anti"]
+
+# A key with more rows than this is spread over as many tasks as it has such shares.
+HOT_KEY_ROWS = 200_000
+
+_SAMPLED_PER_SHARE = 50
+# Any further key holds under a thousandth of the rows, and is left to adaptive execution.
+_MAX_HOT_KEYS = 1_000
+# The 64-bit words of a key filter, which bound its broadcast, and the bits that a key sets in one.
+_FILTER_WORDS = 2**20
+_BITS_PER_KEY = 3
+
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: Literal["inner", "left", "semi", "anti"] = "inner",
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinKind = "inner"
 ) -> DataFrame:
     """Join `rows`, in which a key may be very frequent, to a `table` with one row for each key.
 
@@ -28,16 +38,53 @@ def lookup(
     return rows.join(table.withColumnsRenamed(table_keys), same_key, how).drop(*table_keys.values())
 
 
+def spread_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: JoinKind = "inner"
+) -> DataFrame:
+    """`lookup` with the hottest keys salted, at the price of one pass over the keys of `rows`.
+
+    Adaptive execution goes by compressed bytes and so overlooks a key whose rows are copies. Here
+    a sample of rows is counted; it decides how rows are spread, not which are joined. A row's salt
+    is the partition that it comes from, which parts copies too and is the same on a retry.
+    """
+    key = F.xxhash64(*keys)
+    hot = _hot_keys(rows.select(key.alias("key")))
+    if not hot:
+        return lookup(rows, table, keys, how)
+    shares = ", ".join(f"{hashed}L, {count}" for hashed, count in hot.items())
+    salts = F.when(key.isin(list(hot)), F.expr(f"map({shares})")[key]).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = table.withColumn("_salt", F.explode_outer(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def maybe_with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `other` too, and a few more, found without shuffling `rows`.
+
+    The keys of `other` go into a Bloom filter of fixed size. With a million of them it passes about
+    one other row in two thousand, and with ten million one in sixteen. Key types must be equal.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    picks = (F.shiftright(hashed, 58 - 6 * n).cast("int") for n in range(_BITS_PER_KEY))
+    masks = (F.call_function("shiftleft", F.lit(1).cast("bigint"), pick) for pick in picks)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), masks)
+    words = other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "semi")
+
+
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other` too. Null is a key like any other."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "semi")
+    wanted = other.select(*keys).distinct()
+    return spread_lookup(maybe_with_keys_of(rows, other, keys), wanted, keys, "semi")
 
 
 def in_periods_of(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows whose day or month numbers each hold a value, or a null, that is in `other` too.
+    """The rows whose month or year numbers each hold a value, or a null, that is in `other` too.
 
-    The calendar bounds these numbers, so they go into the plan as a filter. Unlike a join, that
-    lets the scan skip the partitions and row groups of all other periods.
+    The calendar has under 120,000 months, so they go into the plan as a filter. Unlike a join, that
+    lets the scan skip the partitions of all other periods.
     """
     found = other.select(*columns).distinct().collect()
     for name in columns:
@@ -45,3 +92,10 @@ def in_periods_of(rows: DataFrame, other: DataFrame, columns: Sequence[str]) ->
         listed = F.col(name).isin(sorted(numbers - {None}))
         rows = rows.where(listed | F.col(name).isNull() if None in numbers else listed)
     return rows
+
+
+def _hot_keys(keys: DataFrame) -> dict[int, int]:
+    """The keys with more than about `HOT_KEY_ROWS` rows, and how many such shares each has."""
+    sample = keys.sample(min(_SAMPLED_PER_SHARE / HOT_KEY_ROWS, 1.0), seed=0)
+    shares = sample.groupBy("key").agg(F.ceil(F.count("*") / _SAMPLED_PER_SHARE).alias("shares"))
+    return dict(shares.where("shares > 1").orderBy(F.desc("shares")).take(_MAX_HOT_KEYS))

@@ -7,12 +7,11 @@ execution splits further whatever is still too large.
 """
 
 from collections.abc import Mapping, Sequence
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnworks.operators.joins import lookup
+from churnworks.operators.joins import JoinKind, lookup
 
 # The bits of a positive bigint.
 SALTS = 63
@@ -23,7 +22,7 @@ def salted_lookup(
     table: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[Column | str],
-    how: Literal["inner", "left", "semi", "anti"] = "inner",
+    how: JoinKind = "inner",
 ) -> DataFrame:
     """`joins.lookup`, with the rows of a key spread by their values of `spread_by`."""
     salted = _salted(rows, spread_by)

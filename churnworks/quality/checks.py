@@ -1,5 +1,8 @@
 """The data tests of the churn tables."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from churnworks.layers.gold import FEATURE_TABLE
 from churnworks.quality.rules import AcceptedValues, ExistsIn, NotNull, TotalNotNegative, Unique
 from churnworks.quality.suite import Check
@@ -55,3 +58,17 @@ ALL_CHECKS = (
     Check("features_user_not_null", FEATURE_TABLE, "user_id", NotNull()),
     Check("features_label_not_null", FEATURE_TABLE, "churn", NotNull()),
 )
+
+
+def unaccepted_codes(rows: DataFrame, feed: str) -> DataFrame:
+    """(feed, column_name, bad_value, row_count) for all coded columns of a feed, in one scan."""
+    cells = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.when(~F.col(name).isin(*codes), F.col(name).cast("string")).alias("bad_value"),
+        )
+        for (of_feed, name), codes in ACCEPTED_CODES.items()
+        if of_feed == feed
+    ]
+    bad = rows.select(F.lit(feed).alias("feed"), F.inline(F.array(*cells))).dropna()
+    return bad.groupBy(bad.columns).agg(F.count("*").alias("row_count"))

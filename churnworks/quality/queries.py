@@ -51,13 +51,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values of the label and the coded columns that aren't accepted, with their row counts."""
     tables = Layers(spark, data_dir).by_name
     return union_all(
-        check.failures(tables).select(
-            F.lit(feed).alias("feed"),
-            F.lit(column).alias("column_name"),
-            F.col("value").cast("string").alias("bad_value"),
-            "row_count",
-        )
-        for (feed, column), check in checks.CODE_CHECKS.items()
+        checks.unaccepted_codes(tables(f"silver_{feed}"), feed) for feed in ("users", "events")
     )
 
 

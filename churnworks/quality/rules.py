@@ -1,24 +1,28 @@
 """Rules for a column. Each gives the rows that break it; a test passes if there are none."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnworks.operators.joins import lookup
+from churnworks.operators.joins import spread_lookup
 from churnworks.sources.scratch import materialize
 
 type TableByName = Callable[[str], DataFrame]
 
 
-class Rule(Protocol):
+class Rule(ABC):
+    @abstractmethod
     def failures(self, rows: DataFrame, column: str, tables: TableByName) -> DataFrame: ...
 
+    def failure_count(self, rows: DataFrame, column: str, tables: TableByName) -> int:
+        return self.failures(rows, column, tables).count()
+
 
 @dataclass(frozen=True)
-class Unique:
+class Unique(Rule):
     """Fails with (value, row_count) for each non-null value that occurs more than once."""
 
     def failures(self, rows: DataFrame, column: str, tables: TableByName) -> DataFrame:
@@ -27,7 +31,7 @@ class Unique:
 
 
 @dataclass(frozen=True)
-class NotNull:
+class NotNull(Rule):
     """Fails with each row in which the column is null."""
 
     def failures(self, rows: DataFrame, column: str, tables: TableByName) -> DataFrame:
@@ -35,7 +39,7 @@ class NotNull:
 
 
 @dataclass(frozen=True)
-class AcceptedValues:
+class AcceptedValues(Rule):
     """Fails with (value, row_count) for each non-null value that isn't listed."""
 
     values: tuple
@@ -46,22 +50,28 @@ class AcceptedValues:
 
 
 @dataclass(frozen=True)
-class ExistsIn:
+class ExistsIn(Rule):
     """Fails with each row whose non-null value is missing from a column of another table."""
 
     table: str
     column: str
 
     def failures(self, rows: DataFrame, column: str, tables: TableByName) -> DataFrame:
-        known = tables(self.table).select(F.col(self.column).alias(column)).distinct()
-        used = rows.select(column).where(F.col(column).isNotNull()).distinct()
         # Few values are missing as a rule. Once Spark knows their size, it needn't shuffle `rows`.
-        missing = materialize(used.join(known, column, "anti"))
-        return lookup(rows, missing, [column], "semi")
+        missing = materialize(self._missing(rows, column, tables).select("value").toDF(column))
+        return spread_lookup(rows.where(F.col(column).isNotNull()), missing, [column], "semi")
+
+    def failure_count(self, rows: DataFrame, column: str, tables: TableByName) -> int:
+        return self._missing(rows, column, tables).agg(F.sum("row_count")).first()[0] or 0
+
+    def _missing(self, rows: DataFrame, column: str, tables: TableByName) -> DataFrame:
+        known = tables(self.table).select(F.col(self.column).alias("value")).distinct()
+        used = _value_counts(rows.where(F.col(column).isNotNull()), column)
+        return used.join(known, "value", "anti")
 
 
 @dataclass(frozen=True)
-class TotalNotNegative:
+class TotalNotNegative(Rule):
     """Fails with (`per`, total_<column>) for each group whose sum is below zero.
 
     Null is a group of its own. A sum of zero passes, and so does a group of only nulls.

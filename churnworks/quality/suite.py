@@ -58,7 +58,7 @@ def run_checks(
         try:
             if check.store_failures:
                 return check.quarantine(tables, warehouse).count()
-            return check.failures(tables).count()
+            return check.rule.failure_count(tables(check.table), check.column, tables)
         except (AnalysisException, FileNotFoundError) as error:
             log.error("check %s could not run: %s", check.name, error)
             return None

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from churnworks.functions.times import epoch_seconds, from_epoch_seconds, month_number, with_time
 from churnworks.layers.silver import dated_events
 from churnworks.operators.frames import union_all
-from churnworks.operators.joins import in_periods_of, lookup, with_keys_of
+from churnworks.operators.joins import in_periods_of, spread_lookup, with_keys_of
 from churnworks.sources.commits import BatchName
 from churnworks.sources.folders import Folder
 from churnworks.sources.tables import KeyedTable, Table
@@ -68,7 +68,7 @@ def _match(entries: DataFrame) -> DataFrame:
     credited = seconds.withColumn("click", last_click).where(
         F.col("second") - F.col("click.second") <= CREDIT_SECONDS
     )
-    return lookup(entries.where("is_order"), credited, [*_CELL, "second"], "left").select(
+    return spread_lookup(entries.where("is_order"), credited, [*_CELL, "second"], "left").select(
         F.col("id").alias("order_id"),
         "user_id",
         from_epoch_seconds(F.col("second")).alias("ordered_at"),

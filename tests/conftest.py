@@ -11,6 +11,11 @@ from tests.awkward_data import awkward_tables, write_dataset
 
 # Short jobs on few rows: compile quickly instead of thoroughly.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tests read only task figures from the event log, and plans would make it huge.
+_PLAN_EVENTS = [
+    f"org.apache.spark.sql.execution.ui.SparkListenerSQL{name}"
+    for name in ("ExecutionStart", "AdaptiveExecutionUpdate")
+]
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +28,11 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.checkpoint.dir": str(root / "checkpoints"),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(_PLAN_EVENTS),
             "spark.sql.warehouse.dir": str(root / "catalog"),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",

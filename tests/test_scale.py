@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from churnworks.analytics.pages import page_moves
 from churnworks.catalog import ready_made_queries
+from churnworks.layers import gold, labels, silver
 from churnworks.layers.derived import Layers
-from churnworks.operators import running
+from churnworks.operators import joins, running
 from churnworks.operators.joins import lookup
+from churnworks.operators.salting import salted_lookup, with_group_totals
 from churnworks.plain_sql import plain_sql
+from churnworks.quality.rules import ExistsIn
+from churnworks.schemas import EVENTS, FEEDS, ORDERS, USERS
 from tests.comparison import assert_matches_sql
+from tests.event_log import recorded_tasks
 from tests.records import settings
 
 NOTHING_IS_SMALL = {
@@ -27,6 +32,7 @@ NOTHING_IS_SMALL = {
 @pytest.fixture(autouse=True)
 def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(running, "LARGE_KEY_ROWS", 50)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 50)
     with settings(spark, NOTHING_IS_SMALL):
         yield
 
@@ -84,6 +90,34 @@ def test_a_lookup_splits_the_partition_of_a_hot_key(spark, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
+HOT_KEY_JOBS = {
+    "features": lambda raw: gold.churn_features(*(silver.clean(feed, raw[feed]) for feed in FEEDS)),
+    "labels": lambda raw: labels.with_churn_percent(*raw.values()),
+    "orphans": lambda raw: ExistsIn("users", "id").failures(
+        raw[EVENTS], "user_id", lambda _: raw[USERS].where("id LIKE '1%'")
+    ),
+    "salted": lambda raw: salted_lookup(
+        raw[EVENTS], raw[ORDERS].select("user_id").distinct(), ["user_id"], ["event_id"]
+    ),
+    "totals": lambda raw: with_group_totals(raw[ORDERS], ["user_id"], {"n": F.count("*")}, ["id"]),
+}
+
+
+@pytest.mark.parametrize("job", HOT_KEY_JOBS)
+def test_no_task_gets_the_third_of_the_rows_that_one_key_or_null_holds(spark, job):
+    def skewed(feed):
+        ids = {feed.id_column: "string(id)"}
+        ids[feed.user_column] = "elt(int(id % 3) + 1, 'shared', string(NULL), string(id))"
+        columns = (F.expr(ids.get(f.name, "NULL")).cast(f.dataType) for f in feed.schema)
+        return spark.range(0, 30_000, numPartitions=16).select(*columns).toDF(*feed.columns)
+
+    no_help = {"spark.sql.adaptive.skewJoin.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, no_help), recorded_tasks(spark) as tasks:
+        result = HOT_KEY_JOBS[job]({feed: skewed(feed) for feed in FEEDS})
+        result.write.format("noop").mode("append").save()
+    assert 0 < max(task.rows_received for task in tasks) < 30_000 / 8
+
+
 def test_range_slices_part_equal_rows(spark):
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key")
     sizes = running.with_range_slices(rows, ["key"]).groupBy("slice").count()
