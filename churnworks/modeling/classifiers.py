@@ -1,53 +1,60 @@
-"""The kinds of churn classifier that can be trained, all with `pyspark.ml`."""
+"""The kinds of churn classifier that can be trained, all with `pyspark.ml`.
+
+Every value of a text feature in the training rows is an input of its own, and every fit runs until
+it has converged.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
 from typing import Any, Protocol
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnworks.functions.draws import uniform
+from churnworks.modeling.formula import Formula, Inputs, Model
 from churnworks.modeling.scorecard import POINTS_PER_LOG_ODDS, Scorecard, Term
 from churnworks.schemas import LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 from churnworks.sources.folders import Folder
 
-_ESTIMATORS = {
-    "logistic_regression": LogisticRegression,
-    "random_forest": RandomForestClassifier,
-    "boosted_trees": GBTClassifier,
-}
-_CATEGORY_SLOTS = 64
-
-# A scorecard has terms for the commonest categories with enough rows; the others score 0.
-_CATEGORIES_PER_FEATURE = 20
-_ROWS_PER_CATEGORY = 10
+# A fit that takes this many steps has failed to converge.
+_STEP_LIMIT = 2_000
+# Boosting ends when the loss on this share of the customers stops falling.
+_EARLY_STOP_SHARE = 0.2
+# Points at which a probability is exactly 0 or 1.
+_CERTAINTY = 1_000 * POINTS_PER_LOG_ODDS
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model together with its feature preparation."""
+    """A fitted model with its feature preparation, and as `stored` its form for the registry."""
 
     stages: PipelineModel
+    stored: Model | None = None
 
     @classmethod
     def from_sql(cls, probability: str) -> Classifier:
         statement = f"SELECT *, {probability} AS churn_probability FROM __THIS__"
         return cls(PipelineModel([SQLTransformer(statement=statement)]))
 
+    @classmethod
+    def of(cls, model: Model) -> Classifier:
+        return replace(cls.from_sql(model.probability_sql()), stored=model)
+
     @classmethod
     def load(cls, folder: Folder) -> Classifier:
         return cls(PipelineModel.load(folder.path))
 
     def save(self, folder: Folder) -> None:
-        """Write to a folder that doesn't exist yet."""
+        """Write the stages, for use with `pyspark.ml`, to a folder that doesn't exist yet."""
         self.stages.save(folder.path)
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -66,70 +73,159 @@ class Candidate(Protocol):
 
     def fit(self, labelled: DataFrame) -> Classifier: ...
 
+    def variations(self) -> Iterable[Candidate]:
+        """The neighbouring settings, which a search tries if this candidate leads."""
+
+
+class _Settings:
+    @property
+    def settings(self) -> Mapping[str, Any]:
+        return vars(self)
+
 
 @dataclass(frozen=True)
-class Learner:
-    """An estimator of `pyspark.ml` on log-scaled numbers and hashed categories."""
+class Logistic(_Settings):
+    """Ridge logistic regression."""
 
-    family: str
-    settings: Mapping[str, Any]
+    penalty: float
+    family = "logistic_regression"
 
     def fit(self, labelled: DataFrame) -> Classifier:
-        estimator = _ESTIMATORS[self.family](labelCol=LABEL, **self.settings)
-        return Classifier(Pipeline(stages=[*_preparation(), estimator]).fit(labelled))
+        inputs = _inputs_of(labelled)
+        preparation = _preparation(inputs.numbers(), inputs)
+        fitted = _fit_logistic(preparation.transform(labelled), self.penalty)
+        log_odds = inputs.linear_sql(fitted.intercept, fitted.coefficients.toArray().tolist())
+        return _classifier(preparation, fitted, f"1 / (1 + exp(-({log_odds})))")
+
+    def variations(self) -> Iterable[Candidate]:
+        return [Logistic(self.penalty * factor) for factor in (0.25, 4)]
 
 
 @dataclass(frozen=True)
-class BinnedLogistic:
-    """Logistic regression on quantile bins and frequent categories, which yields a scorecard."""
+class BinnedLogistic(_Settings):
+    """Ridge logistic regression on quantile bins and categories, which yields a scorecard."""
 
     bins: int
     penalty: float
     family = "scorecard"
 
-    @property
-    def settings(self) -> Mapping[str, Any]:
-        return vars(self)
-
     def fit(self, labelled: DataFrame) -> Classifier:
-        return Classifier.from_sql(self.fit_scorecard(labelled).probability_sql())
-
-    def fit_scorecard(self, labelled: DataFrame) -> Scorecard:
-        terms = [*_bin_terms(labelled, self.bins), *_category_terms(labelled)]
-        matches = ", ".join(f"if({term.match_sql()}, 1D, 0D)" for term in terms)
-        flags = array_to_vector(F.expr(f"array({matches})"))
-        regression = LogisticRegression(labelCol=LABEL, regParam=self.penalty, maxIter=12)
-        fitted = regression.fit(labelled.select(LABEL, flags.alias("features")))
+        bins, inputs = _bin_terms(labelled, self.bins), _inputs_of(labelled)
+        flags = [f"if({term.match_sql()}, 1D, 0D)" for term in bins]
+        fitted = _fit_logistic(_preparation(flags, inputs).transform(labelled), self.penalty)
+        terms = [*bins, *(Term(name, category=value) for name, value in inputs.categories)]
         weighed = zip(terms, fitted.coefficients.toArray())
         terms = tuple(replace(term, points=_points(weight)) for term, weight in weighed)
-        return Scorecard(_points(fitted.intercept), terms)
+        return Classifier.of(Scorecard(_points(fitted.intercept), terms))
+
+    def variations(self) -> Iterable[Candidate]:
+        penalties = [replace(self, penalty=self.penalty * factor) for factor in (0.25, 4)]
+        return [*penalties, replace(self, bins=2 * self.bins)]
+
+
+@dataclass(frozen=True)
+class Forest(_Settings):
+    """A random forest whose leaves hold churn rates."""
+
+    trees: int
+    depth: int
+    family = "random_forest"
+
+    def fit(self, labelled: DataFrame) -> Classifier:
+        inputs = _inputs_of(labelled)
+        preparation = _preparation(inputs.numbers(), inputs)
+        fitted = RandomForestRegressor(
+            labelCol=LABEL,
+            predictionCol="churn_probability",
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            minInstancesPerNode=5,
+            seed=1,
+        ).fit(preparation.transform(labelled))
+        trees = [tree.toDebugString for tree in fitted.trees]
+        total = inputs.trees_sql(trees, fitted.treeWeights, self.depth)
+        return _classifier(preparation, fitted, f"{total} / {self.trees}")
+
+    def variations(self) -> Iterable[Candidate]:
+        depths = [replace(self, depth=max(self.depth + step, 2)) for step in (-2, 2)]
+        return [*depths, replace(self, trees=2 * self.trees)]
+
+
+@dataclass(frozen=True)
+class BoostedTrees(_Settings):
+    """Gradient boosting, for as long as it helps on customers that are set aside."""
+
+    depth: int
+    step_size: float
+    family = "boosted_trees"
+
+    def fit(self, labelled: DataFrame) -> Classifier:
+        inputs = _inputs_of(labelled)
+        preparation = _preparation(inputs.numbers(), inputs)
+        set_aside = uniform("early stop", "user_id") < _EARLY_STOP_SHARE
+        fitted = GBTClassifier(
+            labelCol=LABEL,
+            validationIndicatorCol="set_aside",
+            maxIter=_STEP_LIMIT,
+            maxDepth=self.depth,
+            stepSize=self.step_size,
+            seed=1,
+        ).fit(preparation.transform(labelled).withColumn("set_aside", set_aside))
+        trees = [tree.toDebugString for tree in fitted.trees]
+        _check_convergence(len(trees))
+        margin = inputs.trees_sql(trees, fitted.treeWeights, self.depth)
+        return _classifier(preparation, fitted, f"1 / (1 + exp(-2 * {margin}))")
+
+    def variations(self) -> Iterable[Candidate]:
+        return [replace(self, depth=max(self.depth + step, 1)) for step in (-1, 1)]
 
 
 def recency_rule(even_odds_days: int = 60) -> Classifier:
     """The rule of thumb that a trained model has to beat: the longer silent, the likelier gone."""
-    overdue = f"(coalesce(days_since_last_activity, 0) / {even_odds_days} - 1)"
-    return Classifier.from_sql(f"0.5D + atan(2 * {overdue}) / pi()")
+    overdue = f"(coalesce(features.days_since_last_activity, 0) / {even_odds_days} - 1)"
+    return Classifier.of(Formula(f"0.5D + atan(2 * {overdue}) / pi()"))
 
 
-def prior_scorecard(churned: int, stayed: int) -> Scorecard:
-    """A scorecard without terms that gives everyone the smoothed overall odds."""
-    return Scorecard(_points(math.log((churned + 1) / (stayed + 1))))
+def constant_classifier(label: int) -> Classifier:
+    """Gives everyone `label` as the probability."""
+    return Classifier.of(Scorecard(_CERTAINTY if label else -_CERTAINTY))
 
 
-def _preparation() -> list[Transformer]:
-    """Stages that learn nothing, so they can't leak between folds or fail on a new category."""
-    numbers = {}
-    for name in NUMERIC_FEATURES:
-        numbers[f"{name}_scaled"] = f"coalesce(sign({name}) * log1p(abs(double({name}))), 0D)"
-        numbers[f"{name}_missing"] = f"double({name} IS NULL)"
-    select = ", ".join(f"{value} AS {name}" for name, value in numbers.items())
-    return [
-        SQLTransformer(statement=f"SELECT *, {select} FROM __THIS__"),
-        FeatureHasher(
-            inputCols=list(TEXT_FEATURES), outputCol="categories", numFeatures=_CATEGORY_SLOTS
-        ),
-        VectorAssembler(inputCols=[*numbers, "categories"], outputCol="features"),
-    ]
+def _inputs_of(labelled: DataFrame) -> Inputs:
+    cells = labelled.unpivot([], list(TEXT_FEATURES), "feature", "category").dropna()
+    return Inputs(sorted(map(tuple, cells.distinct().collect())))
+
+
+def _preparation(numbers: Sequence[str], inputs: Inputs) -> PipelineModel:
+    """Puts the numbers and sparse flags of the categories into `features`."""
+    names = [f"input_{place}" for place in range(len(numbers))]
+    select = ", ".join(f"{number} AS {name}" for number, name in zip(numbers, names))
+    pairs = ", ".join(f"concat('{name}=', {name})" for name in TEXT_FEATURES)
+    statement = f"SELECT *, {select}, array_compact(array({pairs})) AS categories FROM __THIS__"
+    vocabulary = [f"{name}={value}" for name, value in inputs.categories] or ["none"]
+    return PipelineModel(
+        [
+            SQLTransformer(statement=statement),
+            CountVectorizerModel.from_vocabulary(vocabulary, "categories", "flags"),
+            VectorAssembler(inputCols=[*names, "flags"], outputCol="features"),
+        ]
+    )
+
+
+def _classifier(preparation: PipelineModel, fitted: Transformer, probability: str) -> Classifier:
+    return Classifier(PipelineModel([*preparation.stages, fitted]), Formula(probability))
+
+
+def _fit_logistic(prepared: DataFrame, penalty: float) -> LogisticRegressionModel:
+    regression = LogisticRegression(labelCol=LABEL, regParam=penalty, tol=1e-4, maxIter=_STEP_LIMIT)
+    fitted = regression.fit(prepared.select(LABEL, "features"))
+    _check_convergence(fitted.summary.totalIterations)
+    return fitted
+
+
+def _check_convergence(steps: int) -> None:
+    if steps >= _STEP_LIMIT:
+        raise ArithmeticError(f"the fit has not converged after {steps} steps")
 
 
 def _bin_terms(labelled: DataFrame, bins: int) -> list[Term]:
@@ -142,14 +238,5 @@ def _bin_terms(labelled: DataFrame, bins: int) -> list[Term]:
     ]
 
 
-def _category_terms(labelled: DataFrame) -> list[Term]:
-    cells = labelled.unpivot([], list(TEXT_FEATURES), "feature", "category").dropna()
-    place = F.row_number().over(Window.partitionBy("feature").orderBy(F.desc("count"), "category"))
-    counts = cells.groupBy("feature", "category").count()
-    ranked = counts.where(F.col("count") >= _ROWS_PER_CATEGORY).withColumn("place", place)
-    frequent = ranked.where(F.col("place") <= _CATEGORIES_PER_FEATURE).select("feature", "category")
-    return [Term(feature, category=category) for feature, category in sorted(frequent.collect())]
-
-
 def _points(log_odds: float) -> int:
     return round(float(log_odds) * POINTS_PER_LOG_ODDS)

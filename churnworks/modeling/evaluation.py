@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.functions.numbers import logistic
-from churnworks.modeling.scorecard import POINTS_PER_LOG_ODDS, Scorecard
+from churnworks.modeling.formula import Model
+from churnworks.modeling.scorecard import POINTS_PER_LOG_ODDS
 from churnworks.modeling.scoring import with_scores
 from churnworks.operators.frames import local_rows, union_all
 from churnworks.operators.running import totals_before
@@ -63,7 +64,7 @@ def as_score(probability: Column) -> Column:
     return F.floor(F.log(inside / (1 - inside)) * POINTS_PER_LOG_ODDS)
 
 
-def compare_versions(features: DataFrame, models: Sequence[Scorecard]) -> DataFrame:
+def compare_versions(features: DataFrame, models: Sequence[Model]) -> DataFrame:
     """The metrics of each stored model on the labelled feature rows."""
     labelled = materialize(features.where(F.col(LABEL).isNotNull()).select(*FEATURES, LABEL))
     # In one projection, the code for all models would be too large for the JVM to compile.
@@ -77,7 +78,7 @@ def compare_versions(features: DataFrame, models: Sequence[Scorecard]) -> DataFr
     )
 
 
-def track_lapses(snapshots: DataFrame, models: Mapping[date, Scorecard | None]) -> DataFrame:
+def track_lapses(snapshots: DataFrame, models: Mapping[date, Model | None]) -> DataFrame:
     """How many of the customers that each snapshot's model flagged, or didn't, stopped ordering."""
     verdict = F.lit(None).cast("struct<churn_prediction: int, model_version: bigint>")
     for model in set(models.values()) - {None}:

@@ -1,56 +1,74 @@
-"""Which model is in use: training the first Champion, and replacing it with a better one."""
+"""Which model is in use: making a search's winner the Champion, and replacing it with a better."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnworks.functions.draws import uniform
-from churnworks.modeling.classifiers import BinnedLogistic, prior_scorecard
-from churnworks.modeling.registry import CHALLENGER, CHAMPION, StoredRegistry
-from churnworks.modeling.scorecard import Scorecard
-from churnworks.modeling.search import BUDGET_SECONDS, Folds, search_classifiers
+from churnworks.modeling.classifiers import Candidate, Classifier
+from churnworks.modeling.formula import Formula, Model, as_formula
+from churnworks.modeling.registry import CHALLENGER, CHAMPION, Registry, StoredRegistry, Training
+from churnworks.modeling.search import (
+    BUDGET_SECONDS,
+    CANDIDATES,
+    Folds,
+    fold_draw,
+    search_classifiers,
+)
 from churnworks.schemas import LABEL
 
-SCORECARD_CANDIDATES = (
-    BinnedLogistic(bins=5, penalty=0.1),
-    BinnedLogistic(bins=10, penalty=0.01),
-)
+# These customers have the lowest draws, so they all lie in a search's validation fold.
 CONTEST_SHARE = 0.2
 
 
-def train_scorecard(features: DataFrame, budget_seconds: float = BUDGET_SECONDS) -> Scorecard:
-    """Choose the scorecard settings on held-out users, then fit them on all labelled rows."""
-    folds = Folds(features)
-    labels = folds.label_counts()
-    if len(labels) < 2:
-        return prior_scorecard(churned=labels[1], stayed=labels[0])
-    search = search_classifiers(folds, SCORECARD_CANDIDATES, budget_seconds)
-    return search.best.candidate.fit_scorecard(folds.rows)
+def crown_search_winner(
+    registry: StoredRegistry,
+    folds: Folds,
+    candidates: Sequence[Candidate] = CANDIDATES,
+    budget_seconds: float = BUDGET_SECONDS,
+) -> Classifier:
+    """Search, fit the winner on all labelled rows, and register it as Champion, whatever its kind.
+
+    It has seen the customers who will decide later contests. Its trial has not, and is stored to
+    stand in for it there.
+    """
+    search = search_classifiers(folds, candidates, budget_seconds)
+    winner, stand_in = search.fit_winner(), as_formula(search.best.model.stored)
+    training = Training(labels_seen=len(folds.label_counts()), stand_in=stand_in.expression)
+    registry.register(winner.stored, CHAMPION, training=training)
+    return winner
+
 
+def load_or_train_champion(
+    registry: StoredRegistry, features: DataFrame, budget_seconds: float = BUDGET_SECONDS
+) -> tuple[Model, bool]:
+    """The Champion as loaded from storage, and whether one had to be trained first.
 
-def load_or_train_champion(registry: StoredRegistry, features: DataFrame) -> tuple[Scorecard, bool]:
-    """The Champion as loaded from storage, and whether one had to be trained first."""
-    champion = registry.read().load(CHAMPION)
-    if champion is not None:
+    A Champion that was made before both labels occurred only holds the place until more do.
+    """
+    stored = registry.read()
+    champion = stored.load(CHAMPION)
+    if champion is not None and not _has_missed_labels(stored.training(champion), features):
         return champion, False
-    registry.register(train_scorecard(features), CHAMPION)
+    crown_search_winner(registry, Folds(features), budget_seconds=budget_seconds)
     return registry.read().load(CHAMPION), True
 
 
 def promote_challenger(
     registry: StoredRegistry, features: DataFrame, at: datetime | None = None
 ) -> bool:
-    """Make the Challenger the Champion if it gets more labels right; tell whether it did."""
+    """Make the Challenger the Champion if it gets more labels right; tell whether it did.
+
+    A model that was stored with a stand-in is judged by that.
+    """
     stored = registry.read()
     champion, challenger = stored.load(CHAMPION), stored.load(CHALLENGER)
     if champion is None or challenger is None or champion.version == challenger.version:
         return False
-    hits = [
-        F.count_if((F.expr(model.score_sql()) >= 0).cast("int") == F.col(LABEL)).alias(alias)
-        for alias, model in [(CHAMPION, champion), (CHALLENGER, challenger)]
-    ]
-    champion_hits, challenger_hits = features.agg(*hits).first()
+    scores = [F.expr(_contestant(stored, model).score_sql()) for model in (champion, challenger)]
+    hits = [F.count_if((score >= 0).cast("int") == F.col(LABEL)) for score in scores]
+    champion_hits, challenger_hits = features.agg(F.array(*hits).alias("hits")).first().hits
     if challenger_hits <= champion_hits:
         return False
     registry.set_alias(CHAMPION, challenger.version, at)
@@ -58,12 +76,30 @@ def promote_challenger(
 
 
 def challenge_champion(
-    registry: StoredRegistry, features: DataFrame, at: datetime | None = None
+    registry: StoredRegistry, features: DataFrame, run_name: str, at: datetime | None = None
 ) -> tuple[int, bool]:
-    """Train and register a Challenger; return its version and whether it became the Champion.
+    """Train and register a Challenger; return its version and whether it is the Champion now.
 
-    The contest is decided on customers whom the Challenger wasn't trained on.
+    The contest is decided on customers whom neither side was fitted on. A run that is started again
+    under the same name goes on with the version that it has registered.
     """
-    in_contest = uniform("contest", "user_id") < CONTEST_SHARE
-    version = registry.register(train_scorecard(features.where(~in_contest)), CHALLENGER, at)
-    return version, promote_challenger(registry, features.where(in_contest), at)
+    in_contest = fold_draw() < CONTEST_SHARE
+    version = registry.read().version_of_run(run_name)
+    if version is None:
+        folds = Folds(features.where(~in_contest), seed=1)
+        training = Training(run_name, labels_seen=len(folds.label_counts()))
+        winner = search_classifiers(folds).fit_winner()
+        version = registry.register(winner.stored, CHALLENGER, at, training)
+    promote_challenger(registry, features.where(in_contest), at)
+    return version, registry.read().version_of(CHAMPION) == version
+
+
+def _has_missed_labels(training: Training, features: DataFrame) -> bool:
+    if training.labels_seen not in (0, 1):
+        return False
+    return features.agg(F.count_distinct(LABEL)).first()[0] > training.labels_seen
+
+
+def _contestant(registry: Registry, model: Model) -> Model:
+    stand_in = registry.training(model).stand_in
+    return model if stand_in is None else Formula(stand_in)

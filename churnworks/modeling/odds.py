@@ -1,29 +1,29 @@
-"""An explainable baseline: the odds ratios of a penalised logistic model of churn."""
+"""An explainable baseline: the odds ratios of a penalised logistic model of churn.
+
+It is fitted by Newton's method, with one aggregate for each step. Rows that agree in all text
+features form a cell and share an intercept, so a step needs only one small matrix of sums for each
+cell, and never one with an entry for every pair of terms.
+"""
 
 import math
+from collections.abc import Callable
+from itertools import combinations_with_replacement
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnworks.operators.frames import cached, local_rows
+from churnworks.operators.frames import local_rows
+from churnworks.operators.joins import lookup
 from churnworks.schemas import FEATURES, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 from churnworks.sources.scratch import materialize
 
-# Newton's method needs about ten passes over the rows where L-BFGS needs hundreds, but each task
-# sums a matrix with a cell for every pair of terms.
-MAX_NEWTON_TERMS = 1_000
-
-_NEWTON_PASSES = 30
-_PRIOR_INPUT = 1e-4
+_DENSE = ["intercept", *NUMERIC_FEATURES]
+_STEP_LIMIT = 100
+_TOLERANCE = 1e-6
 
 
-def odds_ratios(
-    features: DataFrame, penalty: float = 0.005, newton_terms: int = MAX_NEWTON_TERMS
-) -> DataFrame:
+def odds_ratios(features: DataFrame, penalty: float = 0.005) -> DataFrame:
     """(term, odds_ratio) for the least mean log loss plus `penalty` times the squared weights.
 
     Numeric features are standardised, so their ratio is for one standard deviation. Each value of
@@ -39,49 +39,93 @@ def odds_ratios(
     if not summary.both_labels:
         return local_rows(features.sparkSession, [], schema)
 
-    values = F.array(*(F.concat(F.lit(f"{name}="), name) for name in TEXT_FEATURES))
-    numbers = [_standardised(name, *summary[name]).alias(name) for name in NUMERIC_FEATURES]
-    inputs = labelled.select(LABEL, *numbers, F.array_compact(values).alias("values"))
-    encoder = CountVectorizer(inputCol="values", outputCol="flags", vocabSize=2**31 - 1).fit(inputs)
-    inputs, terms = encoder.transform(inputs), ["intercept", *NUMERIC_FEATURES, *encoder.vocabulary]
-
-    weights = None
-    if len(terms) <= newton_terms:
-        weights = _fit_by_newton(inputs, len(terms), penalty * summary.rows)
-    weights = weights or _fit_by_lbfgs(inputs, penalty)
-    return local_rows(features.sparkSession, zip(terms, map(math.exp, weights)), schema)
+    numbers = {name: _standardised(name, *summary[name]) for name in NUMERIC_FEATURES}
+    model = _CellModel(labelled.withColumns({"intercept": F.lit(1.0), **numbers}))
+    weights = model.fit(ridge=2 * penalty * summary.rows)
+    return local_rows(features.sparkSession, zip(model.terms, map(math.exp, weights)), schema)
 
 
 def _standardised(name: str, mean: float | None, deviation: float | None) -> Column:
     return F.expr(f"coalesce(({name} - {mean!r}D) / {deviation!r}D, 0D)" if deviation else "0D")
 
 
-def _fit_by_newton(inputs: DataFrame, terms: int, total_penalty: float) -> list[float] | None:
-    """The intercept and weights, or None if the passes don't settle.
-
-    Spark's Newton solver rescales its own penalty in every pass, so the penalty is given as data
-    (Sullivan and Greenland, 2013): for each term one row with the label 1/2 and a tiny input x.
-    That row's loss is a constant plus (x * weight)^2 / 8, to about ten digits.
-    """
-    assembler = VectorAssembler(inputCols=["one", *NUMERIC_FEATURES, "flags"], outputCol="features")
-    rows = assembler.transform(inputs.withColumn("one", F.lit(1.0)))
-    only_term = f"transform(sequence(0, {terms - 1}), at -> if(at = id, {_PRIOR_INPUT}D, 0D))"
-    prior = inputs.sparkSession.range(1, terms, numPartitions=1).select(
-        F.lit(0.5), array_to_vector(F.expr(only_term)), F.lit(8 * total_penalty / _PRIOR_INPUT**2)
-    )
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="weight", fitIntercept=False, maxIter=_NEWTON_PASSES, tol=1e-7
-    )
-    weighted = rows.selectExpr(f"double({LABEL}) AS label", "features", "one AS weight")
-    with cached(weighted.union(prior)) as augmented:
-        model = regression.fit(augmented)
-    settled = model.summary.numIterations < _NEWTON_PASSES
-    return model.coefficients.toArray().tolist() if settled else None
-
-
-def _fit_by_lbfgs(inputs: DataFrame, penalty: float) -> list[float]:
-    assembler = VectorAssembler(inputCols=[*NUMERIC_FEATURES, "flags"], outputCol="features")
-    model = LogisticRegression(
-        labelCol=LABEL, regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=10_000
-    ).fit(assembler.transform(inputs))
-    return [model.intercept, *model.coefficients.toArray()]
+class _CellModel:
+    def __init__(self, inputs: DataFrame):
+        self._inputs = inputs
+        self._cells = inputs.select(*TEXT_FEATURES).distinct().collect()
+        members = [
+            (number, f"{name}={value}")
+            for number, cell in enumerate(self._cells)
+            for name, value in zip(TEXT_FEATURES, cell)
+            if value is not None
+        ]
+        self.terms = [*_DENSE, *sorted({term for _, term in members})]
+        place = {term: number for number, term in enumerate(self.terms)}
+        self._member_cells = np.array([cell for cell, _ in members], int)
+        self._member_terms = np.array([place[term] for _, term in members], int)
+
+    def fit(self, ridge: float) -> np.ndarray:
+        """The weight of each term. A step that raises the loss is halved."""
+        ridges = np.r_[0, np.full(len(self.terms) - 1, ridge)]
+        weights, step, least_loss = np.zeros(len(self.terms)), 0, math.inf
+        for _ in range(_STEP_LIMIT):
+            tried = weights - step
+            loss, slopes, curvatures = self._sums(self._by_cell(tried))
+            loss += ridges @ tried**2 / 2
+            if loss > least_loss * (1 + 1e-10):
+                step /= 2
+                continue
+
+            def curved(direction: np.ndarray) -> np.ndarray:
+                bent = np.einsum("cij,cj->ci", curvatures, self._by_cell(direction))
+                return self._by_term(bent) + ridges * direction
+
+            weights, least_loss = tried, loss
+            step = _solve(curved, self._by_term(slopes) + ridges * weights)
+            if np.abs(step).max() < _TOLERANCE:
+                return weights - step
+        raise ArithmeticError(f"the fit has not converged after {_STEP_LIMIT} steps")
+
+    def _by_cell(self, weights: np.ndarray) -> np.ndarray:
+        """Each cell's dense weights, with those of its categories added to the intercept."""
+        dense = np.tile(weights[: len(_DENSE)], (len(self._cells), 1))
+        np.add.at(dense[:, 0], self._member_cells, weights[self._member_terms])
+        return dense
+
+    def _by_term(self, by_cell: np.ndarray) -> np.ndarray:
+        """The transpose of `_by_cell`."""
+        totals = np.r_[by_cell.sum(axis=0), np.zeros(len(self.terms) - len(_DENSE))]
+        np.add.at(totals, self._member_terms, by_cell[self._member_cells, 0])
+        return totals
+
+    def _sums(self, cell_weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The log loss, and for each cell its first and second derivatives."""
+        rows = [(*cell, n, cell_weights[n].tolist()) for n, cell in enumerate(self._cells)]
+        keys = ", ".join(f"{name} string" for name in TEXT_FEATURES)
+        cells = local_rows(self._inputs.sparkSession, rows, f"{keys}, cell int, w array<double>")
+        log_odds = F.expr(" + ".join(f"w[{n}] * {name}" for n, name in enumerate(_DENSE)))
+        rated = lookup(self._inputs, cells, TEXT_FEATURES).withColumn("z", log_odds)
+        addends = [
+            f"greatest(z, 0) + log1p(exp(-abs(z))) - {LABEL} * z",
+            *(f"(p - {LABEL}) * {name}" for name in _DENSE),
+            *(f"p * (1 - p) * {a} * {b}" for a, b in combinations_with_replacement(_DENSE, 2)),
+        ]
+        totals = F.expr(f"array({', '.join(f'sum({addend})' for addend in addends)}) AS totals")
+        by_cell = rated.withColumn("p", F.expr("1 / (1 + exp(-z))")).groupBy("cell").agg(totals)
+        sums = np.array([row.totals for row in sorted(by_cell.collect())])
+        losses, slopes, products = np.hsplit(sums, [1, 1 + len(_DENSE)])
+        curvatures = np.zeros((len(sums), len(_DENSE), len(_DENSE)))
+        one, other = np.triu_indices(len(_DENSE))
+        curvatures[:, one, other] = curvatures[:, other, one] = products
+        return losses.sum(), slopes, curvatures
+
+
+def _solve(times_matrix: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Conjugate gradients, for a positive definite matrix that is known only by its products."""
+    solution, residual, direction = np.zeros(len(target)), target, target
+    while (size := residual @ residual) > 1e-20 * (target @ target):
+        bent = times_matrix(direction)
+        length = size / (direction @ bent)
+        solution, residual = solution + length * direction, residual - length * bent
+        direction = residual + (residual @ residual) / size * direction
+    return solution

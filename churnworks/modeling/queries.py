@@ -1,5 +1,6 @@
 """The model jobs, ready to run on a dataset folder."""
 
+from dataclasses import replace
 from datetime import datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from churnworks.layers.derived import Layers
 from churnworks.layers.gold import build_feature_table
 from churnworks.modeling import drift, evaluation, lapse, lifecycle, scoring, segments
+from churnworks.modeling.classifiers import constant_classifier
 from churnworks.modeling.importance import permutation_importance
 from churnworks.modeling.odds import odds_ratios
 from churnworks.modeling.registry import CHAMPION, Registry, StoredRegistry
@@ -61,10 +63,32 @@ def retrain_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     data, registry = Layers(spark, data_dir), StoredRegistry(scratch_folder(spark, "registry"))
     registry.import_from(Registry.of(data))
     features = materialize(data.features.select("user_id", *FEATURES, LABEL))
-    lifecycle.challenge_champion(registry, features, datetime.combine(data.as_of, time.min))
+    at = datetime.combine(data.as_of, time.min)
+    lifecycle.challenge_champion(registry, features, data.as_of.isoformat(), at)
     return registry.read().alias_log()
 
 
+def publish_search_winner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored predictions of a new Champion from the search, beside its own before storage."""
+    data, warehouse = Layers(spark, data_dir), ScratchWarehouse(spark)
+    registry, given = StoredRegistry(scratch_folder(spark, "registry")), Registry.of(data)
+    registry.import_from(replace(given, aliases=given.aliases.limit(0)))
+    folds = Folds(build_feature_table(warehouse, *data.silver_tables, data.as_of))
+    winner = constant_classifier(0)
+    if folds.label_counts():
+        winner = lifecycle.crown_search_winner(registry, folds)
+
+    champion = registry.read().load(CHAMPION)
+    return winner.predict(scoring.publish_predictions(warehouse, champion)).select(
+        "user_id",
+        LABEL,
+        F.lit(champion and champion.version).cast("bigint").alias("model_version"),
+        F.col("churn_probability").alias("winner_probability"),
+        scoring.sql_call(f"{scoring.SQL_FUNCTION}_probability").alias("churn_probability"),
+        "churn_prediction",
+    )
+
+
 def next_month_churn_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, whether those whom the Champion of the time flagged stopped ordering."""
     data = Layers(spark, data_dir)

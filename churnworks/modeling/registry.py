@@ -1,16 +1,18 @@
-"""The model registry: numbered scorecards, and a log of which version each alias points at."""
+"""The model registry: numbered models, and a log of which version each alias points at."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass, fields
 from datetime import UTC, date, datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnworks.modeling.formula import Formula, Model
 from churnworks.modeling.scorecard import Scorecard, Term
 from churnworks.operators.frames import local_rows, union_all
+from churnworks.session import run_concurrently
 from churnworks.sources.dataset import Dataset
 from churnworks.sources.folders import Folder
 from churnworks.sources.tables import Table
@@ -18,11 +20,16 @@ from churnworks.sources.tables import Table
 CHAMPION = "Champion"
 CHALLENGER = "Challenger"
 
-# Scorecards are compiled into the query plan, which is no place for more terms than this.
-MAX_LOADED_TERMS = 100_000
-
 _COLUMNS = {
-    "versions": {"model_version": "bigint", "registered_at": "timestamp_ntz", "base_points": "int"},
+    "versions": {
+        "model_version": "bigint",
+        "registered_at": "timestamp_ntz",
+        "base_points": "int",
+        "formula": "string",
+        "run_name": "string",
+        "labels_seen": "int",
+        "stand_in": "string",
+    },
     "terms": {
         "term_id": "bigint",
         "model_version": "bigint",
@@ -45,9 +52,24 @@ _SCHEMAS = {
 }
 
 
+class Training(NamedTuple):
+    """How a version came about, as far as that is known.
+
+    `labels_seen` counts the distinct labels that it learnt from. `stand_in` is the formula of a
+    twin that wasn't fitted on the customers who decide contests.
+    """
+
+    run_name: str | None = None
+    labels_seen: int | None = None
+    stand_in: str | None = None
+
+
 @dataclass(frozen=True)
 class Registry:
-    """The three tables of a registry. Of an alias's changes, the highest is in force."""
+    """The three tables of a registry. Of an alias's changes, the highest is in force.
+
+    A version is a scorecard with its terms, unless it has a formula.
+    """
 
     versions: DataFrame
     terms: DataFrame
@@ -61,18 +83,41 @@ class Registry:
         for table, rows in vars(self).items():
             data.add_table(f"model_{table}", rows)
 
-    def load(self, alias: str = CHAMPION, at: date | datetime | None = None) -> Scorecard | None:
-        """The model that an alias points at, or did at a time or midnight; None if there's none."""
+    def version_of(self, alias: str, at: date | datetime | None = None) -> int | None:
+        """The version that an alias points at, or did at a time or midnight, if any."""
         changes = self.aliases.where(F.col("alias_name") == alias)
         if at is not None:
             changes = changes.where(F.col("set_at") <= F.lit(at.isoformat()).cast("timestamp_ntz"))
         change = changes.orderBy(F.desc("change_id")).first()
-        if change is None:
-            return None
-        return next(iter(self._scorecards(F.col("model_version") == change.model_version)), None)
-
-    def load_all(self) -> list[Scorecard]:
-        return self._scorecards(F.lit(True))
+        return change and change.model_version
+
+    def version_of_run(self, run_name: str) -> int | None:
+        """The version that a training run has registered, if any."""
+        found = self.versions.where(F.col("run_name") == run_name).select("model_version").first()
+        return found and found.model_version
+
+    def load(self, alias: str = CHAMPION, at: date | datetime | None = None) -> Model | None:
+        """The model of `version_of`; None if there is none."""
+        version = self.version_of(alias, at)
+        return None if version is None else self.load_version(version)
+
+    def load_version(self, version: int) -> Model | None:
+        own = union_all([self.versions, self.terms]).where(F.col("model_version") == version)
+        rows = own.collect()
+        head = next((row for row in rows if row.term_id is None), None)
+        if head is None or head.formula is not None:
+            return head and Formula(head.formula, version)
+        term_rows = sorted((row for row in rows if row is not head), key=lambda row: row.term_id)
+        terms = (Term(*(row[field.name] for field in fields(Term))) for row in term_rows)
+        return Scorecard(head.base_points, tuple(terms), version)
+
+    def load_all(self) -> list[Model]:
+        versions = sorted(row[0] for row in self.versions.select("model_version").collect())
+        return run_concurrently(self.versions.sparkSession, self.load_version, versions)
+
+    def training(self, model: Model) -> Training:
+        own = self.versions.where(F.col("model_version") == model.version)
+        return Training(*own.select(*Training._fields).first())
 
     def alias_log(self) -> DataFrame:
         """Every alias change, with whether it is the one in force."""
@@ -80,21 +125,6 @@ class Registry:
         in_force = (F.col("change_id") == F.col("latest")).alias("in_force")
         return self.aliases.join(latest, "alias_name").select(*_COLUMNS["aliases"], in_force)
 
-    def _scorecards(self, wanted: Column) -> list[Scorecard]:
-        parameters = union_all([self.versions, self.terms]).where(wanted)
-        rows = parameters.orderBy("model_version", "term_id").take(MAX_LOADED_TERMS + 1)
-        if len(rows) > MAX_LOADED_TERMS:
-            raise ValueError(f"the models to load have more than {MAX_LOADED_TERMS} terms")
-        terms = defaultdict(list)
-        for row in rows:
-            if row.term_id is not None:
-                terms[row.model_version].append(Term(*(row[field.name] for field in fields(Term))))
-        return [
-            Scorecard(row.base_points, tuple(terms[row.model_version]), row.model_version)
-            for row in rows
-            if row.term_id is None
-        ]
-
 
 class StoredRegistry:
     """A registry in a folder. Rows are only ever added, so every version stays for a rollback.
@@ -120,7 +150,9 @@ class StoredRegistry:
         if not self._entries.exists():
             self._add(registry, "import")
 
-    def register(self, model: Scorecard, alias: str, at: datetime | None = None) -> int:
+    def register(
+        self, model: Model, alias: str, at: datetime | None = None, training: Training = Training()
+    ) -> int:
         """Store a model as the next version, point `alias` at it, and return the version."""
         at = at or _now()
         version, term_id, change_id = self._next_numbers()
@@ -128,8 +160,9 @@ class StoredRegistry:
             (number, version, t.feature, t.category, t.lower_bound, t.upper_bound, t.points)
             for number, t in enumerate(model.terms, term_id)
         ]
+        head = (0, model.expression) if isinstance(model, Formula) else (model.base_points, None)
         added = self._of_rows(
-            versions=[(version, at, model.base_points)],
+            versions=[(version, at, *head, *training)],
             terms=terms,
             aliases=[(change_id, alias, version, at)],
         )

@@ -1,4 +1,4 @@
-"""The stored form of a model: points for feature values, in thousandths of the log-odds of churn.
+"""An explainable model: points for feature values, in thousandths of the log-odds of churn.
 
 A scorecard becomes one SQL expression, so scoring needs no join, no shuffle and no Python. All
 terms of a feature are folded into a single CASE, which keeps the generated code small enough for
@@ -61,8 +61,8 @@ class Scorecard:
                 addends.append(f"CASE {' '.join(whens)} ELSE 0L END")
         return f"({' + '.join(addends)})"
 
-    def probability_sql(self) -> str:
-        return f"1 / (1 + exp(-{self.score_sql()} / {POINTS_PER_LOG_ODDS}D))"
+    def probability_sql(self, prefix: str = "") -> str:
+        return f"1 / (1 + exp(-{self.score_sql(prefix)} / {POINTS_PER_LOG_ODDS}D))"
 
 
 def _text_cases(terms: Sequence[Term]) -> list[tuple[str, int]]:

@@ -1,14 +1,15 @@
-"""Applying a scorecard to feature rows, from Python and from SQL.
+"""Applying a stored model to feature rows, from Python and from SQL.
 
 Where a registry has no model to give, pass None: nobody is scored and the result has no rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnworks.functions.numbers import logistic
 from churnworks.functions.sql_text import sql_name
 from churnworks.layers.gold import FEATURE_TABLE
+from churnworks.modeling.formula import Formula, Model
 from churnworks.modeling.scorecard import POINTS_PER_LOG_ODDS, Scorecard
 from churnworks.schemas import FEATURE_TYPES
 from churnworks.sources.warehouse import Warehouse
@@ -20,40 +21,55 @@ _INPUT_TYPES = {"user_id": "string", **FEATURE_TYPES}
 _NO_MODEL = Scorecard(base_points=0)
 
 
-def with_scores(features: DataFrame, model: Scorecard | None) -> DataFrame:
+def with_scores(features: DataFrame, model: Model | None) -> DataFrame:
     """Add model_version, score, churn_probability and churn_prediction (1.0 or 0.0)."""
     if model is None:
         return with_scores(features.where(F.lit(False)), _NO_MODEL)
     scored = features.withColumns(
         {"model_version": F.lit(model.version).cast("bigint"), "score": F.expr(model.score_sql())}
     )
-    return scored.withColumns(
-        {
-            "churn_probability": logistic(F.col("score") / POINTS_PER_LOG_ODDS),
-            "churn_prediction": (F.col("score") >= 0).cast("double"),
-        }
-    )
+    probability = logistic(F.col("score") / POINTS_PER_LOG_ODDS)
+    if isinstance(model, Formula):
+        probability = F.expr(model.probability_sql())
+    prediction = (F.col("score") >= 0).cast("double")
+    return scored.withColumns({"churn_probability": probability, "churn_prediction": prediction})
+
 
+def register_sql_function(spark: SparkSession, model: Model, name: str = SQL_FUNCTION) -> None:
+    """Define two functions of `struct(user_id, <the features>)` for this session.
 
-def register_sql_function(spark: SparkSession, model: Scorecard, name: str = SQL_FUNCTION) -> None:
-    """Define `name(struct(user_id, <the features>))` for this session. It returns 1.0 or 0.0."""
+    `name` returns 1.0 or 0.0, and `<name>_probability` the chance of churn.
+    """
     struct = ", ".join(f"{field}: {sql_type}" for field, sql_type in _INPUT_TYPES.items())
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {sql_name(name)}(customer STRUCT<{struct}>) "
-        f"RETURNS DOUBLE RETURN CAST({model.score_sql('customer.')} >= 0 AS DOUBLE)"
-    )
+    results = {
+        name: f"CAST({model.score_sql('customer.')} >= 0 AS DOUBLE)",
+        f"{name}_probability": model.probability_sql("customer."),
+    }
+    for function, result in results.items():
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY FUNCTION {sql_name(function)}(customer STRUCT<{struct}>) "
+            f"RETURNS DOUBLE RETURN {result}"
+        )
 
 
-def publish_predictions(warehouse: Warehouse, model: Scorecard | None) -> DataFrame:
+def sql_call(function: str) -> Column:
+    """A call of a function from `register_sql_function` on the columns of a feature row."""
+    return F.expr(f"{sql_name(function)}(struct({', '.join(_INPUT_TYPES)}))")
+
+
+def publish_predictions(warehouse: Warehouse, model: Model | None) -> DataFrame:
     """Score the stored feature table through the SQL function and replace the predictions."""
     register_sql_function(warehouse.spark, model or _NO_MODEL)
-    call = f"{SQL_FUNCTION}(struct({', '.join(_INPUT_TYPES)})) AS churn_prediction"
     features = warehouse.table(FEATURE_TABLE).where(F.lit(model is not None))
-    return warehouse.replace_table(PREDICTION_TABLE, features.selectExpr(call, "*"))
+    prediction = sql_call(SQL_FUNCTION).alias("churn_prediction")
+    return warehouse.replace_table(PREDICTION_TABLE, features.select(prediction, "*"))
+
 
+def top_reasons(features: DataFrame, model: Model | None, count: int = 3) -> DataFrame:
+    """For each predicted churner, the `count` matching terms that raise the score most.
 
-def top_reasons(features: DataFrame, model: Scorecard | None, count: int = 3) -> DataFrame:
-    """For each predicted churner, the `count` matching terms that raise the score most."""
+    Only a scorecard has terms, so other models give no rows.
+    """
     raising = [term for term in (model or _NO_MODEL).terms if term.points > 0]
     raising.sort(key=lambda term: (-term.points, term.term_id))
     matches = ", ".join(f"if({term.match_sql()}, {at}, NULL)" for at, term in enumerate(raising))

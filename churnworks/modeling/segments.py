@@ -44,8 +44,9 @@ def assign_segments(features: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def _k_means(points: DataFrame, count: int, seed: int) -> Centres:
-    if points.isEmpty():
-        return []
+    # Spark's k-means fails on fewer distinct points than centres.
+    if len(few := points.select(*COORDINATES).distinct().take(count + 1)) <= count:
+        return sorted(map(list, few))
     vectors = points.select(array_to_vector(F.array(*COORDINATES)).alias("features"))
     model = KMeans(k=count, seed=seed, maxIter=100, tol=0.005).fit(vectors)
     return sorted(centre.tolist() for centre in model.clusterCenters())

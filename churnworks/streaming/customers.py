@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.layers import gold, silver, totals
-from churnworks.modeling.scorecard import Scorecard
+from churnworks.modeling.formula import Model
 from churnworks.modeling.scoring import with_scores
 from churnworks.operators.frames import union_all
 from churnworks.schemas import ORDERS, USERS
@@ -38,7 +38,7 @@ def track_churn_scores(
     orders: DataFrame,
     events: DataFrame,
     folder: Folder,
-    model: Scorecard | None,
+    model: Model | None,
     as_of: date | None = None,
 ) -> DataFrame:
     """A score for each customer with a record, an order and an event, renewed with each new row."""

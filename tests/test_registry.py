@@ -1,17 +1,22 @@
 """Stored models: scoring, versions, aliases and promotion."""
 
+import random
 from dataclasses import replace
 
 import pytest
 
 from churnworks.layers.derived import Layers
 from churnworks.modeling import lifecycle, queries
-from churnworks.modeling.registry import CHALLENGER, CHAMPION, StoredRegistry
+from churnworks.modeling.classifiers import Forest
+from churnworks.modeling.formula import Formula
+from churnworks.modeling.registry import CHALLENGER, CHAMPION, StoredRegistry, Training
 from churnworks.modeling.scorecard import Scorecard, Term
-from churnworks.modeling.scoring import register_sql_function, with_scores
-from churnworks.schemas import FEATURES
+from churnworks.modeling.scoring import register_sql_function, sql_call, with_scores
+from churnworks.modeling.search import Folds, fold_draw
+from churnworks.schemas import FEATURES, NUMERIC_FEATURES
 from churnworks.sources.folders import Folder
 from churnworks.sources.scratch import materialize
+from tests.comparison import assert_same_rows
 from tests.records import Stop, at, feature_rows
 
 IDLE_CHURN = Scorecard(
@@ -60,12 +65,79 @@ def test_a_better_challenger_is_promoted_once_and_can_be_rolled_back(spark, fold
         registry.set_alias(CHAMPION, 9)
 
 
-def test_retraining_replaces_a_champion_that_is_worse(spark, folder, medium_dir):
+def test_a_stopped_retraining_adds_one_version_and_replaces_a_worse_champion(
+    spark, folder, medium_dir, monkeypatch
+):
+    def stop(*_):
+        raise Stop
+
     registry = StoredRegistry(folder)
     registry.register(Scorecard(base_points=1), CHAMPION)
     features = materialize(Layers(spark, medium_dir).features)
-    assert lifecycle.challenge_champion(registry, features) == (2, True)
-    assert registry.read().load(CHAMPION).terms
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(lifecycle, "promote_challenger", stop)
+        lifecycle.challenge_champion(registry, features, "monday")
+    assert lifecycle.challenge_champion(registry, features, "monday") == (2, True)
+    assert registry.read().versions.count() == 2
+    scores = with_scores(features, registry.read().load(CHAMPION)).select("score")
+    assert scores.distinct().count() > 20
+
+
+def test_a_forest_becomes_champion_and_a_new_session_calls_it_from_sql(spark, folder):
+    def customers(session):
+        """Labels that can only be learnt by heart."""
+        draw = random.Random(0)
+        made_up = ({name: draw.randrange(99) for name in NUMERIC_FEATURES} for _ in range(400))
+        rows = (one | {"user_id": str(n), "churn": n % 2} for n, one in enumerate(made_up))
+        return feature_rows(session, *rows)
+
+    registry, rows = StoredRegistry(folder), customers(spark)
+    forest = Forest(trees=20, depth=8)
+    winner = lifecycle.crown_search_winner(registry, Folds(rows), [forest], budget_seconds=0)
+    expected = winner.predict(rows).select("user_id", "churn_probability").collect()
+
+    session = spark.newSession()
+    champion = StoredRegistry(Folder(session, folder.path)).read().load(CHAMPION)
+    register_sql_function(session, champion, "forest")
+    assert_same_rows(customers(session).select("user_id", sql_call("forest_probability")), expected)
+
+    def contest_accuracy(model):
+        scored = with_scores(rows.where(fold_draw() < lifecycle.CONTEST_SHARE), model)
+        return scored.selectExpr("avg(int(churn_prediction = churn))").first()[0]
+
+    stand_in = Formula(registry.read().training(champion).stand_in)
+    assert contest_accuracy(champion) > 0.75 > 0.65 > contest_accuracy(stand_in)
+
+
+def test_a_champion_that_saw_the_contest_is_judged_by_its_stand_in(spark, folder):
+    rows = feature_rows(spark, {"days_last_event": 40, "churn": 1})
+    registry = StoredRegistry(folder)
+    registry.register(Scorecard(1), CHAMPION, training=Training(stand_in="0.1D"))
+    registry.register(IDLE_CHURN, CHALLENGER)
+    assert lifecycle.promote_challenger(registry, rows)
+
+
+def test_a_champion_without_labels_flags_nobody_and_is_replaced_once_there_are_some(spark, folder):
+    registry, unlabelled = StoredRegistry(folder), feature_rows(spark, {"user_id": "u"})
+    champion, _ = lifecycle.load_or_train_champion(registry, unlabelled)
+    assert with_scores(unlabelled, champion).first().churn_prediction == 0.0
+    assert lifecycle.load_or_train_champion(registry, unlabelled) == (champion, False)
+    labelled = feature_rows(spark, {"user_id": "u", "churn": 1})
+    champion, trained = lifecycle.load_or_train_champion(registry, labelled)
+    assert trained and champion.version == 2
+
+
+def test_the_published_winner_scores_every_row_as_it_did_before_storage(spark, small_dir):
+    rows = queries.publish_search_winner(spark, small_dir).collect()
+    features = Layers(spark, small_dir).features
+    assert_same_rows(features.selectExpr("user_id", "churn", "7"), [row[:3] for row in rows])
+    for row in rows:
+        assert row.churn_probability == pytest.approx(row.winner_probability, abs=1e-9)
+        assert row.churn_prediction == (row.churn_probability >= 0.5)
+
+
+def test_without_labels_no_winner_is_published(spark, empty_dir):
+    assert queries.publish_search_winner(spark, empty_dir).isEmpty()
 
 
 def test_retraining_adds_to_the_given_log(spark, awkward_dir):

@@ -11,7 +11,8 @@ from churnworks.layers.derived import Layers
 from churnworks.modeling import queries, segments
 from churnworks.modeling.classifiers import Classifier
 from churnworks.modeling.importance import permutation_importance
-from churnworks.modeling.odds import MAX_NEWTON_TERMS, odds_ratios
+from churnworks.modeling.odds import odds_ratios
+from churnworks.modeling.scoring import register_sql_function, sql_call
 from churnworks.modeling.search import CANDIDATES, VALIDATION_FOLD, Folds, search_classifiers
 from churnworks.plain_sql import plain_sql
 from churnworks.schemas import FEATURES, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
@@ -66,10 +67,14 @@ class Stub:
         labelled.selectExpr(self.work).collect()
         return Classifier.from_sql("0.5D")
 
+    def variations(self):
+        return []
+
 
 def test_the_report_ranks_trials_by_their_held_out_roc_area(search):
     report = search.report().orderBy("trial_rank").collect()
-    assert [row.status for row in report] == ["finished"] * len(CANDIDATES)
+    assert [row.status for row in report] == ["finished"] * len(report)
+    assert len({(row.family, row.settings) for row in report}) == len(report) > len(CANDIDATES)
     assert [row.roc_auc for row in report] == sorted((row.roc_auc for row in report), reverse=True)
     held_out = search.best.model.predict(search.folds.held_out(VALIDATION_FOLD)).toPandas()
     expected = roc_auc(held_out[LABEL], held_out["churn_probability"])
@@ -104,6 +109,61 @@ def test_the_budget_ends_slow_trials_and_a_failure_ends_only_its_own(search):
     assert time.monotonic() - started < 60
 
 
+def test_a_first_trial_that_outlasts_the_budget_still_wins(search):
+    def sleeping(milliseconds):
+        return Stub(f"java_method('java.lang.Thread', 'sleep', {milliseconds}L)")
+
+    candidates = [sleeping(4), sleeping(200), sleeping(201)]
+    late = search_classifiers(search.folds, candidates, budget_seconds=0.5)
+    assert [trial.status for trial in late.trials] == ["finished", "out_of_time", "out_of_time"]
+    assert late.best.seconds > 0.5
+
+
+def test_trials_see_a_bounded_sample_and_the_winner_all_rows(search, labelled):
+    sizes = []
+
+    class Counting(Stub):
+        def fit(self, labelled):
+            sizes.append(labelled.count())
+            return super().fit(labelled)
+
+    search_classifiers(search.folds, [Counting("1")], trial_rows=100).fit_winner()
+    assert 40 < sizes[0] < 100 and sizes[1:] == [labelled.count()]
+
+
+def test_every_kind_of_model_scores_in_sql_as_it_does_in_its_library(spark, search, features):
+    strangers = feature_rows(spark, {}, {"country": "it's ${x}\\", "total_amount": -(2**40)})
+    for trial in search.trials[: len(CANDIDATES)]:
+        register_sql_function(spark, trial.model.stored, "stored")
+        predicted = trial.model.predict(features.unionByName(strangers))
+        both = predicted.select("churn_probability", sql_call("stored_probability")).collect()
+        assert np.allclose(*zip(*both), rtol=0, atol=1e-9), trial.candidate
+
+
+@pytest.mark.parametrize("candidate", CANDIDATES, ids=lambda candidate: candidate.family)
+def test_a_rare_category_among_many_gets_a_weight_of_its_own(spark, candidate):
+    countries = [f"c{n % 70}" for n in range(1_400)] + ["rare"] * 9
+    records = [
+        {"user_id": str(n), "country": country, LABEL: int(country == "rare" or n % 71 == 0)}
+        for n, country in enumerate(countries)
+    ]
+    rows = feature_rows(spark, *records).coalesce(1)
+    scored = Classifier.of(candidate.fit(rows).stored).predict(rows)
+    chances = dict(scored.select("country", "churn_probability").distinct().collect())
+    assert chances.pop("rare") > max(chances.values()) + 0.3
+
+
+def test_the_training_queries_run_on_the_smallest_shop(spark, small_dir):
+    labelled = Layers(spark, small_dir).features.select("user_id", LABEL).dropna().collect()
+    predicted = queries.train_churn_classifier(spark, small_dir)
+    consistent = predicted.where("churn_prediction = round(churn_probability)")
+    assert_same_rows(consistent.select("user_id", LABEL), labelled)
+    report = queries.classifier_search_report(spark, small_dir).collect()
+    assert {row.family for row in report} == {candidate.family for candidate in CANDIDATES}
+    ranked = queries.trained_feature_importance(spark, small_dir).select("feature")
+    assert_same_rows(ranked, zip(FEATURES))
+
+
 def test_a_winner_that_is_worse_than_the_recency_rule_gives_way(search, labelled):
     _, predictions = search_classifiers(search.folds, [Stub("1")]).cross_fit_winner()
     predicted, rows = predictions.toPandas(), labelled.toPandas()
@@ -131,13 +191,16 @@ def test_odds_ratios_are_those_of_the_optimum(spark, request, data_dir):
     assert found == pytest.approx(newton_odds_ratios(rows), rel=1e-7)
 
 
-@pytest.mark.parametrize("newton_terms", [MAX_NEWTON_TERMS, 0], ids=["newton", "lbfgs"])
-def test_both_solvers_cope_with_constant_and_separating_inputs(spark, newton_terms):
-    records = [{"gender": 1, "order_count": n, "canal": "AB"[n % 2]} for n in range(12)]
-    rows = feature_rows(spark, *(one | {LABEL: int(one["order_count"] > 7)} for one in records))
-    found = dict(odds_ratios(rows, newton_terms=newton_terms).collect())
-    assert found == pytest.approx(newton_odds_ratios(rows.toPandas()), rel=1e-5)
-    assert odds_ratios(rows.where("churn = 0"), newton_terms=newton_terms).isEmpty()
+@pytest.mark.parametrize("count", [12, 1_100], ids=["few terms", "many terms"])
+def test_the_solver_copes_with_constant_and_separating_inputs(spark, count):
+    records = [
+        {"gender": 1, "order_count": n, "canal": "AB"[n % 2], "country": str(n), LABEL: int(n > 7)}
+        for n in range(count)
+    ]
+    rows = feature_rows(spark, *records)
+    found = dict(odds_ratios(rows).collect())
+    assert found == pytest.approx(newton_odds_ratios(rows.toPandas()), rel=1e-7)
+    assert odds_ratios(rows.where("churn = 0")).isEmpty()
 
 
 def test_segments_are_tight_and_new_customers_can_be_assigned(features, warehouse):
