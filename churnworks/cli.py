@@ -31,6 +31,8 @@ _OPTIONS = {
     "--full-refresh": {"action": "store_true", "help": "ingest all files anew"},
     "--silver-as": {"choices": ["table", "view"], "default": "table", "help": "(default: table)"},
     "--all": {"action": "store_true", "help": "also test events, coded columns and features"},
+    "--run-name": {"default": str(date.today()), "help": "one version for each (default: today)"},
+    "--file-mb": {"type": int, "default": 128, "help": "size of the merged files (default: 128)"},
     "name": {"help": "the query; see the command `queries`"},
     "dataset": {"help": "the dataset folder"},
     "--output": {"help": "new folder to write the result to as Parquet (default: show some rows)"},
@@ -70,10 +72,15 @@ def score(args: Namespace) -> None:
 
 def retrain(args: Namespace) -> None:
     """Train a Challenger on the feature table, and make it the Champion if it does better."""
-    version, promoted = _workflow(args).retrain()
+    version, promoted = _workflow(args).retrain(args.run_name)
     print(f"version: {version}; promoted: {promoted}")
 
 
+def compact(args: Namespace) -> None:
+    """Merge the small files of the bronze tables; `obsolete` then lists the old ones."""
+    _workflow(args).compact(args.file_mb * 2**20)
+
+
 def archive(args: Namespace) -> None:
     """Write what was delivered, and the models, as a dataset folder for the ready-made queries."""
     _workflow(args).archive(Dataset(_session(), args.dataset))
@@ -112,7 +119,8 @@ _COMMANDS = {
     build: [*_WORKFLOW, "--as-of", "--full-refresh", "--silver-as"],
     test: [*_WORKFLOW, "--all"],
     score: _WORKFLOW,
-    retrain: _WORKFLOW,
+    retrain: [*_WORKFLOW, "--run-name"],
+    compact: [*_WORKFLOW, "--file-mb"],
     archive: [*_WORKFLOW, "dataset"],
     obsolete: ["--root"],
     queries: [],

@@ -1,10 +1,13 @@
 """Strict parsing of one JSON object per line."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 _STRING_BODY = r'((?:[^"\\]++|\\.)*+)'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def parse_json_object(line: Column, shape: DataType, non_finite: bool = False) -> Column:
@@ -31,6 +34,36 @@ def parse_json_object(line: Column, shape: DataType, non_finite: bool = False) -
     return F.transform(F.array(parsed), first_item)[0]
 
 
+def parse_json_record(line: Column, schema: StructType, non_finite: Column) -> Column:
+    """`parse_json_object` without loss, and with `non_finite` decided for each line.
+
+    A text field whose value is no string keeps that value's text as it stands on the line. The
+    further field `new_fields` maps each undeclared, non-null field to its text, or is null.
+    """
+    text_fields = [field.name for field in schema if field.dataType == StringType()]
+
+    def completed(read: Column) -> Column:
+        record, members = read["record"], read["members"]
+
+        def value(name: str) -> Column:
+            if name not in text_fields:
+                return record[name]
+            text = F.map_from_entries(members)[name]
+            return F.when(~text.startswith('"'), text).otherwise(record[name])
+
+        new = F.filter(members, lambda member: ~member["key"].isin(schema.names))
+        new_fields = F.when(F.size(new) > 0, F.map_from_entries(new)).alias("new_fields")
+        return F.struct(*(value(name).alias(name) for name in schema.names), new_fields)
+
+    def with_members(record: Column) -> Column:
+        members = F.when(~line.rlike(_ordinary_line(schema, text_fields)), _members(line))
+        read = F.struct(record.alias("record"), members.alias("members"))
+        return F.when(record.isNotNull(), F.transform(F.array(read), completed)[0])
+
+    lenient, strict = (parse_json_object(line, schema, allowed) for allowed in (True, False))
+    return F.transform(F.array(F.when(non_finite, lenient).otherwise(strict)), with_members)[0]
+
+
 def with_json_fields(rows: DataFrame, line: str) -> DataFrame:
     """One row with `name`, `kind` and `text` for each top-level field of the object in `line`.
 
@@ -63,6 +96,43 @@ def with_json_fields(rows: DataFrame, line: str) -> DataFrame:
     return fields.select(*rows.columns, name.alias("name"), kind.alias("kind"), text.alias("text"))
 
 
+def _ordinary_line(schema: StructType, text_fields: list[str]) -> str:
+    """Matches a valid line that has only declared fields, and only strings in its text fields."""
+    texts, names = ("|".join(map(re.escape, some)) for some in (text_fields, schema.names))
+    others = rf'(?!"(?:{texts})")"(?:{names})"\s*+:[^,}}]*+'
+    return rf'^\s*+\{{(?:\s*+(?:"(?:{texts})"\s*+:\s*+(?:{_STRING}|null)|{others})\s*+[,}}])*+\s*$'
+
+
+def _members(line: Column) -> Column:
+    """The (key, value) of the non-null fields of a valid object, with each value's own text.
+
+    The object is cut at every comma outside a string. Pieces of a nested value are then put
+    together again, and the others parted by a line end, which no line holds.
+    """
+
+    def add_piece(so_far: Column, piece: Column) -> Column:
+        brackets = F.regexp_replace(piece, rf'{_STRING}|[^\[\]{{}}"]++', "")
+        opened = 2 * F.length(F.translate(brackets, "]}", "")) - F.length(brackets)
+        separator = F.when(so_far["depth"] == 0, "\n").otherwise(",")
+        text = F.concat(so_far["text"], separator, piece)
+        return F.struct(text.alias("text"), (so_far["depth"] + opened).alias("depth"))
+
+    def named(member: Column) -> Column:
+        quoted = F.regexp_extract(member, _STRING, 0)
+        decoded = F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>")[0]
+        key = F.when(quoted.contains("\\"), decoded).otherwise(F.btrim(quoted, F.lit('"')))
+        after_key = F.substr(member, F.instr(member, '"') + F.length(quoted))
+        return F.struct(key.alias("key"), F.btrim(after_key, F.lit(": \t\r")).alias("value"))
+
+    inside = F.regexp_extract(F.translate(line, "\n", " "), r"(?s)\{\s*(.*)\}", 1)
+    pieces = F.regexp_extract_all(inside, F.lit(f'(?:{_STRING}|[^,"]++)++'), 0)
+    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("depth"))
+    joined = F.aggregate(pieces, nothing, add_piece)["text"]
+    parted = F.array_remove(F.split(joined, "\n"), "")
+    last = F.transform(F.array(F.transform(parted, named)), _last_of_each_name)[0]
+    return F.filter(last, lambda member: member["value"] != "null")
+
+
 def _last_of_each_name(entries: Column) -> Column:
     names, count = entries["key"], F.size(entries)
     last_ones = F.filter(

@@ -1,15 +1,14 @@
 """Bronze: an append-only copy of every record that arrived in a feed's landing folder."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.functions.sql_text import sql_name
 from churnworks.schemas import Feed
+from churnworks.sources.arrivals import parse_arrivals
 from churnworks.sources.commits import BatchName, CommitLog
 from churnworks.sources.folders import Folder
-from churnworks.sources.tables import Table
+from churnworks.sources.tables import TARGET_FILE_BYTES, Table
 from churnworks.sources.warehouse import Warehouse
 from churnworks.streaming.runner import drain
 
@@ -20,6 +19,9 @@ class BronzeTable:
     Both are stored together, so a batch is parsed once and lands in one commit. They and the list
     of files already taken form one generation. A full refresh loads a new generation and switches
     to it when that is done, so rows and progress are never out of step.
+
+    Beside the feed's columns, the table has `new_fields`: the JSON text of every field that a line
+    carries beyond the declared ones, by name.
     """
 
     def __init__(self, warehouse: Warehouse, feed: Feed):
@@ -43,19 +45,34 @@ class BronzeTable:
 
     def backfill(self, records: DataFrame, name: str) -> None:
         """Append raw records with their `landed_at`, such as history; once for each `name`."""
-        origin = {"file_name": F.lit(name), "rejected_line": F.lit(None).cast("string")}
-        arrivals = records.select(*self.feed.columns, "landed_at").withColumns(origin)
-        self.store_batch(_lines_of(self._live_generation()), arrivals, f"backfill {name}")
+        arrivals = records.select(
+            *self.feed.columns,
+            F.lit(None).cast("map<string, string>").alias("new_fields"),
+            "landed_at",
+            F.lit(name).alias("file_name"),
+            F.lit(None).cast("string").alias("rejected_line"),
+        )
+        self.store_batch(self.lines(), arrivals, f"backfill {name}")
+        self.publish()
+
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge the small files of frequent runs. Rows and the ingest's progress don't change."""
+        self.lines().compact(file_bytes)
         self.publish()
 
+    def file_sizes(self) -> list[int]:
+        """The bytes of each data file that a reader opens."""
+        commits = self.lines().commits
+        return [size for n in commits.live() for size in commits.folder_of(n).data_file_sizes()]
+
     def store_batch(self, lines: Table, arrivals: DataFrame, batch: BatchName) -> None:
         """Store one batch of arrivals. Storing it again changes nothing."""
         lines.append(arrivals, batch)
 
     def publish(self) -> None:
         """Point both names in the catalog at what has been stored so far."""
-        source = _lines_of(self._live_generation()).sql_source()
-        columns = ", ".join(map(sql_name, self.feed.columns))
+        source = self.lines().sql_source()
+        columns = ", ".join(map(sql_name, [*self.feed.columns, "new_fields"]))
         self.warehouse.define_view(
             self.name, f"SELECT {columns} FROM {source} WHERE rejected_line IS NULL"
         )
@@ -74,11 +91,18 @@ class BronzeTable:
     def rejected_lines(self) -> DataFrame:
         return self._stored().select("file_name", "rejected_line").dropna(subset="rejected_line")
 
+    def lines(self) -> Table:
+        """The stored table of records and rejected lines."""
+        return _lines_of(self._live_generation())
+
     def _stored(self) -> DataFrame:
-        return _lines_of(self._live_generation()).read()
+        return self.lines().read()
 
     def _load(self, arrivals: DataFrame, generation: Folder) -> None:
-        drain(arrivals, generation, partial(self.store_batch, _lines_of(generation)))
+        def store(rows: DataFrame, batch: BatchName) -> None:
+            self.store_batch(_lines_of(generation), parse_arrivals(rows, self.feed), batch)
+
+        drain(arrivals, generation, store)
 
     def _live_generation(self) -> Folder:
         if not self._generations.live():

@@ -11,6 +11,7 @@ from churnworks.schemas import FEEDS, Feed
 from churnworks.session import run_concurrently
 from churnworks.sources.arrivals import read_arrivals
 from churnworks.sources.folders import Folder
+from churnworks.sources.landing import LandingZone
 from churnworks.sources.warehouse import Materialization, Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,22 +53,21 @@ def build_tables(
     warehouse: Warehouse,
     as_of: date | None = None,
     full_refresh: bool = False,
-    own_files: bool = False,
     silver_as: Materialization = "table",
 ) -> BuildReport:
     """Append new files to the three bronze tables, then replace the silver tables and gold.
 
     The feeds are built side by side, and one that fails doesn't hold up the others. For
-    `full_refresh` see `BronzeTable.ingest`, for `own_files` see `read_arrivals`.
+    `full_refresh` see `BronzeTable.ingest`.
     """
-    report = BuildReport()
+    report, landing = BuildReport(), LandingZone(landing_root)
 
     def build_feed(feed: Feed) -> None:
         bronze, name = BronzeTable(warehouse, feed), silver.table_name(feed)
         cleaning = silver.clean_sql(feed, warehouse.qualified(bronze.name))
 
         def ingest() -> None:
-            bronze.ingest(read_arrivals(landing_root / feed.name, feed, own_files), full_refresh)
+            bronze.ingest(read_arrivals(landing.folder(feed), feed), full_refresh)
 
         report.attempt(bronze.name, [], ingest)
         report.attempt(name, [bronze.name], lambda: warehouse.publish(name, cleaning, silver_as))

@@ -23,6 +23,7 @@ from churnworks.sources.dataset import Dataset, lines_table, raw_table
 from churnworks.sources.folders import Folder
 from churnworks.sources.landing import LandingZone
 from churnworks.sources.line_archive import archive_lines
+from churnworks.sources.tables import TARGET_FILE_BYTES
 from churnworks.sources.warehouse import Materialization, Warehouse
 
 log = logging.getLogger(__name__)
@@ -74,13 +75,16 @@ class Workflow:
         Replaced folders hold the old records under new file names, which would count twice.
         """
         landing_no = self.landing.landing_no
-        own_files = landing_no is not None
-        replaced = own_files and self._ingested_landings.number_of(landing_no) is None
+        replaced = landing_no is not None and self._ingested_landings.number_of(landing_no) is None
         refresh = full_refresh or replaced
         with self._ingested_landings.commit(landing_no) if replaced else nullcontext():
-            build_tables(
-                self.landing.root, self.warehouse, as_of, refresh, own_files, silver_as
-            ).raise_if_failed()
+            report = build_tables(self.landing.root, self.warehouse, as_of, refresh, silver_as)
+            report.raise_if_failed()
+
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Merge the small files that frequent builds leave in the bronze tables."""
+        tables = [BronzeTable(self.warehouse, feed) for feed in FEEDS]
+        run_concurrently(self.warehouse.spark, lambda table: table.compact(file_bytes), tables)
 
     def score(self) -> tuple[DataFrame, bool]:
         """Publish the Champion's predictions; also tell whether it had to be trained first."""
@@ -88,9 +92,10 @@ class Workflow:
         champion, trained = lifecycle.load_or_train_champion(self.registry, features)
         return publish_predictions(self.warehouse, champion), trained
 
-    def retrain(self) -> tuple[int, bool]:
-        """Register a newly trained Challenger; return its version and whether it was promoted."""
-        return lifecycle.challenge_champion(self.registry, self.warehouse.table(FEATURE_TABLE))
+    def retrain(self, run_name: str) -> tuple[int, bool]:
+        """Register a new Challenger, once for each name; return its version and whether it won."""
+        features = self.warehouse.table(FEATURE_TABLE)
+        return lifecycle.challenge_champion(self.registry, features, run_name)
 
     def archive(self, data: Dataset) -> None:
         """Write the bronze records, the landed lines and the registry to a new dataset folder."""

@@ -1,4 +1,8 @@
-"""Files that arrive in a folder, as a stream of accepted records and rejected lines."""
+"""Files that arrive in a folder, as a stream of lines that become records or are rejected.
+
+The parser is chosen for each file. Delivered files hold one record on each line. Only in those that
+a `LandingZone` wrote may a CSV cell span lines, or a JSON number be NaN or infinite.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,17 +10,19 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from churnworks.functions.csv_lines import csv_cells, csv_record
-from churnworks.functions.json_lines import parse_json_object
+from churnworks.functions.json_lines import parse_json_record
 from churnworks.functions.times import from_epoch_seconds
+from churnworks.operators.frames import union_all
 from churnworks.schemas import Feed
 from churnworks.sources.folders import Folder
-from churnworks.sources.landing import FILE_OPTIONS
+from churnworks.sources.landing import FILE_OPTIONS, is_own_file
+from churnworks.sources.scratch import materialize
 
 # A backlog is taken in steps of this size, so a stop costs one step and not the whole backlog.
 BYTES_PER_BATCH = 256 * 2**30
 
-# Only the CSV source can skip the first line of each file while it splits large files among tasks.
-# No line holds a line end, so with that as every special character it hands over each line whole.
+# Only the CSV source can skip the first line of each file within a stream. No line holds a line
+# end, so with that as every special character it hands over each line whole.
 _WHOLE_LINES = {"header": "true", "sep": "\r", "quote": "\r", "escape": "\r"}
 
 
@@ -29,51 +35,87 @@ def landing_time() -> Column:
     return from_epoch_seconds(F.unix_seconds("_metadata.file_modification_time")).alias("landed_at")
 
 
-def with_record(lines: DataFrame, feed: Feed, non_finite: bool = False) -> DataFrame:
-    """Add the `record` on each `line` of a feed's files; null if the line is to be rejected."""
+def with_record(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Add the `record` on each `line` of a `file_name`; null if the line is to be rejected.
+
+    Besides the feed's columns it has `new_fields`: the JSON text of undeclared fields, by name.
+    """
     line = F.col("line")
     if feed.file_format == "json":
-        return lines.withColumn("record", parse_json_object(line, feed.schema, non_finite))
+        non_finite = is_own_file(F.col("file_name"))
+        return lines.withColumn("record", parse_json_record(line, feed.schema, non_finite))
     cut = lines.withColumn("cells", csv_cells(line, len(feed.columns)))
-    return cut.withColumn("record", csv_record("cells", feed.columns)).drop("cells")
+    record = _without_new_fields(csv_record("cells", feed.columns))
+    return cut.withColumn("record", record).drop("cells")
+
+
+def read_arrivals(folder: Folder, feed: Feed, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """A stream of all that the files under a folder hold, for `parse_arrivals`."""
+    lines = _reader(folder, bytes_per_batch).schema("line string").text(folder.path)
+    if feed.file_format == "json":
+        return _with_origin(lines)
+    return union_all([_delivered(lines), _own_csv_records(folder, feed, bytes_per_batch)])
 
 
-def read_arrivals(
-    folder: Folder, feed: Feed, own_files: bool = False, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
-    """A stream of the feed's columns, `landed_at`, `file_name` and `rejected_line`.
+def parse_arrivals(batch: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's columns, `new_fields`, `landed_at`, `file_name` and `rejected_line` of a batch.
 
-    `rejected_line` is null for a record. Delivered files hold one record on each line. `own_files`
-    is for those that a `LandingZone` wrote, in which a CSV cell may span lines and a JSON number
-    may be NaN or infinite.
+    `rejected_line` is null for a record. Blank lines and the header of a CSV file give no row.
     """
-    reader = folder.spark.readStream.options(
-        recursiveFileLookup="true", maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d"
-    )
-    origin = landing_time(), F.col("_metadata.file_path").alias("file_name")
-    if own_files and feed.file_format == "csv":
-        record = F.when(F.col("line").isNull(), F.struct(*feed.columns)).alias("record")
-        parsed = _csv_records(reader, folder, feed).select(*origin, "line", record)
-    else:
-        lines = _non_blank_lines(reader, folder, feed).select(*origin, "line")
-        parsed = with_record(lines, feed, non_finite=own_files)
+    parsed = _parsed(batch if feed.file_format == "json" else _without_headers(batch), feed)
     rejected_line = F.when(F.col("record").isNull(), F.col("line")).alias("rejected_line")
     return parsed.select("record.*", "landed_at", "file_name", rejected_line)
 
 
-def read_records(folder: Folder, feed: Feed, own_files: bool = False) -> DataFrame:
+def read_records(folder: Folder, feed: Feed) -> DataFrame:
     """The accepted records with `landed_at`, in landing order, as the streaming jobs take them."""
-    accepted = read_arrivals(folder, feed, own_files).where("rejected_line IS NULL")
-    return accepted.select(*feed.columns, "landed_at")
+    if feed.file_format == "json":
+        arrivals = read_arrivals(folder, feed)
+    else:
+        lines = _reader(folder).schema("line string").options(**_WHOLE_LINES).csv(folder.path)
+        arrivals = union_all([_delivered(lines), _own_csv_records(folder, feed)])
+    accepted = _parsed(arrivals, feed).where("record IS NOT NULL")
+    return accepted.select("record.*", "landed_at").drop("new_fields")
+
 
+def _reader(folder: Folder, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
+    return folder.spark.readStream.options(
+        recursiveFileLookup="true", maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d"
+    )
+
+
+def _with_origin(rows: DataFrame) -> DataFrame:
+    origin = {"file_name": "_metadata.file_path", "split_start": "_metadata.file_block_start"}
+    return rows.select("*", landing_time(), *(F.col(origin[name]).alias(name) for name in origin))
+
+
+def _delivered(lines: DataFrame) -> DataFrame:
+    return _with_origin(lines).where(~is_own_file(F.col("file_name")))
 
-def _non_blank_lines(reader: DataStreamReader, folder: Folder, feed: Feed) -> DataFrame:
-    reader = reader.schema("line string")
-    if feed.file_format == "csv":
-        return reader.options(**_WHOLE_LINES).csv(folder.path)
-    return reader.text(folder.path).where(~is_blank(F.col("line")))
 
+def _own_csv_records(folder: Folder, feed: Feed, size: int = BYTES_PER_BATCH) -> DataFrame:
+    reader = _reader(folder, size).schema(StructType(list(feed.schema)).add("line", "string"))
+    rows = reader.options(**FILE_OPTIONS["csv"], columnNameOfCorruptRecord="line").csv(folder.path)
+    record = F.when(F.col("line").isNull(), _without_new_fields(F.struct(*feed.columns)))
+    own = _with_origin(rows).where(is_own_file(F.col("file_name")))
+    return own.withColumn("own_record", record).drop(*feed.columns)
 
-def _csv_records(reader: DataStreamReader, folder: Folder, feed: Feed) -> DataFrame:
-    reader = reader.schema(StructType(list(feed.schema)).add("line", "string"))
-    return reader.options(**FILE_OPTIONS["csv"], columnNameOfCorruptRecord="line").csv(folder.path)
+
+def _without_new_fields(record: Column) -> Column:
+    return record.withField("new_fields", F.lit(None).cast("map<string, string>"))
+
+
+def _without_headers(batch: DataFrame) -> DataFrame:
+    """Leave out each delivered file's first non-blank line, in whichever split it lies."""
+    placed = batch.withColumn("place", F.monotonically_increasing_id())
+    filled = placed.where(~is_blank(F.col("line")) & ~is_own_file(F.col("file_name")))
+    by_split = filled.groupBy("file_name", "split_start").agg(F.min("place").alias("place"))
+    headers = by_split.groupBy("file_name").agg(F.min_by("place", "split_start").alias("place"))
+    return placed.join(materialize(headers.select("place")), "place", "anti")
+
+
+def _parsed(arrivals: DataFrame, feed: Feed) -> DataFrame:
+    parsed = with_record(arrivals.where(~is_blank(F.col("line")).eqNullSafe(True)), feed)
+    if feed.file_format == "json":
+        return parsed
+    return parsed.withColumn("record", F.coalesce("own_record", "record"))

@@ -6,7 +6,7 @@ Nothing is overwritten or deleted, so running readers keep their files; `obsolet
 retention job what may go. Each log has one writer at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -16,6 +16,7 @@ from churnworks.sources.folders import Folder
 type BatchName = int | str
 
 _MARKERS = "_commits"
+_KEPT = "_kept"
 _FOLDER_PREFIX = "commit_no="
 
 
@@ -33,14 +34,19 @@ class CommitLog:
         self._markers = folder / _MARKERS
 
     @contextmanager
-    def commit(self, batch: BatchName = "", replaces: bool = False) -> Iterator[Folder]:
+    def commit(
+        self, batch: BatchName = "", replaces: bool = False, but: Sequence[int] = ()
+    ) -> Iterator[Folder]:
         """An unused folder to write to, which counts once the block has ended without an error.
 
-        With `replaces` it takes the place of all earlier commits; otherwise it adds to them.
+        With `replaces` it takes the place of all earlier commits `but` the given ones; otherwise
+        it adds to them.
         """
         used = [*self._attempts(), *(commit.number for commit in self._commits())]
         number = max(used, default=0) + 1
         yield self.folder_of(number)
+        for kept in but:
+            (self.folder_of(number) / _KEPT).create_marker(str(kept))
         kind = "replace" if replaces else "add"
         self._markers.create_marker(f"{number:010d}-{kind}-{quote(str(batch), safe='')}")
 
@@ -48,7 +54,8 @@ class CommitLog:
         """The numbers of the commits that haven't been replaced, oldest first."""
         commits = self._commits()
         start = max((commit.number for commit in commits if commit.replaces), default=0)
-        return [commit.number for commit in commits if commit.number >= start]
+        kept = map(int, (self.folder_of(start) / _KEPT).names()) if start > 1 else []
+        return sorted([*kept, *(commit.number for commit in commits if commit.number >= start)])
 
     def number_of(self, batch: BatchName) -> int | None:
         """The number under which a batch was committed, if it was."""

@@ -13,6 +13,7 @@ AS_OF_SETTING = "spark.churnworks.asOf"
 DEFAULT_AS_OF = "2025-07-01"
 
 LINES_SCHEMA = "file_name string, line_no int, line string, landed_at timestamp_ntz"
+CONTACTS_SCHEMA = "campaign string, user_id string, contacted boolean, sent_at timestamp_ntz"
 
 
 def raw_table(feed: Feed) -> str:
@@ -29,7 +30,8 @@ class Dataset:
 
     It holds the records of each feed with their arrival time (`raw_users`, ...), the unparsed
     lines of delivered files (`user_file_lines`, ...) and the model registry (`model_versions`,
-    `model_terms`, `model_aliases`), each as `<name>.parquet`.
+    `model_terms`, `model_aliases`), each as `<name>.parquet`. It may also hold the log of the
+    retention campaigns (`campaign_contacts`).
     """
 
     spark: SparkSession
@@ -69,3 +71,7 @@ class Dataset:
     @property
     def events(self) -> DataFrame:
         return self.raw(EVENTS)
+
+    @property
+    def campaign_contacts(self) -> DataFrame:
+        return self.table("campaign_contacts", CONTACTS_SCHEMA)

@@ -28,6 +28,14 @@ class Folder:
         """The same folder under a path that names its file system and needs no working folder."""
         return Folder(self.spark, self._file_system.makeQualified(self._hadoop_path).toString())
 
+    @property
+    def depth(self) -> int:
+        """The number of parts in the absolute path, with scheme and host."""
+        return sum(map(bool, self.absolute().path.split("/")))
+
+    def is_folder(self) -> bool:
+        return self._file_system.getFileStatus(self._hadoop_path).isDirectory()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
@@ -39,6 +47,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
         return [self / name for name in sorted(names)]
 
+    def data_file_sizes(self) -> list[int]:
+        """The bytes of each file directly inside that Spark would read."""
+        files = (entry for entry in self._entries() if entry.isFile())
+        return [file.getLen() for file in files if file.getPath().getName()[0] not in "_."]
+
     def create(self) -> Folder:
         """Make the folder and its parents if they are absent."""
         self._file_system.mkdirs(self._hadoop_path)
@@ -59,6 +72,11 @@ class Folder:
         try:
             yield self
         finally:
+            self.release_temporary()
+
+    def release_temporary(self) -> None:
+        """Remove the folder now if this application made it with `create_temporary`; no other."""
+        if self._file_system.cancelDeleteOnExit(self._hadoop_path):
             self._file_system.delete(self._hadoop_path, True)
 
     def create_marker(self, name: str) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 
 from churnworks.schemas import Feed
 from churnworks.sources.folders import Folder
@@ -22,6 +22,13 @@ FILE_OPTIONS = {
     },
 }
 
+# The subfolder for the files that a landing zone writes with those options. Deliveries keep out.
+OWN_FILES = "churnworks-landed"
+
+
+def is_own_file(path: Column) -> Column:
+    return path.contains(f"{OWN_FILES}/")
+
 
 class LandingZone:
     """The folders `<root>/users`, `<root>/orders` and `<root>/events`."""
@@ -31,7 +38,7 @@ class LandingZone:
         self._folders = SwappedFolders(root)
 
     def folder(self, feed: Feed) -> Folder:
-        return self.root / feed.name
+        return self._folders.current(feed.name)
 
     @property
     def landing_no(self) -> int | None:
@@ -39,8 +46,10 @@ class LandingZone:
         return self._folders.swap_no
 
     def read(self, feed: Feed) -> DataFrame:
+        """The records of a folder with well-formed files; see `arrivals` for any others."""
         reader = self.root.spark.read.format(feed.file_format).schema(feed.schema)
-        return reader.options(**FILE_OPTIONS[feed.file_format]).load(self.folder(feed).path)
+        reader = reader.options(**FILE_OPTIONS[feed.file_format], recursiveFileLookup="true")
+        return reader.load(self.folder(feed).path)
 
     def holds_records(self, feed: Feed) -> bool:
         return self.folder(feed).exists() and not self.read(feed).isEmpty()
@@ -59,7 +68,8 @@ class LandingZone:
 
         The records may be read from those same folders. A stop leaves the old ones or the new.
         """
-        self._folders.replace({feed.name: _writer(feed, records[feed], files) for feed in records})
+        writers = {feed.name: _writer(feed, records[feed], files) for feed in records}
+        self._folders.replace(writers, OWN_FILES)
 
 
 def _writer(feed: Feed, records: DataFrame, files: int | None) -> DataFrameWriter:

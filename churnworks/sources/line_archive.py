@@ -17,9 +17,10 @@ LINES_PER_PIECE = 250_000
 
 
 def archive_lines(folder: Folder) -> DataFrame:
-    """Every line of every file in a folder, numbered from 1 within its file."""
-    read = folder.spark.read.text(folder.path).select(
-        F.col("_metadata.file_name").alias("file_name"),
+    """Every line of every file under a folder, numbered from 1; a name is the path from there."""
+    below_folder = F.regexp_replace("_metadata.file_path", f"^(?:[^/]+/+){{{folder.depth}}}", "")
+    read = folder.spark.read.text(folder.path, recursiveFileLookup=True).select(
+        F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("read_order"),
         F.col("value").alias("line"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.operators.frames import union_all
-from churnworks.session import run_concurrently
+from churnworks.session import default_settings, run_concurrently
 from churnworks.sources.folders import Folder
 from churnworks.sources.scratch import brief_folder, scratch_folder
 
@@ -30,7 +30,10 @@ def replay_as_streams[R](job: Callable[..., R], *tables: DataFrame, deliveries:
     """
     spark = tables[0].sparkSession
     folder = scratch_folder(spark, "stream")
-    with brief_folder(spark, "deliveries") as root:
+    # Each partition has a state store of its own, so the default of 200 suits only one size.
+    files = sum(len(rows.inputFiles()) for rows in tables)
+    sized = {"spark.sql.shuffle.partitions": str(max(files, spark.sparkContext.defaultParallelism))}
+    with default_settings(spark, sized), brief_folder(spark, "deliveries") as root:
         inboxes = {(root / str(number)).create(): rows for number, rows in enumerate(tables)}
         streams = [
             spark.readStream.schema(rows.schema).parquet(inbox.path)

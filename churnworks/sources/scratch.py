@@ -23,10 +23,27 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy cuts the lineage, outlives lost executors and tells the optimizer its true size.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows").path
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written_to(scratch_folder(rows.sparkSession, "rows"), rows)
+
+
+class LatestCopy:
+    """`materialize` for a loop, in which each copy takes the place of the one before."""
+
+    def __init__(self):
+        self._folder: Folder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write `rows`, which may be computed from the previous copy, and then free that."""
+        previous, self._folder = self._folder, scratch_folder(rows.sparkSession, "rows")
+        written = _written_to(self._folder, rows)
+        if previous is not None:
+            previous.release_temporary()
+        return written
+
+
+def _written_to(folder: Folder, rows: DataFrame) -> DataFrame:
+    rows.write.mode("append").parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
 
 def _unused_folder(spark: SparkSession, purpose: str) -> Folder:

@@ -1,5 +1,7 @@
 """Folders of plain files that are replaced as a whole and keep their path."""
 
+import threading
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrameWriter
@@ -8,44 +10,68 @@ from churnworks.session import run_concurrently
 from churnworks.sources.commits import CommitLog
 from churnworks.sources.folders import Folder
 
+_swapping = threading.Lock()
+
 
 class SwappedFolders:
     """The folders directly under `root`.
 
     New files are written in full beside the live folders and then swapped in, so a job may replace
-    a folder that it reads. A swap that was cut short is finished the next time `root` is opened.
-    The files that were replaced are kept under `<root>/_swaps`.
+    a folder that it reads. A swap that was cut short, even within a move, is finished as soon as a
+    reader asks for a folder. The files that were replaced are kept under `<root>/_swaps`.
     """
 
     def __init__(self, root: Folder):
         self.root = root
         self._swaps = CommitLog(root / "_swaps")
-        self._finish_swap()
 
     @property
     def swap_no(self) -> int | None:
         """A number that grows with each replacement; None before the first."""
         return max(self._swaps.live(), default=None)
 
-    def replace(self, writers: Mapping[str, DataFrameWriter]) -> None:
-        """Replace each named folder with its writer's data files, without any marker files."""
+    def current(self, name: str) -> Folder:
+        """The folder with the files of its last committed replacement."""
+        self._finish_swap()
+        return self.root / name
+
+    def replace(self, writers: Mapping[str, DataFrameWriter], subfolder: str) -> None:
+        """Replace each named folder with one that has its writer's data files in `subfolder`."""
 
         def write(name: str) -> None:
             writer = writers[name].option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-            writer.save((swap / "incoming" / name).path)
+            writer.save((swap / "incoming" / name / subfolder).path)
 
+        self._finish_swap()
         with self._swaps.commit(replaces=True) as swap:
             run_concurrently(self.root.spark, write, writers)
         self._finish_swap()
 
     def _finish_swap(self) -> None:
-        if self.swap_no is None:
-            return
-        swap = self._swaps.folder_of(self.swap_no)
-        incoming = (swap / "incoming").names()
-        # All old folders leave before a new one arrives, so old and new are never seen together.
-        for name in incoming:
-            if (self.root / name).exists():
-                (self.root / name).move_to(swap / "replaced" / name)
-        for name in incoming:
-            (swap / "incoming" / name).move_to(self.root / name)
+        with _swapping:
+            if (number := self.swap_no) is None:
+                return
+            swap = self._swaps.folder_of(number)
+            incoming = (swap / "incoming").subfolders()
+            # All old folders leave before a new one arrives, so old and new are never mixed.
+            if incoming and not (swap / "cleared").exists():
+                for new in incoming:
+                    _set_aside(self.root / new.name, swap)
+                swap.create_marker("cleared")
+            for new in incoming:
+                _move_what_is_missing(new, self.root / new.name)
+                _set_aside(new, swap)
+
+
+def _set_aside(folder: Folder, swap: Folder) -> None:
+    if folder.exists():
+        folder.move_to(swap / "replaced" / folder.name / uuid.uuid4().hex)
+
+
+def _move_what_is_missing(source: Folder, target: Folder) -> None:
+    """On an object store a move is a copy, so an earlier one may have left part of the target."""
+    if not target.exists():
+        source.move_to(target)
+    elif source.is_folder():
+        for name in source.names():
+            _move_what_is_missing(source / name, target / name)

@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnworks.functions.sql_text import sql_name
-from churnworks.operators.joins import lookup, with_keys_of
+from churnworks.operators.joins import lookup, maybe_with_keys_of, spread_lookup
 from churnworks.sources.commits import BatchName, CommitLog
 from churnworks.sources.folders import Folder
 
+TARGET_FILE_BYTES = 128 * 2**20
+# Tables that jobs keep for themselves are compacted after so many batches.
+COMPACT_EVERY = 16
+
 
 class Table:
     """Rows in a folder, which can be added to or replaced in full."""
@@ -38,6 +42,29 @@ class Table:
         """Make `rows` the whole table. They may be computed from the table itself."""
         self._write(rows, batch, replaces=True)
 
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES, least_commits: int = 1) -> None:
+        """Merge the commits whose files average under half of `file_bytes` into files of that size.
+
+        Nothing happens before there are `least_commits` of them. Rows and batch names stay as they
+        are, and so do the files of the other commits.
+        """
+        if self._partition_by:
+            raise ValueError("only a table without partitions can be compacted")
+        if len(live := self.live_commits()) < least_commits:
+            return
+        sizes = {number: self.commits.folder_of(number).data_file_sizes() for number in live}
+        small = [n for n, files in sizes.items() if 2 * sum(files) < file_bytes * len(files)]
+        files = [size for number in small for size in sizes[number]]
+        if len(small) >= least_commits and len(files) > 1:
+            merged = self.read_commits(small).coalesce(max(sum(files) // file_bytes, 1))
+            self.replace_commits(small, merged.drop("commit_no"))
+
+    def replace_commits(self, numbers: Sequence[int], rows: DataFrame) -> None:
+        """Put `rows` in the place of some commits, in one step."""
+        others = sorted(set(self.live_commits()) - set(numbers))
+        with self.commits.commit(replaces=True, but=others) as target:
+            rows.write.partitionBy(*self._partition_by).parquet(target.path)
+
     def read(self) -> DataFrame:
         return self.read_commits(self.live_commits()).drop("commit_no")
 
@@ -89,11 +116,12 @@ class KeyedTable:
     """A table in which a batch replaces all earlier rows of the keys that it holds.
 
     An upsert writes only its own rows, so it costs as much as the batch and not as much as the
-    table. Reading sorts out which rows are current. After `compact_every` upserts the table is
-    rewritten, which keeps reading cheap. Null is a key like any other.
+    table. Reading sorts out which rows are current. After `compact_every` upserts they are merged
+    into one, and into the oldest commit only once they are half its size, so that the cost of
+    rewriting stays in proportion to the changes. Null is a key like any other.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], compact_every: int = 16):
+    def __init__(self, folder: Folder, keys: Sequence[str], compact_every: int = COMPACT_EVERY):
         self.keys = list(keys)
         self._compact_every = compact_every
         self._stored = Table(folder)
@@ -106,18 +134,39 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch: BatchName) -> None:
         self._stored.append(rows, batch)
-        if len(self._stored.live_commits()) > self._compact_every:
-            self._stored.replace(self.read())
+        oldest, *later = self._stored.live_commits()
+        if len(later) >= self._compact_every:
+            is_due = 2 * sum(map(self._bytes_of, later)) >= self._bytes_of(oldest)
+            merged = [oldest, *later] if is_due else later
+            self._stored.replace_commits(merged, self._current(merged))
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `only`, those whose key occurs in that frame."""
-        oldest, *later = self._stored.live_commits()
-        rows = self._stored.read_commits([oldest, *later])
-        if only is not None:
-            rows = with_keys_of(rows, only, self.keys)
-        if later:
-            changes = self._stored.read_commits(later).groupBy(self.keys)
-            last_change = changes.agg(F.max("commit_no").alias("changed_in"))
-            rows = lookup(rows, last_change, self.keys, "left")
+        """The current rows; with `only`, those whose key occurs in that frame.
+
+        Rows of other keys are then dropped where they are read, and not shuffled.
+        """
+        numbers = self._stored.live_commits()
+        if only is None:
+            return self._current(numbers)
+        near = maybe_with_keys_of(self._stored.read_commits(numbers), only, self.keys)
+        wanted = lookup(self._last_changes(near), only.select(self.keys).distinct(), self.keys)
+        return spread_lookup(near, wanted, [*self.keys, "commit_no"], "semi").drop("commit_no")
+
+    def read_batch(self, batch: BatchName) -> DataFrame:
+        """The rows that a batch wrote, whether or not they are still current."""
+        return self._stored.read_batch(batch)
+
+    def _current(self, numbers: Sequence[int]) -> DataFrame:
+        rows = self._stored.read_commits(numbers)
+        if later := numbers[1:]:
+            changes = self._last_changes(self._stored.read_commits(later))
+            changes = changes.withColumnRenamed("commit_no", "changed_in")
+            rows = spread_lookup(rows, changes, self.keys, "left")
             rows = rows.where("changed_in IS NULL OR changed_in = commit_no")
         return rows.drop("commit_no", "changed_in")
+
+    def _last_changes(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.keys).agg(F.max("commit_no").alias("commit_no"))
+
+    def _bytes_of(self, number: int) -> int:
+        return sum(self._stored.commits.folder_of(number).data_file_sizes())

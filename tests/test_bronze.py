@@ -1,15 +1,22 @@
 """The incremental ingest. The broken lines are made up for the tests."""
 
+import uuid
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from churnworks.layers.bronze import BronzeTable
+from churnworks.quality.files import audit_files
 from churnworks.schemas import EVENTS, ORDERS
 from churnworks.sources.arrivals import read_arrivals
+from churnworks.sources.commits import obsolete_folders
+from churnworks.sources.folders import Folder
+from churnworks.sources.line_archive import archive_lines
 from tests.comparison import assert_same_rows
-from tests.records import Stop, deliver, files_under
+from tests.records import Stop, deliver, files_under, settings
 
 
 class StoppingTable(BronzeTable):
@@ -66,3 +73,46 @@ def test_rejected_lines_are_kept_with_their_file(folder, warehouse):
     for rejected in (bronze.rejected_lines(), warehouse.table(bronze.rejected_name)):
         lines = [(Path(name).name, line) for name, line in rejected.collect()]
         assert_same_rows(lines, [("week-1", "too,few"), ("week-2", "1,2,3,4,5,6,7,8")])
+
+
+def test_bronze_the_archive_and_the_audit_agree_file_by_file(spark, folder, warehouse):
+    inbox, bronze = folder / "my events", BronzeTable(warehouse, EVENTS)
+    header, record = ",".join(EVENTS.columns), "1,2,3,4,5,6,7"
+    deliver(inbox, "tabs", header, "\t", record, "\t\t")
+    deliver(inbox, "tab first", "\t", record, record)
+    deliver(inbox / "late" / "a+b", "tabs", *["   "] * 200, header, *[record] * 100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        bronze.ingest(read_arrivals(inbox, EVENTS))
+
+    expected = [("tabs", 1, 2), ("tab first", 2, 0), ("late/a+b/tabs", 100, 0)]
+    audit = audit_files({EVENTS: archive_lines(inbox)})
+    assert_same_rows(audit.select("file_name", "good_lines", "rejected_lines"), expected)
+    counts = "count_if(rejected_line IS NULL)", "count(rejected_line)"
+    stored = bronze.lines().read().groupBy("file_name").agg(*map(F.expr, counts)).collect()
+    assert_same_rows([(unquote(n).split("/my events/")[1], *rest) for n, *rest in stored], expected)
+
+
+def test_compaction_merges_small_files_and_survives_a_stop(folder, warehouse, monkeypatch):
+    def stop(*_):
+        raise Stop
+
+    inbox, bronze = folder / "orders", BronzeTable(warehouse, ORDERS)
+    many = sorted(uuid.uuid4().hex for _ in range(2_000))
+    for name, ids in {"large": many, "first": ["x", "x"], "second": ["y"]}.items():
+        deliver(inbox, name, *(f'{{"id": "{one}"}}' for one in ids), "broken")
+    bronze.ingest(read_arrivals(inbox, ORDERS, bytes_per_batch=1))
+    sizes = bronze.file_sizes()
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Folder, "create_marker", stop)
+        bronze.compact(file_bytes=50_000)
+    assert bronze.file_sizes() == sizes and order_ids(warehouse) == [*many, "x", "x", "y"]
+    for _ in range(2):
+        bronze.compact(file_bytes=50_000)
+        assert len(bronze.file_sizes()) == 2 and max(sizes) in bronze.file_sizes()
+        assert len(list(obsolete_folders(warehouse.root))) == 3
+
+    deliver(inbox, "third", '{"id": "z"}')
+    bronze.ingest(read_arrivals(inbox, ORDERS))
+    assert order_ids(warehouse) == [*many, "x", "x", "y", "z"]
+    assert bronze.rejected_lines().count() == 3

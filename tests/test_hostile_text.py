@@ -22,9 +22,9 @@ def noise(draw, pieces):
     return "".join(draw.choices(pieces, k=draw.choice([0, 1, 1, 2, 5])))
 
 
-def ingested(folder, warehouse, feed, own_files=False):
+def ingested(folder, warehouse, feed):
     bronze = BronzeTable(warehouse, feed)
-    bronze.ingest(read_arrivals(folder / feed.name, feed, own_files))
+    bronze.ingest(read_arrivals(folder / feed.name, feed))
     return bronze
 
 
@@ -42,7 +42,7 @@ def test_any_text_survives_landing_and_ingest(spark, folder, warehouse, feed):
     if feed.file_format == "csv":
         expected = [tuple(value or None for value in row) for row in expected]
     assert_same_rows(zone.read(feed), expected)
-    assert_same_rows(ingested(folder, warehouse, feed, own_files=True).read(), expected)
+    assert_same_rows(ingested(folder, warehouse, feed).read(), expected)
 
 
 def test_delivered_csv_lines(folder, warehouse):
@@ -75,6 +75,31 @@ def test_delivered_json_lines(folder, warehouse):
     assert bronze.rejected_lines().count() == len(lines) - len(expected)
 
 
+def test_json_values_keep_their_own_text(folder, warehouse):
+    draw = random.Random(4)
+
+    def quoted():
+        return json.dumps(noise(draw, WITHIN_A_LINE), ensure_ascii=draw.random() < 0.5)
+
+    def value(depth=0):
+        if depth == 3 or draw.random() < 0.6:
+            return draw.choice(["1.50", "1e3", "-0", "1E999", "7" * 30 + ".10", "true", quoted()])
+        if draw.random() < 0.5:
+            return f"[{', '.join(value(depth + 1) for _ in range(draw.randrange(3)))}]"
+        return f'{{"id" : {value(depth + 1)},{quoted()}:null}}'
+
+    lines, expected = ["{}", '{ "\\u0069d":1.0, "x":1, "x":null }'], [(None, None), ("1.0", None)]
+    for _ in range(2_000):
+        order_id, name, new = value(), f'"x{quoted()[1:]}', draw.choice([value(), "null"])
+        lines.append(f'{{{name}:0,"id":\t{order_id} , "amount":1,{name}: {new}}}')
+        text = json.loads(order_id) if order_id.startswith('"') else order_id
+        expected.append((text, None if new == "null" else {json.loads(name): new}))
+    lines += [f'{{"id":{order_id},"amount":2}}' for order_id in ("1.50", "[ 1e3 ]")]
+    deliver(folder / "orders", "file", *lines)
+    stored = warehouse.table(ingested(folder, warehouse, ORDERS).name).select("id", "new_fields")
+    assert_same_rows(stored, [*expected, ("1.50", None), ("[ 1e3 ]", None)])
+
+
 def order_on(line):
     try:
         record = json.loads(line, parse_int=float)

@@ -1,5 +1,6 @@
 """Tables, the warehouse and landing folders under reruns and stops."""
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from churnworks.sources import scratch
 from churnworks.sources.commits import CommitLog, obsolete_folders
 from churnworks.sources.dataset import LINES_SCHEMA, Dataset
 from churnworks.sources.folders import Folder
-from churnworks.sources.landing import LandingZone
+from churnworks.sources.landing import OWN_FILES, LandingZone
 from churnworks.sources.line_archive import archive_lines, restore_files
 from churnworks.sources.tables import KeyedTable, Table
 from churnworks.sources.warehouse import Warehouse
@@ -67,6 +68,14 @@ def test_an_upsert_replaces_all_rows_of_its_keys_also_after_compaction(spark, fo
     assert_same_rows(table.read(only=rows(("a", 0), ("c", 0))), [("a", 5), ("c", 7)])
 
 
+def test_small_upserts_are_merged_without_rewriting_a_large_table(spark, folder):
+    table = KeyedTable(folder, ["id"], compact_every=2)
+    for batch, size in enumerate([50_000, 3, 2]):
+        table.upsert(spark.range(size).withColumn("batch", F.lit(batch)), batch)
+    assert Table(folder).live_commits() == [1, 4]
+    assert_same_rows(table.read().groupBy("batch").count(), [(0, 49_997), (1, 1), (2, 2)])
+
+
 def test_a_failed_build_leaves_the_published_table(spark, warehouse):
     warehouse.replace_table("numbers", spark.range(2))
     failing = spark.range(100).where(F.assert_true(F.col("id") < 99, "stopped").isNull())
@@ -102,7 +111,8 @@ def test_landed_values_read_back_unchanged(spark, folder, awkward_dir):
         records = data.raw(feed).drop("landed_at")
         expected = records.replace("", None) if feed == EVENTS else records
         assert_same_rows(zone.read(feed), expected.collect())
-        assert [name[:4] for name in zone.folder(feed).names()] == ["part"] * 3
+        assert [name[:4] for name in (zone.folder(feed) / OWN_FILES).names()] == ["part"] * 3
+        assert zone.folder(feed).names() == [OWN_FILES]
 
 
 def test_landing_is_skipped_until_a_folder_is_empty_or_a_reset_is_asked(spark, folder):
@@ -139,6 +149,26 @@ def test_a_swap_that_was_cut_short_is_finished(spark, folder, monkeypatch, moves
         assert_same_rows(LandingZone(folder).read(feed).select("id"), [("new",)])
 
 
+@pytest.mark.parametrize("moves_before_stop", [0, 1])
+def test_a_move_that_was_half_copied_is_finished(spark, folder, monkeypatch, moves_before_stop):
+    zone, move, allowed = LandingZone(folder), Folder.move_to, iter(range(moves_before_stop))
+
+    def move_or_copy_one_file(source, target):
+        if next(allowed, None) is not None:
+            return move(source, target)
+        shutil.copytree(source.path, target.path, ignore=shutil.ignore_patterns("*part-0000[12]*"))
+        raise Stop
+
+    def users(name):
+        return {USERS: raw(spark, USERS, *({"id": f"{name}{n}"} for n in range(30)))}
+
+    zone.replace(users("old"), files=3)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Folder, "move_to", move_or_copy_one_file)
+        zone.replace(users("new"), files=3)
+    assert_same_rows(zone.read(USERS).select("id"), [(f"new{n}",) for n in range(30)])
+
+
 def test_lines_keep_their_order_when_a_file_is_read_in_splits(spark, folder):
     lines = [f"line {number}" * (number % 3) for number in range(400)]
     deliver(folder, "long", *lines)
@@ -168,6 +198,7 @@ def test_only_a_newly_made_folder_is_ever_removed(spark, folder):
     assert not brief.exists()
     with pytest.raises(FileExistsError), folder.created_for_block():
         pass
+    folder.release_temporary()
     assert folder.exists()
 
 

@@ -1,5 +1,7 @@
 """The scheduled runs, from Python and from the command line."""
 
+import math
+
 import pytest
 
 from churnworks.cli import main
@@ -7,10 +9,11 @@ from churnworks.layers.derived import Layers
 from churnworks.layers.gold import FEATURE_TABLE
 from churnworks.modeling.registry import CHALLENGER, Registry
 from churnworks.plain_sql import plain_sql
+from churnworks.plans import queries
 from churnworks.plans import workflow as workflow_module
 from churnworks.plans.build import BuildFailed, build_tables
 from churnworks.plans.workflow import Workflow
-from churnworks.schemas import FEEDS, ORDERS
+from churnworks.schemas import EVENTS, FEEDS, ORDERS
 from churnworks.sources.dataset import AS_OF_SETTING, DEFAULT_AS_OF, Dataset
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.records import Stop, deliver, raw, settings
@@ -48,6 +51,30 @@ def test_a_reset_counts_no_record_twice(spark, folder, namespace):
     assert_same_rows(features.select("order_count", "event_count"), [(2, 2)] * 2)
 
 
+def test_files_delivered_after_a_landing_get_the_strict_parser(spark, folder, namespace):
+    workflow = Workflow(folder, namespace)
+    odd = {EVENTS: {"url": "two\nlines"}, ORDERS: {"amount": math.nan}}
+    workflow.landing.land({feed: raw(spark, feed, odd.get(feed, {"id": "u"})) for feed in FEEDS})
+    lines = [",".join(EVENTS.columns), ',,,,,,"unclosed', *[",,,,,,good"] * 100]
+    deliver(workflow.landing.folder(EVENTS), "delivered", *lines)
+    deliver(workflow.landing.folder(EVENTS), "wide", lines[0], "," * 30_000)
+    deliver(workflow.landing.folder(ORDERS), "delivered", '{"amount": "NaN"}', '{"gift": [1.50]}')
+    workflow.build()
+
+    table = workflow.warehouse.table
+    assert_same_rows(table("bronze_events").select("url"), [("two\nlines",), *[("good",)] * 100])
+    assert table("bronze_events_rejected").count() == 2
+    orders = table("bronze_orders").select("amount", "new_fields")
+    assert_same_rows(orders, [(math.nan, None), (None, {"gift": "[1.50]"})])
+    assert table("bronze_orders_rejected").count() == 1
+
+
+def test_the_whole_workflow_scores_awkward_rows(spark, awkward_dir):
+    predictions = queries.churn_workflow_end_to_end(spark, awkward_dir)
+    scored = predictions.where("churn_prediction IN (0, 1)").drop("churn_prediction")
+    assert_matches_sql(scored, plain_sql("features_of_landed_files"), awkward_dir)
+
+
 def test_a_failed_feed_holds_up_only_what_depends_on_it(folder, warehouse):
     deliver(folder / "users", "file", '{"id": "u"}')
     deliver(folder / "orders", "file", '{"user_id": "u"}')
@@ -67,6 +94,7 @@ def test_the_tasks_run_from_the_command_line_on_a_made_up_shop(spark, folder, na
     as_of = "--as-of", "2026-03-15"
     assert output("land", "--scale", "0.005", "--files", "2", *as_of) == "landed: True\n"
     output("build", *as_of)
+    output("compact")
     assert output("test").count(": 0 failures") == 6
     assert output("score").startswith("trained: True")
     assert output("retrain") == "version: 2; promoted: False\n"
