@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.functions.times import month_number, parse_time
-from churnworks.operators.joins import in_periods_of
+from churnworks.operators.joins import in_periods_of, with_keys_of
 from churnworks.sources.folders import Folder
 from churnworks.sources.tables import KeyedTable, Table
 
@@ -23,10 +23,15 @@ class DailyActivity:
     def apply(self, events: DataFrame, batch: int) -> None:
         event_date = parse_time("date").cast("date").alias("event_date")
         counted = events.groupBy(event_date, "user_id", "session_id").count()
-        periods = {"month": month_number(F.col("event_date")), "day": F.unix_date("event_date")}
-        self._visits.append(counted.withColumns(periods).sortWithinPartitions(*periods), batch)
+        month = month_number(F.col("event_date"))
+        self._visits.append(counted.withColumn("month", month), batch)
 
-        touched = in_periods_of(self._visits.read(), self._visits.read_batch(batch), list(periods))
+        arrived = self._visits.read_batch(batch)
+
+        def on_the_same_days(earlier: DataFrame) -> DataFrame:
+            return with_keys_of(in_periods_of(earlier, arrived, ["month"]), arrived, ["event_date"])
+
+        touched = self._visits.read_with_related(batch, on_the_same_days)
         days = touched.groupBy("event_date").agg(
             F.sum("count").alias("event_count"),
             F.count_distinct("user_id").alias("user_count"),

@@ -1,58 +1,84 @@
 """The feature table, refreshed for only those customers who have new rows."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.layers import gold, totals
 from churnworks.operators.frames import union_all
-from churnworks.operators.joins import with_keys_of
+from churnworks.operators.joins import maybe_with_keys_of, spread_lookup
 from churnworks.session import run_concurrently
 from churnworks.sources.folders import Folder
-from churnworks.sources.tables import KeyedTable, Table
+from churnworks.sources.tables import COMPACT_EVERY, KeyedTable, Table
+
+_SESSION = ["user_id", "session_id"]
 
 
 class IncrementalFeatures:
     """The same rows as a full rebuild over all batches, plus the batch that last refreshed each.
 
-    A batch's orders and events are stored added up by customer, with the distinct sessions, so a
-    refresh never goes back to single rows. Recency changes daily for every customer, so it is
-    worked out on reading and forces no rewrite.
+    Each customer has one running row of totals, to which a batch adds its own. A session counts if
+    it isn't among the stored ones yet. Recency changes daily for every customer, so it is worked
+    out on reading and forces no rewrite.
     """
 
     def __init__(self, folder: Folder):
         self._spark = folder.spark
-        self._inputs = [Table(folder / name) for name in ("users", "orders", "events", "sessions")]
+        self._users = Table(folder / "users")
+        self._sessions = Table(folder / "sessions")
+        self._additions = Table(folder / "additions")
+        self._totals = KeyedTable(folder / "totals", ["user_id"])
         self._features = KeyedTable(folder / "features", ["user_id"])
 
     def apply(self, users: DataFrame, orders: DataFrame, events: DataFrame, batch: int) -> None:
         """Take in a batch of silver rows and replace the feature rows of their customers."""
-        arrived = [
-            users,
-            totals.order_totals(totals.order_parts(orders)),
-            totals.event_parts_by_user(totals.event_parts(events)),
-            events.select("user_id", "session_id").distinct(),
+        appends = [
+            lambda: self._users.append(users.where("user_id IS NOT NULL"), batch),
+            lambda: self._sessions.append(self._new_sessions(events), batch),
+        ]
+        run_concurrently(self._spark, lambda append: append(), appends)
+        parts = [
+            self._users.read_batch(batch).select("user_id"),
+            totals.order_parts(orders),
+            totals.event_parts(events),
+            self._sessions.read_batch(batch).select("user_id", F.lit(1).alias("session_count")),
         ]
-        new_rows = dict(zip(self._inputs, arrived))
-        run_concurrently(
-            self._spark,
-            lambda table: table.append(new_rows[table].where("user_id IS NOT NULL"), batch),
-            self._inputs,
-        )
-        in_batch = union_all(table.read_batch(batch).select("user_id") for table in self._inputs)
-        touched = partial(with_keys_of, other=in_batch, keys=["user_id"])
-        history = [table.read_with_related(batch, touched) for table in self._inputs]
-        self._features.upsert(_add_up(*history).withColumn("refreshed_in", F.lit(batch)), batch)
+        self._additions.replace(_add_up(union_all(parts).where("user_id IS NOT NULL")), batch)
+
+        added = self._additions.read_batch(batch)
+        if self._totals.exists():
+            added = _add_up(added.unionByName(self._totals.read(only=added)))
+        is_resumed = self._totals.has(batch)
+        self._totals.upsert(added, batch)
+        current = self._totals.read_batch(batch)
+        if is_resumed:
+            # Later batches may have come between the stop and this run.
+            current = self._totals.read(only=current)
+        refreshed = self._rows_of(current).withColumn("refreshed_in", F.lit(batch))
+        self._features.upsert(refreshed, batch)
+        for table in (self._users, self._sessions):
+            table.compact(least_commits=COMPACT_EVERY)
 
     def read(self, as_of: date | None = None) -> DataFrame:
         rows = gold.with_recency(self._features.read(), as_of)
         return rows.select(*rows.drop("refreshed_in").columns, "refreshed_in")
 
+    def _new_sessions(self, events: DataFrame) -> DataFrame:
+        sessions = events.select(_SESSION).dropna().distinct()
+        if not self._sessions.exists():
+            return sessions
+        known = maybe_with_keys_of(self._sessions.read(), sessions, _SESSION)
+        return sessions.join(known, _SESSION, "anti")
+
+    def _rows_of(self, running: DataFrame) -> DataFrame:
+        active = totals.with_platform(running.where("order_count > 0 AND event_count > 0"))
+        active = active.select("user_id", *totals.ORDER_TOTALS, *totals.EVENT_TOTALS)
+        records = maybe_with_keys_of(self._users.read(), active, ["user_id"])
+        return spread_lookup(records, active, ["user_id"])
+
 
-def _add_up(
-    users: DataFrame, order_parts: DataFrame, event_parts: DataFrame, sessions: DataFrame
-) -> DataFrame:
-    event_totals = totals.event_totals(event_parts, sessions)
-    return gold.join_totals(users, totals.order_totals(order_parts), event_totals)
+def _add_up(parts: DataFrame) -> DataFrame:
+    sessions = F.zeroifnull(F.sum("session_count")).alias("session_count")
+    added = *totals.add_order_parts(), *totals.add_event_parts(), sessions
+    return parts.groupBy("user_id").agg(*added)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from churnworks.operators.joins import with_keys_of
 from churnworks.sources.commits import BatchName
 from churnworks.sources.folders import Folder
-from churnworks.sources.tables import KeyedTable, Table
+from churnworks.sources.tables import COMPACT_EVERY, KeyedTable, Table
 
 TRACKED = ("address", "canal", "country", "churn")
 
@@ -33,6 +33,7 @@ class UserHistory:
         touched = partial(with_keys_of, other=self._sightings.read_batch(batch), keys=["user_id"])
         known = self._sightings.read_with_related(batch, touched)
         self._versions.upsert(_versions(_one_per_delivery(known)), batch)
+        self._sightings.compact(least_commits=COMPACT_EVERY)
 
     def read(self) -> DataFrame:
         return self._versions.read()

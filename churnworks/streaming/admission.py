@@ -5,13 +5,26 @@ order, no admitted event is therefore more than a week behind another one that c
 a watermark of a week drops none. A device clock that runs ahead never moves the watermark.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.functions.times import WEEK, with_time
 
 MAX_DELAY_SECONDS = WEEK
 
+# A watermark starts at 1970. Moved on by so many whole weeks, even the year 1 lies after it.
+_HEAD_START = 104_000 * WEEK
+
+
+def as_event_time(seconds: Column) -> Column:
+    """Seconds since 1970, of any sign, as a timestamp that can carry a watermark."""
+    return F.timestamp_seconds(seconds + _HEAD_START)
+
+
+def seconds_of(event_time: Column | str) -> Column:
+    """The inverse of `as_event_time`."""
+    return F.unix_seconds(event_time) - _HEAD_START
+
 
 def with_admission(events: DataFrame) -> DataFrame:
     """Add the event's `time` and its `refusal`, which is null if the event is admitted."""

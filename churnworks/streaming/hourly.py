@@ -30,7 +30,7 @@ def track_hourly_activity(events: DataFrame, folder: Folder) -> tuple[DataFrame,
 
 
 def _hourly_counts(events: DataFrame) -> DataFrame:
-    hour = F.timestamp_seconds(F.floor(epoch_seconds(F.col("time")) / HOUR) * HOUR)
+    hour = admission.as_event_time(F.floor(epoch_seconds(F.col("time")) / HOUR) * HOUR)
     hourly = events.withColumn("hour", hour)
     watermark = "hour", f"{admission.MAX_DELAY_SECONDS + HOUR} seconds"
 
@@ -47,5 +47,5 @@ def _hourly_counts(events: DataFrame) -> DataFrame:
             F.count("user_id").alias("user_count"),
         )
     )
-    hour_start = from_epoch_seconds(F.unix_seconds("hour")).alias("hour_start")
+    hour_start = from_epoch_seconds(admission.seconds_of("hour")).alias("hour_start")
     return counts.select(hour_start, "platform", "event_count", "click_count", "user_count")

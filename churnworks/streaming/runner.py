@@ -1,12 +1,14 @@
 """Running a stream until it has caught up."""
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable
+from contextlib import nullcontext
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from churnworks.operators.frames import cached, local_rows
+from churnworks.session import default_settings
 from churnworks.sources.commits import BatchName
 from churnworks.sources.folders import Folder
 from churnworks.sources.tables import KeyedTable, Table
@@ -26,6 +28,7 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_ROWS_WERE_LOST = "_rows_out_of_order"
 _starting = threading.Lock()
 
 
@@ -44,14 +47,17 @@ def drain(
 
     Progress is kept in `folder`. After a stop, `store` may get the last batch again. If nothing
     has ever arrived it gets an empty batch, so that its tables exist. Use `cache` if it reads a
-    batch more than once.
+    batch more than once. Once rows have fallen behind a watermark, this and every later run in
+    `folder` fail, so that a short result is never taken for a whole one.
     """
 
     def store_batch(rows: DataFrame, batch: int) -> None:
         with cached(rows) if cache else nullcontext():
             store(rows, batch)
 
-    with _starting, _stream_settings(stream.sparkSession):
+    _refuse_if_rows_were_lost(folder)
+    # A query copies the session's settings when it starts, so they are needed only until then.
+    with _starting, default_settings(stream.sparkSession, STREAM_SETTINGS):
         query = (
             stream.writeStream.foreachBatch(store_batch)
             .outputMode(output_mode)
@@ -59,11 +65,13 @@ def drain(
             .trigger(availableNow=True)
             .start()
         )
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        if _has_dropped_rows(query):
+            folder.create_marker(_ROWS_WERE_LOST)
 
-    operators = [operator for batch in query.recentProgress for operator in batch.stateOperators]
-    if any(operator.numRowsDroppedByWatermark for operator in operators):
-        raise RowsOutOfOrder(f"rows came too late to be counted; rebuild {folder.path}")
+    _refuse_if_rows_were_lost(folder)
     if not has_progress(folder):
         store(local_rows(folder.spark, [], stream.schema), "empty")
 
@@ -93,18 +101,11 @@ def progress_folder(folder: Folder) -> Folder:
     return folder / "progress"
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they are needed only until then."""
-    settings = dict(STREAM_SETTINGS)
-    if spark.sparkContext.master.startswith("local"):
-        # Each partition has a state store of its own, and 200 of them overwhelm one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _has_dropped_rows(query: StreamingQuery) -> bool:
+    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
+    return any(operator.numRowsDroppedByWatermark for operator in operators)
+
+
+def _refuse_if_rows_were_lost(folder: Folder) -> None:
+    if (folder / _ROWS_WERE_LOST).exists():
+        raise RowsOutOfOrder(f"rows came too late to be counted; rebuild {folder.path}")

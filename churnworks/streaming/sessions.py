@@ -4,19 +4,24 @@ Both jobs need the raw event stream in landing order.
 """
 
 from datetime import date
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnworks.functions.times import DAY, epoch_seconds, from_epoch_seconds, midnight
+from churnworks.operators.joins import with_keys_of
 from churnworks.sources.folders import Folder
-from churnworks.sources.tables import Table
+from churnworks.sources.scratch import materialize
+from churnworks.sources.tables import KeyedTable, Table
 from churnworks.streaming import admission
 from churnworks.streaming.runner import drain_into, has_progress, progress_folder
 
 VISIT_PAUSE_SECONDS = 1_800
 SILENCE_SECONDS = 30 * DAY
 
+_SPELL = ["user_id", "started_at", "ended_at"]
+
 
 def track_sessions(
     events: DataFrame,
@@ -34,8 +39,9 @@ def track_sessions(
     known = admission.admitted(events).where(F.col("user_id").isNotNull())
     if until is not None:
         known = known.where(F.col("time") <= midnight(until))
+    instant = admission.as_event_time(epoch_seconds(F.col("time")))
     windows = (
-        known.select("user_id", F.timestamp_seconds(epoch_seconds(F.col("time"))).alias("instant"))
+        known.select("user_id", instant.alias("instant"))
         .withWatermark("instant", f"{admission.MAX_DELAY_SECONDS + 1} seconds")
         .groupBy("user_id", F.session_window("instant", f"{max_pause} seconds"))
         .count()
@@ -57,25 +63,35 @@ def track_inactivity(
     Time is up at the start of the day `until`, and later events are ignored; by default it runs to
     the present. Silences are the gaps between sessions whose pauses are shorter than a silence, so
     a late event that shortens one withdraws its alert.
+
+    The alert that ends each such spell is stored in advance and shows once it is due. A run thus
+    rewrites only customers whose spells have changed, and none just because time has passed.
     """
-    end = F.localtimestamp() if until is None else midnight(until)
     spells = track_sessions(events, folder, silence - 1, until)
+    closed, alerts = Table(folder / "closed"), KeyedTable(folder / "alerts", ["user_id"])
+    unseen = list(takewhile(lambda number: not alerts.has(number), closed.live_commits()[::-1]))
+    if unseen:
+        if alerts.exists():
+            recent = closed.read_commits(unseen).drop("commit_no")
+            recent = recent.unionByName(Table(folder / "open").read())
+            changed = recent.join(alerts.read(only=recent), _SPELL, "anti").select("user_id")
+            spells = with_keys_of(spells, materialize(changed), ["user_id"])
+        alerts.upsert(_with_alerts(spells, silence), unseen[0])
+
+    end = F.localtimestamp() if until is None else midnight(until)
+    due = alerts.read().where(F.col("alert_at") <= end)
+    return due.select("user_id", F.col("ended_at").alias("last_seen"), "alert_at", "returned_at")
+
 
+def _with_alerts(spells: DataFrame, silence: int) -> DataFrame:
     # A customer's spells lie a whole silence apart, so each customer has only a few.
     returned_at = F.lead("started_at").over(Window.partitionBy("user_id").orderBy("started_at"))
-    silences = spells.select(
-        "user_id",
-        F.col("ended_at").alias("last_seen"),
-        (F.col("ended_at") + F.make_dt_interval(secs=F.lit(silence))).alias("alert_at"),
-        returned_at.alias("returned_at"),
-    )
-    alerts = Table(folder / "alerts")
-    alerts.replace(silences.where(F.col("alert_at") <= end))
-    return alerts.read()
+    alert_at = F.col("ended_at") + F.make_dt_interval(secs=F.lit(silence))
+    return spells.select(*_SPELL, alert_at.alias("alert_at"), returned_at.alias("returned_at"))
 
 
 def _as_sessions(windows: DataFrame, max_pause: int) -> DataFrame:
-    start, end = (F.unix_seconds(f"session_window.{edge}") for edge in ("start", "end"))
+    start, end = (admission.seconds_of(f"session_window.{edge}") for edge in ("start", "end"))
     return windows.select(
         "user_id",
         from_epoch_seconds(start).alias("started_at"),

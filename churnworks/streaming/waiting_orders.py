@@ -5,59 +5,76 @@ from pyspark.sql import functions as F
 
 from churnworks.functions.ordering import nulls_last
 from churnworks.operators.frames import cached, union_all
-from churnworks.operators.joins import lookup
+from churnworks.operators.joins import maybe_with_keys_of, spread_lookup, with_keys_of
 from churnworks.sources.commits import BatchName
 from churnworks.sources.folders import Folder
-from churnworks.sources.tables import Table
+from churnworks.sources.tables import COMPACT_EVERY, Table
 from churnworks.streaming.runner import drain
 
 _ORDER = ["order_id", "user_id", "order_landed_at"]
+_USER = ["user_id"]
 
 
 def release_orders(users: DataFrame, orders: DataFrame, folder: Folder) -> DataFrame:
     """Each raw order with a user_id: 'released' with the customer's first country, or 'waiting'.
 
-    Both streams have to be in landing order. An order is appended to the released ones once, and
-    until then it is held, without a time limit. The newest user delivery may go on in the next
-    batch and change a country, so its orders show as released but stay held until a later one.
+    Both streams have to be in landing order. The newest user delivery may go on in the next batch
+    and change a country, so its customers are `recent` until a later one makes them `settled`. An
+    order whose customer isn't settled is appended to the held ones, and waits without a time limit.
+    It is appended to the released ones once, in the batch in which both are there; orders of recent
+    customers already show as released. A batch thus writes only its own rows and those it frees.
     """
-    sightings = Table(folder / "user_sightings")
+    settled, recent = Table(folder / "settled_users"), Table(folder / "recent_users")
     released, held = Table(folder / "released"), Table(folder / "held")
 
     def store(rows: DataFrame, batch: BatchName) -> None:
-        if held.has(batch):
+        if recent.has(batch):
             return
         is_order = F.col("order_landed_at").isNotNull()
-        sightings.append(_first_sightings(rows.where(~is_order)), batch)
-        pending = rows.where(is_order).select(_ORDER)
-        if held.exists():
-            pending = held.read().select(_ORDER).unionByName(pending)
-        with cached(_with_release(pending, sightings.read())) as decided:
-            # The held orders are the input of this step, so they are replaced last.
-            released.append(decided.where("is_final").drop("is_final"), batch)
-            held.replace(decided.where("NOT is_final").drop("is_final"), batch)
+        with cached(_new_customers(rows.where(~is_order), recent, settled)) as new:
+            first_seen = F.col("sighting.landed_at")
+            is_settled = first_seen < new.select(F.max(first_seen)).scalar()
+            settled.append(new.where(is_settled), batch)
+            pending = rows.where(is_order).select(_ORDER)
+            if held.exists():
+                pending = pending.union(with_keys_of(held.read(), settled.read_batch(batch), _USER))
+            known = maybe_with_keys_of(settled.read(), pending, _USER)
+            with cached(_with_release(spread_lookup(pending, known, _USER, "left"))) as decided:
+                released.append(decided.where("status = 'released'"), batch)
+                held.append(decided.where("status = 'waiting'").select(_ORDER), batch)
+            # The recent customers are an input of this step, so they are replaced last.
+            recent.replace(new.where(~is_settled), batch)
+        for table in (settled, released, held):
+            table.compact(least_commits=COMPACT_EVERY)
 
     sighting = nulls_last(landed_at=F.col("landed_at"), country=F.col("country"))
     arrivals = [
         users.select(F.col("id").alias("user_id"), sighting.alias("sighting")),
         orders.select("id", "user_id", "landed_at").toDF(*_ORDER),
     ]
-    drain(union_all(arrivals).where(F.col("user_id").isNotNull()), folder, store)
-    return released.read().unionByName(held.read())
+    drain(union_all(arrivals).where(F.col("user_id").isNotNull()), folder, store, cache=True)
+    freeing = settled.read().select("user_id", F.lit(True).alias("is_freed"))
+    matched = spread_lookup(held.read(), union_all([freeing, recent.read()]), _USER, "left")
+    return released.read().unionByName(_with_release(matched.where("is_freed IS NULL")))
 
 
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user_id").agg(F.min("sighting").alias("sighting"))
+def _new_customers(sightings: DataFrame, recent: Table, settled: Table) -> DataFrame:
+    """The first sighting of each customer who isn't settled."""
+    unsettled = sightings.select("user_id", "sighting")
+    if recent.exists():
+        unsettled = unsettled.union(recent.read())
+    firsts = unsettled.groupBy("user_id").agg(F.min("sighting").alias("sighting"))
+    if not settled.exists():
+        return firsts
+    return firsts.join(maybe_with_keys_of(settled.read(), unsettled, _USER), _USER, "anti")
 
 
-def _with_release(orders: DataFrame, sightings: DataFrame) -> DataFrame:
+def _with_release(orders: DataFrame) -> DataFrame:
     first_seen = F.col("sighting.landed_at")
-    newest_delivery = sightings.select(F.max(first_seen)).scalar()
     is_known = first_seen.isNotNull()
-    return lookup(orders, _first_sightings(sightings), ["user_id"], "left").select(
+    return orders.select(
         *_ORDER,
         F.when(is_known, "released").otherwise("waiting").alias("status"),
         F.when(is_known, F.greatest("order_landed_at", first_seen)).alias("released_at"),
         F.col("sighting.country").alias("country"),
-        (is_known & (first_seen < newest_delivery)).alias("is_final"),
     )

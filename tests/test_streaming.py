@@ -1,13 +1,16 @@
 """Streaming jobs under late rows, restarts and stops."""
 
 import os
-from datetime import UTC
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from churnworks.modeling.scorecard import Scorecard, Term
+from churnworks.operators.frames import local_rows
 from churnworks.schemas import EVENTS, ORDERS, USERS
 from churnworks.sources.arrivals import read_records
+from churnworks.sources.dataset import LINES_SCHEMA
 from churnworks.sources.tables import Table
 from churnworks.streaming import attribution, cleaning, customers, dedup, hourly, sessions
 from churnworks.streaming.runner import RowsOutOfOrder
@@ -126,8 +129,43 @@ def test_a_late_event_unites_two_open_sessions(folder, events, stop_then_run):
     assert Table(folder / "closed").read().count() == 2
 
     events.send(event("01-01"))
-    with pytest.raises(RowsOutOfOrder):
-        sessions.track_sessions(events.stream, folder)
+    for _ in range(2):
+        with pytest.raises(RowsOutOfOrder):
+            sessions.track_sessions(events.stream, folder)
+
+
+def test_events_may_land_before_1970(folder, events):
+    then = datetime(1, 1, 1)
+    events.send({"user_id": "u", "date": "01-01-0001 00:00:00", "landed_at": then})
+    assert_same_rows(sessions.track_sessions(events.stream, folder), [("u", then, then, 1)])
+    hours, _ = hourly.track_hourly_activity(events.stream, folder)
+    assert_same_rows(hours, [(then, None, 1, 0, 1)])
+
+
+def test_an_order_counts_once_after_a_stop(folder, orders, stop_then_run):
+    for _ in range(2):
+        orders.send({"user_id": "u", "amount": 5.0})
+        totals = stop_then_run(customers.track_order_totals, orders.stream, folder)
+    assert_same_rows(totals, [("u", 2, 10, None, None)])
+
+
+def test_a_live_score_counts_each_row_once_after_a_stop(folder, orders, events, stop_then_run):
+    users, model = Inbox(folder, USERS), Scorecard(-1, (Term("order_count", 3, lower_bound=2.0),))
+    job = users.stream, orders.stream, events.stream, folder, model
+    users.send({"id": "u"})
+    events.send(event("03-01"))
+    orders.send({"user_id": "u"})
+    stop_then_run(customers.track_churn_scores, *job)
+    orders.send({"user_id": "u"})
+    assert_same_rows(customers.track_churn_scores(*job).drop("updated_at"), [("u", 2, 1, 2, 1.0)])
+
+
+def test_a_new_field_is_stored_once_after_a_stop(spark, folder, stop_then_run):
+    inbox = (folder / "lines").path
+    local_rows(spark, [("f", 1, '{"gift": true}', at("03-01"))], LINES_SCHEMA).write.parquet(inbox)
+    lines = {ORDERS: spark.readStream.schema(LINES_SCHEMA).parquet(inbox)}
+    stored = stop_then_run(cleaning.keep_new_fields, lines, folder)
+    assert_same_rows(stored, [("orders", "f", 1, "gift", "boolean", "true")])
 
 
 def test_a_late_event_withdraws_an_alert(folder, events):
