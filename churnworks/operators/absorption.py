@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.operators.joins import lookup
-from churnworks.sources.scratch import materialize
+from churnworks.sources.scratch import LatestCopy, materialize
 
 STEPS_PER_CYCLE = 10
 
@@ -30,10 +30,11 @@ def expected_outcomes(
     """
     equations = materialize(_equations(materialize(moves)))
     values = equations.where("is_own").selectExpr("state", "gain AS value")
+    latest = LatestCopy()
     for _ in range(max_cycles):
         for step in range(STEPS_PER_CYCLE):
             values = _with_next_change(equations, values, step)
-        changes = materialize(values)
+        changes = latest.replace(values)
         shares = _best_shares(changes)
         # A step's share applies to its own change and to those of all steps before it.
         factors = shares[::-1].cumsum()[::-1]

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.operators.joins import lookup
-from churnworks.sources.scratch import materialize
+from churnworks.sources.scratch import LatestCopy, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,14 +15,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrinks by a constant factor each time, so the number of passes grows with the logarithm of a
     component's size, whatever its shape, and the total work is linear.
     """
-    links = materialize(_distinct_links(edges, "a", "b"))
-    passes = []
+    latest, passes = LatestCopy(), []
+    links = latest.replace(_distinct_links(edges, "a", "b"))
     while not links.isEmpty():
-        leaders = _leaders(links, seed=len(passes))
+        leaders = materialize(_leaders(links, seed=len(passes)))
         passes.append(leaders)
         with_a = lookup(links, leaders.toDF("a", "leader_a"), ["a"])
         with_both = lookup(with_a, leaders.toDF("b", "leader_b"), ["b"])
-        links = materialize(_distinct_links(with_both, "leader_a", "leader_b"))
+        links = latest.replace(_distinct_links(with_both, "leader_a", "leader_b"))
 
     components = (passes.pop() if passes else links).toDF("node", "component")
     for leaders in reversed(passes):

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -110,3 +111,17 @@ def test_a_sample_is_fair_to_copies_and_ignores_partitioning(spark):
     assert len(sample) == 900 - sample[(None,)] + 1
     assert Counter(sample_rows(rows.repartition(3), 900, seed=1).collect()) == sample
     assert Counter(sample_rows(rows, 900, seed=2).collect()) != sample
+
+
+def test_scratch_space_does_not_grow_with_the_cycles_of_a_walk(spark):
+    steps = [(str(n), str(n + step), None, 1) for n in range(1, 60) for step in (-1, 1)]
+    moves = local_rows(spark, [*steps, ("0", None, 0, 1), ("60", None, 1, 1)], MOVES)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def copies_left(cycles):
+        before = len(list(shared.glob("rows_*")))
+        with pytest.raises(ArithmeticError):
+            expected_outcomes(moves, max_cycles=cycles)
+        return len(list(shared.glob("rows_*"))) - before
+
+    assert copies_left(1) == copies_left(3)
