@@ -1,12 +1,18 @@
 """Retention campaigns: whom to contact, whom to hold out, and what difference it made."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnworks.functions.draws import uniform
+from churnworks.functions.times import midnight
+from churnworks.operators.joins import spread_lookup
 from churnworks.operators.running import with_global_rank
+from churnworks.sources.scratch import materialize
 
 _Z_95 = 1.959963984540054
+_MEMBER = ["campaign", "user_id"]
 
 
 def email_targets(scored: DataFrame, percent: int = 10) -> DataFrame:
@@ -42,17 +48,46 @@ def assign_holdout(targets: DataFrame, campaign: str, holdout: float, seed: int
     return targets.select(F.lit(campaign).alias("campaign"), "user_id", contacted)
 
 
+def impact_of_campaigns(
+    log: DataFrame, users: DataFrame, orders: DataFrame, as_of: date, days: int = 30
+) -> DataFrame:
+    """`measure_impact` from a contact log (campaign, user_id, contacted, sent_at) and silver rows.
+
+    A customer has lapsed if they place no order in the `days` after their first entry. That entry
+    also decides their group, since going by second attempts or mistaken contacts would undo the
+    random split. Names are compared without case and outer spaces. Entries without a group or a
+    known customer don't count, nor do customers whose days aren't over by `as_of`.
+    """
+    campaign = F.lower(F.trim("campaign")).alias("campaign")
+    entries = log.dropna(subset=["user_id", "contacted"]).groupBy(campaign, "user_id")
+    firsts = entries.agg(F.min(F.struct("sent_at", "contacted")).alias("first"))
+    known = firsts.join(users.select("user_id").distinct(), "user_id", "semi")
+    end = F.col("sent_at") + F.make_dt_interval(F.lit(days))
+    listed = known.select("campaign", "user_id", "first.*").withColumn("end", end)
+    contacts = materialize(listed.where(F.col("end") <= midnight(as_of)))
+
+    period = F.struct("campaign", "sent_at", "end")
+    periods = contacts.groupBy("user_id").agg(F.collect_list(period).alias("periods"))
+    placed = spread_lookup(orders.select("user_id", "creation_date").dropna(), periods, ["user_id"])
+    in_time = (F.col("creation_date") > F.col("sent_at")) & (F.col("creation_date") <= F.col("end"))
+    buyers = placed.select("user_id", "creation_date", F.inline("periods")).where(in_time)
+    stayed = buyers.select(*_MEMBER, F.lit(False).alias("lapsed")).distinct()
+    outcomes = contacts.select(_MEMBER).join(stayed, _MEMBER, "left").fillna(True)
+    return measure_impact(contacts, outcomes)
+
+
 def measure_impact(contacts: DataFrame, outcomes: DataFrame) -> DataFrame:
     """For each campaign, how much less often contacted customers lapsed than held-out ones.
 
     `contacts` has (campaign, user_id, contacted) and `outcomes` one (user_id, lapsed) for each
-    customer. The reduction comes with Newcombe's 95 % interval, which holds up for small groups
-    and for rates near 0 or 1. It is null if either group is empty.
+    customer, or with `campaign` for each of their campaigns. The reduction comes with Newcombe's
+    95 % interval, which holds up for small groups and for rates near 0 or 1. It is null if either
+    group is empty.
     """
     groups = {"contacted": F.col("contacted"), "holdout": ~F.col("contacted")}
     lapsed = F.col("lapsed").cast("int")
     rates = (
-        contacts.join(outcomes, "user_id")
+        contacts.join(outcomes, [key for key in _MEMBER if key in outcomes.columns])
         .groupBy("campaign")
         .agg(
             *(F.count_if(member).alias(f"{name}_users") for name, member in groups.items()),

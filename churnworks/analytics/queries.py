@@ -135,6 +135,13 @@ def phone_campaign_call_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.phone_call_list(_scored_customers(spark, data_dir))
 
 
+def campaign_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each campaign in the contact log reduced lapses over the following 30 days."""
+    data = Layers(spark, data_dir)
+    silver = data.silver_users, data.silver_orders
+    return campaigns.impact_of_campaigns(data.campaign_contacts, *silver, data.as_of)
+
+
 def _scored_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Layers(spark, data_dir)
     return with_scores(data.current_features, Registry.of(data).load(CHAMPION))

@@ -9,7 +9,10 @@ from churnworks.synthetic.shop import Shop, existing_customers, observed_cohorts
 
 
 def synthetic_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled stand-in customers, drawn from sign-up cohorts as large as the real ones."""
+    """Labelled stand-in customers, drawn from sign-up cohorts as large as the real ones.
+
+    The labelling rule needs an order, so the three in ten who draw none are left out.
+    """
     data = Dataset(spark, data_dir)
     cohorts = materialize(observed_cohorts(data.users))
     return Shop(data.as_of).feeds(cohorts)[USERS]

@@ -43,8 +43,9 @@ def growing_cohorts(spark: SparkSession, as_of: date, scale: float = 1.0) -> Dat
 
 
 def observed_cohorts(users: DataFrame) -> DataFrame:
-    """(first_day, days, size) of each month in which the given raw user records signed up."""
-    months = users.select(month_of(parse_time("creation_date")).alias("first_day")).dropna()
+    """(first_day, days, size) of each month in which customers first signed up; each id once."""
+    first_day = F.min(month_of(parse_time("creation_date"))).alias("first_day")
+    months = users.groupBy("id").agg(first_day).dropna()
     sizes = months.groupBy("first_day").agg(F.count("*").alias("size"))
     return sizes.select("first_day", F.day(F.last_day("first_day")).alias("days"), "size")
 

@@ -26,6 +26,9 @@ SCHEMAS = {
         for feed in FEEDS
     },
     **{f"{kind}_file_lines": pa.schema(_LINES) for kind in ("user", "order", "event")},
+    "campaign_contacts": pa.schema(
+        {"campaign": pa.string(), "user_id": pa.string(), "contacted": pa.bool_(), "sent_at": _TIME}
+    ),
     "model_versions": pa.schema(
         {"model_version": pa.int64(), "registered_at": _TIME, "base_points": pa.int32()}
     ),
@@ -125,6 +128,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         tables[f"raw_{feed.name}"] = rows + draw.choices(rows, k=size // 10)
         records = [make(draw)[:-1] for _ in range(size // 3)]
         tables[f"{feed.name[:-1]}_file_lines"] = _file_lines(draw, feed, records)
+    entries = (["mail", " Mail", "phone"], _USER_IDS + ["nobody"], [True, False, None], _ANCHORS)
+    tables["campaign_contacts"] = [tuple(map(draw.choice, entries)) for _ in range(300)]
     return tables
 
 

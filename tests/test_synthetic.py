@@ -85,7 +85,9 @@ def test_the_seed_alone_decides_the_rows(cohorts, feeds):
 
 def test_observed_cohorts_are_calendar_months(spark):
     sign_ups = [text("02-01"), text("02-28 23:59:59"), text("03-01"), "n/a"]
-    cohorts = observed_cohorts(raw(spark, USERS, *({"creation_date": one} for one in sign_ups)))
+    records = [{"id": user, "creation_date": day} for user, day in zip("abcd", sign_ups)]
+    again = [{"id": user, "creation_date": text("03-01")} for user in ("a", "c", None)]
+    cohorts = observed_cohorts(raw(spark, USERS, *records, *again))
     assert_same_rows(cohorts, [(date(2025, 2, 1), 28, 2), (date(2025, 3, 1), 31, 1)])
 
 
