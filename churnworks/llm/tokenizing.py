@@ -3,8 +3,10 @@
 import hashlib
 import os
 from functools import cached_property
+from itertools import batched, repeat
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tokenizers
@@ -14,6 +16,8 @@ from churnworks.llm.arrays import split_words
 # Words whose ids a worker keeps. Frequent words come early, so the first ones are kept.
 _REMEMBERED_WORDS = 500_000
 _TEXTS_PER_CALL = 256
+_WORDS_PER_RUN = 32
+_WORD_END = " \x01 "
 _ID_LISTS = pa.list_(pa.uint32())
 _SPACING_PROBE = " It's  12,5\t%\n\nof\x0b(a) \x0c\N{COMBINING ACUTE ACCENT}B\r\n's . "
 
@@ -32,7 +36,7 @@ class Tokenizer:
             raise ValueError(f"{file} is neither a .json nor a .model tokenizer")
         self._content = file.read_bytes()
         self._is_json = file.suffix == ".json"
-        self._known_words = pa.array([], pa.string())
+        self._known_words: dict[str, int] = {}
         self._known_ids = pa.array([], _ID_LISTS)
         release = libraries[file.suffix].__version__
         self.version = hashlib.sha256(release.encode() + self._content).hexdigest()
@@ -46,16 +50,28 @@ class Tokenizer:
         if not self.ignores_spacing:
             return self._encode_each(texts.to_pylist())
         words, offsets = split_words(texts)
-        known = len(self._known_words)
-        coded = pa.concat_arrays([self._known_words, words]).dictionary_encode()
-        new_ids = self._encode_each(coded.dictionary[known:].to_pylist())
-        word_ids = pa.concat_arrays([self._known_ids, new_ids])
-        if known < _REMEMBERED_WORDS:
-            self._known_words = coded.dictionary[:_REMEMBERED_WORDS]
-            self._known_ids = word_ids[:_REMEMBERED_WORDS]
-        in_order = word_ids.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._known_words.get, distinct, repeat(-1)), np.int64)
+        known, new_words = len(self._known_words), distinct[places < 0].tolist()
+        places[places < 0] = known + np.arange(len(new_words))
+        word_ids = pa.concat_arrays([self._known_ids, self._encode_words(new_words)])
+        self._known_words.update(zip(new_words, range(known, _REMEMBERED_WORDS)))
+        self._known_ids = word_ids[:_REMEMBERED_WORDS]
+        in_order = word_ids.take(places[coded.indices.to_numpy()])
         return pa.ListArray.from_arrays(in_order.offsets.take(offsets), in_order.values)
 
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """`_encode_each` at less overhead: in runs, with a mark after each word to cut them at."""
+        mark = self._encode_each([_WORD_END]).values.to_numpy()
+        runs = [_WORD_END.join([*run, ""]) for run in batched(words, _WORDS_PER_RUN)]
+        ids = self._encode_each(runs).values.to_numpy()
+        ends = np.flatnonzero(np.isin(ids, mark))
+        if len(mark) != 1 or len(ends) != len(words):
+            return self._encode_each(words)
+        offsets = np.r_[0, ends - np.arange(len(ends))].astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+
     def _encode_each(self, texts: list[str]) -> pa.ListArray:
         parts = [pa.array([], _ID_LISTS)]
         for start in range(0, len(texts), _TEXTS_PER_CALL):

@@ -13,7 +13,7 @@ from tests.llm.corpus import documents, jumbles, library_ids, numbered, with_cla
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
 AWKWARD_TEXTS = jumbles(
     [*"  \t\n\r\x0b\x0c\x1c\x85\xa0\u2003\u0301\0'sΣİé😀1.", "the", "<|endoftext|>", "</s>"], 1500
-)
+) + ["control \x01 characters\x01"]
 
 
 @pytest.mark.parametrize("file", FILES)
