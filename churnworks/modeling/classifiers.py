@@ -229,7 +229,7 @@ def _check_convergence(steps: int) -> None:
 
 
 def _bin_terms(labelled: DataFrame, bins: int) -> list[Term]:
-    shares = [step / bins for step in range(1, bins)]
+    shares = F.expr(f"array({', '.join(f'{step / bins}D' for step in range(1, bins))})")
     quantiles = labelled.agg(*(F.percentile_approx(name, shares) for name in NUMERIC_FEATURES))
     return [
         Term(feature, lower_bound=lower, upper_bound=upper)

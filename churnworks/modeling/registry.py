@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, fields, replace
 from datetime import UTC, date, datetime
 from typing import NamedTuple
 
@@ -148,7 +148,9 @@ class StoredRegistry:
     def import_from(self, registry: Registry) -> None:
         """Start with the contents of another registry. Does nothing if this one isn't empty."""
         if not self._entries.exists():
-            self._add(registry, "import")
+            # A term without a version would otherwise join the model that gets that number.
+            terms = registry.terms.join(registry.versions, "model_version", "semi")
+            self._add(replace(registry, terms=terms), "import")
 
     def register(
         self, model: Model, alias: str, at: datetime | None = None, training: Training = Training()

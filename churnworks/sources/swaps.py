@@ -35,7 +35,7 @@ class SwappedFolders:
         self._finish_swap()
         return self.root / name
 
-    def replace(self, writers: Mapping[str, DataFrameWriter], subfolder: str) -> None:
+    def replace(self, writers: Mapping[str, DataFrameWriter], subfolder: str = "") -> None:
         """Replace each named folder with one that has its writer's data files in `subfolder`."""
 
         def write(name: str) -> None:

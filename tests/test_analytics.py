@@ -6,11 +6,9 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from churnworks.analytics import campaigns, queries
-from churnworks.functions.draws import uniform
-from churnworks.operators.frames import local_rows, union_all
+from churnworks.operators.frames import local_rows
 from churnworks.plain_sql import plain_sql
 from churnworks.schemas import NUMERIC_FEATURES
 from tests.comparison import assert_same_rows, duck
@@ -102,17 +100,19 @@ def test_a_campaign_s_effect_has_the_published_interval(spark):
 
 
 def test_a_planted_effect_is_found_in_a_contact_log(spark):
-    users = spark.range(8_000).selectExpr("string(id) AS user_id")
-    halves = {"helpful": users.where("user_id % 2 = 0"), "idle": users.where("user_id % 2 = 1")}
-    log = union_all(campaigns.assign_holdout(halves[name], name, 0.5) for name in halves)
-    log = log.withColumn("sent_at", F.expr("TIMESTAMP_NTZ '2025-03-01'"))
-    chance = F.expr("if(contacted AND campaign = 'helpful', 0.5, 0.3)")
-    orders = log.where(uniform("buys", "user_id") < chance).selectExpr(
-        "user_id", "sent_at + INTERVAL 10 DAYS AS creation_date"
+    """Three in ten customers order, but five in ten of those whom the helpful campaign contacts."""
+    log = spark.range(8_000).selectExpr(
+        "if(id < 4000, 'helpful', 'idle') AS campaign",
+        "string(id) AS user_id",
+        "id % 4000 < 2000 AS contacted",
+        "TIMESTAMP_NTZ '2025-03-01' AS sent_at",
     )
-    impact = campaigns.impact_of_campaigns(log, users, orders, date(2025, 7, 1))
+    buyers = log.where("user_id % 10 < if(contacted AND campaign = 'helpful', 5, 3)")
+    orders = buyers.selectExpr("user_id", "sent_at + INTERVAL 10 DAYS AS creation_date")
+    impact = campaigns.impact_of_campaigns(log, log.select("user_id"), orders, date(2025, 7, 1))
     for row, effect in zip(impact.orderBy("campaign").collect(), [0.2, 0.0], strict=True):
-        assert effect - 0.07 < row.reduction_low < effect < row.reduction_high < effect + 0.07
+        assert row.lapse_reduction == pytest.approx(effect)
+        assert effect - 0.04 < row.reduction_low < effect < row.reduction_high < effect + 0.04
 
 
 def test_each_campaign_holds_out_its_own_share(spark):
