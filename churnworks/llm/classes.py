@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.operators.components import connected_components
+from churnworks.operators.joins import lookup
 from churnworks.operators.salting import with_group_totals
 from churnworks.sources.scratch import materialize
 
@@ -30,7 +31,9 @@ def smallest_reachable(links: DataFrame, passes: int = _PASSES_BY_ID) -> DataFra
 
     offers = links.select(F.explode(F.array("a", "b")).alias("id"), "a")
     leaders = offers.groupBy("id").agg(F.min("a").alias("leader"))
-    merged = links.join(leaders.toDF("b", "of_b"), "b").join(leaders.toDF("a", "of_a"), "a")
+    # The many links into a class's smallest id become one before they are shuffled by that id.
+    halfway = links.join(leaders.toDF("b", "of_b"), "b").select("a", "of_b").distinct()
+    merged = lookup(halfway, leaders.toDF("a", "of_a"), ["a"])
     above = smallest_reachable(merged.select("of_a", "of_b"), passes - 1)
-    resolved = leaders.join(above.toDF("leader", "component"), "leader", "left")
+    resolved = lookup(leaders, above.toDF("leader", "component"), ["leader"], "left")
     return resolved.select("id", F.coalesce("component", "leader").alias("component"))
