@@ -7,7 +7,7 @@ import pytest
 from churnworks.cli import main
 from churnworks.layers.derived import Layers
 from churnworks.layers.gold import FEATURE_TABLE
-from churnworks.modeling.registry import CHALLENGER, Registry
+from churnworks.modeling.registry import CHALLENGER, CHAMPION, Registry
 from churnworks.plain_sql import plain_sql
 from churnworks.plans import queries
 from churnworks.plans import workflow as workflow_module
@@ -97,7 +97,8 @@ def test_the_tasks_run_from_the_command_line_on_a_made_up_shop(spark, folder, na
     output("compact")
     assert output("test").count(": 0 failures") == 6
     assert output("score").startswith("trained: True")
-    assert output("retrain") == "version: 2; promoted: False\n"
+    contest = output("retrain")
+    assert output("retrain") == contest
 
     archive = Layers(spark, (folder / "archive").path)
     output("archive", archive.path)
@@ -105,6 +106,9 @@ def test_the_tasks_run_from_the_command_line_on_a_made_up_shop(spark, folder, na
         assert_same_rows(archive.features, spark.table(f"{namespace}.{FEATURE_TABLE}").collect())
     assert archive.lines(ORDERS).count() == archive.orders.count()
     assert Registry.of(archive).load(CHALLENGER).version == 2
+    # The made-up labels carry no signal, so either model may win.
+    promoted = Registry.of(archive).load(CHAMPION).version == 2
+    assert contest == f"version: 2; promoted: {promoted}\n"
 
 
 def test_queries_run_from_the_command_line(spark, folder, small_dir, capsys):
