@@ -15,7 +15,8 @@ def whole_text(text: Column | str) -> Column:
 
 def content_digest(text: Column | str) -> Column:
     """The 32 bytes of the text's SHA-256, with null as empty."""
-    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
+    # Were it nullable, a join on it would add a filter that hashes every text a second time.
+    return F.coalesce(F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)), F.lit(b""))
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:

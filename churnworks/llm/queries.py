@@ -94,7 +94,7 @@ def without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, the places of secrets and counts of the three commonest kinds."""
     docs, ledger = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "secret_ledger")
-    found = scan_secrets(docs.select("doc_id", "text"), ledger)
+    found = scan_secrets(docs, ledger)
     return found.select("doc_id", *_span_report("secrets", ("assign", "access", "hex")))
 
 

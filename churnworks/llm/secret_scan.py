@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from churnworks.llm.columns import content_digest, once, whole_text
 from churnworks.llm.spans import replace_spans, running
+from churnworks.operators.joins import lookup
 from churnworks.operators.salting import salted_lookup
 from churnworks.sources.folders import Folder
 from churnworks.sources.scratch import materialize
@@ -69,34 +70,44 @@ def scan_secrets(
     key_cols: Sequence[str] = ("doc_id",),
     text_col: str = "text",
 ) -> DataFrame:
-    """Add `secrets` to each row: its (kind, start, end) in code points, by start and rule order.
+    """(key columns, blob, secrets) for each row of `versions`.
 
     A row is one version of a file or document, which `key_cols`, such as a path and a revision,
-    tell from others. Only pairs of a blob and a rule version that the ledger hasn't seen are
-    scanned, and they are appended to it in one all-or-nothing write, by one writer at a time.
+    tell from others. `secrets` lists (kind, start, end) in code points, by start and rule order.
+    Only pairs of a blob and a rule version that the ledger hasn't seen are scanned, and they are
+    appended to it in one all-or-nothing write, by one writer at a time.
 
     A null text counts as empty, and texts of any length are scanned whole. Repeated rows and null
-    keys each keep their row, and an empty table gives none. A column `secrets` is replaced.
+    keys each keep their row, an empty table gives none, and other columns are left out.
     """
-    ledger = Table(ledger_folder)
-    blob = content_digest(text_col).alias("blob")
-    _scan_unseen(versions.select(blob, F.col(text_col).alias("text")), ledger, rules)
-
-    rows = versions.drop("secrets").select(F.struct("*").alias("row"), blob)
-    spread_by = [F.col("row")[name] for name in key_cols]
-    found = salted_lookup(rows, _findings(ledger, rules), ["blob"], spread_by, "left")
-    return found.select("row.*", F.coalesce("secrets", F.array()).alias("secrets"))
+    ledger, blob = Table(ledger_folder), content_digest(text_col).alias("blob")
+    paths = materialize(versions.select(*key_cols, blob))
+    _scan_unseen(paths, versions.select(blob, F.col(text_col).alias("text")), ledger, rules)
+    found = salted_lookup(paths, _findings(ledger, rules), ["blob"], key_cols, "left")
+    return found.withColumn("secrets", F.coalesce("secrets", F.array()))
 
 
 def redact_secrets(
-    scanned: DataFrame, text_col: str = "text", marker: str = "[REDACTED]"
+    versions: DataFrame, scanned: DataFrame, text_col: str = "text", marker: str = "[REDACTED]"
 ) -> DataFrame:
-    """The result of `scan_secrets` with `marker` in place of each secret; other texts stay."""
-    return scanned.withColumn(text_col, replace_spans(F.col(text_col), F.col("secrets"), marker))
+    """`versions` with `marker` in place of each secret that `scan_secrets` found in them.
+
+    All rows and columns stay, and `secrets` is added in place of any column of that name.
+    """
+    key = F.struct(*scanned.drop("blob", "secrets").columns).alias("key")
+    flagged = scanned.where(F.size("secrets") > 0).select(key, "blob", "secrets").distinct()
+    blob = content_digest(text_col).alias("blob")
+    rows = versions.drop("secrets").select(F.struct("*").alias("row"), key, blob)
+    # Few rows are flagged as a rule. Once Spark knows their size, it needn't shuffle the texts.
+    found = lookup(rows, materialize(flagged), ["key", "blob"], "left")
+    found = found.select("row.*", F.coalesce("secrets", F.array()).alias("secrets"))
+    return found.withColumn(text_col, replace_spans(F.col(text_col), F.col("secrets"), marker))
 
 
-def _scan_unseen(blobs: DataFrame, ledger: Table, rules: Sequence[SecretRule]) -> None:
-    due = blobs.select("blob").distinct().withColumn("rules", _versions(rules))
+def _scan_unseen(
+    paths: DataFrame, blobs: DataFrame, ledger: Table, rules: Sequence[SecretRule]
+) -> None:
+    due = paths.select("blob").distinct().withColumn("rules", _versions(rules))
     if ledger.exists():
         seen = ledger.read().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
         unseen = F.array_except("rules", F.coalesce("seen", F.array())).alias("rules")

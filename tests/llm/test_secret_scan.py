@@ -40,7 +40,7 @@ def latest_scans(folder):
 def test_spans_are_those_of_leftmost_matches_in_code_points(spark, folder):
     pieces = [*"=: \"'😀é\nx", "token", "Api_Key=", "to\u212aen=", "AKIA", "0123456789", "abcdef"]
     texts = jumbles(pieces, 8_000)
-    found = dict(scan_secrets(documents(spark, texts), folder).drop("text").collect())
+    found = dict(scan_secrets(documents(spark, texts), folder).drop("blob").collect())
     expected = list(map(brute_force, texts))
     assert {span[0] for spans in expected for span in spans} == set(PATTERNS)
     for n, spans in enumerate(expected):
@@ -80,7 +80,8 @@ def test_every_default_rule_finds_its_kind(spark, folder):
         f"passwd: 'made-up' AKIA{'X' * 16} {'ab' * 12} -----BEGIN RSA PRIVATE KEY-----\nbm8=\n"
         "-----END RSA PRIVATE KEY----- eyJtYWRlIjoxfQ.eyJ1cCI6MTIzfQ.c2ln db://ann:pw@host"
     )
-    found = redact_secrets(scan_secrets(documents(spark, [text]), folder), marker="#").first()
+    docs = documents(spark, [text])
+    found = redact_secrets(docs, scan_secrets(docs, folder), marker="#").first()
     assert [secret.kind for secret in found.secrets] == [rule.kind for rule in DEFAULT_RULES]
     assert found.text == "#' # # # # db://#@host"
 
@@ -88,10 +89,10 @@ def test_every_default_rule_finds_its_kind(spark, folder):
 def test_odd_rows_and_redaction(spark, folder):
     overlapping, dense = f"é token={'0f' * 12}!", "😀 secret=abcdef " * 100_000
     rows = [(1, None), (2, ""), (None, "clean"), (3, overlapping), (3, overlapping), (4, dense)]
-    found = scan_secrets(with_clashing_columns(numbered(spark, rows)), folder)
+    docs = with_clashing_columns(numbered(spark, [*rows, (None, overlapping)]))
     assert_same_rows(
-        redact_secrets(found, marker="#").select("doc_id", "text"),
-        [*rows[:3], (3, "é #!"), (3, "é #!"), (4, "😀 # " * 100_000)],
+        redact_secrets(docs, scan_secrets(docs, folder), marker="#").select("doc_id", "text"),
+        [*rows[:3], (None, "é #!"), (3, "é #!"), (3, "é #!"), (4, "😀 # " * 100_000)],
     )
     assert scan_secrets(documents(spark, []), folder / "empty").isEmpty()
 
