@@ -13,7 +13,7 @@ from churnworks.llm.language_id import fit_language_model, identify_language
 from churnworks.llm.minhash_dedup import near_duplicate_classes
 from churnworks.llm.queries import packing_layout, read_table
 from churnworks.llm.secret_scan import redact_secrets, scan_secrets
-from churnworks.sources.scratch import materialize, scratch_folder
+from churnworks.sources.scratch import LatestCopy, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,10 +29,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest `doc_id`, of each class of near duplicates.
 
-    Texts without words are in no class and stay. Rows without a `doc_id` can't be ranked and go.
+    Texts without words and rows without a `doc_id` are in no class, and stay.
     """
     kept = near_duplicate_classes(docs).where("kept").select("doc_id")
-    return docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "semi").to(docs.schema)
+    unique = docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "semi")
+    return docs.where("doc_id IS NULL").unionByName(unique)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +47,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a marker and correct `n_chars`. All other rows stay as they are."""
-    masked = redact_secrets(scan_secrets(_set_aside(docs), scratch_folder(spark, "secret_ledger")))
+    scanned = scan_secrets(docs, scratch_folder(spark, "secret_ledger"))
+    masked = redact_secrets(_set_aside(docs), scanned)
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("rest.n_chars"))
     return _restored(masked.withColumn("rest", F.col("rest").withField("n_chars", n_chars)), docs)
 
@@ -67,9 +69,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the `documents` table. Each result is written and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs, latest = read_table(spark, sf_dir, "documents"), LatestCopy()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = latest.replace(stage(spark, docs, sf_dir))
     return docs
 
 
