@@ -16,7 +16,10 @@ _ROUNDING = 1e-4
 
 
 class BinaryCoder:
-    """Codes for vectors of `dimensions` components, with one bit each, padded to 64 bits."""
+    """Codes for vectors of `dimensions` components, with one bit each, padded to 64 bits.
+
+    The rotation is a dense matrix, which suits up to a few thousand dimensions.
+    """
 
     def __init__(self, dimensions: int, seed: int):
         self.bits = 64 * math.ceil(dimensions / 64)

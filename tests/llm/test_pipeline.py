@@ -35,7 +35,7 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, tmp_path):
 
     gone = {
         "language_id": {NULL_TEXT, EMPTY, DIGITS},
-        "near_dedup": {COPY, NEAR_COPY, None},
+        "near_dedup": {COPY, NEAR_COPY},
         "decontamination": {LEAK},
         "secret_scan": set(),
     }
@@ -65,7 +65,8 @@ def test_an_empty_table(spark, small_dir, name, stage):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
 def test_later_stages_keep_null_and_empty_texts(spark, small_dir, name, stage):
     docs = local_rows(spark, [(1, None, None, None, None), (2, "", "", "", 0)], SCHEMA)
-    assert_same_rows(stage(spark, docs, small_dir).select("doc_id"), [(1,), (2,)])
+    kept = stage(spark, with_clashing_columns(docs), small_dir)
+    assert_same_rows(kept.select("doc_id"), [(1,), (2,)])
 
 
 def test_a_whole_run_keeps_most_documents(spark, small_dir):
