@@ -82,23 +82,17 @@ def fit_language_model(
     `MAX_LANGUAGES` labels are an error.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
+    sizes = rows.dropna(subset="lang").groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} has more than {MAX_LANGUAGES} values")
-    if not sizes:
-        return LanguageModel({})
 
-    # Only low draws can win, so about twice the sample is all that is shuffled.
-    cutoffs = F.create_map(*(F.lit(x) for lang, n in sizes for x in (lang, 2 * examples / n)))
-    excerpt = F.left(whole_text("text"), F.lit(_CHARS_PER_EXAMPLE)).alias("text")
-    low = rows.where(F.col("draw") <= cutoffs[F.col("lang")]).select("lang", "draw", excerpt)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
-    sample = low.distinct().withColumn("place", place).where(F.col("place") <= examples)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
-    joined = sample.groupBy("lang").agg(F.array_join(in_order, " ")).collect()
-    return LanguageModel({lang: _distinct_words(text) for lang, text in sorted(joined)})
+    # Only low draws can win. The cutoff is raised for a language whose rows are mostly copies.
+    cutoffs, samples = {lang: 3 * examples / size for lang, size in sizes}, {}
+    while cutoffs:
+        samples |= _lowest_draws(rows, cutoffs, examples)
+        short = (lang for lang in cutoffs if len(samples.get(lang, [])) < examples)
+        cutoffs = {lang: 16 * cutoffs[lang] for lang in short if cutoffs[lang] < 1}
+    return LanguageModel({lang: _distinct_words(" ".join(samples[lang])) for lang in samples})
 
 
 def identify_language(
@@ -124,6 +118,19 @@ def identify_language(
     return with_fields(docs, map_texts(spark, text_col, judge, result_type))
 
 
+def _lowest_draws(rows: DataFrame, cutoffs: dict[str, float], count: int) -> dict[str, list[str]]:
+    """For each language, excerpts of the `count` distinct texts of lowest draw under its cutoff."""
+    cutoff = F.create_map(*(F.lit(x) for pair in cutoffs.items() for x in pair))[F.col("lang")]
+    draw = F.xxhash64("text") / 2.0**64 + 0.5
+    low = rows.where((draw <= cutoff) & F.col("text").rlike(r"\p{L}"))
+    excerpt = F.left(whole_text("text"), F.lit(_CHARS_PER_EXAMPLE)).alias("text")
+    distinct = low.select("lang", draw.alias("draw"), excerpt).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
+    sample = distinct.withColumn("place", place).where(F.col("place") <= count)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))["text"]
+    return dict(sample.groupBy("lang").agg(in_order).collect())
+
+
 def _distinct_words(text: str) -> bytes:
     """Each word once and in lower case, so that a text gains nothing by repeating itself."""
     words = text.lower().encode().translate(_ONLY_LETTERS).split()

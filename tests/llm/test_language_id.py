@@ -15,7 +15,7 @@ from tests.llm.corpus import SYLLABLES, documents, numbered, speech, with_clashi
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(lang, speech(lang, 80, n)) for lang in SYLLABLES for n in range(60)]
-    rows += [(None, "unlabelled"), ("ka", None), ("no letters", "123"), *[rows[0]] * 500]
+    rows += [(None, "unlabelled"), ("ka", None), ("no letters", "123"), *[rows[0]] * 5_000]
     return local_rows(spark, rows, "lang string, text string")
 
 
