@@ -33,6 +33,8 @@ class IncrementalFeatures:
 
     def apply(self, users: DataFrame, orders: DataFrame, events: DataFrame, batch: int) -> None:
         """Take in a batch of silver rows and replace the feature rows of their customers."""
+        if self._features.has(batch):
+            return
         appends = [
             lambda: self._users.append(users.where("user_id IS NOT NULL"), batch),
             lambda: self._sessions.append(self._new_sessions(events), batch),

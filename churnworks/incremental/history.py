@@ -26,6 +26,8 @@ class UserHistory:
 
     def apply(self, rows: DataFrame, batch: BatchName) -> None:
         """Take in raw user records and rewrite the versions of the customers among them."""
+        if self._versions.has(batch):
+            return
         sightings = rows.where(F.col("id").isNotNull()).select(
             F.col("id").alias("user_id"), "landed_at", F.struct(*TRACKED).alias("state")
         )

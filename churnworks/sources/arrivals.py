@@ -4,6 +4,8 @@ The parser is chosen for each file. Delivered files hold one record on each line
 a `LandingZone` wrote may a CSV cell span lines, or a JSON number be NaN or infinite.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -40,11 +42,9 @@ def with_record(lines: DataFrame, feed: Feed) -> DataFrame:
 
     Besides the feed's columns it has `new_fields`: the JSON text of undeclared fields, by name.
     """
-    line = F.col("line")
     if feed.file_format == "json":
-        non_finite = is_own_file(F.col("file_name"))
-        return lines.withColumn("record", parse_json_record(line, feed.schema, non_finite))
-    cut = lines.withColumn("cells", csv_cells(line, len(feed.columns)))
+        return lines.withColumn("record", _json_record(feed))
+    cut = lines.withColumn("cells", csv_cells(F.col("line"), len(feed.columns)))
     record = _without_new_fields(csv_record("cells", feed.columns))
     return cut.withColumn("record", record).drop("cells")
 
@@ -78,6 +78,12 @@ def read_records(folder: Folder, feed: Feed) -> DataFrame:
     return accepted.select("record.*", "landed_at").drop("new_fields")
 
 
+@cache
+def _json_record(feed: Feed) -> Column:
+    """The expression is large, so it is built once and not for every batch."""
+    return parse_json_record(F.col("line"), feed.schema, is_own_file(F.col("file_name")))
+
+
 def _reader(folder: Folder, bytes_per_batch: int = BYTES_PER_BATCH) -> DataStreamReader:
     return folder.spark.readStream.options(
         recursiveFileLookup="true", maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d"
