@@ -83,7 +83,7 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document without the lines that occur earlier in the corpus, and where they stood."""
+    """Each document without the lines and passages that occur earlier, and where they stood."""
     cleaned = remove_repeated_units(read_table(spark, sf_dir, "documents"))
     zero = F.lit(0).cast("long")
     chars = F.aggregate("removed", zero, lambda total, cut: total + cut["end"] - cut["start"])

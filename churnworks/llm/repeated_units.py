@@ -1,30 +1,26 @@
-"""Removing lines or paragraphs that occur earlier in the corpus.
+"""Removing lines, paragraphs and passages that occur earlier in the corpus.
 
-Every unit is normalised and hashed, the digests are grouped over the whole corpus, and all but the
-earliest occurrence are cut out. Only digests and offsets are grouped, never text.
+Every unit (see `text_units`) is normalised and hashed, the digests are grouped over the whole
+corpus, and all but the earliest occurrence are cut out. Only digests and offsets are grouped, never
+text.
 """
 
-import re
-import unicodedata
 from collections.abc import Sequence
 from typing import Literal
 
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnworks.llm.bloom import BlockedBloomFilter
 from churnworks.llm.spans import replace_spans
+from churnworks.llm.text_units import UNITS_TYPE, UnitHasher
 from churnworks.llm.workers import map_texts
 from churnworks.operators.joins import lookup
 from churnworks.operators.salting import with_group_totals
 from churnworks.sources.scratch import materialize
 
-_BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[ \t\r]*+\n)+")}
-_UNITS = pa.list_(
-    pa.struct({"digest": pa.binary(), "start": pa.int32(), "end": pa.int32(), "words": pa.int32()})
-)
 _DOCUMENT = ["id", "version"]
+_DIGEST = ["high", "low"]
 
 
 def remove_repeated_units(
@@ -34,34 +30,36 @@ def remove_repeated_units(
     rank_by: Sequence[Column | str] = (),
     id_col: str = "doc_id",
     text_col: str = "text",
+    passage_words: int | None = 50,
 ) -> DataFrame:
     """(id, text, n_units, removed) for each document, with repeated units cut out of its text.
 
     Units are equal if they differ only in case, spacing or Unicode compatibility forms; blank ones
     don't count. The occurrence that stays is the first by `rank_by`, id and place, with nulls
     first. Consecutive repeats are cut only if together they have `min_words` words, which spares a
-    lone heading or closing brace; 1 cuts every repeat.
+    lone heading or closing brace; 1 cuts every repeat. `n_units` counts the lines or paragraphs.
 
-    `removed` lists the cut units as (start, end, kept_id, kept_start): their code points in the
-    original text, with the break after them, and where the occurrence that stays begins.
+    A repeated passage of `passage_words` words or more is always cut too, wherever it begins and
+    however it is wrapped. It is cut by windows: at the default of 50 these have 31 words, so up to
+    19 words may stay at either end, and a repeat of 31 to 49 words may be cut as well. A window
+    that overlaps its own first occurrence stays. None cuts whole lines or paragraphs only.
+
+    `removed` lists the cuts as (start, end, kept_id, kept_start): their code points in the original
+    text, with the break after a line or paragraph, and where the earliest occurrence begins. Cuts
+    that overlap are listed as one, which names the earliest occurrence of its first unit.
 
     Null and empty texts have no units and stay as they are. Texts of any length are read whole.
     Rows with the same id and text are one document, and each gets its result; null is an id like
     any other. An empty table gives no rows, and other columns are left out.
     """
     document = [F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version")]
-    breaks = _BREAKS[unit]
-    split = map_texts(
-        docs.sparkSession,
-        text_col,
-        lambda texts: pa.array([_units(text, breaks) for text in texts.to_pylist()], _UNITS),
-        "array<struct<digest: binary, start: int, end: int, words: int>>",
-    )
+    split = map_texts(docs.sparkSession, text_col, UnitHasher(unit, passage_words), UNITS_TYPE)
     rank = F.struct(*(_named(key, f"key_{n}") for n, key in enumerate([*rank_by, id_col])))
     hashed = materialize(docs.select(*document, rank.alias("rank"), split.alias("units")))
 
-    sizes = hashed.select(*_DOCUMENT, F.size("units").cast("long").alias("n_units")).distinct()
-    verdicts = lookup(sizes, _removals(_repeats(hashed), min_words), _DOCUMENT, "left")
+    n_units = F.size(F.array_remove("units.is_window", True)).cast("long")
+    sizes = hashed.select(*_DOCUMENT, n_units.alias("n_units")).distinct()
+    verdicts = lookup(sizes, _removals(_cuts(_repeats(hashed), min_words)), _DOCUMENT, "left")
     judged = lookup(docs.select(*document, F.col(text_col).alias("text")), verdicts, _DOCUMENT)
     removed = F.coalesce("removed", F.array())
     return judged.select(
@@ -76,31 +74,46 @@ def _named(key: Column | str, name: str) -> Column:
     return (F.col(key) if isinstance(key, str) else key).alias(name)
 
 
-def _units(text: str, breaks: re.Pattern) -> list[tuple[bytes, int, int, int]]:
-    units, start = [], 0
-    for end in [*(found.end() for found in breaks.finditer(text)), len(text)]:
-        if words := unicodedata.normalize("NFKC", text[start:end]).casefold().split():
-            units.append((xxhash.xxh3_128_digest(" ".join(words).encode()), start, end, len(words)))
-        start = end
-    return units
-
-
 def _repeats(hashed: DataFrame) -> DataFrame:
-    """Every occurrence of a unit but the earliest, which is named in `kept`."""
+    """Every occurrence of a unit that lies beyond the earliest, which is named in `kept`."""
     units = hashed.select(*_DOCUMENT, "rank", F.posexplode("units").alias("number", "unit"))
-    units = units.select(*_DOCUMENT, "rank", "number", "unit.*")
-    place = F.struct("rank", "version", "start", "id")
+    units = units.select(*_DOCUMENT, "rank", "number", "unit.*").where(_may_repeat(hashed))
+    place = F.struct("rank", "version", "start", "end", "id")
     totals = {"kept": F.min(place), "occurrences": F.count("*")}
-    shared = with_group_totals(units, ["digest"], totals, ["id", "start"], "occurrences > 1")
-    return shared.where(place != F.col("kept"))
+    shared = with_group_totals(units, _DIGEST, totals, ["id", "start"], "occurrences > 1")
+    return shared.where("NOT (id <=> kept.id AND version = kept.version AND start < kept.end)")
 
 
-def _removals(repeats: DataFrame, min_words: int) -> DataFrame:
+def _may_repeat(hashed: DataFrame) -> Column:
+    """Most units occur once. Counting half digests first keeps their places out of the shuffles."""
+    counts = hashed.select(F.explode("units.high").alias("high")).groupBy("high").count()
+    repeated = materialize(counts.where("count > 1").select("high"))
+    return BlockedBloomFilter(repeated).might_contain(F.col("high"))
+
+
+def _cuts(repeats: DataFrame, min_words: int) -> DataFrame:
+    """The lines of runs that are long enough, and the windows that no such run covers."""
     kept = F.col("kept.id").alias("kept_id"), F.col("kept.start").alias("kept_start")
-    cut = F.struct("start", "end", *kept).alias("cut")
-    cuts = repeats.select(*_DOCUMENT, "number", "words", cut).distinct()
-    run = F.col("number") - F.row_number().over(Window.partitionBy(_DOCUMENT).orderBy("number"))
-    run_words = F.sum("words").over(Window.partitionBy(*_DOCUMENT, "run"))
-    runs = cuts.withColumn("run", run).withColumn("run_words", run_words)
-    long_runs = runs.where(F.col("run_words") >= min_words)
-    return long_runs.groupBy(_DOCUMENT).agg(F.sort_array(F.collect_list("cut")).alias("removed"))
+    units = repeats.select(*_DOCUMENT, "is_window", "number", "words", "start", "end", *kept)
+    by_document = Window.partitionBy(_DOCUMENT)
+    run = F.col("number") - F.row_number().over(by_document.orderBy("number"))
+    by_run = Window.partitionBy(*_DOCUMENT, "is_window", "run")
+    sizes = {"run_words": F.sum("words").over(by_run), "run_end": F.max("end").over(by_run)}
+    runs = units.distinct().withColumn("run", run).withColumns(sizes)
+    cuts = runs.where(F.col("is_window") | (F.col("run_words") >= min_words))
+    lines_end = F.expr("max(if(is_window, 0, run_end))").over(by_document.orderBy("start"))
+    return cuts.withColumn("lines_end", lines_end).where("NOT is_window OR end > lines_end")
+
+
+def _removals(cuts: DataFrame) -> DataFrame:
+    """Each document's cuts in order, with those that overlap merged."""
+    in_order = Window.partitionBy(_DOCUMENT).orderBy("start", "number")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = cuts.withColumn("is_apart", F.col("start") >= F.zeroifnull(reached))
+    numbered = marked.withColumn("stretch", F.count_if("is_apart").over(in_order))
+    stretches = numbered.groupBy(*_DOCUMENT, "stretch").agg(
+        F.min(F.struct("start", "number", "kept_id", "kept_start")).alias("first"),
+        F.max("end").alias("end"),
+    )
+    cut = F.struct("first.start", "end", "first.kept_id", "first.kept_start")
+    return stretches.groupBy(_DOCUMENT).agg(F.sort_array(F.collect_list(cut)).alias("removed"))

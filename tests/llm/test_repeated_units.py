@@ -1,15 +1,18 @@
-"""The removal of repeated lines against one pass over the corpus in order."""
+"""The removal of repeated lines and passages against one pass over the corpus in order."""
 
+import re
 import unicodedata
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from churnworks.llm import queries
 from churnworks.llm.repeated_units import remove_repeated_units
+from churnworks.llm.text_units import UnitHasher
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import documents, jumbles, numbered, prose, with_clashing_columns
+from tests.llm.corpus import documents, jumbles, numbered, prose, with_clashing_columns, words
 
 
 def brute_force(rows, min_words):
@@ -29,6 +32,37 @@ def brute_force(rows, min_words):
         yield doc_id, text, len(lines), cuts
 
 
+def with_passages(rows, min_words, passage_words):
+    """`brute_force`, and the chosen windows compared by their words instead of their digests."""
+    first_seen, texts, hasher = {}, dict(rows), UnitHasher("line", passage_words)
+    for doc_id, _, n_units, lines in brute_force(texts.items(), min_words):
+        text, cuts, merged = texts[doc_id], list(lines), []
+        outside_lines = blanked(text, lines)
+        for unit in filter(lambda u: u["is_window"], hasher(pa.array([text]))[0].as_py()):
+            start, end = unit["start"], unit["end"]
+            kept = first_seen.setdefault(normal_words(text[start:end]), (doc_id, start, end))
+            if (kept[0] != doc_id or kept[2] <= start) and outside_lines[start:end].strip():
+                cuts.append((start, end, *kept[:2]))
+        for cut in sorted(cuts, key=lambda cut: cut[0]):
+            if merged and cut[0] < merged[-1][1]:
+                merged[-1][1] = max(merged[-1][1], cut[1])
+            else:
+                merged.append(list(cut))
+        for start, end, *_ in reversed(merged):
+            text = text[:start] + text[end:]
+        yield doc_id, text, n_units, list(map(tuple, merged))
+
+
+def normal_words(text):
+    return tuple(unicodedata.normalize("NFKC", word).casefold() for word in text.split())
+
+
+def blanked(text, cuts):
+    for start, end, *_ in cuts:
+        text = text[:start] + " " * (end - start) + text[end:]
+    return text
+
+
 def plain(found):
     return [(*row[:3], list(map(tuple, row.removed))) for row in found.collect()]
 
@@ -62,7 +96,55 @@ def test_odd_rows(spark):
     assert remove_repeated_units(documents(spark, [])).isEmpty()
 
 
-def test_the_query_equals_a_pass_in_order(spark, medium_dir):
+@pytest.mark.parametrize("passage_words", [1, 6])
+def test_windows_and_lines_that_overlap_in_every_way(spark, passage_words):
+    texts = jumbles([*"\n\n\u3000\x1c¨\0", "a ", "A ", "b ", "ﬁ ", "fi ", "😀 "], 400, 60)
+    found = remove_repeated_units(documents(spark, texts), min_words=3, passage_words=passage_words)
+    assert_same_rows(plain(found), with_passages(enumerate(texts), 3, passage_words))
+
+
+def test_a_passage_is_cut_wherever_it_begins_and_however_it_is_wrapped(spark):
+    passages = [words(50 + n % 3 * 20, f"passage {n}") for n in range(60)]
+    sources = [f"{prose(9, n)} {' '.join(some)} end" for n, some in enumerate(passages)]
+    wrapped = [f"{'  '.join(some[:25])}\n{' '.join(some[25:])}".upper() for some in passages]
+    copies = [f"{prose(n + 1, -n - 1)} {text} own{n}" for n, text in enumerate(wrapped)]
+    quotes = [f"{prose(40, f'quote {n}')} {' '.join(some[:30])}" for n, some in enumerate(passages)]
+    texts = sources + copies + quotes
+    for doc_id, text, _, removed in plain(remove_repeated_units(documents(spark, texts))):
+        if texts[doc_id] not in copies:
+            assert (text, removed) == (texts[doc_id], [])
+            continue
+        ((start, end, kept_id, kept_start),) = removed
+        cut, passage = list(normal_words(texts[doc_id][start:end])), passages[doc_id - 60]
+        before = passage.index(cut[0])
+        assert cut == passage[before : before + len(cut)]
+        assert before <= 19 and len(passage) - before - len(cut) <= 19
+        assert texts[kept_id][kept_start:].startswith(" ".join(cut))
+
+
+def test_unusable_settings_are_refused(spark):
+    for settings in ({"unit": "page"}, {"passage_words": 0}):
+        with pytest.raises(ValueError, match="must"):
+            remove_repeated_units(documents(spark, []), **settings)
+
+
+def test_lines_alone_equal_a_pass_in_order(spark, medium_dir):
+    docs = queries.read_table(spark, medium_dir, "documents").select("doc_id", "text")
+    found = remove_repeated_units(docs, passage_words=None)
+    assert_same_rows(plain(found), brute_force(docs.collect(), min_words=20))
+
+
+def test_the_query_equals_a_pass_in_order_and_misses_no_passage(spark, medium_dir):
     rows = queries.read_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
-    found = queries.without_repeated_lines(spark, medium_dir)
-    assert_same_rows(plain(found), brute_force(rows, min_words=20))
+    found = plain(queries.without_repeated_lines(spark, medium_dir))
+    assert_same_rows(found, with_passages(rows, min_words=20, passage_words=50))
+
+    first_seen, repeats = {}, 0
+    for (doc_id, text), (*_, removed) in zip(sorted(rows), sorted(found)):
+        rest, normal = blanked(text, removed), normal_words(text)
+        stays = [rest[word.start()] != " " for word in re.finditer(r"\S+", text)]
+        for at in range(len(normal) - 49):
+            if first_seen.setdefault(normal[at : at + 50], doc_id) != doc_id:
+                repeats += 1
+                assert sum(stays[at : at + 50]) <= 19
+    assert repeats > 1000
