@@ -1,11 +1,12 @@
 """Running a stream until it has caught up."""
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming.query import StreamingQuery
 
 from churnworks.operators.frames import cached, local_rows
 from churnworks.session import default_settings
@@ -50,8 +51,12 @@ def drain(
     batch more than once. Once rows have fallen behind a watermark, this and every later run in
     `folder` fail, so that a short result is never taken for a whole one.
     """
+    query: StreamingQuery | None = None
 
     def store_batch(rows: DataFrame, batch: int) -> None:
+        # Spark remembers only its latest batches, so a long run can't wait until its end to look.
+        if query is not None and (before := query.lastProgress) is not None:
+            _note_lost_rows(folder, [before])
         with cached(rows) if cache else nullcontext():
             store(rows, batch)
 
@@ -68,8 +73,7 @@ def drain(
     try:
         query.awaitTermination()
     finally:
-        if _has_dropped_rows(query):
-            folder.create_marker(_ROWS_WERE_LOST)
+        _note_lost_rows(folder, query.recentProgress)
 
     _refuse_if_rows_were_lost(folder)
     if not has_progress(folder):
@@ -101,9 +105,11 @@ def progress_folder(folder: Folder) -> Folder:
     return folder / "progress"
 
 
-def _has_dropped_rows(query: StreamingQuery) -> bool:
-    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
-    return any(operator.numRowsDroppedByWatermark for operator in operators)
+def _note_lost_rows(folder: Folder, batches: Iterable[StreamingQueryProgress]) -> None:
+    operators = (operator for batch in batches for operator in batch.stateOperators)
+    were_lost = any(operator.numRowsDroppedByWatermark for operator in operators)
+    if were_lost and not (folder / _ROWS_WERE_LOST).exists():
+        folder.create_marker(_ROWS_WERE_LOST)
 
 
 def _refuse_if_rows_were_lost(folder: Folder) -> None:

@@ -22,11 +22,11 @@ from tests.records import Stop, at, deliver, raw, settings, text
 class Inbox:
     """A stream of one feed, to which a test sends records."""
 
-    def __init__(self, folder, feed):
+    def __init__(self, folder, feed, **options):
         self._spark, self._feed = folder.spark, feed
         self._path = (folder / f"{feed.name}_inbox").create().path
         schema = raw(self._spark, feed).schema
-        self.stream = self._spark.readStream.schema(schema).parquet(self._path)
+        self.stream = self._spark.readStream.schema(schema).options(**options).parquet(self._path)
 
     def send(self, *records):
         raw(self._spark, self._feed, *records).coalesce(1).write.parquet(self._path, "append")
@@ -134,6 +134,15 @@ def test_a_late_event_unites_two_open_sessions(folder, events, stop_then_run):
             sessions.track_sessions(events.stream, folder)
 
 
+def test_rows_lost_early_in_a_long_run_are_not_forgotten(spark, folder):
+    events = Inbox(folder, EVENTS, maxFilesPerTrigger=1)
+    for day in ("03-01", "03-02", "01-01", "03-03", "03-04"):
+        events.send(event(day))
+    short_memory = {"spark.sql.streaming.numRecentProgressUpdates": "2"}
+    with settings(spark, short_memory), pytest.raises(RowsOutOfOrder):
+        sessions.track_sessions(events.stream, folder)
+
+
 def test_events_may_land_before_1970(folder, events):
     then = datetime(1, 1, 1)
     events.send({"user_id": "u", "date": "01-01-0001 00:00:00", "landed_at": then})
