@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnworks.functions.times import DAY, epoch_seconds, parse_time
@@ -97,21 +97,24 @@ def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.005) ->
     """The non-null values of text columns that at least `share` of all rows hold.
 
     One pass with a frequent-items summary finds at most `2 / share` candidates for each column,
-    among them every heavy value. A second pass counts only those, so the bulk of the distinct
-    values is never shuffled.
+    among them every heavy value. A second pass counts those, and all other rows as one, so the bulk
+    of the distinct values is never shuffled.
     """
     keys = ["column_name", "key_value"]
     # The summaries of all tasks are merged in one place, so their number is kept near the cores'.
     tasks = 4 * rows.sparkSession.sparkContext.defaultParallelism
     summaries = rows.coalesce(tasks).freqItems(list(columns), share / 2).toDF(*columns)
     candidates = summaries.unpivot([], list(columns), *keys).withColumn(keys[1], F.explode(keys[1]))
+    listed = materialize(candidates).withColumn("candidate", F.col("key_value"))
     counts = (
         rows.unpivot([], list(columns), *keys)
-        .join(F.broadcast(materialize(candidates)), keys, "semi")
-        .groupBy(keys)
+        .join(F.broadcast(listed), keys, "left")
+        .groupBy("column_name", F.col("candidate").alias("key_value"))
         .agg(F.count("*").alias("row_estimate"))
     )
-    return counts.where(F.col("row_estimate") / max(rows.count(), 1) >= share)
+    held = F.col("row_estimate") / F.sum("row_estimate").over(Window.partitionBy("column_name"))
+    is_heavy = F.col("key_value").isNotNull() & (held >= share)
+    return counts.withColumn("is_heavy", is_heavy).where("is_heavy").drop("is_heavy")
 
 
 def _lags(feed: Feed, records: DataFrame) -> DataFrame:

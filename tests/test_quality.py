@@ -64,3 +64,9 @@ def test_heavy_keys_are_found_among_many_light_ones(spark):
     key = "CASE WHEN id % 3 = 0 THEN 'busy' WHEN id >= 59550 THEN 'late' ELSE string(id) END"
     found = heavy_keys(spark.range(60_000).selectExpr(f"{key} AS key"), ["key"])
     assert_same_rows(found, [("key", "busy", 20_000), ("key", "late", 300)])
+
+
+def test_nulls_count_as_rows_but_are_no_heavy_key(spark):
+    key = "CASE WHEN id < 5 THEN 'heavy' WHEN id < 7 THEN 'light' END"
+    found = heavy_keys(spark.range(1_000).selectExpr(f"{key} AS key"), ["key"])
+    assert_same_rows(found, [("key", "heavy", 5)])
