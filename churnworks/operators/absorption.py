@@ -4,19 +4,26 @@ The values are found by repeated steps, each a join and a sum, in which every st
 value of where it leads. Plain steps settle only as fast as walks end, so after each cycle of steps
 they are blended into the combination that changes least (reduced rank extrapolation). Within a
 cycle only the changes are passed on, not the values, so that small changes keep their digits.
+
+The equations never change, so they are partitioned once and each step sends the values to them.
 """
 
+import math
 from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnworks.operators.frames import cached
 from churnworks.operators.joins import lookup
 from churnworks.sources.scratch import LatestCopy, materialize
 
 STEPS_PER_CYCLE = 10
+# The terms that read one state are cut into slices of this size, which is also that of a partition.
+TERMS_PER_SLICE = 500_000
 
+_SLICE = ["source", "slice"]
 _CHANGES = [f"change_{step}" for step in range(STEPS_PER_CYCLE)]
 
 
@@ -29,7 +36,17 @@ def expected_outcomes(
     and is worth `outcome`; from every state some walk has to end.
     """
     equations = materialize(_equations(materialize(moves)))
-    values = equations.where("is_own").selectExpr("state", "gain AS value")
+    # A join reuses only a partitioning by hash, which a single partition isn't.
+    partitions = max(math.ceil(equations.count() / TERMS_PER_SLICE), 2)
+    by_source = equations.repartition(partitions, *_SLICE).sortWithinPartitions(*_SLICE)
+    with cached(by_source):
+        # The planner learns how cached rows are partitioned only once they have been computed.
+        by_source.count()
+        return _solve(by_source, tolerance, max_cycles).drop("slices")
+
+
+def _solve(equations: DataFrame, tolerance: float, max_cycles: int) -> DataFrame:
+    values = equations.where("is_own").selectExpr("state", "slices", "gain AS value")
     latest = LatestCopy()
     for _ in range(max_cycles):
         for step in range(STEPS_PER_CYCLE):
@@ -38,7 +55,8 @@ def expected_outcomes(
         shares = _best_shares(changes)
         # A step's share applies to its own change and to those of all steps before it.
         factors = shares[::-1].cumsum()[::-1]
-        values = changes.selectExpr("state", "move_count", f"value + {_blend(factors)} AS value")
+        blended = f"value + {_blend(factors)} AS value"
+        values = changes.selectExpr("state", "slices", "move_count", blended)
 
         # What still changes would add up over the length of a walk, as the factors do.
         change_left = changes.selectExpr(f"max(abs({_blend(shares)}))").first()[0] or 0.0
@@ -51,20 +69,27 @@ def _equations(moves: DataFrame) -> DataFrame:
     """The terms of `value(state) = sum(gain + share * value(source))`.
 
     Moves that stay in a state only delay the walk, so they are left out. Each state has one term
-    of its own, which holds its gain from ending moves and carries its earlier changes along.
+    of its own, which holds its gain from ending moves and carries its earlier changes along. It
+    also says over how many `slices` the terms with that state as their source are spread.
     """
     departures = F.expr("sum(if(state <=> next_state, 0, move_count))")
     won = F.expr("sum(if(next_state IS NULL, move_count * outcome, 0))")
-    states = moves.groupBy("state").agg(
+    leaving = moves.where("state != next_state")
+    arrivals = leaving.selectExpr("next_state AS state", "true AS is_arrival")
+    touching = moves.unionByName(arrivals, allowMissingColumns=True)
+    states = touching.groupBy("state").agg(
         F.sum("move_count").alias("move_count"),
         departures.alias("departures"),
         (won / departures).alias("gain"),
+        F.expr(f"1 + count(is_arrival) div {TERMS_PER_SLICE}").alias("slices"),
     )
-    own = states.selectExpr("*", "state AS source", "true AS is_own", "0D AS share")
-    leaving = moves.where("state != next_state")
+    states = materialize(states.where("move_count IS NOT NULL"))
+    own = states.selectExpr("*", "state AS source", "0L AS slice", "true AS is_own", "0D AS share")
+    leaving = lookup(leaving, states.selectExpr("state AS next_state", "slices"), ["next_state"])
     onward = lookup(leaving, states.select("state", "departures"), ["state"]).selectExpr(
         "state",
         "next_state AS source",
+        "pmod(xxhash64(state), slices) AS slice",
         "false AS is_own",
         "0D AS gain",
         "move_count / departures AS share",
@@ -75,9 +100,10 @@ def _equations(moves: DataFrame) -> DataFrame:
 def _with_next_change(equations: DataFrame, values: DataFrame, step: int) -> DataFrame:
     known = ["value", *_CHANGES[:step]]
     change = f"share * {known[-1]}" if step else "gain + if(is_own, -1, share) * value"
-    terms = lookup(equations, values.selectExpr("state AS source", *known), ["source"])
+    slices = "explode_outer(sequence(0L, slices - 1)) AS slice"
+    terms = equations.join(values.selectExpr("state AS source", slices, *known), _SLICE)
     return terms.groupBy("state").agg(
-        *(F.expr(f"max({name}) AS {name}") for name in ("move_count", "departures")),
+        *(F.expr(f"max({name}) AS {name}") for name in ("move_count", "departures", "slices")),
         *(F.expr(f"max(if(is_own, {name}, NULL)) AS {name}") for name in known),
         F.expr(f"sum({change}) AS {_CHANGES[step]}"),
     )

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from churnworks.operators import absorption
 from churnworks.operators.absorption import expected_outcomes
 from churnworks.operators.components import connected_components
 from churnworks.operators.fanout import fan_out
@@ -17,6 +18,7 @@ from churnworks.operators.percentiles import exact_percentiles
 from churnworks.operators.running import totals_before, with_global_rank
 from churnworks.operators.sampling import sample_rows
 from tests.comparison import assert_same_rows
+from tests.event_log import recorded_tasks
 from tests.records import settings
 
 MOVES = "state string, next_state string, outcome int, move_count bigint"
@@ -103,6 +105,27 @@ def test_walks_that_hardly_ever_end_still_settle(spark):
     assert_same_rows(expected_outcomes(local_rows(spark, moves, MOVES)), expected)
 
 
+def test_the_steps_of_a_walk_do_not_shuffle_its_equations(spark, monkeypatch):
+    monkeypatch.setattr(absorption, "TERMS_PER_SLICE", 20_000)
+    size = 300
+    states = spark.range(size).selectExpr("string(id)", "NULL", "int(id % 2)", f"{size}L")
+    pairs = spark.range(size**2).selectExpr(f"id div {size} AS a", f"id % {size} AS b")
+    moves = states.union(pairs.selectExpr("string(a)", "string(b)", "NULL", "1L"))
+    nothing_is_small = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, nothing_is_small), recorded_tasks(spark) as tasks:
+        found = expected_outcomes(moves.toDF("state", "next_state", "outcome", "move_count"))
+    assert_same_rows(found, [(str(n), 2 * size, 0.25 + n % 2 / 2) for n in range(size)])
+    assert sum(task.rows_shuffled for task in tasks) < 4 * size**2
+
+
+def test_a_state_that_all_others_lead_to_is_read_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(absorption, "TERMS_PER_SLICE", 50)
+    moves = [(str(n), "home", None, n + 1) for n in range(200)]
+    moves += [*((str(n), None, 0, 1) for n in range(200)), ("home", None, 1, 1)]
+    expected = [("home", 1, 1.0), *((str(n), n + 2, (n + 1) / (n + 2)) for n in range(200))]
+    assert_same_rows(expected_outcomes(local_rows(spark, moves, MOVES)), expected)
+
+
 def test_a_sample_is_fair_to_copies_and_ignores_partitioning(spark):
     rows = spark.range(6_000).select(F.expr("if(id < 2000, NULL, id) AS value"))
     sample = Counter(sample_rows(rows, 900, seed=1).collect())
