@@ -4,10 +4,10 @@ The plan is made from the number of pieces of each length, and treats equal sequ
 size therefore depends on the capacity of a sequence and not on the number of pieces.
 """
 
-from bisect import bisect_left, insort
-from collections import Counter, defaultdict, deque
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator, Mapping
-from operator import attrgetter
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +38,7 @@ def plan_sequences(
     4. Small pieces, and large ones that the program's fractions left over, go in by best fit.
     """
     large = {n: count for n, count in counts.items() if large_share * capacity < n < capacity}
-    patterns = list(_pack_rounded(_linear_groups(large, groups), capacity)) if large else []
+    patterns = list(_pack_rounded(large, groups, capacity)) if large else []
     left = Counter(counts)
     for pattern in patterns:
         for length, repeats in pattern.contents:
@@ -46,41 +46,50 @@ def plan_sequences(
     return _best_fit(patterns, left, capacity)
 
 
-def _linear_groups(counts: Mapping[int, int], groups: int) -> dict[int, deque[tuple[int, int]]]:
-    """For each rounded size, from the longest down, the (length, count) of its pieces."""
+def _linear_groups(counts: Mapping[int, int], groups: int) -> Counter[int]:
+    """For each rounded size, from the longest down, how many pieces are rounded up to it."""
     per_group = -(-sum(counts.values()) // groups)
-    members, room = defaultdict(deque), 0
+    rounded, room = Counter(), 0
     for length, count in sorted(counts.items(), reverse=True):
         while count:
             if not room:
                 size, room = length, per_group
             taken = min(count, room)
-            members[size].append((length, taken))
+            rounded[size] += taken
             count, room = count - taken, room - taken
-    return members
+    return rounded
 
 
-def _pack_rounded(members: dict[int, deque], capacity: int) -> Iterator[Pattern]:
-    queues = list(members.values())
-    demand = np.array([sum(count for _, count in queue) for queue in queues])
-    configurations, uses = optimise_configurations(np.array(list(members)), demand, capacity)
+def _pack_rounded(counts: Mapping[int, int], groups: int, capacity: int) -> Iterator[Pattern]:
+    sizes, demand = np.array(list(_linear_groups(counts, groups).items())).T
+    configurations, uses = optimise_configurations(sizes, demand, capacity)
+    unplaced = sorted(counts.items())
     for configuration, sequences in zip(configurations.T, np.floor(uses + 1e-6)):
         patterns = [Pattern(int(sequences), capacity)]
-        for group in np.repeat(np.arange(len(queues)), configuration):
-            patterns = [new for old in patterns for new in _substitute(old, queues[group])]
-        yield from patterns
+        places = np.repeat(sizes, configuration)
+        for reserved in (places.sum() - places.cumsum()).tolist():
+            patterns = [new for old in patterns for new in _substitute(old, reserved, unplaced)]
+        yield from (pattern for pattern in patterns if pattern.contents)
 
 
-def _substitute(pattern: Pattern, queue: deque[tuple[int, int]]) -> Iterator[Pattern]:
-    """Give each sequence of the pattern one real piece of a group."""
-    wanted = pattern.sequences
-    while wanted > 0 and queue:
-        length, count = queue.popleft()
+def _substitute(
+    pattern: Pattern, reserved: int, unplaced: list[tuple[int, int]]
+) -> Iterator[Pattern]:
+    """Give each sequence the longest of the `unplaced` (length, count) that leaves `reserved` free.
+
+    That wins back the room which rounding took. If the piece is from a longer group, it frees a
+    place there for the one that it displaces, so no piece loses its place.
+    """
+    wanted, room = pattern.sequences, pattern.free - reserved
+    while wanted > 0 and (fitting := bisect_right(unplaced, room, key=itemgetter(0))):
+        length, count = unplaced.pop(fitting - 1)
         taken = min(count, wanted)
         if taken < count:
-            queue.appendleft((length, count - taken))
+            unplaced.insert(fitting - 1, (length, count - taken))
         wanted -= taken
         yield pattern.with_pieces(taken, length, 1)
+    if wanted > 0:
+        yield pattern._replace(sequences=wanted)
 
 
 def _best_fit(patterns: list[Pattern], counts: Mapping[int, int], capacity: int) -> list[Pattern]:

@@ -55,6 +55,12 @@ def test_configurations_reach_the_optimum_where_best_fit_alone_does_not():
     assert (sequences(large_share=0.2), sequences(large_share=1)) == (900, 1100)
 
 
+def test_real_pieces_win_back_the_room_that_rounding_took():
+    lengths = np.random.default_rng(0).lognormal(6.6, 1, 50_000).clip(1, 4096).astype(int)
+    patterns = plan_sequences(Counter(lengths.tolist()), 4096, large_share=0.25, groups=256)
+    assert sum(pattern.sequences for pattern in patterns) < 1.0005 * lengths.sum() / 4096
+
+
 def test_sequences_give_back_every_document(spark, tokenizer):
     texts = [prose(n % 23, n) for n in range(200)] + ["a " * 63, "a " * 64]
     placed = place_pieces(cut_into_pieces(documents(spark, texts), tokenizer, 64, end_id=7), 64)
