@@ -119,7 +119,8 @@ def _scan_unseen(
     texts = blobs.dropDuplicates(["blob"]).join(due.select("blob"), "blob", "semi")
     found = once(whole_text("text"), lambda text: F.concat(*(_scan(text, r) for r in rules)))
     scanned = texts.join(due, "blob").select("blob", "rules", found.alias("findings"))
-    ledger.append(scanned, batch="")
+    # Entries are tiny beside their texts; a file for each scanning task would litter the ledger.
+    ledger.append(scanned.hint("rebalance", "blob"), batch="")
 
 
 def _scan(text: Column, rule: SecretRule) -> Column:
