@@ -34,7 +34,10 @@ def map_texts(
     def by_slice(texts: pa.Array) -> pa.Array:
         stretch = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(stretch)) + 1), len(texts)]
-        return pa.concat_arrays([function(texts[start:end]) for start, end in pairwise(cuts)])
+        values = pa.concat_arrays([function(texts[start:end]) for start, end in pairwise(cuts)])
+        # Workers outlive their tasks, and an idle one would keep its largest slice's buffers.
+        pa.default_memory_pool().release_unused()
+        return values
 
     return by_slice(whole_text(text))
 
