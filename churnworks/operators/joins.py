@@ -64,14 +64,12 @@ def maybe_with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -
     The keys of `other` go into a Bloom filter of fixed size. With a million of them it passes about
     one other row in two thousand, and with ten million one in sixteen. Key types must be equal.
     """
-    hashed = F.xxhash64(*keys)
-    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
-    picks = (F.shiftright(hashed, 58 - 6 * n).cast("int") for n in range(_BITS_PER_KEY))
-    masks = (F.call_function("shiftleft", F.lit(1).cast("bigint"), pick) for pick in picks)
-    bits = reduce(lambda some, more: some.bitwiseOR(more), masks)
-    words = other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "semi")
+    return _probe_key_filter(rows, other, keys, "semi")
+
+
+def surely_without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows that `maybe_with_keys_of` leaves out, likewise found without a shuffle."""
+    return _probe_key_filter(rows, other, keys, "anti")
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -94,6 +92,19 @@ def in_periods_of(rows: DataFrame, other: DataFrame, columns: Sequence[str]) ->
     return rows
 
 
+def _probe_key_filter(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: JoinKind
+) -> DataFrame:
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    picks = (F.shiftright(hashed, 58 - 6 * n).cast("int") for n in range(_BITS_PER_KEY))
+    masks = (F.call_function("shiftleft", F.lit(1).cast("bigint"), pick) for pick in picks)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), masks)
+    words = other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, how)
+
+
 def _hot_keys(keys: DataFrame) -> dict[int, int]:
     """The keys with more than about `HOT_KEY_ROWS` rows, and how many such shares each has."""
     sample = keys.sample(min(_SAMPLED_PER_SHARE / HOT_KEY_ROWS, 1.0), seed=0)

@@ -17,6 +17,7 @@ class Task(NamedTuple):
     rows_received: int
     rows_shuffled: int
     rows_written: int
+    bytes_shuffled: int
 
 
 @contextmanager
@@ -54,4 +55,5 @@ def _task(event: dict) -> Task:
         count("Shuffle Read Metrics", "Total Records Read"),
         count("Shuffle Write Metrics", "Shuffle Records Written"),
         count("Output Metrics", "Records Written"),
+        count("Shuffle Write Metrics", "Shuffle Bytes Written"),
     )

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnworks.operators import absorption
+from churnworks.operators import absorption, joins
 from churnworks.operators.absorption import expected_outcomes
 from churnworks.operators.components import connected_components
 from churnworks.operators.fanout import fan_out
@@ -32,6 +32,17 @@ def test_lookup_matches_null_with_null(spark):
     assert_same_rows(lookup(rows, table, ["key"], "anti"), [("b",)])
 
 
+@pytest.mark.parametrize("filter_words", [1, 16, 2**20])
+def test_a_key_filter_parts_the_rows_and_misses_no_key(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", filter_words)
+    keys = [(None,), *zip(range(1000)), (0,), (None,)]
+    rows, other = local_rows(spark, keys, "key int"), local_rows(spark, keys[:200], "key int")
+    maybe = joins.maybe_with_keys_of(rows, other, ["key"])
+    without = joins.surely_without_keys_of(rows, other, ["key"])
+    assert_same_rows(maybe.union(without), keys)
+    assert set(keys[:200]).isdisjoint(map(tuple, without.collect()))
+
+
 def test_rows_are_picked_by_the_periods_of_another_table(spark):
     days = [(1,), (None,), (2,)]
     rows, other = local_rows(spark, days, "day int"), local_rows(spark, days[:2], "day int")
