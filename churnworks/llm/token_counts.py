@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.llm.columns import content_digest
+from churnworks.llm.due_texts import due_texts, fingerprint, representatives
 from churnworks.llm.tokenizing import Tokenizer
 from churnworks.llm.workers import map_texts
 from churnworks.operators.salting import salted_lookup
@@ -35,17 +36,19 @@ def count_tokens(
     content = docs.select(
         F.col(id_col).alias("id"),
         F.octet_length(text).cast("long").alias("n_bytes"),
+        fingerprint(text),
         _normalised(text, tokenizer).alias("text"),
     ).withColumn("digest", content_digest("text"))
     keys = materialize(content.drop("text"))
 
-    missing = keys.select("digest").distinct()
+    missing = representatives(keys, "digest")
     if cache.exists():
         missing = missing.join(_stored_counts(cache, tokenizer), "digest", "anti")
     missing = materialize(missing)
     if not cache.exists() or not missing.isEmpty():
-        distinct = content.select("digest", "text").dropDuplicates(["digest"])
-        cache.append(_encoded(distinct.join(missing, "digest", "semi"), tokenizer), batch="")
+        misses = due_texts(content.drop("id", "n_bytes"), keys, missing, "digest")
+        # Counts are tiny beside their texts; a file for each encoding task would litter the cache.
+        cache.append(_encoded(misses, tokenizer).hint("rebalance", "digest"), batch="")
 
     counted = salted_lookup(keys, _stored_counts(cache, tokenizer), ["digest"], ["id"])
     return counted.select(F.col("id").alias(id_col), "n_bytes", "n_tokens")
