@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.llm.columns import content_digest, once, whole_text
+from churnworks.llm.due_texts import due_texts, fingerprint, representatives
 from churnworks.llm.spans import replace_spans, running
 from churnworks.operators.joins import lookup
 from churnworks.operators.salting import salted_lookup
@@ -80,11 +81,12 @@ def scan_secrets(
     A null text counts as empty, and texts of any length are scanned whole. Repeated rows and null
     keys each keep their row, an empty table gives none, and other columns are left out.
     """
-    ledger, blob = Table(ledger_folder), content_digest(text_col).alias("blob")
-    paths = materialize(versions.select(*key_cols, blob))
-    _scan_unseen(paths, versions.select(blob, F.col(text_col).alias("text")), ledger, rules)
-    found = salted_lookup(paths, _findings(ledger, rules), ["blob"], key_cols, "left")
-    return found.withColumn("secrets", F.coalesce("secrets", F.array()))
+    ledger = Table(ledger_folder)
+    address = content_digest(text_col).alias("blob"), fingerprint(text_col)
+    paths = materialize(versions.select(F.struct(*key_cols).alias("key"), *address))
+    _scan_unseen(paths, versions.select(*address, F.col(text_col).alias("text")), ledger, rules)
+    found = salted_lookup(paths, _findings(ledger, rules), ["blob"], ["key"], "left")
+    return found.select("key.*", "blob", F.coalesce("secrets", F.array()).alias("secrets"))
 
 
 def redact_secrets(
@@ -107,18 +109,21 @@ def redact_secrets(
 def _scan_unseen(
     paths: DataFrame, blobs: DataFrame, ledger: Table, rules: Sequence[SecretRule]
 ) -> None:
-    due = paths.select("blob").distinct().withColumn("rules", _versions(rules))
+    due = representatives(paths, "blob").withColumn("rules", _versions(rules))
     if ledger.exists():
         seen = ledger.read().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
-        unseen = F.array_except("rules", F.coalesce("seen", F.array())).alias("rules")
-        due = due.join(seen, "blob", "left").select("blob", unseen).where(F.size("rules") > 0)
-    due = materialize(due)
-    if ledger.exists() and due.isEmpty():
+        unseen = F.array_except("rules", F.coalesce("seen", F.array()))
+        due = due.join(seen, "blob", "left").withColumn("rules", unseen).drop("seen")
+    due = materialize(due.where(F.size("rules") > 0))
+    commonest = due.groupBy("rules").count().agg(F.max_by("rules", "count")).first()[0]
+    if ledger.exists() and commonest is None:
         return
-    # If few blobs are due, Spark moves the semi-join before the shuffle of the texts.
-    texts = blobs.dropDuplicates(["blob"]).join(due.select("blob"), "blob", "semi")
+    # Blobs that are due for the same rules as most need no join to learn them.
+    usual = F.lit(commonest).cast("array<string>")
+    texts = due_texts(blobs, paths, due, "blob", may_stay=F.col("rules") == usual)
+    texts = texts.withColumn("rules", F.coalesce("rules", usual))
     found = once(whole_text("text"), lambda text: F.concat(*(_scan(text, r) for r in rules)))
-    scanned = texts.join(due, "blob").select("blob", "rules", found.alias("findings"))
+    scanned = texts.select("blob", "rules", found.alias("findings"))
     # Entries are tiny beside their texts; a file for each scanning task would litter the ledger.
     ledger.append(scanned.hint("rebalance", "blob"), batch="")
 
