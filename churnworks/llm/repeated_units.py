@@ -1,8 +1,8 @@
 """Removing lines, paragraphs and passages that occur earlier in the corpus.
 
 Every unit (see `text_units`) is normalised and hashed, the digests are grouped over the whole
-corpus, and all but the earliest occurrence are cut out. Only digests and offsets are grouped, never
-text.
+corpus, and all but the earliest occurrence are cut out. Only digests and offsets are grouped, and
+a text is shuffled only if a Bloom filter says that it may have something to cut.
 """
 
 from collections.abc import Sequence
@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnworks.llm.bloom import BlockedBloomFilter
+from churnworks.llm.columns import whole_text
 from churnworks.llm.spans import replace_spans
 from churnworks.llm.text_units import UNITS_TYPE, UnitHasher
 from churnworks.llm.workers import map_texts
-from churnworks.operators.joins import lookup
+from churnworks.operators.joins import lookup, maybe_with_keys_of, surely_without_keys_of
 from churnworks.operators.salting import with_group_totals
 from churnworks.sources.scratch import materialize
 
@@ -53,19 +54,21 @@ def remove_repeated_units(
     any other. An empty table gives no rows, and other columns are left out.
     """
     document = [F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version")]
-    split = map_texts(docs.sparkSession, text_col, UnitHasher(unit, passage_words), UNITS_TYPE)
+    hasher = UnitHasher(unit, passage_words)
+    split = map_texts(docs.sparkSession, text_col, hasher, UNITS_TYPE)
     rank = F.struct(*(_named(key, f"key_{n}") for n, key in enumerate([*rank_by, id_col])))
     hashed = materialize(docs.select(*document, rank.alias("rank"), split.alias("units")))
 
-    n_units = F.size(F.array_remove("units.is_window", True)).cast("long")
-    sizes = hashed.select(*_DOCUMENT, n_units.alias("n_units")).distinct()
-    verdicts = lookup(sizes, _removals(_cuts(_repeats(hashed), min_words)), _DOCUMENT, "left")
-    judged = lookup(docs.select(*document, F.col(text_col).alias("text")), verdicts, _DOCUMENT)
+    removals = materialize(_removals(_cuts(_repeats(hashed), min_words)))
+    texts = docs.select(*document, F.col(text_col).alias("text"))
+    touched = lookup(maybe_with_keys_of(texts, removals, _DOCUMENT), removals, _DOCUMENT, "left")
+    untouched = surely_without_keys_of(texts, removals, _DOCUMENT)
+    judged = touched.unionByName(untouched, allowMissingColumns=True)
     removed = F.coalesce("removed", F.array())
     return judged.select(
         F.col("id").alias(id_col),
         replace_spans(F.col("text"), removed).alias(text_col),
-        "n_units",
+        hasher.count(whole_text("text")).alias("n_units"),
         removed.alias("removed"),
     )
 

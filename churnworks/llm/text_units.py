@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from churnworks.llm.arrays import offsets_of
 
@@ -31,9 +33,10 @@ _FIELDS = {
     "words": np.int32,
     "is_window": bool,
 }
-_BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[ \t\r]*+\n)+")}
+_BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[ \t\r]*+\n)++")}
 # By code point. The last entry stands for all higher ones, of which none is white space.
 _IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
+_NO_SPACE = f"[^{''.join(map(chr, np.flatnonzero(_IS_SPACE)))}]"
 _WORDS_PER_STEP = 1 << 16
 
 
@@ -57,6 +60,11 @@ class UnitHasher:
         offsets = offsets_of(np.array([len(some) for some in units])).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, list(_FIELDS)))
 
+    def count(self, text: Column) -> Column:
+        """How many non-blank lines or paragraphs a text has, without hashing them."""
+        parts = F.split(text, _BREAKS[self.unit].pattern)
+        return F.size(F.filter(parts, lambda part: part.rlike(_NO_SPACE))).cast("long")
+
     def _lines(self, text: str) -> np.ndarray:
         digests, places, start = [], [], 0
         for end in [*(found.end() for found in _BREAKS[self.unit].finditer(text)), len(text)]:

@@ -148,3 +148,12 @@ def test_the_query_equals_a_pass_in_order_and_misses_no_passage(spark, medium_di
                 repeats += 1
                 assert sum(stays[at : at + 50]) <= 19
     assert repeats > 1000
+
+
+@pytest.mark.parametrize("unit", ["line", "paragraph"])
+def test_units_are_counted_as_they_are_hashed(spark, unit):
+    characters = [chr(code) for code in range(0x10000) if not 0xD800 <= code < 0xE000]
+    texts = ["", "\n\n".join(characters), "a" + "\n \t" * 200_000 + "b", "a\r\n\r\nb\nc\n"]
+    hasher = UnitHasher(unit, None)
+    counted = documents(spark, texts).select("doc_id", hasher.count(F.col("text")))
+    assert_same_rows(counted, list(enumerate(map(len, hasher(pa.array(texts))))))
