@@ -58,18 +58,21 @@ def spread_lookup(
     return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def maybe_with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def maybe_with_keys_of(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], max_words: int = _FILTER_WORDS
+) -> DataFrame:
     """The rows whose key occurs in `other` too, and a few more, found without shuffling `rows`.
 
     The keys of `other` go into a Bloom filter of fixed size. With a million of them it passes about
     one other row in two thousand, and with ten million one in sixteen. Key types must be equal.
+    `max_words` makes the filter smaller, for when it has few rows to keep out.
     """
-    return _probe_key_filter(rows, other, keys, "semi")
+    return _probe_key_filter(rows, other, keys, min(max_words, _FILTER_WORDS), "semi")
 
 
 def surely_without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exactly the rows that `maybe_with_keys_of` leaves out, likewise found without a shuffle."""
-    return _probe_key_filter(rows, other, keys, "anti")
+    return _probe_key_filter(rows, other, keys, _FILTER_WORDS, "anti")
 
 
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -93,10 +96,10 @@ def in_periods_of(rows: DataFrame, other: DataFrame, columns: Sequence[str]) ->
 
 
 def _probe_key_filter(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: JoinKind
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], word_count: int, how: JoinKind
 ) -> DataFrame:
     hashed = F.xxhash64(*keys)
-    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    word = F.pmod(hashed, F.lit(word_count))
     picks = (F.shiftright(hashed, 58 - 6 * n).cast("int") for n in range(_BITS_PER_KEY))
     masks = (F.call_function("shiftleft", F.lit(1).cast("bigint"), pick) for pick in picks)
     bits = reduce(lambda some, more: some.bitwiseOR(more), masks)
