@@ -1,6 +1,6 @@
 """Fetching one text for each digest that a cache or ledger lacks, while moving few texts.
 
-Most texts occur once, and can be worked on where they are read. Two Bloom filters of fixed size
+Most texts occur once, and can be worked on where they are read. Two Bloom filters of bounded size
 tell which: the first passes the texts that are due, and the second those of them that are copies or
 passed by mistake. Only the latter are shuffled, to an exact join. Filters that are overfull send
 more texts that way, and the result stays the same.
@@ -37,11 +37,14 @@ def due_texts(
     `keys` has the digest and `fingerprint` of every row of `texts`. Further columns of `due` come
     along, but are null for texts that stayed in place; only those that satisfy `may_stay` can.
     """
-    passing = maybe_with_keys_of(keys, due, _FINGERPRINT).groupBy(_FINGERPRINT).count()
+    # A word for each row to be kept out is ample, and an empty cache has few such rows.
+    words = 1 + keys.count() - due.count()
+    near_keys, near = (maybe_with_keys_of(rows, due, _FINGERPRINT, words) for rows in (keys, texts))
+    passing = near_keys.groupBy(_FINGERPRINT).count()
     single = due.where(may_stay).select(*_FINGERPRINT, F.lit(1).cast("long").alias("count"))
     doubtful = materialize(passing.join(single, single.columns, "anti"))
 
-    near, exact_key = maybe_with_keys_of(texts, due, _FINGERPRINT), [digest_col, *_FINGERPRINT]
+    exact_key = [digest_col, *_FINGERPRINT]
     moved = maybe_with_keys_of(near, doubtful, _FINGERPRINT).dropDuplicates(exact_key)
     stayed = surely_without_keys_of(near, doubtful, _FINGERPRINT)
     return stayed.unionByName(moved.join(due, exact_key), allowMissingColumns=True)
