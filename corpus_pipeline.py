@@ -13,7 +13,8 @@ from churnworks.llm.language_id import fit_language_model, identify_language
 from churnworks.llm.minhash_dedup import near_duplicate_classes
 from churnworks.llm.queries import packing_layout, read_table
 from churnworks.llm.secret_scan import redact_secrets, scan_secrets
-from churnworks.sources.scratch import LatestCopy, scratch_folder
+from churnworks.operators.joins import maybe_with_keys_of, surely_without_keys_of
+from churnworks.sources.scratch import LatestCopy, materialize, scratch_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,11 +30,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest `doc_id`, of each class of near duplicates.
 
-    Texts without words and rows without a `doc_id` are in no class, and stay.
+    Texts without words and rows without a `doc_id` are in no class, and stay. Only rows that may
+    have to go are shuffled.
     """
-    kept = near_duplicate_classes(docs).where("kept").select("doc_id")
-    unique = docs.dropDuplicates(["doc_id"]).join(kept, "doc_id", "semi")
-    return docs.where("doc_id IS NULL").unionByName(unique)
+    named, key = _set_aside(docs.where("doc_id IS NOT NULL")), ["doc_id"]
+    fates = near_duplicate_classes(named).groupBy("doc_id", "kept").count()
+    surplus = materialize(fates.where("NOT kept OR count > 1"))
+    doubtful = maybe_with_keys_of(named, surplus, key).dropDuplicates(key)
+    spared = doubtful.join(surplus.where("NOT kept"), key, "anti")
+    kept = surely_without_keys_of(named, surplus, key).unionByName(spared)
+    return docs.where("doc_id IS NULL").unionByName(_restored(kept, docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
