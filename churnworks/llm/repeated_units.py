@@ -27,7 +27,7 @@ _DIGEST = ["high", "low"]
 def remove_repeated_units(
     docs: DataFrame,
     unit: Literal["line", "paragraph"] = "line",
-    min_words: int = 20,
+    min_words: int = 1,
     rank_by: Sequence[Column | str] = (),
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -37,8 +37,8 @@ def remove_repeated_units(
 
     Units are equal if they differ only in case, spacing or Unicode compatibility forms; blank ones
     don't count. The occurrence that stays is the first by `rank_by`, id and place, with nulls
-    first. Consecutive repeats are cut only if together they have `min_words` words, which spares a
-    lone heading or closing brace; 1 cuts every repeat. `n_units` counts the lines or paragraphs.
+    first. Every other one is cut, however short. A higher `min_words` spares consecutive repeats
+    that together have fewer words, as a closing brace. `n_units` counts the lines or paragraphs.
 
     A repeated passage of `passage_words` words or more is always cut too, wherever it begins and
     however it is wrapped. It is cut by windows: at the default of 50 these have 31 words, so up to

@@ -74,6 +74,18 @@ def test_the_earliest_occurrence_stays(spark, min_words):
     assert_same_rows(plain(found), brute_force(enumerate(texts), min_words))
 
 
+def test_the_query_keeps_a_short_shared_footer_only_once(spark, tmp_path):
+    bodies, footer = [prose(8, n) + "\n" for n in range(30)], prose(3, "footer")
+    docs = documents(spark, [body + footer for body in bodies])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    first, *later = sorted(plain(queries.without_repeated_lines(spark, str(tmp_path))))
+    assert first == (0, bodies[0] + footer, 2, [])
+    assert later == [
+        (n, body, 2, [(len(body), len(body + footer), 0, len(bodies[0]))])
+        for n, body in enumerate(bodies[1:], 1)
+    ]
+
+
 def test_paragraphs_and_a_rank_of_the_callers(spark):
     docs = documents(spark, ["one\ntwo\n\nthree\n \n\nfour", "ONE two\n\nthree\nfour"])
     found = remove_repeated_units(docs, "paragraph", min_words=1, rank_by=[-F.col("doc_id")])
@@ -128,16 +140,17 @@ def test_unusable_settings_are_refused(spark):
             remove_repeated_units(documents(spark, []), **settings)
 
 
-def test_lines_alone_equal_a_pass_in_order(spark, medium_dir):
+@pytest.mark.parametrize("min_words", [1, 20])
+def test_lines_alone_equal_a_pass_in_order(spark, medium_dir, min_words):
     docs = queries.read_table(spark, medium_dir, "documents").select("doc_id", "text")
-    found = remove_repeated_units(docs, passage_words=None)
-    assert_same_rows(plain(found), brute_force(docs.collect(), min_words=20))
+    found = remove_repeated_units(docs, min_words=min_words, passage_words=None)
+    assert_same_rows(plain(found), brute_force(docs.collect(), min_words))
 
 
 def test_the_query_equals_a_pass_in_order_and_misses_no_passage(spark, medium_dir):
     rows = queries.read_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
     found = plain(queries.without_repeated_lines(spark, medium_dir))
-    assert_same_rows(found, with_passages(rows, min_words=20, passage_words=50))
+    assert_same_rows(found, with_passages(rows, min_words=1, passage_words=50))
 
     first_seen, repeats = {}, 0
     for (doc_id, text), (*_, removed) in zip(sorted(rows), sorted(found)):
