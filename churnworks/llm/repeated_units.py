@@ -1,8 +1,9 @@
 """Removing lines, paragraphs and passages that occur earlier in the corpus.
 
 Every unit (see `text_units`) is normalised and hashed, the digests are grouped over the whole
-corpus, and all but the earliest occurrence are cut out. Only digests and offsets are grouped, and
-a text is shuffled only if a Bloom filter says that it may have something to cut.
+corpus, and all but the earliest occurrence are cut out. Windows near the ends of a cut are then
+extended word by word. Only digests, offsets and the margins of those windows are grouped, and a
+text is shuffled only if a Bloom filter says that it may have such a margin or something to cut.
 """
 
 from collections.abc import Sequence
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 
 from churnworks.llm.bloom import BlockedBloomFilter
 from churnworks.llm.columns import whole_text
-from churnworks.llm.spans import replace_spans
-from churnworks.llm.text_units import UNITS_TYPE, UnitHasher
+from churnworks.llm.spans import replace_spans, span_texts
+from churnworks.llm.text_units import STEPS_TYPE, UNITS_TYPE, UnitHasher, margin_steps
 from churnworks.llm.workers import map_texts
 from churnworks.operators.joins import lookup, maybe_with_keys_of, surely_without_keys_of
 from churnworks.operators.salting import with_group_totals
@@ -22,6 +23,9 @@ from churnworks.sources.scratch import materialize
 
 _DOCUMENT = ["id", "version"]
 _DIGEST = ["high", "low"]
+_SIDE = [*_DIGEST, "is_before"]
+_CUT = [*_DOCUMENT, "number", "start", "end", "kept_id", "kept_start"]
+_BEYOND_KEPT = "NOT (id <=> kept.id AND version = kept.version AND start < kept.end)"
 
 
 def remove_repeated_units(
@@ -40,10 +44,10 @@ def remove_repeated_units(
     first. Every other one is cut, however short. A higher `min_words` spares consecutive repeats
     that together have fewer words, as a closing brace. `n_units` counts the lines or paragraphs.
 
-    A repeated passage of `passage_words` words or more is always cut too, wherever it begins and
-    however it is wrapped. It is cut by windows: at the default of 50 these have 31 words, so up to
-    19 words may stay at either end, and a repeat of 31 to 49 words may be cut as well. A window
-    that overlaps its own first occurrence stays. None cuts whole lines or paragraphs only.
+    A repeated passage of `passage_words` words or more is always cut too, from its first word to
+    its last, wherever it begins and however it is wrapped. It is found by windows: at the default
+    of 50 these have 31 words, so a repeat of 31 to 49 words may be cut as well. A window that
+    overlaps its own first occurrence is no repeat. None cuts whole lines or paragraphs only.
 
     `removed` lists the cuts as (start, end, kept_id, kept_start): their code points in the original
     text, with the break after a line or paragraph, and where the earliest occurrence begins. Cuts
@@ -59,8 +63,11 @@ def remove_repeated_units(
     rank = F.struct(*(_named(key, f"key_{n}") for n, key in enumerate([*rank_by, id_col])))
     hashed = materialize(docs.select(*document, rank.alias("rank"), split.alias("units")))
 
-    removals = materialize(_removals(_cuts(_repeats(hashed), min_words)))
     texts = docs.select(*document, F.col(text_col).alias("text"))
+    cuts = _cuts(_repeats(hashed), min_words)
+    if passage_words is not None:
+        cuts = _extended(cuts, hashed, texts)
+    removals = materialize(_removals(cuts))
     touched = lookup(maybe_with_keys_of(texts, removals, _DOCUMENT), removals, _DOCUMENT, "left")
     untouched = surely_without_keys_of(texts, removals, _DOCUMENT)
     judged = touched.unionByName(untouched, allowMissingColumns=True)
@@ -77,14 +84,21 @@ def _named(key: Column | str, name: str) -> Column:
     return (F.col(key) if isinstance(key, str) else key).alias(name)
 
 
+def _units(hashed: DataFrame) -> DataFrame:
+    units = hashed.select(*_DOCUMENT, "rank", F.posexplode("units").alias("number", "unit"))
+    return units.select(*_DOCUMENT, "rank", "number", "unit.*")
+
+
 def _repeats(hashed: DataFrame) -> DataFrame:
     """Every occurrence of a unit that lies beyond the earliest, which is named in `kept`."""
-    units = hashed.select(*_DOCUMENT, "rank", F.posexplode("units").alias("number", "unit"))
-    units = units.select(*_DOCUMENT, "rank", "number", "unit.*").where(_may_repeat(hashed))
-    place = F.struct("rank", "version", "start", "end", "id")
+    return _with_earliest(_units(hashed).where(_may_repeat(hashed)), _DIGEST).where(_BEYOND_KEPT)
+
+
+def _with_earliest(units: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
+    """The rows that share their keys, with the earliest one's place and `carried` in `kept`."""
+    place = F.struct("rank", "version", "start", "end", "id", *carried)
     totals = {"kept": F.min(place), "occurrences": F.count("*")}
-    shared = with_group_totals(units, _DIGEST, totals, ["id", "start"], "occurrences > 1")
-    return shared.where("NOT (id <=> kept.id AND version = kept.version AND start < kept.end)")
+    return with_group_totals(units, keys, totals, ["id", "start"], "occurrences > 1")
 
 
 def _may_repeat(hashed: DataFrame) -> Column:
@@ -95,9 +109,10 @@ def _may_repeat(hashed: DataFrame) -> Column:
 
 
 def _cuts(repeats: DataFrame, min_words: int) -> DataFrame:
-    """The lines of runs that are long enough, and the windows that no such run covers."""
+    """The lines of runs that are long enough, and the windows, `in_lines` if inside such a run."""
     kept = F.col("kept.id").alias("kept_id"), F.col("kept.start").alias("kept_start")
-    units = repeats.select(*_DOCUMENT, "is_window", "number", "words", "start", "end", *kept)
+    place = "number", "start", "end", "before", "after"
+    units = repeats.select(*_DOCUMENT, "high", "is_window", "words", *place, *kept)
     by_document = Window.partitionBy(_DOCUMENT)
     run = F.col("number") - F.row_number().over(by_document.orderBy("number"))
     by_run = Window.partitionBy(*_DOCUMENT, "is_window", "run")
@@ -105,7 +120,96 @@ def _cuts(repeats: DataFrame, min_words: int) -> DataFrame:
     runs = units.distinct().withColumn("run", run).withColumns(sizes)
     cuts = runs.where(F.col("is_window") | (F.col("run_words") >= min_words))
     lines_end = F.expr("max(if(is_window, 0, run_end))").over(by_document.orderBy("start"))
-    return cuts.withColumn("lines_end", lines_end).where("NOT is_window OR end > lines_end")
+    return cuts.withColumn("in_lines", F.col("is_window") & (F.col("end") <= lines_end))
+
+
+def _extended(cuts: DataFrame, hashed: DataFrame, texts: DataFrame) -> DataFrame:
+    """The cuts that aren't `in_lines`, and windows extended to where their repeat ends."""
+    is_open = F.expr("before > cut_before OR after > cut_after")
+    names = "high", "before", "after", "cut_before", "cut_after"
+    if_open = (F.when(is_open, F.col(name)).alias(name) for name in names)
+    needed = _with_cut_around(cuts).where(is_open | ~F.col("in_lines"))
+    cuts = materialize(needed.select(*_CUT, "in_lines", *if_open))
+
+    sides = _sides(cuts).withColumn("cut_length", F.expr("if(is_before, cut_before, cut_after)"))
+    open_sides = sides.where("margin_length > cut_length")
+    reaches = _reaches(materialize(_margins(open_sides, hashed, texts)))
+    longer = lookup(reaches, open_sides, [*_DOCUMENT, "start", "is_before"])
+    moved = {
+        "start": F.expr("if(is_before, start - length, start)"),
+        "end": F.expr("if(is_before, end, end + length)"),
+        "kept_id": F.expr("if(is_before, kept.id, kept_id)"),
+        "kept_start": F.expr("if(is_before, kept.start - kept.length, kept_start)"),
+    }
+    extended = longer.where("length > cut_length").withColumns(moved)
+    return cuts.where("NOT in_lines").select(_CUT).unionByName(extended.select(_CUT))
+
+
+def _with_cut_around(cuts: DataFrame) -> DataFrame:
+    """Add `cut_before` and `cut_after`: how many code points next to a cut are cut as well."""
+    end = F.expr("if(is_window, end, run_end)")
+    in_order = Window.partitionBy(_DOCUMENT).orderBy("start")
+    reached = F.max(end).over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    marked = cuts.withColumn("is_apart", F.col("start") > F.zeroifnull(reached))
+    begun = marked.withColumn("stretch_start", F.expr("max(if(is_apart, start, 0))").over(in_order))
+    stretch_end = F.max(end).over(Window.partitionBy(*_DOCUMENT, "stretch_start"))
+    return begun.withColumns(
+        {"cut_before": F.expr("start - stretch_start"), "cut_after": stretch_end - F.col("end")}
+    )
+
+
+def _sides(units: DataFrame) -> DataFrame:
+    """A row for each margin of each window."""
+    sides = units.withColumn("is_before", F.explode(F.lit([True, False])))
+    sized = sides.withColumn("margin_length", F.expr("if(is_before, before, after)"))
+    return sized.where("margin_length > 0")
+
+
+def _margins(sides: DataFrame, hashed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those sides at every occurrence of their windows, and a few more, with their `margin`."""
+    wanted = maybe_with_keys_of(_sides(_units(hashed)), sides, ["high", "is_before"])
+    start = F.expr("if(is_before, start - before, end)")
+    span = F.struct(start.alias("start"), (start + F.col("margin_length")).alias("end"))
+    side = F.struct(*_SIDE, "rank", "start", "end", span.alias("span"))
+    places = materialize(wanted.groupBy(_DOCUMENT).agg(F.collect_set(side).alias("sides")))
+    holders = lookup(maybe_with_keys_of(texts, places, _DOCUMENT), places, _DOCUMENT)
+    margins = span_texts(F.col("text"), F.col("sides.span"))
+    filled = F.zip_with("sides", margins, lambda one, margin: one.withField("margin", margin))
+    return holders.select(*_DOCUMENT, F.inline(filled)).drop("span")
+
+
+def _reaches(margins: DataFrame) -> DataFrame:
+    """Each `length` of a margin up to which it equals that of an earlier window, named in `kept`.
+
+    Margins are held against the earliest one. That may belong to a shorter quotation, so those
+    that part from it with the same word are then grouped among themselves, word by word.
+    """
+    later = _with_earliest(margins, _SIDE, "margin").where(f"{_BEYOND_KEPT} OR start > kept.start")
+    own, kept = (
+        map_texts(margins.sparkSession, margin, margin_steps, STEPS_TYPE)
+        for margin in ("margin", "kept.margin")
+    )
+    stepped = later.withColumns({"steps": own, "kept_steps": kept})
+    equal = F.size(F.array_intersect("steps.digest", "kept_steps.digest"))
+    length, kept_length = (F.get(f"{steps}.length", equal - 1) for steps in ("steps", "kept_steps"))
+    rest = F.when(F.col("occurrences") > 2, F.slice("steps", equal + 1, F.size("steps")))
+    window = [*_DOCUMENT, *_SIDE, "rank", "start", "end"]
+    compared = materialize(
+        stepped.select(
+            *window,
+            length.alias("length"),
+            F.col("kept").dropFields("margin").withField("length", kept_length).alias("kept"),
+            rest.alias("rest"),
+        )
+    )
+
+    parted = compared.where("size(rest) > 0").withColumn("fork", F.col("rest.digest")[0])
+    forks = parted.groupBy(*_SIDE, "fork").count().where("count > 1")
+    steps = maybe_with_keys_of(parted, forks, [*_SIDE, "fork"]).select(*window, F.inline("rest"))
+    further = _with_earliest(steps, [*_SIDE, "digest"], "length")
+    reach = [*_DOCUMENT, "start", "is_before", "length", "kept"]
+    nearer = compared.where("length > 0").select(reach)
+    return nearer.unionByName(further.select(reach)).where(_BEYOND_KEPT)
 
 
 def _removals(cuts: DataFrame) -> DataFrame:

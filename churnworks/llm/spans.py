@@ -57,5 +57,16 @@ def replace_spans(text: Column, spans: Column, marker: str = "") -> Column:
     return F.when(F.size(spans) > 0, once(fixed_width, rewritten)).otherwise(text)
 
 
+def span_texts(text: Column, spans: Column) -> Column:
+    """What each span covers of the text."""
+
+    def covered(wide: Column, span: Column) -> Column:
+        part = F.substring(wide, span["start"] * 4 + 1, (span["end"] - span["start"]) * 4)
+        return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32")
+
+    fixed_width = F.encode(whole_text(text), "UTF-32")
+    return once(fixed_width, lambda wide: F.transform(spans, lambda span: covered(wide, span)))
+
+
 def _span(start: Column, end: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"))

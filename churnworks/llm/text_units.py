@@ -4,12 +4,15 @@ A copied passage often begins and ends in mid-line, where no line digest can sho
 those. They are chosen by winnowing (Schleimer, Wilkerson and Aiken, 2003): of the windows inside
 any passage of the stated length, the one with the lowest digest is taken. Two occurrences of a
 passage thus share a window whatever surrounds them, though only about one in ten is stored.
+The rest of the passage lies in that window's margins, which on either side have as many words as
+a window has fewer than a passage.
 """
 
 import re
 import unicodedata
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 from typing import Literal
 
 import numpy as np
@@ -21,15 +24,20 @@ from pyspark.sql import functions as F
 
 from churnworks.llm.arrays import offsets_of
 
-# `high` and `low` are the halves of a 128-bit digest.
+# `high` and `low` are the halves of a 128-bit digest. `before` and `after` are the code points in a
+# window's margins; lines and paragraphs have none.
 UNITS_TYPE = (
-    "array<struct<high: long, low: long, start: int, end: int, words: int, is_window: boolean>>"
+    "array<struct<high: long, low: long, start: int, end: int, before: int, after: int,"
+    " words: int, is_window: boolean>>"
 )
+STEPS_TYPE = "array<struct<digest: long, length: int>>"
 _FIELDS = {
     "high": np.int64,
     "low": np.int64,
     "start": np.int32,
     "end": np.int32,
+    "before": np.int32,
+    "after": np.int32,
     "words": np.int32,
     "is_window": bool,
 }
@@ -38,6 +46,7 @@ _BREAKS = {"line": re.compile(r"\n"), "paragraph": re.compile(r"\n(?:[ \t\r]*+\n
 _IS_SPACE = np.array([chr(code).isspace() for code in range(0x3002)])
 _NO_SPACE = f"[^{''.join(map(chr, np.flatnonzero(_IS_SPACE)))}]"
 _WORDS_PER_STEP = 1 << 16
+_WORD_BEFORE, _WORD_AFTER = re.compile(r"\S+\s+"), re.compile(r"\s+\S+")
 
 
 @dataclass(frozen=True)
@@ -70,19 +79,22 @@ class UnitHasher:
         for end in [*(found.end() for found in _BREAKS[self.unit].finditer(text)), len(text)]:
             if words := _normalised(text[start:end]).split():
                 digests.append(xxhash.xxh3_128_digest(" ".join(words).encode()))
-                places.append((start, end, len(words), False))
+                places.append((start, end, 0, 0, len(words), False))
             start = end
-        return np.hstack([_halves(b"".join(digests)), np.array(places, np.int64).reshape(-1, 4)])
+        return np.hstack([_halves(b"".join(digests)), np.array(places, np.int64).reshape(-1, 6)])
 
     def _windows(self, text: str) -> np.ndarray:
         if self.passage_words is None or len(words := _word_places(text)) < self.passage_words:
             return np.empty((0, len(_FIELDS)), np.int64)
         width = len(self._weights)
         digests = sliding_window_view(_word_digests(text, words), width, axis=0) @ self._weights
-        first = _local_minima(digests[:, 0], self.passage_words - width + 1)
+        margin = self.passage_words - width
+        first = _local_minima(digests[:, 0], margin + 1)
         starts, ends = words[first, 0], words[first + width - 1, 1]
+        before = starts - words[np.maximum(first - margin, 0), 0]
+        after = words[np.minimum(first + width + margin, len(words)) - 1, 1] - ends
         kind = np.full((len(first), 2), (width, True))
-        return np.column_stack([digests[first], starts, ends, kind])
+        return np.column_stack([digests[first], starts, ends, before, after, kind])
 
     @cached_property
     def _weights(self) -> np.ndarray:
@@ -91,6 +103,26 @@ class UnitHasher:
         return (np.random.PCG64(0).random_raw(width) | 1).view(np.int64)
 
 
+def margin_steps(margins: pa.Array) -> pa.ListArray:
+    """For each margin, the digest and the code points of its 1, 2, ... words nearest the window.
+
+    A margin has white space at the end that touches the window, and a word at the other.
+    """
+    digests, lengths, counts = [], [], []
+    for margin in margins.to_pylist():
+        is_after = margin[:1].isspace()
+        words = _WORD_AFTER.findall(margin) if is_after else _WORD_BEFORE.findall(margin)[::-1]
+        digest = 0
+        for word in words:
+            digest = xxhash.xxh3_64_intdigest(_normalised(word.strip()).encode(), digest)
+            digests.append(digest)
+        lengths.extend(accumulate(map(len, words)))
+        counts.append(len(words))
+    columns = np.array(digests, np.uint64).view(np.int64), np.array(lengths, np.int32)
+    steps = pa.StructArray.from_arrays(columns, ["digest", "length"])
+    return pa.ListArray.from_arrays(offsets_of(np.array(counts)).astype(np.int32), steps)
+
+
 def _normalised(text: str) -> str:
     return unicodedata.normalize("NFKC", text).casefold()
 

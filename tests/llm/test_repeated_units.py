@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from itertools import groupby
+from itertools import groupby, islice, pairwise
 
 import pyarrow as pa
 import pytest
@@ -33,16 +33,31 @@ def brute_force(rows, min_words):
 
 
 def with_passages(rows, min_words, passage_words):
-    """`brute_force`, and the chosen windows compared by their words instead of their digests."""
+    """`brute_force`, and the chosen windows compared by words and extended against all earlier."""
     first_seen, texts, hasher = {}, dict(rows), UnitHasher("line", passage_words)
     for doc_id, _, n_units, lines in brute_force(texts.items(), min_words):
-        text, cuts, merged = texts[doc_id], list(lines), []
+        text, cuts, found, merged = texts[doc_id], list(lines), [], []
         outside_lines = blanked(text, lines)
+        covered = {at for start, end, *_ in lines for at in range(start, end)}
+        for (_, end, *_), (start, *_) in pairwise(lines):
+            covered.update(range(end, start) if text[end:start].isspace() else ())
         for unit in filter(lambda u: u["is_window"], hasher(pa.array([text]))[0].as_py()):
             start, end = unit["start"], unit["end"]
             kept = first_seen.setdefault(normal_words(text[start:end]), (doc_id, start, end))
             if (kept[0] != doc_id or kept[2] <= start) and outside_lines[start:end].strip():
-                cuts.append((start, end, *kept[:2]))
+                found.append((True, (start, end, *kept[:2])))
+                covered.update(range(start, end))
+            margin = passage_words - unit["words"]
+            for direction, side in ((-1, text[:start]), (1, text[end:])):
+                key = kept, direction
+                for word in islice(re.finditer(r"\S+", side[::direction]), margin):
+                    key += normal_words(word[0][::direction])
+                    other = first_seen.setdefault(key, (doc_id, start - word.end(), end))
+                    if other[0] != doc_id or other[2] <= start:
+                        backward = start - word.end(), end, *other[:2]
+                        forward = start, end + word.end(), *kept[:2]
+                        found.append((False, backward if direction < 0 else forward))
+        cuts += [cut for sure, cut in found if sure or not covered.issuperset(range(*cut[:2]))]
         for cut in sorted(cuts, key=lambda cut: cut[0]):
             if merged and cut[0] < merged[-1][1]:
                 merged[-1][1] = max(merged[-1][1], cut[1])
@@ -128,12 +143,23 @@ def test_a_passage_is_cut_wherever_it_begins_and_however_it_is_wrapped(spark):
             continue
         ((start, end, kept_id, kept_start),) = removed
         cut, passage = list(normal_words(texts[doc_id][start:end])), passages[doc_id - 60]
-        before = passage.index(cut[0])
-        assert cut == passage[before : before + len(cut)]
-        assert before <= 19 and len(passage) - before - len(cut) <= 19
+        assert cut == passage
         assert texts[kept_id][kept_start:].startswith(" ".join(cut))
 
 
+def test_a_passage_is_cut_whole_though_a_part_of_it_was_quoted_first(spark):
+    passages = [words(50, f"passage {n}") for n in range(20)]
+    quotes = [" ".join(some[3:-3]) for some in passages]
+    sources = [f"first{n} {' '.join(some)} end" for n, some in enumerate(passages)]
+    copies = [f"own {' '.join(some)} words" for some in passages]
+    found = sorted(plain(remove_repeated_units(documents(spark, quotes + sources + copies))))
+    assert [text for _, text, *_ in found[:20]] == quotes
+    assert found[40:] == [
+        (40 + n, "own  words", 1, [(4, len(copy) - 6, 20 + n, len(f"first{n} "))])
+        for n, copy in enumerate(copies)
+    ]
+
+
 def test_unusable_settings_are_refused(spark):
     for settings in ({"unit": "page"}, {"passage_words": 0}):
         with pytest.raises(ValueError, match="must"):
@@ -159,7 +185,7 @@ def test_the_query_equals_a_pass_in_order_and_misses_no_passage(spark, medium_di
         for at in range(len(normal) - 49):
             if first_seen.setdefault(normal[at : at + 50], doc_id) != doc_id:
                 repeats += 1
-                assert sum(stays[at : at + 50]) <= 19
+                assert not any(stays[at : at + 50])
     assert repeats > 1000
 
 
