@@ -131,6 +131,13 @@ def test_trials_see_a_bounded_sample_and_the_winner_all_rows(search, labelled):
     assert 40 < sizes[0] < 100 and sizes[1:] == [labelled.count()]
 
 
+def test_the_rows_of_the_trials_are_spread_over_the_cores(spark, search):
+    sample = search.folds.at_most(400).rows
+    sizes = sample.selectExpr("spark_partition_id() AS task").groupBy("task").count().toPandas()
+    assert sizes["count"].sum() == 400
+    assert sizes["count"].max() <= 2 * (400 // spark.sparkContext.defaultParallelism + 1)
+
+
 def test_every_kind_of_model_scores_in_sql_as_it_does_in_its_library(spark, search, features):
     strangers = feature_rows(spark, {}, {"country": "it's ${x}\\", "total_amount": -(2**40)})
     for trial in search.trials[: len(CANDIDATES)]:
