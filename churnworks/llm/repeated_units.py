@@ -7,6 +7,7 @@ text is shuffled only if a Bloom filter says that it may have such a margin or s
 """
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,16 +15,22 @@ from pyspark.sql import functions as F
 
 from churnworks.llm.bloom import BlockedBloomFilter
 from churnworks.llm.columns import whole_text
+from churnworks.llm.margin_trie import longest_reaches
 from churnworks.llm.spans import replace_spans, span_texts
 from churnworks.llm.text_units import STEPS_TYPE, UNITS_TYPE, UnitHasher, margin_steps
-from churnworks.llm.workers import map_texts
+from churnworks.llm.workers import map_texts, ship_library
 from churnworks.operators.joins import lookup, maybe_with_keys_of, surely_without_keys_of
-from churnworks.operators.salting import with_group_totals
-from churnworks.sources.scratch import materialize
+from churnworks.operators.salting import salted_lookup, with_group_totals
+from churnworks.sources.scratch import brief_copy, materialize
+
+# The margins of a window are compared in one task only if it occurs at most this often.
+COMMON_WINDOW = 4_096
 
 _DOCUMENT = ["id", "version"]
 _DIGEST = ["high", "low"]
 _SIDE = [*_DIGEST, "is_before"]
+_PLACE = [*_DOCUMENT, "start", "is_before"]
+_ORDER = ["rank", "version", "start", "end", "id"]
 _CUT = [*_DOCUMENT, "number", "start", "end", "kept_id", "kept_start"]
 _BEYOND_KEPT = "NOT (id <=> kept.id AND version = kept.version AND start < kept.end)"
 
@@ -61,12 +68,23 @@ def remove_repeated_units(
     hasher = UnitHasher(unit, passage_words)
     split = map_texts(docs.sparkSession, text_col, hasher, UNITS_TYPE)
     rank = F.struct(*(_named(key, f"key_{n}") for n, key in enumerate([*rank_by, id_col])))
-    hashed = materialize(docs.select(*document, rank.alias("rank"), split.alias("units")))
-
+    units = docs.select(*document, rank.alias("rank"), split.alias("units"))
     texts = docs.select(*document, F.col(text_col).alias("text"))
-    cuts = _cuts(_repeats(hashed), min_words)
-    if passage_words is not None:
-        cuts = _extended(cuts, hashed, texts)
+
+    with ExitStack() as copies:
+        with brief_copy(units) as hashed, brief_copy(_repeated(hashed)) as repeated:
+            cuts = _cuts(_repeats(hashed, repeated), min_words)
+            if passage_words is None:
+                return _cut_out(texts, cuts, hasher, id_col, text_col)
+            cuts = copies.enter_context(brief_copy(_with_open_ends(cuts)))
+            places = copies.enter_context(brief_copy(_margin_places(cuts, hashed, repeated)))
+        return _cut_out(texts, _extended(cuts, places, texts), hasher, id_col, text_col)
+
+
+def _cut_out(
+    texts: DataFrame, cuts: DataFrame, hasher: UnitHasher, id_col: str, text_col: str
+) -> DataFrame:
+    """The texts without the cuts, which are read now and not needed afterwards."""
     removals = materialize(_removals(cuts))
     touched = lookup(maybe_with_keys_of(texts, removals, _DOCUMENT), removals, _DOCUMENT, "left")
     untouched = surely_without_keys_of(texts, removals, _DOCUMENT)
@@ -89,23 +107,19 @@ def _units(hashed: DataFrame) -> DataFrame:
     return units.select(*_DOCUMENT, "rank", "number", "unit.*")
 
 
-def _repeats(hashed: DataFrame) -> DataFrame:
-    """Every occurrence of a unit that lies beyond the earliest, which is named in `kept`."""
-    return _with_earliest(_units(hashed).where(_may_repeat(hashed)), _DIGEST).where(_BEYOND_KEPT)
-
-
-def _with_earliest(units: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
-    """The rows that share their keys, with the earliest one's place and `carried` in `kept`."""
-    place = F.struct("rank", "version", "start", "end", "id", *carried)
-    totals = {"kept": F.min(place), "occurrences": F.count("*")}
-    return with_group_totals(units, keys, totals, ["id", "start"], "occurrences > 1")
-
-
-def _may_repeat(hashed: DataFrame) -> Column:
+def _repeated(hashed: DataFrame) -> DataFrame:
     """Most units occur once. Counting half digests first keeps their places out of the shuffles."""
     counts = hashed.select(F.explode("units.high").alias("high")).groupBy("high").count()
-    repeated = materialize(counts.where("count > 1").select("high"))
-    return BlockedBloomFilter(repeated).might_contain(F.col("high"))
+    return counts.where("count > 1")
+
+
+def _repeats(hashed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Every occurrence of a unit that lies beyond the earliest, which is named in `kept`."""
+    may_repeat = BlockedBloomFilter(repeated.select("high")).might_contain(F.col("high"))
+    units = _units(hashed).where(may_repeat)
+    totals = {"kept": F.min(F.struct(*_ORDER)), "occurrences": F.count("*")}
+    shared = with_group_totals(units, _DIGEST, totals, ["id", "start"], "occurrences > 1")
+    return shared.where(_BEYOND_KEPT)
 
 
 def _cuts(repeats: DataFrame, min_words: int) -> DataFrame:
@@ -123,18 +137,22 @@ def _cuts(repeats: DataFrame, min_words: int) -> DataFrame:
     return cuts.withColumn("in_lines", F.col("is_window") & (F.col("end") <= lines_end))
 
 
-def _extended(cuts: DataFrame, hashed: DataFrame, texts: DataFrame) -> DataFrame:
-    """The cuts that aren't `in_lines`, and windows extended to where their repeat ends."""
+def _with_open_ends(cuts: DataFrame) -> DataFrame:
+    """The cuts that aren't `in_lines`, and the windows with a margin that isn't all cut yet."""
     is_open = F.expr("before > cut_before OR after > cut_after")
     names = "high", "before", "after", "cut_before", "cut_after"
     if_open = (F.when(is_open, F.col(name)).alias(name) for name in names)
     needed = _with_cut_around(cuts).where(is_open | ~F.col("in_lines"))
-    cuts = materialize(needed.select(*_CUT, "in_lines", *if_open))
+    return needed.select(*_CUT, "in_lines", *if_open)
 
-    sides = _sides(cuts).withColumn("cut_length", F.expr("if(is_before, cut_before, cut_after)"))
-    open_sides = sides.where("margin_length > cut_length")
-    reaches = _reaches(materialize(_margins(open_sides, hashed, texts)))
-    longer = lookup(reaches, open_sides, [*_DOCUMENT, "start", "is_before"])
+
+def _extended(cuts: DataFrame, places: DataFrame, texts: DataFrame) -> DataFrame:
+    """The cuts that aren't `in_lines`, and windows extended to where their repeat ends."""
+    reaches = materialize(_rare_reaches(_margins(places.where("NOT is_common"), texts)))
+    if not (common := places.where("is_common")).isEmpty():
+        with brief_copy(_margins(common, texts)) as margins:
+            reaches = reaches.unionByName(_common_reaches(margins))
+    longer = lookup(reaches, _open_sides(cuts), _PLACE)
     moved = {
         "start": F.expr("if(is_before, start - length, start)"),
         "end": F.expr("if(is_before, end, end + length)"),
@@ -165,51 +183,70 @@ def _sides(units: DataFrame) -> DataFrame:
     return sized.where("margin_length > 0")
 
 
-def _margins(sides: DataFrame, hashed: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those sides at every occurrence of their windows, and a few more, with their `margin`."""
-    wanted = maybe_with_keys_of(_sides(_units(hashed)), sides, ["high", "is_before"])
-    start = F.expr("if(is_before, start - before, end)")
-    span = F.struct(start.alias("start"), (start + F.col("margin_length")).alias("end"))
-    side = F.struct(*_SIDE, "rank", "start", "end", span.alias("span"))
-    places = materialize(wanted.groupBy(_DOCUMENT).agg(F.collect_set(side).alias("sides")))
-    holders = lookup(maybe_with_keys_of(texts, places, _DOCUMENT), places, _DOCUMENT)
-    margins = span_texts(F.col("text"), F.col("sides.span"))
-    filled = F.zip_with("sides", margins, lambda one, margin: one.withField("margin", margin))
-    return holders.select(*_DOCUMENT, F.inline(filled)).drop("span")
+def _open_sides(cuts: DataFrame) -> DataFrame:
+    """The margins of which only `cut_length` code points are cut so far."""
+    sides = _sides(cuts).withColumn("cut_length", F.expr("if(is_before, cut_before, cut_after)"))
+    return sides.where("margin_length > cut_length")
 
 
-def _reaches(margins: DataFrame) -> DataFrame:
-    """Each `length` of a margin up to which it equals that of an earlier window, named in `kept`.
+def _margin_places(cuts: DataFrame, hashed: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The open `sides` at every occurrence of their windows, and a few more, by document.
 
-    Margins are held against the earliest one. That may belong to a shorter quotation, so those
-    that part from it with the same word are then grouped among themselves, word by word.
+    Those of common windows are listed apart. Only where a side is open has it a `cut_length`.
     """
-    later = _with_earliest(margins, _SIDE, "margin").where(f"{_BEYOND_KEPT} OR start > kept.start")
-    own, kept = (
-        map_texts(margins.sparkSession, margin, margin_steps, STEPS_TYPE)
-        for margin in ("margin", "kept.margin")
-    )
-    stepped = later.withColumns({"steps": own, "kept_steps": kept})
-    equal = F.size(F.array_intersect("steps.digest", "kept_steps.digest"))
-    length, kept_length = (F.get(f"{steps}.length", equal - 1) for steps in ("steps", "kept_steps"))
-    rest = F.when(F.col("occurrences") > 2, F.slice("steps", equal + 1, F.size("steps")))
-    window = [*_DOCUMENT, *_SIDE, "rank", "start", "end"]
-    compared = materialize(
-        stepped.select(
-            *window,
-            length.alias("length"),
-            F.col("kept").dropFields("margin").withField("length", kept_length).alias("kept"),
-            rest.alias("rest"),
-        )
-    )
+    open_sides = _open_sides(cuts)
+    common = materialize(repeated.where(F.col("count") > COMMON_WINDOW))
+    wanted = maybe_with_keys_of(_sides(_units(hashed)), open_sides, ["high", "is_before"])
+    counted = lookup(wanted, common, ["high"], "left")
+    both = counted.unionByName(open_sides.select(*_PLACE, "cut_length"), allowMissingColumns=True)
+    cut_length = F.max("cut_length").over(Window.partitionBy(_PLACE))
+    sides = both.repartition(*_DOCUMENT).withColumn("cut_length", cut_length).dropna(subset="high")
+    side = F.struct(*_SIDE, "rank", "start", "end", "margin_length", "cut_length")
+    is_common = F.col("count").isNotNull().alias("is_common")
+    return sides.groupBy(*_DOCUMENT, is_common).agg(F.collect_set(side).alias("sides"))
+
+
+def _margins(places: DataFrame, texts: DataFrame) -> DataFrame:
+    """A row for each of the sides, with its `margin`."""
+
+    def span(side: Column) -> Column:
+        length = side["margin_length"]
+        start = F.when(side["is_before"], side["start"] - length).otherwise(side["end"])
+        return F.struct(start.alias("start"), (start + length).alias("end"))
 
-    parted = compared.where("size(rest) > 0").withColumn("fork", F.col("rest.digest")[0])
-    forks = parted.groupBy(*_SIDE, "fork").count().where("count > 1")
-    steps = maybe_with_keys_of(parted, forks, [*_SIDE, "fork"]).select(*window, F.inline("rest"))
-    further = _with_earliest(steps, [*_SIDE, "digest"], "length")
-    reach = [*_DOCUMENT, "start", "is_before", "length", "kept"]
-    nearer = compared.where("length > 0").select(reach)
-    return nearer.unionByName(further.select(reach)).where(_BEYOND_KEPT)
+    holders = lookup(maybe_with_keys_of(texts, places, _DOCUMENT), places, _DOCUMENT)
+    margins = span_texts(F.col("text"), F.transform("sides", span))
+    filled = F.arrays_zip(F.col("sides").alias("side"), margins.alias("margin"))
+    return holders.select(*_DOCUMENT, F.inline(filled)).select(*_DOCUMENT, "side.*", "margin")
+
+
+def _rare_reaches(margins: DataFrame) -> DataFrame:
+    """The greatest `length` up to which an open margin equals an earlier one, named in `kept`."""
+    ship_library(margins.sparkSession)
+    grouped = margins.drop("margin_length").repartition(*_SIDE)
+    in_order = grouped.sortWithinPartitions(*_SIDE, "rank", "version", "start").drop("rank")
+    figures = (F.col("start").alias(name) for name in ("length", "kept_start", "kept_length"))
+    schema = margins.select(*_PLACE, F.col("id").alias("kept_id"), *figures).schema
+    kept = F.struct(*(F.col(f"kept_{name}").alias(name) for name in ("id", "start", "length")))
+    reaches = in_order.mapInArrow(longest_reaches, schema)
+    return reaches.select(*_PLACE, "length", kept.alias("kept"))
+
+
+def _common_reaches(margins: DataFrame) -> DataFrame:
+    """Each `length` up to which an open margin equals an earlier one, named in `kept`.
+
+    Equal margins count once, by their earliest. These are grouped word by word, which costs more
+    than `_rare_reaches` but brings no window's margins together in one task.
+    """
+    steps = F.inline(map_texts(margins.sparkSession, "margin", margin_steps, STEPS_TYPE))
+    distinct = margins.groupBy(*_SIDE, "margin").agg(F.min(F.struct(*_ORDER)).alias("first"))
+    keys, kept = [*_SIDE, "digest"], F.min(F.struct(*_ORDER, "length")).alias("kept")
+    earliest = distinct.select(*_SIDE, "first.*", steps).groupBy(keys).agg(kept)
+    own = margins.dropna(subset="cut_length").select(*_PLACE, *_DIGEST, "cut_length", steps)
+    with brief_copy(own.where("length > cut_length").drop("cut_length")) as uncut:
+        matched = salted_lookup(uncut, earliest, keys, ["id", "start"]).where(_BEYOND_KEPT)
+        named = F.struct("kept.id", "kept.start", "kept.length").alias("kept")
+        return materialize(matched.select(*_PLACE, "length", named))
 
 
 def _removals(cuts: DataFrame) -> DataFrame:

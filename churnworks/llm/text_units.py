@@ -110,9 +110,7 @@ def margin_steps(margins: pa.Array) -> pa.ListArray:
     """
     digests, lengths, counts = [], [], []
     for margin in margins.to_pylist():
-        is_after = margin[:1].isspace()
-        words = _WORD_AFTER.findall(margin) if is_after else _WORD_BEFORE.findall(margin)[::-1]
-        digest = 0
+        words, digest = _spaced_words(margin), 0
         for word in words:
             digest = xxhash.xxh3_64_intdigest(_normalised(word.strip()).encode(), digest)
             digests.append(digest)
@@ -123,6 +121,22 @@ def margin_steps(margins: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(np.array(counts)).astype(np.int32), steps)
 
 
+def margin_words(margin: str) -> list[str]:
+    """The normalised words of a margin, from the window outwards."""
+    words = _normalised("\n".join(margin.split())).split("\n")
+    return words if margin[:1].isspace() else words[::-1]
+
+
+def margin_length(margin: str, words: int) -> int:
+    """The code points that so many words nearest the window take up in a margin."""
+    return sum(map(len, _spaced_words(margin)[:words]))
+
+
+def _spaced_words(margin: str) -> list[str]:
+    is_after = margin[:1].isspace()
+    return _WORD_AFTER.findall(margin) if is_after else _WORD_BEFORE.findall(margin)[::-1]
+
+
 def _normalised(text: str) -> str:
     return unicodedata.normalize("NFKC", text).casefold()
 

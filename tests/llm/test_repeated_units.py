@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from churnworks.llm import queries
+from churnworks.llm import queries, repeated_units
 from churnworks.llm.repeated_units import remove_repeated_units
 from churnworks.llm.text_units import UnitHasher
 from tests.comparison import assert_same_rows
+from tests.event_log import recorded_tasks
 from tests.llm.corpus import documents, jumbles, numbered, prose, with_clashing_columns, words
 
 
@@ -160,6 +161,26 @@ def test_a_passage_is_cut_whole_though_a_part_of_it_was_quoted_first(spark):
     ]
 
 
+@pytest.mark.parametrize("common_window", [1, 4], ids=["all common", "some common"])
+def test_common_windows_are_extended_like_rare_ones(spark, monkeypatch, common_window):
+    monkeypatch.setattr(repeated_units, "COMMON_WINDOW", common_window)
+    texts = jumbles([*"\n\n\u3000\x1c¨\0", "a ", "A ", "b ", "ﬁ ", "fi ", "😀 "], 400, 60)
+    found = remove_repeated_units(documents(spark, texts), min_words=3, passage_words=6)
+    assert_same_rows(plain(found), with_passages(enumerate(texts), 3, 6))
+
+
+def test_the_margins_of_copies_are_not_shuffled_word_by_word(spark):
+    passages = [words(50, f"passage {n}") for n in range(10)]
+    quotes = [f"q{n} {' '.join(some[1:-1])} q{n}" for n, some in enumerate(passages)]
+    copies = [f"{prose(19, n)} {' '.join(p)} {prose(19, ~n)}" for n, p in enumerate(passages)]
+    texts = quotes + copies * 50
+    with recorded_tasks(spark) as tasks:
+        found = plain(remove_repeated_units(documents(spark, texts)))
+    assert_same_rows(found, with_passages(enumerate(texts), 1, 50))
+    units = len(UnitHasher("line", 50)(pa.array(texts)).flatten())
+    assert sum(task.rows_shuffled for task in tasks) < 7 * units
+
+
 def test_unusable_settings_are_refused(spark):
     for settings in ({"unit": "page"}, {"passage_words": 0}):
         with pytest.raises(ValueError, match="must"):
