@@ -31,16 +31,19 @@ class BronzeTable:
         self.rejected_name = f"{self.name}_rejected"
         self._generations = CommitLog(warehouse.root / self.name / "generations")
 
-    def ingest(self, arrivals: DataFrame, full_refresh: bool = False) -> None:
+    def ingest(
+        self, arrivals: DataFrame, full_refresh: bool = False, source: Folder | None = None
+    ) -> None:
         """Append what `read_arrivals` finds in files not taken before, then end.
 
         A full refresh forgets the table's rows and progress and takes the folder as it stands.
+        Naming that folder as `source` can save a pass over its files; see `parse_arrivals`.
         """
         if full_refresh:
             with self._generations.commit(replaces=True) as generation:
-                self._load(arrivals, generation)
+                self._load(arrivals, generation, source)
         else:
-            self._load(arrivals, self._live_generation())
+            self._load(arrivals, self._live_generation(), source)
         self.publish()
 
     def backfill(self, records: DataFrame, name: str) -> None:
@@ -98,9 +101,9 @@ class BronzeTable:
     def _stored(self) -> DataFrame:
         return self.lines().read()
 
-    def _load(self, arrivals: DataFrame, generation: Folder) -> None:
+    def _load(self, arrivals: DataFrame, generation: Folder, source: Folder | None) -> None:
         def store(rows: DataFrame, batch: BatchName) -> None:
-            self.store_batch(_lines_of(generation), parse_arrivals(rows, self.feed), batch)
+            self.store_batch(_lines_of(generation), parse_arrivals(rows, self.feed, source), batch)
 
         drain(arrivals, generation, store)
 

@@ -67,7 +67,8 @@ def build_tables(
         cleaning = silver.clean_sql(feed, warehouse.qualified(bronze.name))
 
         def ingest() -> None:
-            bronze.ingest(read_arrivals(landing.folder(feed), feed), full_refresh)
+            source = landing.folder(feed)
+            bronze.ingest(read_arrivals(source, feed), full_refresh, source)
 
         report.attempt(bronze.name, [], ingest)
         report.attempt(name, [bronze.name], lambda: warehouse.publish(name, cleaning, silver_as))

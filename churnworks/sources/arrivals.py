@@ -17,7 +17,7 @@ from churnworks.functions.times import from_epoch_seconds
 from churnworks.operators.frames import union_all
 from churnworks.schemas import Feed
 from churnworks.sources.folders import Folder
-from churnworks.sources.landing import FILE_OPTIONS, is_own_file
+from churnworks.sources.landing import FILE_OPTIONS, holds_only_own_files, is_own_file
 from churnworks.sources.scratch import materialize
 
 # A backlog is taken in steps of this size, so a stop costs one step and not the whole backlog.
@@ -57,12 +57,16 @@ def read_arrivals(folder: Folder, feed: Feed, bytes_per_batch: int = BYTES_PER_B
     return union_all([_delivered(lines), _own_csv_records(folder, feed, bytes_per_batch)])
 
 
-def parse_arrivals(batch: DataFrame, feed: Feed) -> DataFrame:
+def parse_arrivals(batch: DataFrame, feed: Feed, source: Folder | None = None) -> DataFrame:
     """The feed's columns, `new_fields`, `landed_at`, `file_name` and `rejected_line` of a batch.
 
     `rejected_line` is null for a record. Blank lines and the header of a CSV file give no row.
+
+    Finding the headers of delivered files takes a pass over the whole batch. It is saved if
+    `source`, the folder that the batch was taken from, holds no delivered file.
     """
-    parsed = _parsed(batch if feed.file_format == "json" else _without_headers(batch), feed)
+    headless = feed.file_format == "json" or (source is not None and holds_only_own_files(source))
+    parsed = _parsed(batch if headless else _without_headers(batch), feed)
     rejected_line = F.when(F.col("record").isNull(), F.col("line")).alias("rejected_line")
     return parsed.select("record.*", "landed_at", "file_name", rejected_line)
 

@@ -30,6 +30,10 @@ def is_own_file(path: Column) -> Column:
     return path.contains(f"{OWN_FILES}/")
 
 
+def holds_only_own_files(folder: Folder) -> bool:
+    return folder.names() == [OWN_FILES]
+
+
 class LandingZone:
     """The folders `<root>/users`, `<root>/orders` and `<root>/events`."""
 

@@ -18,6 +18,7 @@ class Task(NamedTuple):
     rows_shuffled: int
     rows_written: int
     bytes_shuffled: int
+    rows_read: int
 
 
 @contextmanager
@@ -56,4 +57,5 @@ def _task(event: dict) -> Task:
         count("Shuffle Write Metrics", "Shuffle Records Written"),
         count("Output Metrics", "Records Written"),
         count("Shuffle Write Metrics", "Shuffle Bytes Written"),
+        count("Input Metrics", "Records Read"),
     )

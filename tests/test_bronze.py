@@ -9,14 +9,17 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from churnworks.layers.bronze import BronzeTable
+from churnworks.plans.build import build_tables
 from churnworks.quality.files import audit_files
 from churnworks.schemas import EVENTS, ORDERS
 from churnworks.sources.arrivals import read_arrivals
 from churnworks.sources.commits import obsolete_folders
 from churnworks.sources.folders import Folder
+from churnworks.sources.landing import LandingZone
 from churnworks.sources.line_archive import archive_lines
 from tests.comparison import assert_same_rows
-from tests.records import Stop, deliver, files_under, settings
+from tests.event_log import recorded_tasks
+from tests.records import Stop, deliver, files_under, raw, settings
 
 
 class StoppingTable(BronzeTable):
@@ -116,3 +119,22 @@ def test_compaction_merges_small_files_and_survives_a_stop(folder, warehouse, mo
     bronze.ingest(read_arrivals(inbox, ORDERS))
     assert order_ids(warehouse) == [*many, "x", "x", "y", "z"]
     assert bronze.rejected_lines().count() == 3
+
+
+def test_a_build_reads_landed_events_once(spark, folder, warehouse):
+    zone, ids = LandingZone(folder / "landing"), [str(n) for n in range(500)]
+    zone.replace({EVENTS: raw(spark, EVENTS, *({"event_id": one} for one in ids))})
+    with recorded_tasks(spark) as tasks:
+        build_tables(zone.root, warehouse, silver_as="view")
+    assert sum(task.rows_read for task in tasks) == len(ids)
+    assert_same_rows(warehouse.table("bronze_events").select("event_id"), zip(ids))
+
+
+def test_a_delivery_beside_landed_events_loses_its_header(spark, folder, warehouse):
+    zone, bronze = LandingZone(folder / "landing"), BronzeTable(warehouse, EVENTS)
+    zone.replace({EVENTS: raw(spark, EVENTS, {"event_id": "landed"})})
+    source = zone.folder(EVENTS)
+    arrivals = read_arrivals(source, EVENTS)
+    deliver(source, "late.csv", ",".join(EVENTS.columns), ",delivered,,,,,")
+    bronze.ingest(arrivals, source=source)
+    assert_same_rows(bronze.read().select("event_id"), [("landed",), ("delivered",)])
