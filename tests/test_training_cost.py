@@ -1,10 +1,17 @@
 """Training and scoring do no work twice. The customers are made up for the tests."""
 
+from contextlib import redirect_stdout
+from io import StringIO
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 
-from churnworks.modeling.classifiers import Forest
+from churnworks.modeling.classifiers import BoostedTrees, Forest
+from churnworks.modeling.formula import Formula, Inputs
+from churnworks.modeling.lifecycle import promote_challenger
+from churnworks.modeling.registry import CHALLENGER, CHAMPION, StoredRegistry
+from churnworks.modeling.search import Folds, search_classifiers
 from churnworks.schemas import LABEL
 from tests.records import feature_rows
 
@@ -31,3 +38,36 @@ def test_a_forest_keeps_each_rows_node_between_levels_and_grows_the_same_trees(c
         labelCol=LABEL, numTrees=3, maxDepth=4, minInstancesPerNode=5, seed=1
     ).fit(PipelineModel(preparation).transform(customers))
     assert fitted.toDebugString.splitlines()[1:] == from_the_roots.toDebugString.splitlines()[1:]
+
+
+def test_only_the_trees_that_are_stored_are_turned_into_sql(customers, monkeypatch):
+    exported, trees_sql = [], Inputs.trees_sql
+
+    def noted(*arguments):
+        exported.append(trees_sql(*arguments))
+        return exported[-1]
+
+    monkeypatch.setattr(Inputs, "trees_sql", noted)
+    boosted = BoostedTrees(depth=1, step_size=1.0).fit(customers)
+    search = search_classifiers(Folds(customers), [Forest(trees=3, depth=2)], budget_seconds=0)
+    assert exported == []
+    for model in (search.best.model, boosted):
+        assert model.stored is model.stored
+        assert exported[-1] in model.stored.expression
+    assert len(exported) == 2
+
+
+def test_a_contest_scores_each_row_once_for_each_model(customers, folder, monkeypatch):
+    registry, plans, first = StoredRegistry(folder / "models"), [], type(customers).first
+
+    def noted(rows):
+        with redirect_stdout(StringIO()) as plan:
+            rows.explain("cost")
+        plans.append(plan.getvalue().partition("== Physical Plan ==")[0])
+        return first(rows)
+
+    registry.register(Formula("if(features.order_count > 3, 0.987654D, 0D)"), CHAMPION)
+    registry.register(Formula("if(features.days_last_event > 150, 0.876543D, 0D)"), CHALLENGER)
+    monkeypatch.setattr(type(customers), "first", noted)
+    assert promote_challenger(registry, customers)
+    assert ["".join(plans).count(mark) for mark in ("0.987654", "0.876543")] == [1, 1]
