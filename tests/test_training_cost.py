@@ -7,8 +7,9 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 
-from churnworks.modeling.classifiers import BoostedTrees, Forest
+from churnworks.modeling.classifiers import BoostedTrees, Classifier, Forest
 from churnworks.modeling.formula import Formula, Inputs
+from churnworks.modeling.importance import permutation_importance
 from churnworks.modeling.lifecycle import promote_challenger
 from churnworks.modeling.registry import CHALLENGER, CHAMPION, StoredRegistry
 from churnworks.modeling.search import Folds, search_classifiers
@@ -71,3 +72,20 @@ def test_a_contest_scores_each_row_once_for_each_model(customers, folder, monkey
     monkeypatch.setattr(type(customers), "first", noted)
     assert promote_challenger(registry, customers)
     assert ["".join(plans).count(mark) for mark in ("0.987654", "0.876543")] == [1, 1]
+
+
+def test_importance_scores_only_changed_rows_and_on_all_cores(spark, customers):
+    rows_of_tasks = []
+
+    class Watched(Classifier):
+        def predict(self, rows):
+            tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+            rows_of_tasks.extend(count for _, count in tasks.collect())
+            return super().predict(rows)
+
+    # Only days_last_event differs between these rows, and no two have the same.
+    alike = customers.where("order_count = 1 AND country IS NULL")
+    ranked = permutation_importance(Watched.from_sql("days_last_event / 240"), alike).collect()
+    assert sum(rows_of_tasks) == 2 * alike.count()
+    assert len(rows_of_tasks) >= min(spark.sparkContext.defaultParallelism, 2)
+    assert [row.feature for row in ranked if row.roc_auc_drop != 0] == ["days_last_event"]
