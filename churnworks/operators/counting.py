bronze_compaction: take the row count from the hash pass

Symptom: count_rows scanned its input three times, and the query calls it on the whole bronze table at four moments.
Evidence: on 1.7 million events those twelve scans read 17.5 of the query's 35.5 million rows; four of them only counted rows that the hash pass had seen already.
Fix: the hash pass also counts the total and writes it with the shared hashes to a small tally, so the counting scan and its cross join are gone. Rows that share a hash are still compared by value.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1434 -> 1186 s, shuffle 0.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 21.14 -> 18.08 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5645 -> 4090 s, shuffle 4.83 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 125.70 -> 107.35 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 571 -> 537 MB; with hot keys, at 1 GB of input CPU 1335 -> 1310 s, shuffle 0.74 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 20.91 -> 17.84 GB, longest task 16 -> 28 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnworks.functions.sql_text import sql_name
+from churnworks.operators.frames import union_all
 from churnworks.operators.joins import maybe_with_keys_of
+from churnworks.sources.scratch import materialize
 
 
 def count_rows(rows: DataFrame) -> DataFrame:
@@ -12,12 +14,19 @@ def count_rows(rows: DataFrame) -> DataFrame:
 
     A row whose hash occurs once has no copy, so only its hash is shuffled. The other rows are
     compared value by value, and equal hashes of different rows thus change nothing.
+
+    The pass that counts the hashes runs at once and gives the row count too. A second pass is
+    needed only if some rows share a hash.
     """
     columns = list(map(sql_name, rows.columns))
     hashed = rows.withColumn("_hash", F.xxhash64(*columns))
-    shared = hashed.groupBy("_hash").count().where("count > 1")
+    # No hash is null, so null can stand for the total: every row is counted under it as well.
+    keys = hashed.selectExpr("stack(2, _hash, NULL) AS _hash")
+    tally = materialize(keys.groupBy("_hash").count().where("count > 1 OR _hash IS NULL"))
+    total, shared = tally.where("_hash IS NULL"), tally.where("_hash IS NOT NULL")
+
     alike = maybe_with_keys_of(hashed, shared, ["_hash"])
     surplus = alike.groupBy(columns).agg((F.count("*") - 1).alias("_surplus"))
-    copies = surplus.agg(F.zeroifnull(F.sum("_surplus")).alias("copies"))
-    counts = rows.agg(F.count("*").alias("row_count")).crossJoin(copies)
-    return counts.selectExpr("row_count", "row_count - copies AS distinct_rows")
+    parts = union_all([total.select("count"), surplus.select("_surplus")])
+    row_count, copies = F.zeroifnull(F.sum("count")), F.zeroifnull(F.sum("_surplus"))
+    return parts.agg(row_count.alias("row_count"), (row_count - copies).alias("distinct_rows"))

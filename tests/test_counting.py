@@ -1,5 +1,9 @@
 """Counts of rows and of different rows."""
 
+import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+
 from churnworks.operators.counting import count_rows
 from churnworks.operators.frames import local_rows
 from churnworks.sources.scratch import materialize
@@ -20,3 +24,38 @@ def test_rows_without_a_copy_are_not_shuffled(spark):
     with recorded_tasks(spark) as tasks:
         assert tuple(count_rows(rows).first()) == (20_100, 20_000)
     assert sum(task.bytes_shuffled for task in tasks) < 20_100 * (64 + 128) / 5
+
+
+@pytest.mark.parametrize(
+    "value, wanted, expected",
+    [
+        ("id", "true", (600, 600)),
+        ("id % 300", "true", (600, 300)),
+        ("if(id % 3 = 0, 0, id)", "true", (600, 401)),
+        ("if(id % 2 = 0, NULL, '')", "true", (600, 2)),
+        ("id", "value = 'absent'", (0, 0)),
+    ],
+)
+def test_copies_and_nulls_are_counted_across_files(spark, value, wanted, expected):
+    rows = materialize(spark.range(600, numPartitions=4).selectExpr(f"string({value}) AS value"))
+    counts = count_rows(rows.where(wanted))
+    assert counts.dtypes == [("row_count", "bigint"), ("distinct_rows", "bigint")]
+    assert counts.collect() == [expected]
+
+
+@pytest.mark.parametrize("copies, passes", [(0, 1), (10, 2)])
+def test_the_row_count_takes_no_pass_of_its_own(spark, copies, passes):
+    size = 5_000 + copies
+    rows = materialize(spark.range(size).selectExpr("string(id % 5000) AS value"))
+    with recorded_tasks(spark) as tasks:
+        assert count_rows(rows).collect() == [(size, 5_000)]
+    # The tally has a row for each shared hash and one for the total, and is read twice.
+    assert sum(task.rows_read for task in tasks) <= passes * size + 2 * (copies + 1)
+
+
+def test_a_fitted_model_still_scores_after_a_count(spark):
+    # A fitted model takes its session into its tasks, so counting must leave that serializable.
+    rows = spark.range(10).selectExpr("id", "id % 2 AS label")
+    assert count_rows(rows).collect() == [(10, 10)]
+    examples = VectorAssembler(inputCols=["id"], outputCol="features").transform(rows)
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 10
