bronze_full_refresh: build each CSV record once

Symptom: the three stages that parse and store the landed CSV took half of the query's CPU.
Evidence: adding new_fields to the finished record made Spark rebuild the record for each of its eight fields. The plan held 56 unquotings for 7 cells, in a generated method of 50,023 bytes, too large for the JVM to compile.
Fix: csv_record takes further fields, so new_fields goes in when the record is built. The plan holds 7 unquotings, in a method of 7,747 bytes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 867 -> 645 s, shuffle 2.98 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 19.77 -> 12.21 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4492 -> 2789 s, shuffle 18.27 -> 18.29 GB, spill 0.00 -> 0.00 GB, read 118.76 -> 73.32 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 876 -> 628 s, shuffle 2.96 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 19.73 -> 12.15 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -20,10 +20,14 @@ def csv_cells(line: Column, count: int) -> Column:
     return F.when(~line.contains('"'), at_commas).when(well_formed, around_quotes)
 
 
-def csv_record(cells: str, names: Sequence[str]) -> Column:
-    """A column of `csv_cells` as a struct; null unless each name has one. An empty cell is null."""
+def csv_record(cells: str, names: Sequence[str], *more: Column) -> Column:
+    """A column of `csv_cells` as a struct; null unless each name has one. An empty cell is null.
+
+    Pass further fields as `more`. Adding them with `withField` would make Spark build the whole
+    struct again for each of its fields.
+    """
     values = [F.expr(_unquoted(f"{cells}[{at}]")).alias(name) for at, name in enumerate(names)]
-    return F.when(F.size(cells) == len(names), F.struct(*values))
+    return F.when(F.size(cells) == len(names), F.struct(*values, *more))
 
 
 def _unquoted(cell: str) -> str:

@@ -45,7 +45,7 @@ def with_record(lines: DataFrame, feed: Feed) -> DataFrame:
     if feed.file_format == "json":
         return lines.withColumn("record", _json_record(feed))
     cut = lines.withColumn("cells", csv_cells(F.col("line"), len(feed.columns)))
-    record = _without_new_fields(csv_record("cells", feed.columns))
+    record = csv_record("cells", feed.columns, _no_fields().alias("new_fields"))
     return cut.withColumn("record", record).drop("cells")
 
 
@@ -112,7 +112,11 @@ def _own_csv_records(folder: Folder, feed: Feed, size: int = BYTES_PER_BATCH) ->
 
 
 def _without_new_fields(record: Column) -> Column:
-    return record.withField("new_fields", F.lit(None).cast("map<string, string>"))
+    return record.withField("new_fields", _no_fields())
+
+
+def _no_fields() -> Column:
+    return F.lit(None).cast("map<string, string>")
 
 
 def _without_headers(batch: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from churnworks.layers.bronze import BronzeTable
+from churnworks.operators.frames import local_rows
 from churnworks.plans.build import build_tables
 from churnworks.quality.files import audit_files
 from churnworks.schemas import EVENTS, ORDERS
-from churnworks.sources.arrivals import read_arrivals
+from churnworks.sources.arrivals import read_arrivals, with_record
 from churnworks.sources.commits import obsolete_folders
 from churnworks.sources.folders import Folder
 from churnworks.sources.landing import LandingZone
@@ -138,3 +139,35 @@ def test_a_delivery_beside_landed_events_loses_its_header(spark, folder, warehou
     deliver(source, "late.csv", ",".join(EVENTS.columns), ",delivered,,,,,")
     bronze.ingest(arrivals, source=source)
     assert_same_rows(bronze.read().select("event_id"), [("landed",), ("delivered",)])
+
+
+@pytest.mark.parametrize("names_source", [False, True])
+def test_odd_landed_events_are_all_kept(spark, folder, warehouse, names_source):
+    like_a_header = {name: name for name in EVENTS.columns}
+    odd = [like_a_header, like_a_header, {}, {"user_id": "  "}, {"url": 'a,\n\n"b"'}]
+    zone, bronze = LandingZone(folder / "landing"), BronzeTable(warehouse, EVENTS)
+    zone.replace({EVENTS: raw(spark, EVENTS, *odd, {"event_id": ""})})
+    source = zone.folder(EVENTS)
+    bronze.ingest(read_arrivals(source, EVENTS), source=source if names_source else None)
+    assert_same_rows(bronze.read(), raw(spark, EVENTS, *odd, {}).drop("landed_at").collect())
+    assert bronze.rejected_lines().isEmpty()
+
+
+def test_a_csv_line_gives_a_whole_record_or_none(spark):
+    cases = {
+        '"u""",e,"",,,s,"a,b"': ('u"', "e", None, None, None, "s", "a,b", None),
+        ",,,,,,": (None,) * 8,
+        '"open,2,3,4,5,6,7': None,
+        "too,few": None,
+        "": None,
+        None: None,
+    }
+    parsed = with_record(local_rows(spark, zip(cases), "line string"), EVENTS)
+    assert parsed.select("record.*").columns == [*EVENTS.columns, "new_fields"]
+    assert dict(parsed.collect()) == cases
+
+
+def test_each_csv_cell_is_unquoted_once(spark, folder, capsys):
+    deliver(folder, "file", "1,2,3,4,5,6,7")
+    with_record(spark.read.text(folder.path).toDF("line"), EVENTS).explain()
+    assert capsys.readouterr().out.count("replace(") == len(EVENTS.columns)
