@@ -25,7 +25,7 @@ class Task(NamedTuple):
 def recorded_tasks(spark: SparkSession) -> Iterator[list[Task]]:
     """A list that holds the tasks of a block once the block has ended."""
     tasks: list[Task] = []
-    [path] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    [path] = Path(spark.sparkContext.getConf().get("spark.eventLog.dir")).glob("local-*")
     with path.open(errors="replace") as log:
         log.seek(0, os.SEEK_END)
         _read_up_to_now(spark, log)
