@@ -42,17 +42,18 @@ def track_churn_scores(
     as_of: date | None = None,
 ) -> DataFrame:
     """A score for each customer with a record, an order and an event, renewed with each new row."""
-    landed = ["landed_at"]
+    landed, has_user = ["landed_at"], F.col("user_id").isNotNull()
     record = F.struct("landed_at", *USERS.columns).alias("record")
     parts = [
         users.select(F.col("id").alias("user_id"), record, "landed_at"),
         totals.order_parts(silver.clean(ORDERS, orders, keep=landed), keep=landed),
         totals.event_parts(events, keep=landed),
-        _new_sessions(events),
+        # Spark moves no filter past the sessions' state, which would keep anonymous ones for ever.
+        _new_sessions(events.where(has_user)),
     ]
     customers = (
         union_all(parts)
-        .where(F.col("user_id").isNotNull())
+        .where(has_user)
         .groupBy("user_id")
         .agg(
             F.max("record").alias("record"),

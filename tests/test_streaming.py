@@ -16,6 +16,7 @@ from churnworks.streaming import attribution, cleaning, customers, dedup, hourly
 from churnworks.streaming.runner import RowsOutOfOrder
 from churnworks.streaming.waiting_orders import release_orders
 from tests.comparison import assert_same_rows
+from tests.event_log import recorded_tasks
 from tests.records import Stop, at, deliver, raw, settings, text
 
 
@@ -169,6 +170,29 @@ def test_a_live_score_counts_each_row_once_after_a_stop(folder, orders, events,
     assert_same_rows(customers.track_churn_scores(*job).drop("updated_at"), [("u", 2, 1, 2, 1.0)])
 
 
+def test_a_live_score_takes_repeats_and_skips_null_keys(folder, orders, events):
+    two_sessions = Term("session_count", 3, lower_bound=2.0, upper_bound=3.0)
+    users, model = Inbox(folder, USERS), Scorecard(-1, (two_sessions,))
+    ids = ["u", "", None]
+    visits = [("u", "s"), ("u", ""), ("u", None), ("", "s"), (None, "s"), (None, None)]
+    for _ in range(2):
+        users.send(*({"id": one} for one in ids))
+        orders.send(*({"user_id": one} for one in ids))
+        events.send(*(event("03-01", user=user, session_id=session) for user, session in visits))
+        job = users.stream, orders.stream, events.stream, folder, model
+        scores = customers.track_churn_scores(*job)
+    assert_same_rows(scores.drop("updated_at"), [("u", 2, 6, 2, 1.0), ("", 2, 2, -1, 0.0)])
+
+
+def test_a_live_score_shuffles_no_session_without_a_user(spark, folder, orders, events):
+    job = Inbox(folder, USERS).stream, orders.stream, events.stream, folder
+    model = Scorecard(0, (Term("session_count", 1),))
+    events.send(*(event("03-01", user=None, session_id=str(n)) for n in range(100)))
+    with recorded_tasks(spark) as tasks:
+        assert customers.track_churn_scores(*job, model).isEmpty()
+    assert sum(task.rows_shuffled for task in tasks) == 0
+
+
 def test_a_new_field_is_stored_once_after_a_stop(spark, folder, stop_then_run):
     inbox = (folder / "lines").path
     local_rows(spark, [("f", 1, '{"gift": true}', at("03-01"))], LINES_SCHEMA).write.parquet(inbox)
